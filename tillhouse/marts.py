@@ -114,13 +114,16 @@ def sales_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def product_labels(products: DataFrame) -> DataFrame:
+    """The columns that name a row of the product mart."""
+    names = {"product_display_name": "product", "master_category": "category"}
+    return products.withColumnsRenamed(names).select("product_id", "product", *PRODUCT_LABELS)
+
+
 def label_sales(products: DataFrame, totals: DataFrame) -> DataFrame:
     """Mart rows from `sales_totals`. A product that is listed twice alike sells twice as much."""
-    labelled = products.withColumnsRenamed(
-        {"product_display_name": "product", "master_category": "category"}
-    )
     return (
-        lookup(labelled, totals, "product_id", "inner")
+        lookup(product_labels(products), totals, "product_id", "inner")
         .groupBy("product_id", "product", *PRODUCT_LABELS)
         .agg(*named(**{measure: f"sum({measure})" for measure in PRODUCT_MEASURES}))
         .select("product_id", "product", *PRODUCT_MEASURES, *PRODUCT_LABELS)

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +17,11 @@ MIN_SAMPLED_ROWS = 20
 MAX_HOT_KEYS = 100
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(map(quoted, keys))})"
-
-
-def will_broadcast(rows: DataFrame) -> bool:
+def _is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of the rows is within the session's broadcast limit."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(estimate)) <= limit
+    return float(str(estimate)) <= limit
 
 
 def key_sample(rows: DataFrame) -> DataFrame:
@@ -32,34 +29,57 @@ def key_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(fraction=SAMPLED_SHARE, seed=0)
 
 
-def hot_keys(sample: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys of a sample."""
-    frequent = (
-        sample.groupBy(*named(key_hash=_key_hash(keys)))
-        .count()
-        .where(f"count >= {MIN_SAMPLED_ROWS}")
-        .orderBy(F.desc("count"))
-    )
-    return [row.key_hash for row in frequent.take(MAX_HOT_KEYS)]
-
+class Facts:
+    """Many rows per key, to be joined to dimensions that have one row, or a few, per key.
 
-def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]
-) -> DataFrame:
-    """Join, spreading the facts of hot keys over all partitions and copying their partners there.
+    Nothing is ever forced into a broadcast. If either side is within the broadcast limit, Spark's
+    plain join will do. Otherwise the facts of hot keys are spread over all partitions and their
+    partners are copied there. Adaptive execution alone would not split them when the dimension is
+    an aggregate on the same key, as most are.
 
-    The salt is the number of the task that read the fact. Unlike a hash of the row it parts
-    identical rows, and unlike a random number it is the same when the task runs again.
+    Hot keys are looked for once, when first needed. If the facts are costly to compute, pass a
+    `key_sample` that was drawn before the costly step.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join cannot be salted")
-    if not hot:
-        return facts.join(dimension, list(keys), how)
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = f"{_key_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)})"
-    spread = facts.selectExpr("*", f"if({is_hot}, pmod(spark_partition_id(), {salts}), 0) AS _salt")
-    copied = dimension.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+    def __init__(self, rows: DataFrame, on: str | Sequence[str], sample: DataFrame | None = None):
+        self._rows = rows
+        self._keys = [on] if isinstance(on, str) else list(on)
+        self._key_hash = f"xxhash64({', '.join(map(quoted, self._keys))})"
+        self._sample = sample
+
+    @cached_property
+    def hot_keys(self) -> list[int]:
+        """Hashes of the most frequent keys."""
+        if _is_small(self._rows):
+            return []
+        sample = key_sample(self._rows) if self._sample is None else self._sample
+        frequent = (
+            sample.groupBy(*named(key_hash=self._key_hash))
+            .count()
+            .where(f"count >= {MIN_SAMPLED_ROWS}")
+            .orderBy(F.desc("count"))
+        )
+        return [row.key_hash for row in frequent.take(MAX_HOT_KEYS)]
+
+    def join(self, dimension: DataFrame, how: str = "inner") -> DataFrame:
+        """The inner, left, semi or anti join of the facts to a dimension.
+
+        The salt is the number of the task that read the fact. Unlike a hash of the row it parts
+        identical rows, and unlike a random number it is the same when the task runs again.
+        """
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a {how} join cannot be salted")
+        if _is_small(dimension) or not self.hot_keys:
+            return self._rows.join(dimension, self._keys, how)
+        salts = int(dimension.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_hot = f"{self._key_hash} IN ({', '.join(f'{key}L' for key in self.hot_keys)})"
+        own_salt = f"if({is_hot}, pmod(spark_partition_id(), {salts}), 0) AS _salt"
+        every_salt = f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt"
+        return (
+            self._rows.selectExpr("*", own_salt)
+            .join(dimension.selectExpr("*", every_salt), [*self._keys, "_salt"], how)
+            .drop("_salt")
+        )
 
 
 def lookup(
@@ -69,17 +89,8 @@ def lookup(
     how: str = "left",
     sample: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many facts to a dimension that has one row, or a few, per key.
-
-    A dimension within the broadcast limit needs no care. A larger one is shuffled, with hot keys
-    salted: adaptive execution cannot split them when the dimension is an aggregate on the same
-    key, as most are. If the facts are costly to compute, pass a `key_sample` drawn earlier.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    if will_broadcast(dimension):
-        return facts.join(dimension, keys, how)
-    sample = key_sample(facts) if sample is None else sample
-    return salted_join(facts, dimension, keys, how, hot_keys(sample, keys))
+    """Join `Facts` to a single dimension."""
+    return Facts(facts, on, sample).join(dimension, how)
 
 
 def _match_in_time(

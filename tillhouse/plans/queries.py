@@ -24,8 +24,14 @@ FROM ${database}.silver_product JOIN sold USING (product_id)
 GROUP BY season, gender
 """
 
+CUSTOMERS_BY_REGION = """
+SELECT home_country, home_location, count(*) AS customers, min(first_join_date) AS first_joined
+FROM ${database}.silver_customer
+GROUP BY home_country, home_location
+"""
+
 
-def silver_warehouse(spark: SparkSession, folder: str, *entities: str) -> Warehouse:
+def _with_silver(spark: SparkSession, folder: str, *entities: str) -> Warehouse:
     """A scratch warehouse with the given silver tables built from the exports in a folder."""
     shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark)
     build = partial(layers.build_silver, warehouse)
@@ -41,36 +47,41 @@ def bronze_product_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Publish typed customers, one row per id, with a full name."""
-    return silver_warehouse(spark, folder, "customer").published("silver", "customer")
+    return _with_silver(spark, folder, "customer").published("silver", "customer")
 
 
 def silver_product(spark: SparkSession, folder: str) -> DataFrame:
     """Publish typed products with uniform column names and labels."""
-    return silver_warehouse(spark, folder, "product").published("silver", "product")
+    return _with_silver(spark, folder, "product").published("silver", "product")
 
 
 def silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Publish one typed row per basket line."""
-    return silver_warehouse(spark, folder, "transactions").published("silver", "transactions")
+    return _with_silver(spark, folder, "transactions").published("silver", "transactions")
 
 
 def gold_customer_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every customer's purchases, spend, activity dates, tenure and rank."""
-    warehouse = silver_warehouse(spark, folder, "customer", "transactions")
+    warehouse = _with_silver(spark, folder, "customer", "transactions")
     return layers.build_customer_rank(warehouse, REPORTING_DATE)
 
 
 def gold_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the quantity, revenue and line count of every product sold."""
-    return layers.build_product_sales(silver_warehouse(spark, folder, "product", "transactions"))
+    return layers.build_product_sales(_with_silver(spark, folder, "product", "transactions"))
 
 
 def sql_over_published_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by season and product gender, asked in SQL of the published silver tables."""
-    warehouse = silver_warehouse(spark, folder, "product", "transactions")
+    warehouse = _with_silver(spark, folder, "product", "transactions")
     return warehouse.sql(SALES_BY_SEASON_AND_GENDER)
 
 
+def customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of customers in each region, asked in SQL of the published silver table."""
+    return _with_silver(spark, folder, "customer").sql(CUSTOMERS_BY_REGION)
+
+
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 customers who spent most, with their mart figures."""
     shop = Shop(spark, folder)

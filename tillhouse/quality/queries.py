@@ -33,6 +33,16 @@ def silver_preview(spark: SparkSession, folder: str) -> DataFrame:
     return Shop(spark, folder).lines.select(*cleaning.LINE_COLUMNS).limit(PREVIEW_ROWS)
 
 
+def customer_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Any 50 typed customer rows."""
+    return Shop(spark, folder).accounts.limit(PREVIEW_ROWS)
+
+
+def payment_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The combinations of payment method and status that orders have."""
+    return Shop(spark, folder).orders.select("payment_method", "payment_status").distinct()
+
+
 def synonym_label_review(spark: SparkSession, folder: str) -> DataFrame:
     """Products filed under sub-categories that mean the same, with the label they will get."""
     synonyms = [label for pair in cleaning.SUB_CATEGORY_SYNONYMS.items() for label in pair]
@@ -72,6 +82,11 @@ def customer_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.null_profile(Shop(spark, folder).accounts)
 
 
+def product_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of nulls in every column of the cleaned products."""
+    return profiling.null_profile(Shop(spark, folder).products)
+
+
 def required_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values in the columns that every line and every product should have."""
     shop = Shop(spark, folder)
@@ -88,6 +103,11 @@ def duplicate_emails(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.duplicate_keys(owners, ["email"], "customer_count")
 
 
+def duplicate_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids with several rows, of which silver keeps only one."""
+    return profiling.duplicate_keys(Shop(spark, folder).accounts, ["customer_id"])
+
+
 def duplicate_product_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Product ids that are listed more than once and so inflate the product mart."""
     return profiling.duplicate_keys(Shop(spark, folder).products, ["product_id"])
@@ -99,6 +119,23 @@ def emails_not_lowercase(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.not_lowercase(emails, "email").distinct()
 
 
+def delivered_emails_not_lowercase(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered account records that would bring capital letters into an email address."""
+    records = Shop(spark, folder).raw("customer_updates").select("update_id", "email")
+    return profiling.not_lowercase(records, "email")
+
+
+def negative_order_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose total, promotion or shipping fee is below zero."""
+    amounts = {
+        "negative_total": "total_amount",
+        "negative_promo": "promo_amount",
+        "negative_fee": "shipment_fee",
+    }
+    orders = Shop(spark, folder).orders.select("booking_id", *amounts.values())
+    return profiling.negative_values(orders, **amounts)
+
+
 def negative_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Basket lines with a quantity or price below zero."""
     lines = Shop(spark, folder).lines.select(

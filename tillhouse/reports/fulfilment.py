@@ -56,10 +56,12 @@ def payment_recovery(orders: DataFrame, within_hours: int = 24) -> DataFrame:
     )
 
 
-def with_shipping_distance(accounts: DataFrame, orders: DataFrame) -> DataFrame:
+def with_shipping_distance(
+    accounts: DataFrame, orders: DataFrame, sample: DataFrame | None = None
+) -> DataFrame:
     """Add `km`, from the customer's home to the delivery point; null unless both are valid."""
     return (
-        lookup(orders, home_points(accounts), "customer_id")
+        lookup(orders, home_points(accounts), "customer_id", sample=sample)
         .withColumn("destination", valid_point("shipment_location_lat", "shipment_location_long"))
         .withColumn("km", distance_km("home", "destination"))
         .drop("home", "destination")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.sql import named, quoted
-from tillhouse.operators.joins import hot_keys, key_sample, salted_join, will_broadcast
+from tillhouse.operators.joins import Facts, lookup
 from tillhouse.operators.rows import union_all
 from tillhouse.sources.filesystem import FileSystem
 
@@ -147,17 +147,13 @@ class Table:
         are read. The list of those files is no longer than the one Spark makes for any scan.
         """
         stored_keys = self.read().select(*keys.columns, "_metadata.file_path")
-        hot = [] if will_broadcast(keys) else hot_keys(key_sample(stored_keys), keys.columns)
-
-        def filtered(rows: DataFrame, how: str) -> DataFrame:
-            return salted_join(rows, keys, keys.columns, how, hot)
-
-        holders = filtered(stored_keys, "left_semi").select("file_path").distinct().collect()
+        matches = lookup(stored_keys, keys, keys.columns, "left_semi")
+        holders = matches.select("file_path").distinct().collect()
         depth = len(self._partition_by) + 1
         files = sorted("/".join(unquote(uri).split("/")[-depth:]) for (uri,) in holders)
         paths = [f"{self.path}/{file}" for file in files]
-        touched = self._load(paths) if paths else self.read().limit(0)
-        rows = union_all(filtered(touched, "left_anti"), change(filtered(touched, "left_semi")))
+        touched = Facts(self._load(paths) if paths else self.read().limit(0), keys.columns)
+        rows = union_all(touched.join(keys, "left_anti"), change(touched.join(keys, "left_semi")))
         self._write(self._conformed(rows), replaces=files, name=name)
 
     def _write(self, rows: DataFrame, replaces: list[str] | None, name: str | None = None) -> None:

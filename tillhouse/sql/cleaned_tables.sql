@@ -41,7 +41,7 @@ customers AS (
         PARTITION BY customer_id ORDER BY first_join_date DESC NULLS LAST, text_order
     ) = 1
 ),
-products AS (
+product_rows AS (
     SELECT
         TRY_CAST(regexp_extract(id, '^ *([+-]?\d+) *$', 1) AS BIGINT) AS product_id,
         CASE
@@ -71,9 +71,11 @@ products AS (
         season,
         TRY_CAST(regexp_extract(year, '^ *([+-]?\d+) *$', 1) AS INTEGER) AS year,
         nullif(usage, 'NA') AS usage,
-        productDisplayName AS product_display_name
-    FROM raw_product
+        productDisplayName AS product_display_name,
+        raw
+    FROM raw_product AS raw
 ),
+products AS (SELECT * EXCLUDE (raw) FROM product_rows),
 catalogue AS (
     SELECT product_id, min(product_display_name) AS product, min(master_category) AS category,
         min(sub_category) AS sub_category, min(article_type) AS article_type
@@ -118,10 +120,12 @@ typed_order_rows AS MATERIALIZED (
             '^ *(\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?) *$', 1
         ), '^(.{19}[.\d]*)$', '\1Z') AS TIMESTAMPTZ))),
         list_filter(
-            CASE WHEN json_type(document) = 'ARRAY' THEN document -> '$[*]' ELSE [document] END,
+            CASE json_type(document)
+                WHEN 'ARRAY' THEN document -> '$[*]' WHEN 'OBJECT' THEN [document]
+            END,
             lambda item: json_type(item) = 'OBJECT'
         ) AS items,
-        struct_pack(r.customer_id, r.created_at, r.total_amount) AS raw
+        struct_pack(r.customer_id, r.created_at, r.shipment_date_limit, r.total_amount) AS raw
     FROM order_rows AS r
 ),
 typed_line_rows AS (
