@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import local_session
+from tests.awkward import write_awkward_exports
+from tests.support import CLUSTER_LIKE, local_session, settings
 from tillhouse.warehouse import Warehouse
 
 
@@ -19,6 +20,17 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_exports(spark, tmp_path_factory) -> str:
+    return write_awkward_exports(tmp_path_factory.mktemp("exports"))
+
+
+@pytest.fixture
+def cluster_like(spark):
+    with settings(spark, CLUSTER_LIKE):
+        yield
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)

@@ -5,15 +5,19 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from types import SimpleNamespace
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.session import build_session
+from tillhouse.sources.filesystem import FileSystem
 
 # What a large cluster does anyway: no table is small enough to broadcast or to fit one partition.
 CLUSTER_LIKE = {
@@ -48,6 +52,26 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_at_move(allowed: int, inside: str = "") -> Iterator[SimpleNamespace]:
+    """Stop the enclosed job, as a crash would, after so many renames of paths that hold `inside`."""
+    stop, move = SimpleNamespace(happened=False, moves=0), FileSystem.move
+
+    def limited_move(storage: FileSystem, source: str, target: str) -> None:
+        stop.moves += inside in source
+        if stop.moves > allowed:
+            stop.happened = True
+            raise InterruptedError("stopped by the test")
+        move(storage, source, target)
+
+    with patch.object(FileSystem, "move", limited_move):
+        try:
+            yield stop
+        except Exception as error:
+            if "stopped by the test" not in str(error):
+                raise
+
+
 def arrow_table(schema: str, rows: list[tuple | dict]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
@@ -63,6 +87,13 @@ def export(spark: SparkSession, name: str, rows: list[tuple | dict]) -> DataFram
     return frame(spark, schemas.EXPORTS[name], rows)
 
 
+def write_exports(folder: Path, **rows: list[tuple | dict]) -> str:
+    """Store a folder of exports; those that are not given are empty."""
+    for name, schema in schemas.EXPORTS.items():
+        pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def at(text: str) -> datetime:
     """A UTC time, as `frame` takes it and `tuples` gives it back."""
     return datetime.fromisoformat(text)

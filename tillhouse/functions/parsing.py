@@ -63,7 +63,8 @@ def parse_json_array(column: str, element: str) -> Column:
     text = quoted(column)
     # from_json ignores whatever follows the first complete value. Nothing can follow an array
     # whose only closing bracket comes last; rarer texts must let a parser reach a mark after them.
-    plainly_whole = f"startswith({text}, '[') AND instr({text}, ']') = length({text})"
+    plainly_whole = f"""startswith({text}, '[') AND endswith({text}, ']')
+        AND octet_length(replace({text}, ']', '')) + 1 = octet_length({text})"""
     reaches_mark = f"""from_json('{{"text":' || {text} || ',"mark":true}}', 'mark boolean').mark"""
     return F.expr(f"""from_json(
         CASE WHEN {plainly_whole} OR {reaches_mark} THEN {text} END,

@@ -52,7 +52,7 @@ def _histories(orders: DataFrame, cutoff: date, days: int) -> DataFrame:
             *named(
                 orders=f"sum(orders) {past}",
                 spend=f"greatest(sum(spend) {past}, 0)",
-                idle_days=f"-max(last) {past}",
+                idle_days=f"origin * {days} - max(last) {past}",
                 active_days=f"max(last) {past} - min(first)",
                 orders_last_period="sum(if(period = origin - 1, orders, 0))",
                 orders_last_periods=f"sum(if({recently}, orders, 0))",

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -15,6 +16,8 @@ SAMPLED_SHARE = 0.01
 MIN_SAMPLED_ROWS = 20
 # Any key after these holds under 1% of the rows, and is left to adaptive execution.
 MAX_HOT_KEYS = 100
+# Salted pieces land in partitions at random, so it takes many small ones to fill them evenly.
+PIECES_PER_PARTITION = 64
 
 
 def _is_small(rows: DataFrame) -> bool:
@@ -48,33 +51,42 @@ class Facts:
         self._sample = sample
 
     @cached_property
-    def hot_keys(self) -> list[int]:
-        """Hashes of the most frequent keys."""
+    def hot_keys(self) -> dict[int, int]:
+        """The hashes of keys that would fill over half a partition, each with its number of salts."""
         if _is_small(self._rows):
-            return []
+            return {}
         sample = key_sample(self._rows) if self._sample is None else self._sample
-        frequent = (
-            sample.groupBy(*named(key_hash=self._key_hash))
+        counts = (
+            sample.selectExpr(f"{self._key_hash} AS key_hash")
+            .rollup("key_hash")
             .count()
             .where(f"count >= {MIN_SAMPLED_ROWS}")
             .orderBy(F.desc("count"))
         )
-        return [row.key_hash for row in frequent.take(MAX_HOT_KEYS)]
+        frequent = dict(counts.take(MAX_HOT_KEYS + 1))
+        partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        per_partition = frequent.pop(None, 0) / partitions
+        return {
+            key: math.ceil(PIECES_PER_PARTITION * count / per_partition)
+            for key, count in frequent.items()
+            if count > per_partition / 2
+        }
 
     def join(self, dimension: DataFrame, how: str = "inner") -> DataFrame:
         """The inner, left, semi or anti join of the facts to a dimension.
 
         The salt is the number of the task that read the fact. Unlike a hash of the row it parts
-        identical rows, and unlike a random number it is the same when the task runs again.
+        identical rows, and unlike a random number it is the same when the task runs again. A piece
+        is therefore never smaller than what one task read of the key.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join cannot be salted")
         if _is_small(dimension) or not self.hot_keys:
             return self._rows.join(dimension, self._keys, how)
-        salts = int(dimension.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_hot = f"{self._key_hash} IN ({', '.join(f'{key}L' for key in self.hot_keys)})"
-        own_salt = f"if({is_hot}, pmod(spark_partition_id(), {salts}), 0) AS _salt"
-        every_salt = f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt"
+        cases = " ".join(f"WHEN {key}L THEN {count}" for key, count in self.hot_keys.items())
+        salts = f"CASE {self._key_hash} {cases} ELSE 1 END"
+        own_salt = f"pmod(spark_partition_id(), {salts}) AS _salt"
+        every_salt = f"explode(sequence(0, {salts} - 1)) AS _salt"
         return (
             self._rows.selectExpr("*", own_salt)
             .join(dimension.selectExpr("*", every_salt), [*self._keys, "_salt"], how)
