@@ -105,6 +105,7 @@ def test_a_day_at_the_command_line(spark, warehouse, first_delivery, tmp_path, m
     cli.main(["bronze", "product", "--raw", first_delivery, "--bronze", f"{tmp_path}/bronze"])
     cli.main(["silver", "product", "--bronze", f"{tmp_path}/bronze", "--strict", *located])
     cli.main(["merge", "orders-and-mart", "--records", records, *located])
+    cli.main(["merge", "late-orders", "--records", records, *located])
     cli.main(["gold", "customer_rank", "--as-of", "2026-02-17", *located])
     cli.main(["stream", "booking-status", "--inbox", records, *located])
 

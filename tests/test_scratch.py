@@ -4,7 +4,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from tillhouse.scratch import scratch_folder, shared_folder
+from tillhouse.scratch import brief_stash, scratch_folder, shared_folder
+from tillhouse.sources.filesystem import FileSystem
 
 
 def session(master: str, settings: dict[str, str]) -> Mock:
@@ -34,3 +35,12 @@ def test_scratch_folders_are_new_and_shared(spark):
     folders = {scratch_folder(spark) for _ in range(2)}
     assert len(folders) == 2
     assert all(folder.startswith(shared_folder(spark)) for folder in folders)
+
+
+def test_a_brief_stash_takes_only_its_own_files_with_it(spark):
+    neighbour = scratch_folder(spark)
+    with brief_stash(spark.range(3)) as rows:
+        assert rows.count() == 3
+        file = rows.inputFiles()[0]
+    storage = FileSystem(spark, neighbour)
+    assert storage.exists(neighbour) and not storage.exists(file)

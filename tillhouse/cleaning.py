@@ -143,20 +143,28 @@ def with_basket(orders: DataFrame) -> DataFrame:
     return orders.withColumn("basket", F.explode(F.array(F.array_compact(_parsed_basket()))))
 
 
-def basket_lines(orders: DataFrame) -> DataFrame:
-    """One row per line of each typed order. Columns unknown to the export come last."""
-    lines = flatten_struct(explode_items(orders, _parsed_basket(), "_line"), "_line")
-    further = [name for name in orders.columns if name not in schemas.TRANSACTIONS]
-    return lines.withColumn("item_price", F.expr("double(item_price)")).selectExpr(
-        *LINE_COLUMNS, *map(quoted, further)
-    )
+def basket_lines(orders: DataFrame, parsed: bool = False) -> DataFrame:
+    """One row per line of each typed order. Columns unknown to the export come last.
+
+    Set `parsed` for orders that have been through `with_basket`, to spare parsing them again.
+    """
+    items = explode_items(orders, "basket" if parsed else _parsed_basket(), "_line")
+    known = {*schemas.TRANSACTIONS, "basket"} if parsed else schemas.TRANSACTIONS
+    further = [quoted(name) for name in orders.columns if name not in known]
+    lines = flatten_struct(items, "_line").withColumn("item_price", F.expr("double(item_price)"))
+    return lines.selectExpr(*LINE_COLUMNS, *further)
 
 
-def order_lines(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """Basket lines led by a `transaction_id` that the lines of one input row share."""
-    lines = basket_lines(with_surrogate_id(typed_orders(raw, strict), "transaction_id"))
+def numbered_lines(orders: DataFrame, parsed: bool = False) -> DataFrame:
+    """`basket_lines` led by a `transaction_id` that the lines of one order share."""
+    lines = basket_lines(with_surrogate_id(orders, "transaction_id"), parsed)
     return lines.selectExpr("transaction_id", "* EXCEPT (transaction_id)")
 
 
+def order_lines(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """The silver transactions: the numbered, typed lines of raw orders."""
+    return numbered_lines(typed_orders(raw, strict))
+
+
 # What turns each bronze table into its silver one.
 CLEANERS = {"customer": clean_customers, "product": clean_products, "transactions": order_lines}

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillhouse import schemas
-from tillhouse.incremental import bookings, customers
+from tillhouse.incremental import bookings, customers, months
 from tillhouse.plans import layers
 from tillhouse.plans.refresh import TASKS, refresh, stored_sizes
 from tillhouse.quality.quarantine import load_with_quarantine
@@ -20,11 +20,21 @@ from tillhouse.streaming import jobs as streams
 from tillhouse.streaming.inbox import Inbox
 from tillhouse.warehouse import LAYERS, Warehouse
 
+
+def _merge_late_orders(warehouse: Warehouse, records: DataFrame) -> None:
+    raw = warehouse.table("bronze", "transactions").read()
+    table = warehouse.table("silver", "transactions_by_month")
+    if not table.exists():
+        months.store_by_month(raw, table.path)
+    months.add_new_bookings(raw, records, table.path).where("touched").show()
+
+
 # The export that each kind of merge reads, and the job that applies it.
 MERGES = {
     "customers": ("customer_updates", customers.merge_customers),
     "orders": ("transaction_updates", bookings.merge_orders),
     "orders-and-mart": ("transaction_updates", bookings.update_product_sales),
+    "late-orders": ("transaction_updates", _merge_late_orders),
 }
 
 
@@ -49,7 +59,8 @@ STREAMS = {
 
 
 def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse(build_session(), options.root, options.database)
+    layer_folders = {layer: getattr(options, layer) for layer in LAYERS}
+    return Warehouse(build_session(), options.root, options.database, layer_folders)
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -79,8 +90,7 @@ def _feed(options: Namespace) -> None:
 
 def _silver(options: Namespace) -> None:
     """Clean and publish one bronze table."""
-    bronze_table = options.bronze and f"{options.bronze}/{options.entity}"
-    layers.build_silver(_warehouse(options), options.entity, bronze_table, options.strict)
+    layers.build_silver(_warehouse(options), options.entity, strict=options.strict)
 
 
 def _quarantine(options: Namespace) -> None:
@@ -135,6 +145,8 @@ def _parser() -> ArgumentParser:
     located, raw, dated, strict, output = (ArgumentParser(add_help=False) for _ in range(5))
     located.add_argument("--root", required=True, help="the warehouse's folder")
     located.add_argument("--database", default=Warehouse.database, help="its name in the catalog")
+    for layer in LAYERS:
+        located.add_argument(f"--{layer}", help=f"the layer's folder, if not <root>/{layer}")
     raw.add_argument("--raw", required=True, help="the folder of the delivered CSV files")
     dated.add_argument("--as-of", type=date.fromisoformat, help="day to count tenure to (today)")
     strict.add_argument("--strict", action="store_true", help="fail on unreadable text")
@@ -162,10 +174,7 @@ def _parser() -> ArgumentParser:
 
     add(_feed, raw).add_argument("--table", required=True, help="the folder of the new table")
 
-    command = add(_silver, located, strict)
-    command.add_argument("entity", choices=LAYERS["silver"])
-    command.add_argument("--bronze", help="the folder of the bronze tables (<root>/bronze)")
-
+    add(_silver, located, strict).add_argument("entity", choices=LAYERS["silver"])
     add(_quarantine, located)
     add(_gold, located, dated).add_argument("mart", choices=LAYERS["gold"])
 

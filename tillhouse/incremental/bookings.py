@@ -67,7 +67,7 @@ def _store(warehouse: Warehouse, corrections: Corrections) -> DataFrame:
     table = warehouse.table("silver", "transactions")
     table.add_columns(update_id="bigint")
     table.upsert(corrections.lines, corrections.bookings)
-    return warehouse.register(table)
+    return warehouse.register("silver", "transactions", table)
 
 
 def merge_orders(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -96,11 +96,9 @@ def update_product_sales(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     totals = marts.sales_totals(union_all(kept, corrections.lines))
     products = warehouse.table("silver", "product").read()
     mart = warehouse.table("gold", "product_sales")
-    mart.upsert(
-        marts.label_sales(products, totals.join(affected, "product_id", "left_semi")), affected
-    )
+    mart.upsert(marts.label_sales(products, totals.join(affected, "product_id")), affected)
     _store(warehouse, corrections)
-    return warehouse.register(mart)
+    return warehouse.register("gold", "product_sales", mart)
 
 
 def rank_movement(accounts: DataFrame, orders: DataFrame, records: DataFrame) -> DataFrame:

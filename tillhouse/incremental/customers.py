@@ -49,7 +49,7 @@ def merge_customers(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         lambda: table.merge(accounts, ["customer_id"], newest),
         lambda: append_unseen(warehouse.table("quarantine", "customer_updates"), nameless),
     )
-    return warehouse.register(table)
+    return warehouse.register("silver", "customer", table)
 
 
 def versions(

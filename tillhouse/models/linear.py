@@ -5,40 +5,55 @@ from collections.abc import Sequence
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.scratch import checkpoint
 
 # The penalty on the coefficients weighs as much as this many rows.
 PRIOR_ROWS = 1.0
-# Later digits depend on the order in which Spark happens to add up its partitions.
-KEPT_DIGITS = 8
 
 
-def fit(training: DataFrame, features: Sequence[str], label: str, logistic: bool = False) -> str:
+def _number(value: float) -> str:
+    """A SQL double without the last digits, which depend on the order of Spark's additions."""
+    return f"{value:.8e}D"
+
+
+def fit(
+    training: DataFrame,
+    features: Sequence[str],
+    label: str,
+    weight: str = "1",
+    logistic: bool = False,
+) -> str:
     """An expression that predicts `label` from non-null `features`, all of them SQL expressions.
 
     With too little variety to learn from, it predicts the mean label, or 0 without any rows.
     """
     values = ", ".join(f"double({feature})" for feature in features)
-    points = checkpoint(training.selectExpr(f"double({label}) AS label", f"array({values}) AS x"))
-    varies = [f"min(x[{place}]) < max(x[{place}])" for place in range(len(features))]
-    count, mean, label_varies, *feature_varies = points.selectExpr(
-        "count(*)", "coalesce(avg(label), 0)", "min(label) < max(label)", *varies
+    points = checkpoint(
+        training.selectExpr(
+            f"double({label}) AS label", f"double({weight}) AS weight", f"array({values}) AS x"
+        )
+    )
+    rows, mean, label_varies, *feature_varies = points.selectExpr(
+        "sum(weight)",
+        "coalesce(sum(label * weight) / sum(weight), 0)",
+        "min(label) < max(label)",
+        *(f"min(x[{place}]) < max(x[{place}])" for place in range(len(features))),
     ).first()
-    useful = [place for place, does_vary in enumerate(feature_varies) if does_vary]
+    useful = [place for place, varies in enumerate(feature_varies) if varies]
     if not label_varies or not useful:
-        return f"{mean:.{KEPT_DIGITS}e}D"
-    chosen = ", ".join(f"x[{place}]" for place in useful)
-    model = GeneralizedLinearRegression(
-        family="binomial" if logistic else "gaussian", regParam=PRIOR_ROWS / count
-    ).fit(
-        points.selectExpr("label", f"array({chosen}) AS x").withColumn(
-            "features", array_to_vector("x")
-        )
+        return _number(mean)
+    vector = array_to_vector(F.array(*(F.expr(f"x[{place}]") for place in useful)))
+    regression = GeneralizedLinearRegression(
+        family="binomial" if logistic else "gaussian",
+        weightCol="weight",
+        regParam=PRIOR_ROWS / rows,
     )
+    model = regression.fit(points.withColumn("features", vector))
     terms = [
-        f"{weight:.{KEPT_DIGITS}e}D * double({features[place]})"
-        for place, weight in zip(useful, model.coefficients)
+        f"{_number(coefficient)} * double({features[place]})"
+        for place, coefficient in zip(useful, model.coefficients)
     ]
-    linear = " + ".join([f"{model.intercept:.{KEPT_DIGITS}e}D", *terms])
+    linear = " + ".join([_number(model.intercept), *terms])
     return f"(1 / (1 + exp(-({linear}))))" if logistic else f"({linear})"

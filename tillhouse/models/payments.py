@@ -5,7 +5,7 @@ from math import log
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.dates import MICROS_PER_HOUR, midnight, time_slot
+from tillhouse.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, midnight
 from tillhouse.functions.sql import named
 from tillhouse.models.linear import fit
 from tillhouse.operators.joins import key_sample, lookup
@@ -18,52 +18,64 @@ PRIOR_ATTEMPTS = {"method": 20, "hour": 200}
 
 
 def _attempts(orders: DataFrame) -> DataFrame:
-    """Decided payments with their features. A retry is told by time alone, never by a status."""
-    attempts = stash(
-        where_known(orders.where(f"{PAID} OR {FAILED}"), "created_at").select(
-            "booking_id",
-            "session_id",
-            "created_at",
-            "payment_method",
-            (time_slot("created_at", MICROS_PER_HOUR) % 24).alias("hour"),
-            *named(
-                method="xxhash64(payment_method)",
-                log_amount="if(total_amount > 0, ln(total_amount), NULL)",
-                failed=FAILED,
-            ),
-        )
+    """Decided payments with their own features. Amounts are binned in steps of about 10%."""
+    return where_known(orders.where(f"{PAID} OR {FAILED}"), "created_at").select(
+        "booking_id",
+        "session_id",
+        "created_at",
+        "payment_method",
+        *named(
+            method="xxhash64(payment_method)",
+            hour=f"pmod(unix_micros(created_at), {MICROS_PER_DAY}) DIV {MICROS_PER_HOUR}",
+            log_amount="if(total_amount > 0, floor(10 * ln(total_amount)) / 10, NULL)",
+            failed=FAILED,
+        ),
     )
-    retried = (
+
+
+def _with_retries(attempts: DataFrame, sample: DataFrame) -> DataFrame:
+    """Add whether the session has tried before. Only times tell, never another attempt's status."""
+    retried = stash(
         attempts.groupBy("session_id")
         .agg(*named(opened_at="min(created_at)", closed_at="max(created_at)"))
         .where("opened_at < closed_at")
+        .drop("closed_at")
     )
-    return lookup(attempts, stash(retried), "session_id").selectExpr(
-        "* EXCEPT (session_id, opened_at, closed_at)", "(created_at > opened_at) IS TRUE AS is_retry"
+    return lookup(attempts, retried, "session_id", sample=sample).selectExpr(
+        "*", "(created_at > opened_at) IS TRUE AS is_retry"
     )
 
 
 def failure_risk(orders: DataFrame, cutoff: date) -> DataFrame:
     """Each decided payment from the cutoff on, with the `probability` that it fails.
 
-    A logistic model weighs the amount, whether the session has tried before, and the failure odds
-    of the payment method and of the hour of the day. Odds keep it small however many methods occur.
+    A logistic model weighs the amount, whether the attempt is a retry, and the failure odds of the
+    payment method and of the hour of the day. Alike attempts are counted first, so the fit goes
+    over their combinations and not over every order.
     """
     in_training = f"created_at < {midnight(cutoff)}"
-    attempts = _attempts(orders)
-    training, sample = attempts.where(in_training), key_sample(attempts)
-    rate, usual_amount = training.selectExpr(
-        "(count_if(failed) + 1) / (count(*) + 2)", "coalesce(avg(log_amount), 0)"
+    sample = _attempts(key_sample(orders))
+    attempts = _with_retries(_attempts(orders), sample)
+    scored = attempts.where(f"NOT {in_training}")
+    training = counts = stash(
+        attempts.where(in_training)
+        .groupBy(*PRIOR_ATTEMPTS, "is_retry", "log_amount", "failed")
+        .agg(*named(times="count(*)", failures="count_if(failed)"))
+    )
+    rate, usual_amount = counts.selectExpr(
+        "coalesce((sum(failures) + 1) / (sum(times) + 2), 0.5)",
+        "coalesce(percentile(log_amount, 0.5, times), 0)",
     ).first()
-    features = ["is_retry", f"coalesce(log_amount, {usual_amount:.6f}D)"]
+    features = ["is_retry", f"coalesce(log_amount, {usual_amount}D)"]
     for factor, prior in PRIOR_ATTEMPTS.items():
-        failures = f"count_if(failed) + {prior * rate}D"
-        successes = f"count_if(NOT failed) + {prior * (1 - rate)}D"
+        failures = f"sum(failures) + {prior * rate}D"
+        successes = f"sum(times - failures) + {prior * (1 - rate)}D"
         log_odds = {f"{factor}_odds": f"ln(({failures}) / ({successes}))"}
-        odds = stash(training.groupBy(factor).agg(*named(**log_odds)))
-        attempts = lookup(attempts, odds, factor, sample=sample)
+        odds = counts.groupBy(factor).agg(*named(**log_odds))
+        training = training.join(odds, factor)
+        scored = lookup(scored, odds, factor, sample=sample)
         features.append(f"coalesce({factor}_odds, {log(rate / (1 - rate))}D)")
-    probability = fit(attempts.where(in_training), features, "failed", logistic=True)
-    return attempts.where(f"NOT {in_training}").selectExpr(
+    probability = fit(training, features, "failed", weight="times", logistic=True)
+    return scored.selectExpr(
         "booking_id", "created_at", "payment_method", "failed", f"{probability} AS probability"
     )

@@ -23,6 +23,28 @@ def _clues(products: DataFrame) -> DataFrame:
     return products.selectExpr("product_id", "known_usage", clues).where("clue IS NOT NULL")
 
 
+def _learn(taught: DataFrame) -> DataFrame:
+    """The `evidence` of each clue for each usage that it occurs with, in billionths.
+
+    What a clue costs every usage alike is left out. Most words, such as colours, say nothing of
+    usage, so a clue counts only as far as its G-statistic exceeds what chance would give.
+    """
+    size, usages = taught.selectExpr("count(*)", "count(DISTINCT known_usage)").first()
+    shares = stash(taught.groupBy("known_usage").agg(*named(share=f"count(*) / {size or 1}")))
+    of_clue = "OVER (PARTITION BY clue)"
+    trust = f"if(g > {usages - 1}, 1 - {usages - 1} / g, 0)"
+    evidence = f"if(clue = '', ln(share), {trust} * log1p(count / ({PRIOR_PRODUCTS} * share)))"
+    return (
+        _clues(taught)
+        .groupBy("clue", "known_usage")
+        .count()
+        .join(shares, "known_usage")
+        .selectExpr("*", f"share * sum(count) {of_clue} AS expected")
+        .selectExpr("*", f"2 * sum(count * ln(count / expected)) {of_clue} AS g")
+        .selectExpr("clue", "known_usage AS usage", f"bigint(1e9 * {evidence}) AS evidence")
+    )
+
+
 def fill_usage(products: DataFrame, held_out: str = "false") -> DataFrame:
     """Predict the usage of products that lack one, and of those that meet the `held_out` test."""
     labels = {column: column for column in LABEL_CLUES}
@@ -30,17 +52,7 @@ def fill_usage(products: DataFrame, held_out: str = "false") -> DataFrame:
         known_products(products, known_usage="usage", name="product_display_name", **labels)
     )
     is_asked = f"known_usage IS NULL OR ({held_out})"
-    asked, taught = catalogue.where(is_asked), catalogue.where(f"NOT ({is_asked})")
-    shares = taught.groupBy("known_usage").agg(*named(share=f"count(*) / {taught.count() or 1}"))
-    # What a clue costs every usage alike is left out, so only pairs that occur need a row.
-    evidence = f"if(clue = '', ln(share), log1p(count / ({PRIOR_PRODUCTS} * share)))"
-    model = (
-        _clues(taught)
-        .groupBy("clue", "known_usage")
-        .count()
-        .join(shares, "known_usage")
-        .selectExpr("clue", "known_usage AS usage", f"bigint(1e9 * {evidence}) AS evidence")
-    )
+    asked, model = catalogue.where(is_asked), _learn(catalogue.where(f"NOT ({is_asked})"))
     predictions = (
         lookup(_clues(asked), model, "clue", "inner")
         .groupBy("product_id", "usage")

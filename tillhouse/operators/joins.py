@@ -49,11 +49,12 @@ class Facts:
         self._keys = [on] if isinstance(on, str) else list(on)
         self._key_hash = f"xxhash64({', '.join(map(quoted, self._keys))})"
         self._sample = sample
+        self._are_few = _is_small(rows)
 
     @cached_property
     def hot_keys(self) -> dict[int, int]:
         """The hashes of keys that would fill over half a partition, each with its number of salts."""
-        if _is_small(self._rows):
+        if self._are_few:
             return {}
         sample = key_sample(self._rows) if self._sample is None else self._sample
         counts = (
@@ -81,7 +82,7 @@ class Facts:
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join cannot be salted")
-        if _is_small(dimension) or not self.hot_keys:
+        if self._are_few or _is_small(dimension) or not self.hot_keys:
             return self._rows.join(dimension, self._keys, how)
         cases = " ".join(f"WHEN {key}L THEN {count}" for key, count in self.hot_keys.items())
         salts = f"CASE {self._key_hash} {cases} ELSE 1 END"

@@ -36,19 +36,21 @@ def flatten_struct(rows: DataFrame, name: str) -> DataFrame:
     return rows.select("*", f"{quoted(name)}.*").drop(name)
 
 
-def where_known(rows: DataFrame, *columns: str) -> DataFrame:
-    """Keep the rows in which none of the columns is null, without computing them twice.
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, but a later filter on the columns does not compute them a second time.
 
     Catalyst copies a computed column's expression into any filter on it, which doubles the cost
     of parsed values. It cannot see through a generator, so the values pass through one of one row.
     """
     others = [quoted(name) for name in rows.columns if name not in columns]
-    tested = [quoted(name) for name in columns]
-    return (
-        rows.selectExpr(*others, f"inline(array(struct({', '.join(tested)})))")
-        .where(" AND ".join(f"{name} IS NOT NULL" for name in tested))
-        .selectExpr(*map(quoted, rows.columns))
-    )
+    generated = f"inline(array(struct({', '.join(map(quoted, columns))})))"
+    return rows.selectExpr(*others, generated).selectExpr(*map(quoted, rows.columns))
+
+
+def where_known(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep the rows in which none of the columns is null, without computing them twice."""
+    known = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)
+    return computed_once(rows, *columns).where(known)
 
 
 def union_all(*parts: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ class RunLog:
 def _jobs(
     warehouse: Warehouse, raw_folder: str, as_of: date, strict: bool
 ) -> dict[str, Callable[[], DataFrame]]:
-    bronze_folder = f"{warehouse.root}/bronze"
+    bronze_folder = warehouse.layer_folder("bronze")
     jobs = {
         "gold_customer_rank": partial(layers.build_customer_rank, warehouse, as_of),
         "gold_product_sales": partial(layers.build_product_sales, warehouse),

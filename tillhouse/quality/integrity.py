@@ -30,7 +30,10 @@ def orphan_ids(accounts: DataFrame, products: DataFrame, lines: DataFrame) -> Da
         lines.selectExpr("payment_status", _both_ids("product_id"))
         .groupBy("entity", "id")
         .agg(*named(line_count="count(*)", paid_lines=f"count_if({PAID})"))
-        .join(_listed_ids(accounts, products), ["entity", "id"], "left_anti")
+        # Catalyst would move an anti join below the aggregate, and shuffle every line.
+        .join(_listed_ids(accounts, products), ["entity", "id"], "left")
+        .where("listings IS NULL")
+        .drop("listings")
         .withColumnRenamed("id", "missing_id")
     )
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse import schemas
-from tillhouse.cleaning import order_lines, with_basket
-from tillhouse.functions.parsing import parse
+from tillhouse.cleaning import numbered_lines, typed_orders, with_basket
+from tillhouse.operators.rows import computed_once
 from tillhouse.parallel import side_by_side
 from tillhouse.warehouse import Warehouse
 
@@ -14,7 +13,7 @@ _MUST_BE_READABLE = ("customer_id", "created_at", "total_amount")
 # The first rule that applies gives an order its reason.
 RULES = {
     "no_booking_id": "booking_id IS NULL OR booking_id = ''",
-    **{f"bad_{column}": f"_typed_{column} IS NULL" for column in _MUST_BE_READABLE},
+    **{f"bad_{column}": f"{column} IS NULL" for column in _MUST_BE_READABLE},
     "no_lines": "basket IS NULL OR size(basket) = 0",
     "incomplete_line": """exists(basket, line ->
         line.product_id IS NULL OR line.quantity IS NULL OR line.item_price IS NULL)""",
@@ -22,16 +21,11 @@ RULES = {
 }
 
 
-def judge_orders(raw: DataFrame) -> DataFrame:
-    """Add to each raw order the `reason` to reject it, or null."""
-    typed = {f"_typed_{name}": parse(name, schemas.TRANSACTIONS[name]) for name in _MUST_BE_READABLE}
+def _judged(raw: DataFrame) -> DataFrame:
+    """Typed orders, each with its `basket`, its `raw` row and the `reason` to reject it, if any."""
+    orders = computed_once(typed_orders(raw.selectExpr("*", "struct(*) AS raw")), *_MUST_BE_READABLE)
     cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in RULES.items())
-    return (
-        with_basket(raw)
-        .withColumns(typed)
-        .withColumn("reason", F.expr(f"CASE {cases} END"))
-        .drop("basket", *typed)
-    )
+    return with_basket(orders).withColumn("reason", F.expr(f"CASE {cases} END"))
 
 
 def load_with_quarantine(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -39,9 +33,9 @@ def load_with_quarantine(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
     Returns the stored quarantine, which keeps every raw column so that orders can be repaired.
     """
-    judged = judge_orders(raw)
-    rejected = judged.where("reason IS NOT NULL")
-    lines = order_lines(judged.where("reason IS NULL").drop("reason"))
+    judged = _judged(raw)
+    rejected = judged.where("reason IS NOT NULL").select("raw.*", "reason")
+    lines = numbered_lines(judged.where("reason IS NULL").drop("raw", "reason"), parsed=True)
     quarantine, _ = side_by_side(
         warehouse.spark,
         lambda: warehouse.publish("quarantine", "transactions", rejected),

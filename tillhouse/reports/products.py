@@ -98,7 +98,7 @@ def abc_classes(
     earners = (
         _sold(lines)
         .where("revenue > 0")
-        .join(known_products(products), "product_id", "left_semi")
+        .join(known_products(products), "product_id")
         .select("product_id", "revenue")
     )
     return (

@@ -1,7 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,10 +25,19 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _temporary_folder(spark: SparkSession) -> tuple[str, Callable[[], None]]:
+    parent = shared_folder(spark)
+    return FileSystem(spark, parent).make_temporary_folder(parent)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder in shared storage. It is removed when the application ends."""
-    folder = f"{shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}"
-    FileSystem(spark, folder).make_temporary_folder(folder)
+    folder, _ = _temporary_folder(spark)
     return folder
 
 
@@ -40,10 +50,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stash(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them as Parquet files in shared storage.
 
-    Loops use this instead of `checkpoint`. Spark knows the true size of files, whereas a
-    checkpoint inherits its plan's estimate, which every join in every pass would multiply.
+    Use this instead of `checkpoint` for rows that will be joined. Spark knows the true size of
+    files, whereas a checkpoint inherits its plan's estimate, which every join multiplies.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def brief_stash(rows: DataFrame) -> Iterator[DataFrame]:
+    """A `stash` that ends with the block, for streams, whose application may never end."""
+    folder, remove = _temporary_folder(rows.sparkSession)
+    try:
+        yield _written(rows, folder)
+    finally:
+        remove()

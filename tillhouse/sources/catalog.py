@@ -9,6 +9,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import literal, quoted
+from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.tables import Table
 
 
@@ -58,6 +59,5 @@ def overwrite_named(rows: DataFrame, name: str) -> None:
 
 def create_database(spark: SparkSession, database: str, folder: str) -> None:
     """Create a database in the given folder, unless it exists."""
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({literal(database)}) LOCATION {literal(folder)}"
-    )
+    location = literal(FileSystem(spark, folder).qualified(folder))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({literal(database)}) LOCATION {location}")

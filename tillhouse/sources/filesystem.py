@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any storage that Spark can reach."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -40,14 +41,22 @@ class FileSystem:
         if not self._files.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Make a folder that does not exist yet, to be removed when the application ends."""
+    def make_temporary_folder(self, parent: str) -> tuple[str, Callable[[], None]]:
+        """Make a folder with a new name, and return it with a function that removes it.
+
+        Unless that is called earlier, the folder is removed when the application ends.
+        """
+        folder = f"{parent}/tillhouse-{uuid.uuid4().hex}"
         path = self._path(folder)
-        if self._files.exists(path):
-            raise FileExistsError(folder)
         self._files.mkdirs(path)
         self._files.deleteOnExit(path)
 
+        def remove() -> None:
+            self._files.delete(path, True)
+            self._files.cancelDeleteOnExit(path)
+
+        return folder, remove
+
     def write_text(self, path: str, text: str) -> None:
         """Store a short text."""
         stream = self._files.create(self._path(path))

@@ -19,6 +19,10 @@ from tillhouse.operators.joins import Facts, lookup
 from tillhouse.operators.rows import union_all
 from tillhouse.sources.filesystem import FileSystem
 
+# A partial rewrite that meets more than a few files this small gathers them into larger ones.
+FEW_FILES = 4
+SMALL_FILE_BYTES = 2**20
+
 
 class SchemaConflict(ValueError):
     """A delivery gives a stored column another type."""
@@ -146,14 +150,16 @@ class Table:
         Only the files that hold such a row are written anew; of the others only the key columns
         are read. The list of those files is no longer than the one Spark makes for any scan.
         """
-        stored_keys = self.read().select(*keys.columns, "_metadata.file_path")
-        matches = lookup(stored_keys, keys, keys.columns, "left_semi")
-        holders = matches.select("file_path").distinct().collect()
+        stored = self.read().select(*keys.columns, "_metadata.file_path", "_metadata.file_size")
+        matches = lookup(stored, keys, keys.columns, "left_semi")
+        sizes = dict(matches.select("file_path", "file_size").distinct().collect())
         depth = len(self._partition_by) + 1
-        files = sorted("/".join(unquote(uri).split("/")[-depth:]) for (uri,) in holders)
+        files = sorted("/".join(unquote(uri).split("/")[-depth:]) for uri in sizes)
         paths = [f"{self.path}/{file}" for file in files]
         touched = Facts(self._load(paths) if paths else self.read().limit(0), keys.columns)
         rows = union_all(touched.join(keys, "left_anti"), change(touched.join(keys, "left_semi")))
+        if sum(sizes.values()) < SMALL_FILE_BYTES * len(sizes) and len(sizes) > FEW_FILES:
+            rows = rows.hint("rebalance")
         self._write(self._conformed(rows), replaces=files, name=name)
 
     def _write(self, rows: DataFrame, replaces: list[str] | None, name: str | None = None) -> None:

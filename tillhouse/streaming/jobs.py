@@ -20,7 +20,7 @@ from tillhouse.operators.dedup import keep_latest
 from tillhouse.operators.rows import where_known
 from tillhouse.operators.spans import join_spans, slot_spans
 from tillhouse.schemas import FAILED, PAID
-from tillhouse.scratch import stash
+from tillhouse.scratch import brief_stash
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.inbox import Inbox
 from tillhouse.warehouse import Warehouse
@@ -55,8 +55,8 @@ def _keep_totals(
     """Store a streaming aggregate. Batches bring whole totals, so a repeat changes nothing."""
 
     def store(batch: DataFrame, _: int) -> None:
-        changed = stash(batch)
-        table.upsert(present(changed), changed.select(key))
+        with brief_stash(batch) as changed:
+            table.upsert(present(changed), changed.select(key))
 
     return _keep_current(table, inbox, totals, store)
 
@@ -152,13 +152,12 @@ def track_failure_bursts(
         "customer_id", "created_at", "total_amount"
     )
 
+    def join(pool: DataFrame) -> DataFrame:
+        return join_spans(pool, "customer_id", gap, list(totals))
+
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.merge(
-            stash(slot_spans(batch, "customer_id", "created_at", gap, **totals)),
-            ["customer_id"],
-            lambda pool: join_spans(pool, "customer_id", gap, list(totals)),
-            once_as=f"batch-{batch_id}",
-        )
+        with brief_stash(slot_spans(batch, "customer_id", "created_at", gap, **totals)) as spans:
+            table.merge(spans, ["customer_id"], join, once_as=f"batch-{batch_id}")
 
     return (
         _keep_current(table, inbox, failures, store)

@@ -1,13 +1,14 @@
 """Where the bronze, silver and gold tables are stored, and the names that they go by."""
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.scratch import scratch_folder
-from tillhouse.sources.catalog import create_database, publish
+from tillhouse.sources import catalog
 from tillhouse.sources.tables import Table
 
 # Each layer is built from the one before it.
@@ -20,20 +21,28 @@ LAYERS = {
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Folders `<root>/<layer>/<entity>`, known to the catalog as `<database>.<layer>_<entity>`."""
+    """Folders `<root>/<layer>/<entity>`, known to the catalog as `<database>.<layer>_<entity>`.
+
+    `layer_folders` puts single layers somewhere else than under the root.
+    """
 
     spark: SparkSession
     root: str
     database: str = "shop"
+    layer_folders: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty warehouse in shared storage that lasts as long as the application."""
         return cls(spark, scratch_folder(spark), f"scratch_{uuid.uuid4().hex}")
 
+    def layer_folder(self, layer: str) -> str:
+        """The folder that holds a layer's tables."""
+        return self.layer_folders.get(layer) or f"{self.root}/{layer}"
+
     def folder(self, layer: str, entity: str) -> str:
         """The path of a table."""
-        return f"{self.root}/{layer}/{entity}"
+        return f"{self.layer_folder(layer)}/{entity}"
 
     def name(self, layer: str, entity: str) -> str:
         """The qualified catalog name of a table."""
@@ -51,21 +60,20 @@ class Warehouse:
         """Replace a table's rows, name it in the catalog and return it as stored."""
         table = self.table(layer, entity)
         table.overwrite(rows)
-        return self.register(table)
+        return self.register(layer, entity, table)
 
-    def register(self, table: Table) -> DataFrame:
-        """Make the catalog show a table of this warehouse as it is stored now, and return it."""
-        root, layer, entity = table.path.rsplit("/", 2)
-        create_database(self.spark, self.database, f"{root}/catalog")
-        publish(table, self.name(layer, entity))
+    def register(self, layer: str, entity: str, table: Table) -> DataFrame:
+        """Make the catalog show a table as it is stored now, and return it."""
+        catalog.create_database(self.spark, self.database, f"{self.root}/catalog")
+        catalog.publish(table, self.name(layer, entity))
         return self.published(layer, entity)
 
     def attach(self) -> None:
-        """Name the stored silver and gold tables, for a catalog that does not remember them."""
+        """Name the stored silver tables and marts, for a catalog that does not remember them."""
         for layer in ("silver", "gold"):
             for entity in LAYERS[layer]:
                 if (table := self.table(layer, entity)).exists():
-                    self.register(table)
+                    self.register(layer, entity, table)
 
     def sql(self, statement: str) -> DataFrame:
         """Run SQL over the published tables. In it, `${database}` stands for their database."""
