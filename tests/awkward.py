@@ -11,8 +11,10 @@ from pathlib import Path
 from tests.support import basket, write_exports
 from tillhouse import schemas
 
-ODD_IDS = [None, "", "#7", "7.0", "007", " 7 ", "+7", "7\n", "-3", "0", "٧", str(2**63), str(2**63 - 1)]
-ODD_NUMBERS = [None, "", "NaN", "Infinity", "1e999", "5d", "0x10", "1,200.00", " 12.5 ", "-.5", "2e1"]
+ODD_IDS = [None, "", "#7", "7.0", "007", " 7 ", "+7", "7\n", "-3", "0", "٧"]
+ODD_IDS += [str(2**63), str(2**63 - 1)]
+ODD_NUMBERS = [None, "", "NaN", "Infinity", "1e999", "5d", "0x10", "1,200.00"]
+ODD_NUMBERS += [" 12.5 ", "-.5", "2e1"]
 ODD_DATES = [None, "", "1990-02-30", "31/12/2024", " 2024-02-29 ", "0001-01-01", "2031-01-01"]
 ODD_TIMES = [
     None,
@@ -74,23 +76,26 @@ class _Generator(random.Random):
 
     def customer(self) -> dict:
         emails = [*ODD_TEXTS, " P1@Shop.Example", "É@shop.example", "device-1"]
+        devices = [None, "", "KIOSK", "kiosk "]
+        born = self.choice([1915, 1916, 1985, 2025, 2026])
         return {
             **{name: self.label("Ava", "Bo") for name in schemas.CUSTOMER},
             "customer_id": self.mostly(str(self.some_id(70)), ODD_IDS),
             "email": self.mostly(f"p{self.randint(1, 150)}@shop.example", emails),
-            "device_id": self.mostly(f"device-{self.randint(1, 200)}", [None, "", "KIOSK", "kiosk "]),
-            "birthdate": self.mostly(f"{self.choice([1915, 1916, 1985, 2025, 2026])}-06-01", ODD_DATES),
+            "device_id": self.mostly(f"device-{self.randint(1, 200)}", devices),
+            "birthdate": self.mostly(f"{born}-06-01", ODD_DATES),
             "first_join_date": self.mostly(self.choice(["2024-12-31", "2025-02-01"]), ODD_DATES),
             "home_location_lat": self.number(-90, 0, 0.05, 3, 999),
             "home_location_long": self.number(-180, 0, 0.5, 181),
         }
 
     def product(self) -> dict:
+        synonyms = ["Skin", "Skin Care", "Perfumes", "Fragrance"]
         return {
             **{name: self.label("Red", "red", "Reds", "Re-d", "NA") for name in schemas.PRODUCT},
             "id": self.mostly(str(self.some_id(16)), ODD_IDS),
             "gender": self.label("Men", "Boys", "Women", "Girls", "Unisex", "men"),
-            "subCategory": self.label("Skin", "Skin Care", "Perfumes", "Fragrance", "Dress", "Saree"),
+            "subCategory": self.label(*synonyms, "Dress", "Saree"),
             "articleType": self.label("Tshirts", "T-Shirts", "Ipad", "Mens Grooming Kit", "Ipad "),
             "year": self.mostly("2020", [*ODD_IDS, str(2**31)]),
         }
@@ -137,7 +142,8 @@ class _Generator(random.Random):
     def feed(self) -> list[tuple]:
         lines = [("headless.csv", 2, "1,Men"), ("empty.csv", 1, "id,colour")]
         for number, header in enumerate(FEED_HEADERS):
-            records = [",".join(self.choices(FEED_FIELDS, k=self.randint(1, 12))) for _ in range(20)]
+            widths = self.choices(range(1, 13), k=20)
+            records = [",".join(self.choices(FEED_FIELDS, k=width)) for width in widths]
             texts = [header, *records, records[0], None, "", "  ", header]
             lines += [(f"{number}.csv", place, text) for place, text in enumerate(texts, 1)]
         return self.sample(lines, len(lines))

@@ -54,7 +54,7 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
 
 @contextmanager
 def stop_at_move(allowed: int, inside: str = "") -> Iterator[SimpleNamespace]:
-    """Stop the enclosed job, as a crash would, after so many renames of paths that hold `inside`."""
+    """Stop the enclosed job, as a crash would, after so many renames of paths with `inside`."""
     stop, move = SimpleNamespace(happened=False, moves=0), FileSystem.move
 
     def limited_move(storage: FileSystem, source: str, target: str) -> None:

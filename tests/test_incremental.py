@@ -101,7 +101,11 @@ def test_late_orders_leave_other_months_alone_and_load_once(spark, tmp_path):
     before = stored_files()
     assert_rows(
         months.add_new_bookings(raw, late, str(folder)),
-        [(date(2025, 1, 1), 1, 0, 1, False), (date(2025, 2, 1), 1, 2, 3, True), (None, 0, 1, 1, True)],
+        [
+            (date(2025, 1, 1), 1, 0, 1, False),
+            (date(2025, 2, 1), 1, 2, 3, True),
+            (None, 0, 1, 1, True),
+        ],
     )
     after = stored_files()
     assert before.items() < after.items()

@@ -52,10 +52,11 @@ def test_customer_mart_counts_lines_and_keeps_everyone(spark, lines):
 
 
 def test_product_mart_takes_whole_totals_and_counts_every_listing(spark, lines):
-    listings = [{"id": "10"}, {"id": "11"}, {"id": "11"}, {"id": "11", "gender": "Men"}, {"id": "12"}]
+    listings = [("10",), ("11",), ("11",), ("11", "Men"), ("12",)]
     products = cleaning.clean_products(export(spark, "raw_product", listings))
+    mart = marts.product_sales(products, lines)
     assert_rows(
-        marts.product_sales(products, lines).select("product_id", "gender", *marts.PRODUCT_MEASURES),
+        mart.select("product_id", "gender", *marts.PRODUCT_MEASURES),
         [(10, "Undefined", 3, 300.0, 3), (11, "Undefined", 2, 200.0, 2), (11, "M", 1, 100.0, 1)],
     )
 
@@ -73,7 +74,8 @@ def test_lines_share_a_transaction_id_exactly_when_they_share_an_input_row(spark
     with_sizes = stored.selectExpr(
         "* EXCEPT (transaction_id)", "count(*) OVER (PARTITION BY transaction_id) AS size"
     )
-    expected = "SELECT * EXCLUDE (order_no), count(*) OVER (PARTITION BY order_no) AS size FROM lines"
+    expected = """SELECT * EXCLUDE (order_no), count(*) OVER (PARTITION BY order_no) AS size
+        FROM lines"""
     assert_matches_sql(with_sizes, over_cleaned_tables(expected), awkward_exports)
 
 

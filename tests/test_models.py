@@ -106,7 +106,8 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, folder):
     purchases = truth(statement, folder)
     old, new = purchases[purchases.is_old], purchases[~purchases.is_old]
     owned, wanted = (rows.groupby("customer_id").product_id.agg(set) for rows in (old, new))
-    popular = list(old.groupby("product_id").size().sort_values(ascending=False, kind="stable").index)
+    buyers = old.groupby("product_id").size()
+    popular = list(buyers.sort_values(ascending=False, kind="stable").index)
     listed = result(spark, "product_recommendations", folder, "customer_id", "position")
     assert list(listed.position) == list(range(1, 11)) * len(owned)
     assert set(listed.product_id) <= set(popular)
@@ -121,7 +122,8 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, folder):
 
 
 def test_usage_beats_the_commonest_label(spark, folder):
-    held_out = result(spark, "product_usage_fill", folder, "product_id").dropna(subset="known_usage")
+    predicted = result(spark, "product_usage_fill", folder, "product_id")
+    held_out = predicted.dropna(subset="known_usage")
     commonest = held_out.known_usage.value_counts(normalize=True).max()
     assert (held_out.predicted_usage == held_out.known_usage).mean() >= commonest + 0.2
 
@@ -159,7 +161,8 @@ def test_loyalty_ignores_orders_from_the_cutoff_on(awkward, model, prediction):
 def test_failure_risk_ignores_held_out_statuses_and_later_orders(awkward):
     horizon = f"created_at < {midnight(CUTOFF + timedelta(30))}"
     flipped = f"""CASE WHEN created_at < {midnight(CUTOFF)} THEN payment_status
-        WHEN payment_status = 'Success' THEN 'Failed' WHEN payment_status = 'Failed' THEN 'Success' END"""
+        WHEN payment_status = 'Success' THEN 'Failed'
+        WHEN payment_status = 'Failed' THEN 'Success' END"""
     changed = awkward.orders.where(horizon).withColumn("payment_status", F.expr(flipped))
     whole = payments.failure_risk(awkward.orders, CUTOFF).where(horizon).drop("failed")
     assert_rows(payments.failure_risk(changed, CUTOFF).drop("failed"), whole)
@@ -177,7 +180,8 @@ def test_demand_forecast_ignores_the_days_that_it_predicts(awkward):
 
 
 def test_usage_ignores_the_labels_of_held_out_products(awkward):
-    relabelled = awkward.products.withColumn("usage", F.expr(f"if({HELD_OUT_PRODUCTS}, '?', usage)"))
+    hidden = F.expr(f"if({HELD_OUT_PRODUCTS}, '?', usage)")
+    relabelled = awkward.products.withColumn("usage", hidden)
     whole, blind = (
         usage.fill_usage(products, HELD_OUT_PRODUCTS).drop("known_usage")
         for products in (awkward.products, relabelled)

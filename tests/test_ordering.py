@@ -57,8 +57,8 @@ def test_numbers_totals_and_neighbours_in_one_order(rows):
 
 
 def test_no_rows_give_no_rows(rows):
-    nothing = rows.where("id < 0")
-    assert tuples(Ordered(nothing, "value").dense_rank("rank", "value").row_number("n").rows()) == []
+    nothing = Ordered(rows.where("id < 0"), "value")
+    assert tuples(nothing.dense_rank("rank", "value").row_number("n").rows()) == []
 
 
 def test_medians_of_odd_and_even_groups(rows):

@@ -21,7 +21,7 @@ def shop(spark, awkward_exports) -> Shop:
 
 @pytest.fixture
 def drain(shop, warehouse, tmp_path):
-    """Deliver half of an export; then the rest, stopping once after that batch's write is decided."""
+    """Deliver half of an export; then the rest, with a stop in the middle of its write."""
 
     def run(job, name: str, *arguments):
         rows = pq.read_table(shop.path(name))
@@ -80,7 +80,8 @@ def test_booking_status(spark, drain, shop):
             FROM {{records}} WHERE booking_id IS NOT NULL
         ) WHERE age = 1"""
     streamed = drain(jobs.track_booking_status, "transaction_updates")
-    assert_rows(streamed, spark.sql(expected, records=typed_orders(shop.raw("transaction_updates"))))
+    records = typed_orders(shop.raw("transaction_updates"))
+    assert_rows(streamed, spark.sql(expected, records=records))
 
 
 def test_a_late_failure_joins_two_bursts_and_counts_once(spark, warehouse, tmp_path: Path):
@@ -90,7 +91,7 @@ def test_a_late_failure_joins_two_bursts_and_counts_once(spark, warehouse, tmp_p
             {"customer_id": str(customer), "created_at": f"2025-01-01T{time}Z", **failed}
             for customer, time in attempts
         ]
-        export(spark, "raw_transactions", rows).coalesce(1).write.mode("append").parquet(inbox.folder)
+        export(spark, "raw_transactions", rows).coalesce(1).write.parquet(inbox.folder, "append")
 
     inbox = Inbox(str(tmp_path))
     steady = (2, at("2025-01-01 10:00"), at("2025-01-01 10:00"), 3, 6.0)

@@ -39,7 +39,8 @@ MERGES = {
 
 
 def _stream_product_sales(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
-    return streams.track_product_sales(warehouse, inbox, warehouse.table("silver", "product").read())
+    products = warehouse.table("silver", "product").read()
+    return streams.track_product_sales(warehouse, inbox, products)
 
 
 def _stream_customer_rank(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
@@ -73,8 +74,8 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 def _refresh(options: Namespace) -> None:
     """Rebuild all eight tables from the CSV files, or resume a named run."""
     warehouse = _warehouse(options)
-    refresh(warehouse, options.raw, options.as_of, options.run, options.strict, options.only or TASKS)
-    if not options.only:
+    refresh(warehouse, options.raw, options.as_of, options.run, options.strict, options.only)
+    if options.only == TASKS:
         stored_sizes(warehouse).show()
 
 
@@ -165,7 +166,7 @@ def _parser() -> ArgumentParser:
 
     command = add(_refresh, raw, located, dated, strict)
     command.add_argument("--run", help="a name for the run; give it again to resume")
-    command.add_argument("--only", nargs="+", choices=TASKS, help="do only these tasks for now")
+    command.add_argument("--only", nargs="+", choices=TASKS, default=TASKS, help="tasks to do now")
 
     command = add(_bronze, raw)
     command.add_argument("entity", choices=LAYERS["bronze"])

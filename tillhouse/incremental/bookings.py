@@ -51,9 +51,9 @@ def _corrections(warehouse: Warehouse, records: DataFrame) -> Corrections:
         lambda: versions.merge(entries, ["booking_id"], latest_per_booking),
         lambda: append_unseen(warehouse.table("quarantine", "transaction_updates"), nameless),
     )
-    deciding = latest.join(versions.read().select("update_id"), "update_id")
+    deciding = latest.join(versions.read().select("update_id"), "update_id").drop("delivered_at")
     transaction_id = F.expr(f"{_FIRST_DELIVERED_ID} + pmod(update_id, {_FIRST_DELIVERED_ID})")
-    orders = typed_orders(deciding).drop("delivered_at").withColumn("transaction_id", transaction_id)
+    orders = typed_orders(deciding).withColumn("transaction_id", transaction_id)
     return Corrections(stash(deciding.select("booking_id")), basket_lines(orders))
 
 

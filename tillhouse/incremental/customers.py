@@ -61,10 +61,11 @@ def versions(
     counts, and one that changes no tracked column starts no version.
     """
     state = f"struct({', '.join(tracked)}) AS state"
-    delivered = typed_accounts(records).selectExpr("customer_id", "delivered_at", "update_id", state)
+    delivery = ["customer_id", "delivered_at"]
+    delivered = typed_accounts(records).selectExpr(*delivery, "update_id", state)
     states = union_all(
         customers.selectExpr("customer_id", state),
-        keep_latest(delivered, ["customer_id", "delivered_at"]).drop("update_id"),
+        keep_latest(delivered, delivery).drop("update_id"),
     ).where(_HAS_ID)
     changes = (
         Ordered(states, "customer_id", "delivered_at")

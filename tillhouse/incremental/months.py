@@ -9,7 +9,7 @@ from tillhouse.functions.sql import named
 from tillhouse.incremental.bookings import latest_per_booking
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import union_all
-from tillhouse.scratch import checkpoint
+from tillhouse.scratch import checkpoint, stash
 from tillhouse.sources.tables import Table
 
 
@@ -43,8 +43,9 @@ def add_new_bookings(raw: DataFrame, records: DataFrame, folder: str) -> DataFra
     known = union_all(raw.select("booking_id"), table.read().select("booking_id"))
     delivered = records.select("booking_id").distinct()
     not_new = lookup(known, delivered, "booking_id", "left_semi").distinct()
+    new = lookup(records, stash(not_new), "booking_id", "left_anti")
     before = checkpoint(_inventory(table))
-    table.append(_monthly_lines(latest_per_booking(records).join(not_new, "booking_id", "left_anti")))
+    table.append(_monthly_lines(latest_per_booking(new)))
     return (
         union_all(
             before.withColumnRenamed("count", "old"),

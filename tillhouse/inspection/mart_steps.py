@@ -1,7 +1,6 @@
-"""The rows behind the marts, and each of their measures before a dimension filters or repeats it."""
+"""The rows behind the marts, and their measures before a dimension filters or repeats them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse import marts
 from tillhouse.functions.dates import days_since
@@ -62,7 +61,7 @@ def paid_line_counts(spark: SparkSession, folder: str) -> DataFrame:
 def sales_by_quantity(spark: SparkSession, folder: str) -> DataFrame:
     """The product mart in the order in which it is stored."""
     shop = Shop(spark, folder)
-    return marts.product_sales(shop.products, shop.lines).orderBy(F.desc("total_quantity_sold"))
+    return marts.best_sellers_first(marts.product_sales(shop.products, shop.lines))
 
 
 def _per_customer_id(spark: SparkSession, folder: str, *measures: str) -> DataFrame:
@@ -97,4 +96,5 @@ def spend_ranks(spark: SparkSession, folder: str) -> DataFrame:
 def customer_tenure(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's join date and the days since then."""
     joined = Shop(spark, folder).accounts.select("customer_id", "first_join_date")
-    return joined.withColumn("customer_lifetime_days", days_since("first_join_date", REPORTING_DATE))
+    tenure = days_since("first_join_date", REPORTING_DATE)
+    return joined.withColumn("customer_lifetime_days", tenure)

@@ -135,7 +135,12 @@ def product_sales(products: DataFrame, lines: DataFrame) -> DataFrame:
     return label_sales(products, sales_totals(lines))
 
 
+def best_sellers_first(sales: DataFrame) -> DataFrame:
+    """The product mart by falling quantity. Breaking the many ties also lets tasks share them."""
+    ties = map(F.asc_nulls_last, ("product_id", "product", *PRODUCT_LABELS))
+    return sales.orderBy(F.desc("total_quantity_sold"), *ties)
+
+
 def top_products(sales: DataFrame, count: int = 50) -> DataFrame:
     """The rows of the product mart with the greatest quantity."""
-    ties = map(F.asc_nulls_last, ("product_id", "product", *PRODUCT_LABELS))
-    return sales.orderBy(F.desc("total_quantity_sold"), *ties).limit(count)
+    return best_sellers_first(sales).limit(count)

@@ -35,7 +35,8 @@ def _measured(accounts: DataFrame, orders: DataFrame) -> DataFrame:
 def _usual(x: str, power: int, shop_wide: float) -> str:
     """The mean of a power of `x` over the customer's other orders and the imagined ones."""
     others = f"coalesce({x}_sum{power} - pow({x}, {power}), 0)"
-    return f"(({others} + {PRIOR_ORDERS * shop_wide}D) / (coalesce({x}_count - 1, 0) + {PRIOR_ORDERS}))"
+    their_number = f"coalesce({x}_count - 1, 0)"
+    return f"({others} + {PRIOR_ORDERS * shop_wide}D) / ({their_number} + {PRIOR_ORDERS})"
 
 
 def anomaly_scores(accounts: DataFrame, orders: DataFrame) -> DataFrame:

@@ -29,7 +29,9 @@ def _daily_units(products: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def forecast_demand(products: DataFrame, lines: DataFrame, start: date, days: int = 28) -> DataFrame:
+def forecast_demand(
+    products: DataFrame, lines: DataFrame, start: date, days: int = 28
+) -> DataFrame:
     """Forecast each category that sold before `start`, beside the units that it then sold.
 
     The rhythm is shared by all categories, because small ones sell too little to show their own.
@@ -43,10 +45,11 @@ def forecast_demand(products: DataFrame, lines: DataFrame, start: date, days: in
     shares = ", ".join(f"{units / sum(rhythm)}D" for units in rhythm)
     # Weeks without sales count as zeros, back to the category's first sale.
     all_weights = f"(1 - pow({WEEKLY_DECAY}, max(weeks_ago) + 1)) / (1 - {WEEKLY_DECAY})"
+    horizon = f"sequence(DATE'{start}', DATE'{start}' + {days - 1})"
     return (
         history.groupBy("category")
         .agg(*named(per_week=f"sum(units * pow({WEEKLY_DECAY}, weeks_ago)) / ({all_weights})"))
-        .selectExpr("*", f"explode(sequence(DATE'{start}', DATE'{start}' + {days - 1})) AS sales_date")
+        .selectExpr("*", f"explode({horizon}) AS sales_date")
         .join(daily, ["category", "sales_date"], "left")
         .selectExpr(
             "category",

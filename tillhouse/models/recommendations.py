@@ -55,16 +55,17 @@ def _shelves(owned: DataFrame) -> DataFrame:
 
 
 def recommend(products: DataFrame, lines: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
-    """For each buyer before the cutoff, the best products that others had bought but they hadn't."""
+    """For each buyer before the cutoff, the best products that only others had bought."""
     owned = _owned(products, lines, cutoff)
     depth = f"held + {count}"
+    stretch_end = f"least(start + {_STRETCH - 1}, {depth})"
     wanted_places = (
         owned.selectExpr("customer_id", _SHELVES)
         .groupBy("customer_id", "shelf")
         .agg(*named(held="count(*)"))
         .selectExpr("*", f"explode(sequence(1, {depth}, {_STRETCH})) AS start")
         .repartition("customer_id", "start")
-        .selectExpr("*", f"explode(sequence(start, least(start + {_STRETCH - 1}, {depth}))) AS place")
+        .selectExpr("*", f"explode(sequence(start, {stretch_end})) AS place")
     )
     leaning = f"if(shelf = {_WHOLE_SHOP}, 0, held / shelf_buyers) + 1 / {owned.count() or 1}"
     best_first = "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id)"

@@ -13,7 +13,7 @@ SMALL_BASKET = 256
 
 
 def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
-    """Each distinct `item` of each basket, with a compact `basket` number and the basket's `size`."""
+    """Each distinct `item` of each basket, with a compact `basket` number and its `size`."""
     members = stash(
         rows.selectExpr(f"{quoted(basket)} AS name", f"{quoted(item)} AS item")
         .dropna()

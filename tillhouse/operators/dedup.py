@@ -48,5 +48,5 @@ def keep_latest(
     order: Sequence[str] = ("delivered_at", "update_id"),
     **totals: str,
 ) -> DataFrame:
-    """Each key's record with the greatest `order`, null being least; `totals` as in `keep_first`."""
+    """Each key's record with the greatest `order`, null least; `totals` as in `keep_first`."""
     return _choose(records, keys, "max_by", order, (), totals)

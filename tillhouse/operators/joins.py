@@ -53,7 +53,7 @@ class Facts:
 
     @cached_property
     def hot_keys(self) -> dict[int, int]:
-        """The hashes of keys that would fill over half a partition, each with its number of salts."""
+        """The hash and number of salts of each key that would fill over half a partition."""
         if self._are_few:
             return {}
         sample = key_sample(self._rows) if self._sample is None else self._sample

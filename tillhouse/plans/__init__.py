@@ -1 +1 @@
-"""The batch jobs that build the warehouse: CSV files to bronze, bronze to silver, silver to gold."""
+"""The batch jobs that build the warehouse: from CSV files through bronze and silver to gold."""

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse import marts, schemas
 from tillhouse.cleaning import CLEANERS
@@ -53,5 +52,5 @@ def build_product_sales(warehouse: Warehouse) -> DataFrame:
     """Publish the product mart, highest quantity first."""
     products = warehouse.published("silver", "product")
     lines = warehouse.published("silver", "transactions")
-    sales = marts.product_sales(products, lines).orderBy(F.desc("total_quantity_sold"))
+    sales = marts.best_sellers_first(marts.product_sales(products, lines))
     return warehouse.publish("gold", "product_sales", sales)

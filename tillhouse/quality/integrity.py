@@ -40,11 +40,12 @@ def orphan_ids(accounts: DataFrame, products: DataFrame, lines: DataFrame) -> Da
 
 def reconcile_marts(accounts: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Follow paid orders and their totals through each step that drops or multiplies them."""
+    kind_of_row = named(has_line="place IS NOT NULL", further="(place > 0) IS TRUE")
     per_id = (
         with_basket(orders.where(PAID))
         .selectExpr("customer_id", "total_amount", "posexplode_outer(basket) AS (place, line)")
         .selectExpr("total_amount", "place", _both_ids("line.product_id"))
-        .groupBy("entity", "id", *named(has_line="place IS NOT NULL", further="(place > 0) IS TRUE"))
+        .groupBy("entity", "id", *kind_of_row)
         .agg(*named(row_count="count(*)", amount="sum(total_amount)"))
         .join(_listed_ids(accounts, products), ["entity", "id"], "left")
     )
@@ -95,10 +96,11 @@ def repeated_bookings(raw: DataFrame) -> DataFrame:
     """
     # The hash skips nulls, so it is also told which columns they are in.
     content = ", ".join(f"{column}, {column} IS NULL" for column in schemas.TRANSACTIONS)
+    fingerprint = named(low=f"xxhash64(1, {content})", high=f"xxhash64(2, {content})")
     versions = (
         raw.where("booking_id IS NOT NULL")
         .withColumn("amount", parse("total_amount", "double"))
-        .groupBy("booking_id", *named(low=f"xxhash64(1, {content})", high=f"xxhash64(2, {content})"))
+        .groupBy("booking_id", *fingerprint)
         .agg(
             *named(
                 copies="count(*)",

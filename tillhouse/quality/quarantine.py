@@ -23,7 +23,8 @@ RULES = {
 
 def _judged(raw: DataFrame) -> DataFrame:
     """Typed orders, each with its `basket`, its `raw` row and the `reason` to reject it, if any."""
-    orders = computed_once(typed_orders(raw.selectExpr("*", "struct(*) AS raw")), *_MUST_BE_READABLE)
+    typed = typed_orders(raw.selectExpr("*", "struct(*) AS raw"))
+    orders = computed_once(typed, *_MUST_BE_READABLE)
     cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in RULES.items())
     return with_basket(orders).withColumn("reason", F.expr(f"CASE {cases} END"))
 

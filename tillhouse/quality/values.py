@@ -47,7 +47,7 @@ def label_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def schema_drift(feed: DataFrame, known_columns: Sequence[str]) -> DataFrame:
-    """Per file of a feed, how its header differs from the known one and how ragged its lines are."""
+    """Per file, how its header differs from the known one and how many lines are ragged."""
     known = f"array({', '.join(map(literal, known_columns))})"
     layouts = feeds.headers(feed).select(
         "file_name",

@@ -13,9 +13,11 @@ from tillhouse.plans import queries as plans
 from tillhouse.quality import queries as quality
 from tillhouse.reports import queries as reports
 
+_MODULES = (plans, quality, reports, incremental, networks, models, cleaning_steps, mart_steps)
+
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (plans, quality, reports, incremental, networks, models, cleaning_steps, mart_steps)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -33,9 +33,8 @@ def category_buyers(products: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("category", utc_month("created_at").alias("order_month"))
         .agg(*named(line_count="count(*)", sketch=_BUYER_SKETCH))
         .cube("category", "order_month")
-        .agg(
-            *named(line_count="sum(line_count)", buyers="hll_sketch_estimate(hll_union_agg(sketch))")
-        )
+        .agg(*named(line_count="sum(line_count)", sketch="hll_union_agg(sketch)"))
+        .selectExpr("* EXCEPT (sketch)", "hll_sketch_estimate(sketch) AS buyers")
     )
 
 

@@ -5,7 +5,8 @@ WITH members AS (
     WHERE customer_id IS NOT NULL AND first_join_date IS NOT NULL
     GROUP BY customer_id
 )
-SELECT cohort_month, date_diff('month', cohort_month, created_at::DATE)::INTEGER AS months_since_join,
+SELECT cohort_month,
+    date_diff('month', cohort_month, created_at::DATE)::INTEGER AS months_since_join,
     cohort_size, count(DISTINCT customer_id) AS active_customers,
     active_customers / cohort_size AS retention, coalesce(sum(total_amount), 0) AS revenue
 FROM paid_orders JOIN members USING (customer_id)

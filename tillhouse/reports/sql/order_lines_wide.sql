@@ -1,7 +1,8 @@
 SELECT booking_id, created_at, payment_status, customer_id, home_location, product_id, category,
     quantity, quantity * item_price AS line_value,
     CASE
-        WHEN count(line_value) OVER basket = count(*) OVER basket AND sum(line_value) OVER basket > 0
+        WHEN count(line_value) OVER basket = count(*) OVER basket
+            AND sum(line_value) OVER basket > 0
             THEN total_amount * line_value / sum(line_value) OVER basket
         ELSE total_amount / count(*) OVER basket
     END AS allocated_amount

@@ -1,6 +1,6 @@
 SELECT product_id, revenue, position, (before + revenue) / overall AS cumulative_share,
-    CASE WHEN 5 * before < 4 * overall THEN 'A' WHEN 20 * before < 19 * overall THEN 'B' ELSE 'C' END
-        AS abc_class
+    CASE WHEN 5 * before < 4 * overall THEN 'A' WHEN 20 * before < 19 * overall THEN 'B' ELSE 'C'
+    END AS abc_class
 FROM (
     SELECT *, row_number() OVER best_first AS position,
         sum(revenue) OVER best_first - revenue AS before, sum(revenue) OVER () AS overall

@@ -89,9 +89,9 @@ class Table:
     def add_columns(self, **types: str) -> None:
         """Add the columns that the table lacks, filled with nulls. This rewrites it once."""
         stored = self.read()
-        added = {name: f"CAST(NULL AS {types[name]})" for name in types if name not in stored.columns}
-        if added:
-            self._write(stored.select("*", *named(**added)), replaces=None)
+        if missing := [name for name in types if name not in stored.columns]:
+            nulls = named(**{name: f"CAST(NULL AS {types[name]})" for name in missing})
+            self._write(stored.select("*", *nulls), replaces=None)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, leaving all stored files as they are."""

@@ -72,7 +72,8 @@ def append_lines(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
     """Append the typed lines of arriving orders, exactly once, through Spark's file sink."""
     lines = basket_lines(_arriving_orders(warehouse, inbox))
     table = Table(warehouse.spark, warehouse.folder("silver", "live_transactions"), lines.schema)
-    inbox.run(lines.writeStream.format("parquet").option("path", table.path), _progress_folder(table))
+    sink = lines.writeStream.format("parquet").option("path", table.path)
+    inbox.run(sink, _progress_folder(table))
     return table.read()
 
 
@@ -129,8 +130,12 @@ def track_booking_status(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
     )
 
     def summarise(pool: DataFrame) -> DataFrame:
-        totals = {"first_delivered_at": "min(first_delivered_at)", "ever_paid": "bool_or(ever_paid)"}
-        return keep_latest(pool, ["booking_id"], **totals)
+        return keep_latest(
+            pool,
+            ["booking_id"],
+            first_delivered_at="min(first_delivered_at)",
+            ever_paid="bool_or(ever_paid)",
+        )
 
     return _keep_current(
         table, inbox, statuses, lambda batch, _: table.merge(batch, ["booking_id"], summarise)
