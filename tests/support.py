@@ -61,7 +61,7 @@ def stop_at_move(allowed: int, inside: str = "") -> Iterator[SimpleNamespace]:
         stop.moves += inside in source
         if stop.moves > allowed:
             stop.happened = True
-            raise InterruptedError("stopped by the test")
+            raise RuntimeError("stopped by the test")
         move(storage, source, target)
 
     with patch.object(FileSystem, "move", limited_move):

@@ -1,90 +1,69 @@
 """Each stream is stopped inside a batch and restarted, and must still equal its batch form."""
 
-from pathlib import Path
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_rows, at, export, stop_at_move
-from tillhouse import marts
-from tillhouse.cleaning import typed_orders
-from tillhouse.schemas import PAID
+from tests.support import assert_matches_sql, assert_rows, at, export, stop_at_move
+from tillhouse.crosscheck import statement_for
 from tillhouse.shop import Shop
-from tillhouse.streaming import jobs
+from tillhouse.streaming import jobs, queries
 from tillhouse.streaming.inbox import Inbox
 
+STREAMS = [
+    (queries.stream_bronze_transactions, jobs.land_order_records, "transaction_updates"),
+    (queries.stream_booking_status, jobs.track_booking_status, "transaction_updates"),
+    (queries.stream_product_sales, jobs.track_product_sales, "raw_transactions"),
+    (queries.stream_customer_rank, jobs.track_customer_totals, "raw_transactions"),
+    (queries.stream_hourly_revenue, jobs.track_hourly_revenue, "raw_transactions"),
+]
+
 
 @pytest.fixture
 def shop(spark, awkward_exports) -> Shop:
     return Shop(spark, awkward_exports)
 
 
-@pytest.fixture
-def drain(shop, warehouse, tmp_path):
-    """Deliver half of an export; then the rest, with a stop in the middle of its write."""
-
-    def run(job, name: str, *arguments):
-        rows = pq.read_table(shop.path(name))
-        inbox = Inbox(str(tmp_path), files_per_batch=1)
-        pq.write_table(rows[: len(rows) // 2], tmp_path / "first.parquet")
-        job(warehouse, inbox, *arguments)
-        pq.write_table(rows[len(rows) // 2 :], tmp_path / "second.parquet")
-        with stop_at_move(1) as stop:
-            job(warehouse, inbox, *arguments)
-        assert stop.happened or job is jobs.append_lines
-        return job(warehouse, inbox, *arguments)
-
-    return run
-
-
-def test_records_land_once(drain, shop):
-    landed = drain(jobs.land_order_records, "transaction_updates")
-    assert_rows(landed, shop.raw("transaction_updates").distinct())
-
-
-def test_lines(drain, shop):
-    assert_rows(drain(jobs.append_lines, "raw_transactions"), shop.lines.drop("transaction_id"))
+def halves(shop: Shop, name: str):
+    rows = pq.read_table(shop.path(name))
+    return rows[: len(rows) // 2], rows[len(rows) // 2 :]
 
 
-def test_product_sales(drain, shop):
-    streamed = drain(jobs.track_product_sales, "raw_transactions", shop.products)
-    assert_rows(streamed, marts.product_sales(shop.products, shop.lines))
-
-
-def test_customer_rank(drain, shop, warehouse):
-    drain(jobs.track_customer_totals, "raw_transactions")
-    assert_rows(
-        jobs.publish_customer_rank(warehouse, shop.accounts),
-        marts.rank_totals(shop.accounts, marts.purchase_totals(shop.lines)),
-    )
-
-
-def test_hourly_revenue(spark, drain, shop):
-    expected = f"""
-        SELECT timestamp_seconds(floor(unix_micros(created_at) / 3600e6) * 3600), count(*),
-            count_if({PAID}), count_if(payment_status = 'Failed'),
-            sum(if({PAID}, coalesce(total_amount, 0), 0))
-        FROM {{orders}} WHERE created_at IS NOT NULL GROUP BY 1"""
-    streamed = drain(jobs.track_hourly_revenue, "raw_transactions")
-    assert_rows(streamed, spark.sql(expected, orders=shop.orders))
-
-
-def test_booking_status(spark, drain, shop):
-    expected = f"""
-        SELECT * EXCEPT (age) FROM (
-            SELECT booking_id, update_id, delivered_at, payment_status, total_amount,
-                min(delivered_at) OVER (PARTITION BY booking_id),
-                count_if({PAID}) OVER (PARTITION BY booking_id) > 0,
-                row_number() OVER (
-                    PARTITION BY booking_id ORDER BY delivered_at DESC, update_id DESC) AS age
-            FROM {{records}} WHERE booking_id IS NOT NULL
-        ) WHERE age = 1"""
-    streamed = drain(jobs.track_booking_status, "transaction_updates")
-    records = typed_orders(shop.raw("transaction_updates"))
-    assert_rows(streamed, spark.sql(expected, records=records))
+@pytest.mark.parametrize("query, job, name", STREAMS)
+def test_a_stop_inside_a_write_changes_no_result(shop, warehouse, tmp_path, query, job, name):
+    catalogue = [shop.products] if job is jobs.track_product_sales else []
+    drain = partial(job, warehouse, Inbox(str(tmp_path)), *catalogue)
+    first, second = halves(shop, name)
+    pq.write_table(second, tmp_path / "early.parquet")
+    drain()
+    pq.write_table(first, tmp_path / "late.parquet")
+    with stop_at_move(2) as stop:
+        drain()
+    assert stop.happened
+    result = drain()
+    if job is jobs.track_customer_totals:
+        result = jobs.publish_customer_rank(warehouse, shop.accounts)
+    assert_matches_sql(result, statement_for(query), shop.folder)
 
 
-def test_a_late_failure_joins_two_bursts_and_counts_once(spark, warehouse, tmp_path: Path):
+def test_lines_resume_once_a_damaged_file_is_delivered_again(shop, warehouse, tmp_path):
+    inbox = Inbox(str(tmp_path))
+    first, second = halves(shop, "raw_transactions")
+    pq.write_table(first[:10], tmp_path / "a.parquet")
+    jobs.append_lines(warehouse, inbox)
+    pq.write_table(first[10:], tmp_path / "b.parquet")
+    # Damage made up for the test.
+    (tmp_path / "c.parquet").write_bytes(b"cut off in transit")
+    with pytest.raises(StreamingQueryException):
+        jobs.append_lines(warehouse, inbox)
+    pq.write_table(second, tmp_path / "c.parquet")
+    expected = statement_for(queries.stream_silver_transactions)
+    assert_matches_sql(jobs.append_lines(warehouse, inbox), expected, shop.folder)
+
+
+def test_a_late_failure_joins_two_bursts_and_counts_once(spark, warehouse, tmp_path):
     def arrive(*attempts: tuple[int, str]) -> None:
         failed = {"payment_status": "Failed", "total_amount": "2"}
         rows = [

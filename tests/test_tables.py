@@ -1,11 +1,13 @@
 """Stored tables: changing columns, partial rewrites, and writes that stop at any point."""
 
 import itertools
+from unittest.mock import patch
 
 import pytest
 
 from tests.support import assert_rows, frame, stop_at_move
 from tillhouse.sources.catalog import create_database, overwrite_named, publish
+from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.tables import SchemaConflict, Table
 
 
@@ -98,3 +100,20 @@ def test_a_write_stopped_at_any_rename_is_all_or_nothing(spark, tmp_path, kind):
         if not stop.happened:
             break
     assert moves >= 4
+
+
+@pytest.mark.parametrize("overtaken_at", [1, 2, 3])
+def test_a_reader_may_overtake_the_writer_during_the_renames(spark, tmp_path, overtaken_at):
+    path, move, moves = str(tmp_path / "things"), FileSystem.move, itertools.count()
+    Table(spark, path).overwrite(spark.range(1))
+
+    def slow_move(storage, source, target):
+        if next(moves) == overtaken_at:
+            assert Table(spark, path).read().count() == 2
+        move(storage, source, target)
+
+    with patch.object(FileSystem, "move", slow_move):
+        Table(spark, path).overwrite(spark.range(2))
+    assert spark.read.parquet(path).count() == 2
+    (replaced,) = (tmp_path / "_replaced" / "things").iterdir()
+    assert spark.read.parquet(str(replaced)).count() == 1

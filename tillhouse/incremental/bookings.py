@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import marts
-from tillhouse.cleaning import basket_lines, order_lines, typed_orders, with_basket
-from tillhouse.dimensions import known_customers
-from tillhouse.functions.sql import named
+from tillhouse.cleaning import basket_lines, order_lines, typed_orders
 from tillhouse.incremental.deliveries import append_unseen
 from tillhouse.operators.dedup import keep_latest
-from tillhouse.operators.joins import key_sample, lookup
+from tillhouse.operators.joins import Facts
 from tillhouse.operators.rows import union_all
 from tillhouse.parallel import side_by_side
 from tillhouse.schemas import PAID
@@ -85,41 +83,14 @@ def update_product_sales(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     written before the lines, which until then still show what a correction takes away.
     """
     corrections = _corrections(warehouse, records)
-    stored = warehouse.table("silver", "transactions").read()
-    replaced = lookup(stored, corrections.bookings, "booking_id", "left_semi")
-    kept = lookup(stored, corrections.bookings, "booking_id", "left_anti")
-    delivered = basket_lines(records.where("booking_id IS NOT NULL"))
-    affected = stash(
-        union_all(*(lines.where(PAID).select("product_id") for lines in (replaced, delivered)))
-        .distinct()
-    )
+    stored = Facts(warehouse.table("silver", "transactions").read().where(PAID), "booking_id")
+    replaced, kept = (stored.join(corrections.bookings, how) for how in ("left_semi", "left_anti"))
+    # Outdated records count here too: an earlier, stopped run may have put them into the mart.
+    delivered = basket_lines(records.where(f"booking_id IS NOT NULL AND {PAID}"))
+    affected = stash(replaced.select("product_id").union(delivered.select("product_id")).distinct())
     totals = marts.sales_totals(union_all(kept, corrections.lines))
     products = warehouse.table("silver", "product").read()
     mart = warehouse.table("gold", "product_sales")
     mart.upsert(marts.label_sales(products, totals.join(affected, "product_id")), affected)
     _store(warehouse, corrections)
     return warehouse.register("gold", "product_sales", mart)
-
-
-def rank_movement(accounts: DataFrame, orders: DataFrame, records: DataFrame) -> DataFrame:
-    """Each customer's mart spend and rank before and after the records are applied."""
-
-    def spend(typed: DataFrame) -> DataFrame:
-        amount = "if(size(basket) > 0, size(basket) * total_amount, NULL) AS amount"
-        return with_basket(typed.where(PAID)).selectExpr("booking_id", "customer_id", amount)
-
-    corrected = records.selectExpr("booking_id", "true AS is_replaced").distinct()
-    exported = lookup(spend(orders), corrected, "booking_id", sample=key_sample(orders))
-    delivered = spend(typed_orders(latest_per_booking(records)))
-    totals = (
-        union_all(
-            exported.selectExpr("*", "amount AS before", "if(is_replaced, NULL, amount) AS after"),
-            delivered.selectExpr("*", "amount AS after"),
-        )
-        .groupBy("customer_id")
-        .agg(*named(spent_before="sum(before)", spent_after="sum(after)"))
-    )
-    everyone = known_customers(accounts).join(totals, "customer_id", "left").fillna(0)
-    ranked = marts.rank_by_spend(everyone, "spent_before", "rank_before")
-    ranked = marts.rank_by_spend(ranked, "spent_after", "rank_after")
-    return ranked.selectExpr("*", "rank_before - rank_after AS rank_gain")

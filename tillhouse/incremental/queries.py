@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.incremental import bookings, customers, months
+from tillhouse.incremental import bookings, customers, effects, months
 from tillhouse.incremental.deliveries import delivery_batches
 from tillhouse.parallel import side_by_side
 from tillhouse.plans import layers
@@ -60,7 +60,13 @@ def product_sales_incremental(spark: SparkSession, folder: str) -> DataFrame:
 def customer_rank_movement(spark: SparkSession, folder: str) -> DataFrame:
     """How each customer's spend and rank change once the order records are applied."""
     shop = Shop(spark, folder)
-    return bookings.rank_movement(shop.accounts, shop.orders, shop.raw("transaction_updates"))
+    return effects.rank_movement(shop.accounts, shop.orders, shop.raw("transaction_updates"))
+
+
+def booking_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bookings the order records add, settle or refund, and the revenue that moves."""
+    shop = Shop(spark, folder)
+    return effects.status_changes(shop.orders, shop.raw("transaction_updates"))
 
 
 def late_orders_month_reload(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,12 +58,13 @@ class Ordered:
 
     def dense_rank(self, name: str, column: str) -> Self:
         """Rank by the column that leads the order; ties share a rank and leave no gap."""
-        value = f"struct({quoted(column)})"
+        value = quoted(column)
+        closing_before = "lag(struct(closing)) OVER (ORDER BY _range)"
         ranges = self._per_range(
-            size=f"count(DISTINCT {value})",
+            size=f"count(DISTINCT {value}) + max(int({value} IS NULL))",
             opening=f"min_by({value}, _place)",
             closing=f"max_by({value}, _place)",
-        ).selectExpr("*", "int(opening <=> lag(closing) OVER (ORDER BY _range)) AS continues_tie")
+        ).selectExpr("*", f"int(struct(opening) <=> {closing_before}) AS continues_tie")
         offset = self._carry(
             ranges, f"int(sum(size - continues_tie) OVER (ORDER BY _range {_SO_FAR}) - size)"
         )

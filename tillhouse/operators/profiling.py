@@ -1,9 +1,9 @@
 """Describe and check the columns of any table, each in a single scan."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DateType, NumericType, StringType, TimestampType
+from pyspark.sql.types import DateType, NumericType, StringType, StructField, TimestampType
 
 from tillhouse.functions.sql import literal, named, quoted
 
@@ -38,28 +38,34 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return per_column(rows, columns, _counts)
 
 
+def _extreme(bound: str, field: StructField) -> dict[str, str]:
+    """A column's `min` or `max`, under the kind of value that it is; nothing for other types."""
+    value = f"{bound}({quoted(field.name)})"
+    match field.dataType:
+        case NumericType():
+            return {"number": value}
+        case DateType():
+            return {"time": f"timestamp_seconds(unix_date({value}) * 86400L)"}
+        case TimestampType():
+            return {"time": value}
+        case StringType():
+            return {"text": value}
+    return {}
+
+
 def column_stats(rows: DataFrame) -> DataFrame:
     """Per column, its counts and its least and greatest number, time or text."""
-    types = {field.name: field.dataType for field in rows.schema}
+    kinds = {"number": "double", "time": "timestamp", "text": "string"}
 
     def figures(column: str) -> dict[str, str]:
-        result = _counts(column)
-        for kind, stored_as in (("number", "double"), ("time", "timestamp"), ("text", "string")):
-            for bound in ("min", "max"):
-                value = f"{bound}({quoted(column)})"
-                match kind, types[column]:
-                    case "time", DateType():
-                        value = f"timestamp_seconds(unix_date({value}) * 86400L)"
-                    case ("number", NumericType()) | ("time", TimestampType()):
-                        pass
-                    case "text", StringType():
-                        pass
-                    case _:
-                        value = "NULL"
-                result[f"{bound}_{kind}"] = f"CAST({value} AS {stored_as})"
-        return result
-
-    return per_column(rows, types, figures)
+        extremes = {bound: _extreme(bound, rows.schema[column]) for bound in ("min", "max")}
+        return _counts(column) | {
+            f"{bound}_{kind}": f"CAST({extreme.get(kind, 'NULL')} AS {kinds[kind]})"
+            for kind in kinds
+            for bound, extreme in extremes.items()
+        }
+
+    return per_column(rows, rows.columns, figures)
 
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
@@ -91,6 +97,30 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str], name: str = "row_count"
     return rows.groupBy(*keys).agg(*named(**{name: "count(*)"})).where(f"{quoted(name)} > 1")
 
 
+def conflicting_columns(rows: DataFrame, key: str) -> DataFrame:
+    """The keys whose rows disagree, with the names of the columns in which they do."""
+
+    def name_if_varied(column: str) -> str:
+        value = f"struct({quoted(column)})"
+        return f"if(min({value}) = max({value}), NULL, {literal(column)})"
+
+    names = ", ".join(name_if_varied(column) for column in rows.columns if column != key)
+    return (
+        rows.groupBy(key)
+        .agg(*named(row_count="count(*)", conflicts=f"concat_ws(',', {names})"))
+        .where("conflicts != ''")
+    )
+
+
+def rule_violations(rows: DataFrame, faults: Mapping[str, str]) -> DataFrame:
+    """For each `name: condition` that no row should meet, how many do."""
+
+    def figures(rule: str) -> dict[str, str]:
+        return {"row_count": "count(*)", "violations": f"count_if({faults[rule]})"}
+
+    return per_column(rows, faults, figures).withColumnRenamed("column_name", "rule")
+
+
 def not_lowercase(rows: DataFrame, column: str) -> DataFrame:
     """The rows whose text differs from its lower-case form."""
     return rows.where(f"{quoted(column)} != lower({quoted(column)})")

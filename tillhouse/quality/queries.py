@@ -9,7 +9,7 @@ from tillhouse.operators import profiling
 from tillhouse.operators.rows import union_all
 from tillhouse.quality import integrity, values
 from tillhouse.quality.quarantine import load_with_quarantine
-from tillhouse.shop import Shop
+from tillhouse.shop import REPORTING_DATE, Shop
 from tillhouse.warehouse import Warehouse
 
 PREVIEW_ROWS = 50
@@ -21,6 +21,18 @@ RAW_TYPES = {
 OPTIONAL_LINE_COLUMNS = ("payment_status", "promo_code")
 RAW_PRODUCT_LABELS = ("masterCategory", "subCategory", "articleType", "baseColour", "usage")
 
+IMPLAUSIBLE_ACCOUNTS = {
+    "home_off_the_globe": "abs(home_location_lat) > 90 OR abs(home_location_long) > 180",
+    "joined_in_the_future": f"first_join_date > DATE'{REPORTING_DATE}'",
+    "joined_before_birth": "first_join_date < birthdate",
+    "joined_aged_over_110": "year(first_join_date) - year(birthdate) > 110",
+}
+IMPLAUSIBLE_ORDERS = {
+    "shipped_off_the_globe": "abs(shipment_location_lat) > 90 OR abs(shipment_location_long) > 180",
+    "deadline_before_order": "shipment_date_limit < created_at",
+    "discount_without_code": "promo_amount > 0 AND coalesce(trim(promo_code), '') = ''",
+}
+
 
 def _by_table(**results: DataFrame) -> DataFrame:
     return union_all(
@@ -46,9 +58,8 @@ def payment_labels(spark: SparkSession, folder: str) -> DataFrame:
 def synonym_label_review(spark: SparkSession, folder: str) -> DataFrame:
     """Products filed under sub-categories that mean the same, with the label they will get."""
     synonyms = [label for pair in cleaning.SUB_CATEGORY_SYNONYMS.items() for label in pair]
-    products = Shop(spark, folder).raw("raw_product").withColumnsRenamed(
-        cleaning.PRODUCT_COLUMN_NAMES
-    )
+    raw = Shop(spark, folder).raw("raw_product")
+    products = raw.withColumnsRenamed(cleaning.PRODUCT_COLUMN_NAMES)
     return products.where(f"sub_category IN ({', '.join(map(literal, synonyms))})").select(
         parse("product_id", "bigint").alias("product_id"),
         "product_display_name",
@@ -108,6 +119,11 @@ def duplicate_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.duplicate_keys(Shop(spark, folder).accounts, ["customer_id"])
 
 
+def customer_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose rows disagree, and so the columns in which silver discards a value."""
+    return profiling.conflicting_columns(Shop(spark, folder).accounts, "customer_id")
+
+
 def duplicate_product_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Product ids that are listed more than once and so inflate the product mart."""
     return profiling.duplicate_keys(Shop(spark, folder).products, ["product_id"])
@@ -164,6 +180,15 @@ def unreadable_values(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def implausible_values(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows have values that are readable but cannot be true."""
+    shop = Shop(spark, folder)
+    return _by_table(
+        customer=profiling.rule_violations(shop.accounts, IMPLAUSIBLE_ACCOUNTS),
+        transactions=profiling.rule_violations(shop.orders, IMPLAUSIBLE_ORDERS),
+    )
+
+
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """About how many distinct values each raw column has, to tell labels from keys."""
     shop = Shop(spark, folder)

@@ -12,8 +12,19 @@ from tillhouse.networks import queries as networks
 from tillhouse.plans import queries as plans
 from tillhouse.quality import queries as quality
 from tillhouse.reports import queries as reports
+from tillhouse.streaming import queries as streaming
 
-_MODULES = (plans, quality, reports, incremental, networks, models, cleaning_steps, mart_steps)
+_MODULES = (
+    plans,
+    quality,
+    incremental,
+    streaming,
+    reports,
+    networks,
+    models,
+    cleaning_steps,
+    mart_steps,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

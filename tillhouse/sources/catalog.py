@@ -18,7 +18,7 @@ def publish(table: Table, name: str) -> None:
     spark = table.spark
     columns = {
         field.name.lower(): f"{quoted(field.name)} {field.dataType.simpleString()}"
-        for field in table.read().schema
+        for field in table.schema
     }
     target = f"IDENTIFIER({literal(name)})"
     if not spark.catalog.tableExists(name):

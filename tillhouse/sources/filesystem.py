@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -38,8 +39,13 @@ class FileSystem:
         if self._files.exists(destination):
             raise FileExistsError(target)
         self._files.mkdirs(destination.getParent())
-        if not self._files.rename(self._path(source), destination):
-            raise OSError(f"could not move {source} to {target}")
+        failure = OSError(f"could not move {source} to {target}")
+        try:
+            moved = self._files.rename(self._path(source), destination)
+        except Py4JJavaError as error:
+            raise failure from error
+        if not moved:
+            raise failure
 
     def make_temporary_folder(self, parent: str) -> tuple[str, Callable[[], None]]:
         """Make a folder with a new name, and return it with a function that removes it.

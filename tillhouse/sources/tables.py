@@ -1,14 +1,6 @@
-"""Stored tables: plain folders of columnar files, written so that a stopped job does no harm.
+"""Stored tables: plain folders of columnar files that a stopped job leaves whole."""
 
-Spark's own overwrite empties a folder before it computes the new rows. Here the new files are
-first written beside the table, under `_writes/<table>/`, and are renamed into place only when
-they are complete. Files that they replace are kept there too, so a bad load can be undone.
-"""
-
-import json
-import uuid
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +10,7 @@ from tillhouse.functions.sql import named, quoted
 from tillhouse.operators.joins import Facts, lookup
 from tillhouse.operators.rows import union_all
 from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.staging import Staging
 
 # A partial rewrite that meets more than a few files this small gathers them into larger ones.
 FEW_FILES = 4
@@ -25,7 +18,7 @@ SMALL_FILE_BYTES = 2**20
 
 
 class SchemaConflict(ValueError):
-    """A delivery gives a stored column another type."""
+    """Rows don't fit the columns of a stored table."""
 
 
 def keep_columns(rows: DataFrame, stored: StructType) -> DataFrame:
@@ -54,7 +47,7 @@ class Table:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str | None = None,
+        schema: StructType | None = None,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
     ):
@@ -64,48 +57,50 @@ class Table:
         self._partition_by = list(partition_by)
         self._storage = FileSystem(spark, path)
         self.path = self._storage.qualified(path)
-        parent, name = self.path.rsplit("/", 1)
-        self._writes = f"{parent}/_writes/{name}"
-        self._pending = f"{self._writes}/pending"
+        self._staging = Staging(self._storage, self.path)
+
+    @property
+    def schema(self) -> StructType:
+        """The stored columns, read from the files at most once."""
+        return self._schema or self.read().schema
 
     def exists(self) -> bool:
         """Whether the table has been written."""
-        self._finish_pending_write()
+        self._staging.finish()
         return self._storage.exists(self.path)
 
     def read(self) -> DataFrame:
         """The rows as they are stored now. Read again after every write."""
-        self._finish_pending_write()
-        return self._load([self.path])
+        self._staging.finish()
+        rows = self._load([self.path])
+        self._schema = rows.schema
+        return rows
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. New columns are added, and earlier ones stay as nulls."""
         if self.exists() and any(self._storage.data_files(self.path)):
             if not self._partition_by:
+                # The files decide which columns there are, not what this object saw last.
                 self._schema = None
-            rows = keep_columns(rows, self.read().schema)
-        self._write(rows, replaces=None)
+            rows = keep_columns(rows, self.schema)
+        self._write(rows)
 
     def add_columns(self, **types: str) -> None:
         """Add the columns that the table lacks, filled with nulls. This rewrites it once."""
-        stored = self.read()
-        if missing := [name for name in types if name not in stored.columns]:
+        if missing := [name for name in types if name not in self.schema.names]:
             nulls = named(**{name: f"CAST(NULL AS {types[name]})" for name in missing})
-            self._write(stored.select("*", *nulls), replaces=None)
+            self._write(self.read().select("*", *nulls))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, leaving all stored files as they are."""
-        if self.exists():
-            self._write(self._conformed(rows), replaces=[])
-        else:
-            self._write(rows, replaces=None)
+        self._write(rows, replaces=[] if self.exists() else None)
 
     def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
         """Remove the stored rows that match a row of `keys`, and add `rows`."""
         if self.exists():
             self._rewrite(keys, lambda matched: rows)
         else:
-            self._write(rows, replaces=None)
+            self._write(rows)
 
     def merge(
         self,
@@ -119,76 +114,49 @@ class Table:
         A merge that would count twice if it were repeated takes a name in `once_as`, and is
         skipped if a write of that name has been made.
         """
-        exists = self.exists()
-        if once_as and self._storage.exists(f"{self._writes}/{once_as}"):
-            return
-        if exists:
+        if not self.exists():
+            self._write(combine(rows), name=once_as)
+        elif not (once_as and self._staging.has_written(once_as)):
             touched = rows.select(*keys).distinct()
             self._rewrite(touched, lambda matched: combine(union_all(matched, rows)), once_as)
-        else:
-            self._write(combine(rows), replaces=None, name=once_as)
 
     def _load(self, paths: list[str]) -> DataFrame:
         options = {"basePath": self.path} if self._partition_by else {}
-        rows = self.spark.read.load(paths, self.file_format, self._schema, **options)
-        self._schema = rows.schema
-        return rows
+        return self.spark.read.load(paths, self.file_format, self._schema, **options)
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        """Rows in the stored layout. Files of one table must not differ in their columns."""
-        stored = self._schema if isinstance(self._schema, StructType) else self.read().schema
-        rows = keep_columns(rows, stored)
-        if unknown := rows.columns[len(stored) :]:
-            raise SchemaConflict(f"{self.path} has no column {', '.join(unknown)}")
-        return rows
+    def _files_holding(self, keys: DataFrame) -> dict[str, int]:
+        """The name and size of each file with one of the keys: no more than any scan lists."""
+        stored = self.read().select(*keys.columns, "_metadata.file_path", "_metadata.file_size")
+        files = lookup(stored, keys, keys.columns, "left_semi").select("file_path", "file_size")
+        depth = len(self._partition_by) + 1
+        return {
+            "/".join(unquote(uri).split("/")[-depth:]): size
+            for uri, size in files.distinct().collect()
+        }
 
     def _rewrite(
         self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], name: str | None = None
     ) -> None:
         """Replace the rows that match the keys by `change` of them.
 
-        Only the files that hold such a row are written anew; of the others only the key columns
-        are read. The list of those files is no longer than the one Spark makes for any scan.
+        Only the files that hold such a row are written anew; of the others only keys are read.
         """
-        stored = self.read().select(*keys.columns, "_metadata.file_path", "_metadata.file_size")
-        matches = lookup(stored, keys, keys.columns, "left_semi")
-        sizes = dict(matches.select("file_path", "file_size").distinct().collect())
-        depth = len(self._partition_by) + 1
-        files = sorted("/".join(unquote(uri).split("/")[-depth:]) for uri in sizes)
+        files = self._files_holding(keys)
         paths = [f"{self.path}/{file}" for file in files]
         touched = Facts(self._load(paths) if paths else self.read().limit(0), keys.columns)
         rows = union_all(touched.join(keys, "left_anti"), change(touched.join(keys, "left_semi")))
-        if sum(sizes.values()) < SMALL_FILE_BYTES * len(sizes) and len(sizes) > FEW_FILES:
+        if len(files) > FEW_FILES and sum(files.values()) < SMALL_FILE_BYTES * len(files):
             rows = rows.hint("rebalance")
-        self._write(self._conformed(rows), replaces=files, name=name)
-
-    def _write(self, rows: DataFrame, replaces: list[str] | None, name: str | None = None) -> None:
-        """Write rows in place of the listed files, or of the whole table if there is no list."""
-        attempt = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self._writes}/{attempt}"
-        rows.write.save(f"{folder}/new", self.file_format, partitionBy=self._partition_by or None)
-        note = {"name": name or attempt, "replaces": replaces}
-        self._storage.write_text(f"{folder}/write.json", json.dumps(note))
-        # This rename decides the write: before it nothing has changed, and after it whoever opens
-        # the table next completes the remaining renames.
-        self._storage.move(folder, self._pending)
+        self._write(rows, replaces=list(files), name=name)
+
+    def _write(
+        self, rows: DataFrame, replaces: list[str] | None = None, name: str | None = None
+    ) -> None:
+        """Write rows in place of the whole table, or of the listed files only."""
+        if replaces is not None:
+            rows = keep_columns(rows, self.schema)
+            if unknown := rows.columns[len(self.schema) :]:
+                raise SchemaConflict(f"{self.path} has no column {', '.join(unknown)}")
+        writer = rows.write.format(self.file_format).partitionBy(*self._partition_by)
+        self._staging.write(writer.save, replaces, name)
         self._schema = rows.schema
-        self._finish_pending_write()
-
-    def _finish_pending_write(self) -> None:
-        storage = self._storage
-        if not storage.exists(self._pending):
-            return
-        note = json.loads(storage.read_text(f"{self._pending}/write.json"))
-        new, old = f"{self._pending}/new", f"{self._pending}/old"
-        if note["replaces"] is not None:
-            for name in note["replaces"]:
-                if storage.exists(f"{self.path}/{name}"):
-                    storage.move(f"{self.path}/{name}", f"{old}/{name}")
-            for name in list(storage.data_files(new)):
-                storage.move(f"{new}/{name}", f"{self.path}/{name}")
-        elif storage.exists(new):
-            if storage.exists(self.path):
-                storage.move(self.path, old)
-            storage.move(new, self.path)
-        storage.move(self._pending, f"{self._writes}/{note['name']}")

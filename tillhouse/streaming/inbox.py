@@ -1,11 +1,18 @@
 """The folder in which files arrive, and the pace at which a stream takes them."""
 
+import math
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse import schemas
+from tillhouse.scratch import scratch_folder
+from tillhouse.sources.filesystem import FileSystem
+
+# A replayed batch gets about this many files, so that several tasks can share it.
+REPLAY_FILES_PER_BATCH = 4
 
 
 @dataclass(frozen=True)
@@ -19,6 +26,15 @@ class Inbox:
     files_per_batch: int = 1000
     interval: str | None = None
 
+    @classmethod
+    def replaying(cls, rows: DataFrame, batches: int) -> Self:
+        """A scratch inbox that delivers stored rows again, unchanged, in so many batches."""
+        folder = f"{scratch_folder(rows.sparkSession)}/inbox"
+        rows_per_file = math.ceil(rows.count() / (REPLAY_FILES_PER_BATCH * batches))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        files = list(FileSystem(rows.sparkSession, folder).data_files(folder))
+        return cls(folder, math.ceil(len(files) / batches))
+
     def read(self, spark: SparkSession, export: str) -> DataFrame:
         """The arriving rows, with the declared schema of one of `schemas.EXPORTS`."""
         reader = spark.readStream.schema(schemas.EXPORTS[export])

@@ -161,8 +161,10 @@ def track_failure_bursts(
         return join_spans(pool, "customer_id", gap, list(totals))
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        # The id outlives restarts; a stream that starts afresh, from batch 0, gets another.
+        stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with brief_stash(slot_spans(batch, "customer_id", "created_at", gap, **totals)) as spans:
-            table.merge(spans, ["customer_id"], join, once_as=f"batch-{batch_id}")
+            table.merge(spans, ["customer_id"], join, once_as=f"{stream_id}-batch-{batch_id}")
 
     return (
         _keep_current(table, inbox, failures, store)
