@@ -1,6 +1,7 @@
 """Fixtures for all tests."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -33,4 +34,5 @@ def cluster_like(spark):
 
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
-    return Warehouse.scratch(spark)
+    scratch = Warehouse.scratch(spark)
+    return replace(scratch, root=f"{scratch.root}/odd name 5%")

@@ -3,6 +3,7 @@
 import csv
 from datetime import date
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 
@@ -59,7 +60,7 @@ def test_refresh_builds_and_publishes_sorted_marts(warehouse, first_delivery, cl
     assert named == set(TASKS[3:])
 
     def in_file_order(mart: str, *columns: str) -> list[tuple]:
-        files = sorted(warehouse.published("gold", mart).inputFiles())
+        files = sorted(map(unquote, warehouse.published("gold", mart).inputFiles()))
         parts = (warehouse.spark.read.parquet(file).select(*columns) for file in files)
         return [row for part in parts for row in tuples(part)]
 

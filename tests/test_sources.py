@@ -25,11 +25,11 @@ def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
 
 def test_each_file_of_a_feed_is_read_by_its_own_header(spark, tmp_path, cluster_like):
     (tmp_path / "large.csv").write_text("id,name\n" + "".join(f"{n},a\n" for n in range(300)))
-    (tmp_path / "swapped.csv").write_text('name,extra,id\r\n"b,c",x,1\r\n\r\nd\r\n')
+    (tmp_path / "new+ 5%.csv").write_text('name,extra,id\r\n"b,c",x,1\r\n\r\nd\r\n')
     (tmp_path / "no header.csv").write_text("\n1,lost\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
         rows = columns_by_header(read_feed(spark, str(tmp_path)), ["id", "name"])
-        expected = [("swapped.csv", "1", "b,c"), ("swapped.csv", None, "d")]
+        expected = [("new+ 5%.csv", "1", "b,c"), ("new+ 5%.csv", None, "d")]
         assert_rows(rows, expected + [("large.csv", str(n), "a") for n in range(300)])
 
 

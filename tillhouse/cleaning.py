@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.labels import bucket_values, full_name, null_sentinel, recode
-from tillhouse.functions.parsing import parse, parse_json_array
+from tillhouse.functions.parsing import parse_json_array
 from tillhouse.functions.sql import named, quoted
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.ordering import Ordered
@@ -65,6 +65,9 @@ LINE_COLUMNS = (
     "created_at",
 )
 
+# Quantity times price over the array that `with_basket` adds; null if any of them is missing.
+BASKET_VALUE = "aggregate(basket, 0D, (sum, line) -> sum + line.quantity * double(line.item_price))"
+
 ORDER_SEQUENCE = ("created_at", "booking_id", "customer_id")
 
 

@@ -86,7 +86,8 @@ def _bronze(options: Namespace) -> None:
 
 def _feed(options: Namespace) -> None:
     """Land a folder of product files with differing headers as one all-text table."""
-    layers.build_bronze_feed(read_feed(build_session(), options.raw), options.table)
+    feed = read_feed(build_session(), options.raw)
+    layers.build_bronze_feed(feed, options.table, options.columns)
 
 
 def _silver(options: Namespace) -> None:
@@ -120,7 +121,7 @@ def _merge(options: Namespace) -> None:
 
 def _stream(options: Namespace) -> None:
     """Take in the files waiting in a folder and end, or go on at an interval."""
-    inbox = Inbox(options.inbox, options.files_per_batch, options.interval)
+    inbox = Inbox(options.inbox, options.files_per_batch, options.interval, options.partitions)
     STREAMS[options.name](_warehouse(options), inbox)
 
 
@@ -173,7 +174,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--bronze", required=True, help="the folder of the bronze tables")
     command.add_argument("--sep", default=",", help="the field separator")
 
-    add(_feed, raw).add_argument("--table", required=True, help="the folder of the new table")
+    command = add(_feed, raw)
+    command.add_argument("--table", required=True, help="the folder of the new table")
+    command.add_argument("--columns", nargs="+", default=layers.PRODUCT_FEED_COLUMNS)
 
     add(_silver, located, strict).add_argument("entity", choices=LAYERS["silver"])
     add(_quarantine, located)
@@ -187,6 +190,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("name", choices=STREAMS)
     command.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
     command.add_argument("--files-per-batch", type=int, default=Inbox.files_per_batch)
+    command.add_argument("--partitions", type=int, help="of the state; fixed at the first start")
     command.add_argument("--interval", help='keep running, with a batch every "1 minute" or so')
 
     add(_sql, located, output).add_argument("statement")

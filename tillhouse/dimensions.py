@@ -28,6 +28,11 @@ def known_products(products: DataFrame, **attributes: str) -> DataFrame:
     return _one_per_id(products, "product_id", attributes)
 
 
+def categorised(products: DataFrame) -> DataFrame:
+    """The product ids that have a `category`, with it."""
+    return known_products(products.where("master_category IS NOT NULL"), category="master_category")
+
+
 def home_points(accounts: DataFrame) -> DataFrame:
     """Each non-null customer id with its `home`: the least of its valid points, or null."""
     located = accounts.withColumn("home", valid_point("home_location_lat", "home_location_long"))

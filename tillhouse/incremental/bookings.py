@@ -1,9 +1,15 @@
-"""New and corrected orders: a booking's latest record replaces all that was known of it."""
+"""New and corrected orders: a booking's latest record replaces all that was known of it.
 
+A booking that was emptied has no line left to say which record emptied it, so the newest version
+of each delivered booking is kept in `silver/booking_versions`. A record is outdated only by a
+strictly newer one. If a job stops with just some of its tables written, repeating it therefore
+finds the same corrections and completes the others.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse import marts
 from tillhouse.cleaning import basket_lines, order_lines, typed_orders
@@ -13,11 +19,12 @@ from tillhouse.operators.joins import Facts
 from tillhouse.operators.rows import union_all
 from tillhouse.parallel import side_by_side
 from tillhouse.schemas import PAID
-from tillhouse.scratch import stash
+from tillhouse.scratch import brief_stash
 from tillhouse.warehouse import Warehouse
 
 # Delivered orders take their transaction ids from a range that a full load never reaches.
-_FIRST_DELIVERED_ID = 2**62
+_DELIVERED_ID = f"{2**62} + pmod(update_id, {2**62}) AS transaction_id"
+_VERSION = "struct(delivered_at, update_id)"
 
 
 def latest_per_booking(records: DataFrame) -> DataFrame:
@@ -26,71 +33,81 @@ def latest_per_booking(records: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Corrections:
+class _Corrections:
     """The bookings whose stored lines must go, and the lines that take their place."""
 
     bookings: DataFrame
     lines: DataFrame
 
 
-def _corrections(warehouse: Warehouse, records: DataFrame) -> Corrections:
-    """Enter a batch in `silver/booking_versions` and keep the records that no newer one outdates.
-
-    A booking that was emptied has no line left to carry its version, hence the separate table.
-    It is written first, and a record that equals its entry still counts, so a job that stopped
-    after this step finds the same corrections when it is repeated.
-    """
-    latest = stash(latest_per_booking(records))
+def _apply(
+    warehouse: Warehouse, records: DataFrame, store: Callable[[_Corrections], DataFrame]
+) -> DataFrame:
+    """Pass a batch's corrections to `store`, while versions and unusable records are kept."""
     versions = warehouse.table("silver", "booking_versions")
-    entries = latest.select("booking_id", "delivered_at", "update_id")
-    nameless = records.where("booking_id IS NULL")
-    side_by_side(
-        warehouse.spark,
-        lambda: versions.merge(entries, ["booking_id"], latest_per_booking),
-        lambda: append_unseen(warehouse.table("quarantine", "transaction_updates"), nameless),
-    )
-    deciding = latest.join(versions.read().select("update_id"), "update_id").drop("delivered_at")
-    transaction_id = F.expr(f"{_FIRST_DELIVERED_ID} + pmod(update_id, {_FIRST_DELIVERED_ID})")
-    orders = typed_orders(deciding).withColumn("transaction_id", transaction_id)
-    return Corrections(stash(deciding.select("booking_id")), basket_lines(orders))
+    set_aside = warehouse.table("quarantine", "transaction_updates")
+    latest = latest_per_booking(records)
+    if versions.exists():
+        known = versions.read().selectExpr("booking_id", f"{_VERSION} AS known")
+        latest = latest.join(known, "booking_id", "left").where(f"(known > {_VERSION}) IS NOT TRUE")
+    with brief_stash(latest.drop("known")) as deciding:
+        bookings = deciding.select("booking_id")
+        entries = deciding.select("booking_id", "delivered_at", "update_id")
+        orders = typed_orders(deciding).selectExpr("* EXCEPT (delivered_at)", _DELIVERED_ID)
+        stored, *_ = side_by_side(
+            warehouse.spark,
+            lambda: store(_Corrections(bookings, basket_lines(orders))),
+            lambda: versions.upsert(entries, bookings),
+            lambda: append_unseen(set_aside, records.where("booking_id IS NULL")),
+        )
+    return stored
+
+
+def _store_lines(warehouse: Warehouse, corrections: _Corrections) -> DataFrame:
+    table = warehouse.table("silver", "transactions")
+    table.add_columns(update_id="bigint")
+    table.upsert(corrections.lines, corrections.bookings)
+    return warehouse.register("silver", "transactions", table)
+
+
+def _store_mart(warehouse: Warehouse, corrections: _Corrections, records: DataFrame) -> DataFrame:
+    stored = Facts(warehouse.table("silver", "transactions").read().where(PAID), "booking_id")
+    replaced, kept = (stored.join(corrections.bookings, how) for how in ("left_semi", "left_anti"))
+    totals = marts.sales_totals(union_all(kept, corrections.lines))
+    products = warehouse.table("silver", "product").read()
+    mart = warehouse.table("gold", "product_sales")
+    # Outdated records count here too: an earlier, stopped run may have put them into the mart.
+    delivered = basket_lines(records.where(f"booking_id IS NOT NULL AND {PAID}"))
+    changing = replaced.select("product_id").union(delivered.select("product_id")).distinct()
+    with brief_stash(changing) as affected:
+        mart.upsert(marts.label_sales(products, totals.join(affected, "product_id")), affected)
+    return warehouse.register("gold", "product_sales", mart)
 
 
 def start_lines(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Publish the exported orders' lines, ready for `merge_orders`."""
-    lines = order_lines(raw).withColumn("update_id", F.expr("bigint(NULL)"))
+    lines = order_lines(raw).selectExpr("*", "bigint(NULL) AS update_id")
     return warehouse.publish("silver", "transactions", lines)
 
 
-def _store(warehouse: Warehouse, corrections: Corrections) -> DataFrame:
-    table = warehouse.table("silver", "transactions")
-    table.add_columns(update_id="bigint")
-    table.upsert(corrections.lines, corrections.bookings)
-    return warehouse.register("silver", "transactions", table)
-
-
 def merge_orders(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Merge a batch of order records into the silver lines, and return them.
 
     Records without a booking id go to `quarantine/transaction_updates`.
     """
-    return _store(warehouse, _corrections(warehouse, records))
+    return _apply(warehouse, records, lambda corrections: _store_lines(warehouse, corrections))
 
 
 def update_product_sales(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Do `merge_orders`, and bring the product mart's affected rows up to date with it.
+    """Do `merge_orders`, and return the product mart with its affected rows brought up to date.
 
     Those rows get new totals rather than differences, so nothing can count twice. They are
     written before the lines, which until then still show what a correction takes away.
     """
-    corrections = _corrections(warehouse, records)
-    stored = Facts(warehouse.table("silver", "transactions").read().where(PAID), "booking_id")
-    replaced, kept = (stored.join(corrections.bookings, how) for how in ("left_semi", "left_anti"))
-    # Outdated records count here too: an earlier, stopped run may have put them into the mart.
-    delivered = basket_lines(records.where(f"booking_id IS NOT NULL AND {PAID}"))
-    affected = stash(replaced.select("product_id").union(delivered.select("product_id")).distinct())
-    totals = marts.sales_totals(union_all(kept, corrections.lines))
-    products = warehouse.table("silver", "product").read()
-    mart = warehouse.table("gold", "product_sales")
-    mart.upsert(marts.label_sales(products, totals.join(affected, "product_id")), affected)
-    _store(warehouse, corrections)
-    return warehouse.register("gold", "product_sales", mart)
+
+    def store(corrections: _Corrections) -> DataFrame:
+        mart = _store_mart(warehouse, corrections, records)
+        _store_lines(warehouse, corrections)
+        return mart
+
+    return _apply(warehouse, records, store)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.dimensions import known_products
+from tillhouse.dimensions import categorised
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.sql import named
 from tillhouse.operators.joins import lookup
@@ -18,12 +18,9 @@ RHYTHM_WEEKS = 52
 
 
 def _daily_units(products: DataFrame, lines: DataFrame) -> DataFrame:
-    categories = known_products(
-        products.where("master_category IS NOT NULL"), category="master_category"
-    )
     sold = where_known(lines.where(f"{PAID} AND quantity > 0"), "created_at")
     return (
-        lookup(sold, categories, "product_id", "inner")
+        lookup(sold, categorised(products), "product_id", "inner")
         .groupBy("category", utc_date("created_at").alias("sales_date"))
         .agg(*named(units="sum(quantity)"))
     )

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.sql import named
 from tillhouse.operators.joins import Facts, key_sample, lookup
-from tillhouse.operators.rows import union_all
 from tillhouse.scratch import stash
 
 HOPS_PER_PASS = 4

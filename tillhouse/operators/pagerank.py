@@ -6,6 +6,7 @@ the links of a basket are its size squared. Chebyshev's weights on the last two
 number of steps to about a third.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -28,15 +29,18 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def _error_bound(estimate: DataFrame, damping: float, base: float, tolerance: float) -> float:
-    """A bound on the relative error of every `checked` score, from how far it misses its equation.
+def _steps_left(estimate: DataFrame, damping: float, base: float, tolerance: float) -> int:
+    """0 if every `checked` score is proven to be within the tolerance, else a guess at the steps.
 
-    Misses within a share of `base` move no score by more than that share; half the tolerance is
-    spent on them. Misses in proportion to an item's weight are multiplied by 1 / (1 - damping).
+    The proof rests on how far the scores miss their equations. Misses within a share of `base` move
+    no score by more than that share; half the tolerance is spent on them. What is beyond, taken in
+    proportion to an item's weight, is multiplied by at most 1 / (1 - damping).
     """
     beyond = f"greatest(abs(miss) - {tolerance / 2 * base}D, 0)"
     (worst,) = estimate.selectExpr(f"max({beyond} / weight) * max(weight / checked)").first()
-    return tolerance / 2 + worst / (1 - damping)
+    excess = worst / (1 - damping) / (tolerance / 2)
+    gain_per_step = (1 + math.sqrt(1 - damping**2)) / damping
+    return math.ceil(math.log(excess, gain_per_step)) if excess > 1 else 0
 
 
 def pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 0.0009) -> DataFrame:
@@ -81,11 +85,12 @@ def pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 0.000
 
     start = f"{base}D + {damping / total_weight}D * weight"
     estimate = items.selectExpr("item", "weight", f"{start} AS score", f"{start} AS before")
-    boosts = _chebyshev_weights(damping)
+    boosts, steps = _chebyshev_weights(damping), STEPS_BETWEEN_CHECKS
     for _ in range(MAX_CHECKS):
-        for boost in islice(boosts, STEPS_BETWEEN_CHECKS):
+        for boost in islice(boosts, steps):
             estimate = step(estimate, boost)
         estimate = stash(estimate)
-        if _error_bound(estimate, damping, base, tolerance) <= tolerance:
+        steps = min(_steps_left(estimate, damping, base, tolerance), STEPS_BETWEEN_CHECKS)
+        if not steps:
             return estimate.selectExpr("item", "checked AS score")
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")

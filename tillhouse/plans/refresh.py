@@ -2,6 +2,7 @@
 
 import logging
 import re
+import time
 import uuid
 from collections.abc import Callable, Collection
 from datetime import date
@@ -82,9 +83,10 @@ def refresh(
         warehouse.attach()
 
     def perform(task: str) -> str:
+        start = time.monotonic()
         jobs[task]()
         run_log.record(task)
-        log.info("run %s finished %s", run, task)
+        log.info("run %s finished %s in %.1f s", run, task, time.monotonic() - start)
         return task
 
     performed = []

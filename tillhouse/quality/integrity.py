@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillhouse import schemas
-from tillhouse.cleaning import with_basket
+from tillhouse.cleaning import BASKET_VALUE, with_basket
 from tillhouse.functions.parsing import parse
 from tillhouse.functions.sql import named
 from tillhouse.operators.rows import union_all
@@ -74,7 +74,6 @@ def total_mismatches(orders: DataFrame, tolerance: float = 0.5) -> DataFrame:
 
     An order with a missing amount, quantity or price cannot be checked and is left out.
     """
-    value = "aggregate(basket, 0D, (sum, line) -> sum + line.quantity * double(line.item_price))"
     return (
         with_basket(orders)
         .where("size(basket) > 0")
@@ -82,7 +81,7 @@ def total_mismatches(orders: DataFrame, tolerance: float = 0.5) -> DataFrame:
             "booking_id",
             "customer_id",
             "total_amount",
-            *named(expected_amount=f"{value} - promo_amount + shipment_fee"),
+            *named(expected_amount=f"{BASKET_VALUE} - promo_amount + shipment_fee"),
         )
         .selectExpr("*", "total_amount - expected_amount AS difference")
         .where(f"abs(difference) > {tolerance}")

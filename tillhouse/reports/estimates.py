@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillhouse.dimensions import known_products
+from tillhouse.dimensions import categorised
 from tillhouse.functions.dates import utc_date, utc_month, utc_year
 from tillhouse.functions.sql import named
 from tillhouse.operators.joins import lookup
@@ -25,11 +25,8 @@ TRACKED_IDS = 10_000
 
 def category_buyers(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines and distinct buyers per category and month; null stands for all of either."""
-    categories = known_products(
-        products.where("master_category IS NOT NULL"), category="master_category"
-    )
     return (
-        lookup(attributable(lines), categories, "product_id", "inner")
+        lookup(attributable(lines), categorised(products), "product_id", "inner")
         .groupBy("category", utc_month("created_at").alias("order_month"))
         .agg(*named(line_count="count(*)", sketch=_BUYER_SKETCH))
         .cube("category", "order_month")

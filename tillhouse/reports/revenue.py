@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.cleaning import basket_lines, with_basket
+from tillhouse.cleaning import BASKET_VALUE, basket_lines, with_basket
 from tillhouse.dimensions import known_customers, known_products
 from tillhouse.functions.dates import utc_month
 from tillhouse.functions.labels import match_key
@@ -87,10 +87,9 @@ def wide_lines(accounts: DataFrame, products: DataFrame, orders: DataFrame) -> D
     The total is shared by line value, or equally if a value is missing or their sum is not
     positive. That sum is taken inside the basket, before the lines part, and needs no shuffle.
     """
-    value = "aggregate(basket, 0D, (sum, line) -> sum + line.quantity * double(line.item_price))"
     lines = (
         with_basket(orders)
-        .selectExpr("*", f"{value} AS basket_value", "size(basket) AS line_count")
+        .selectExpr("*", f"{BASKET_VALUE} AS basket_value", "size(basket) AS line_count")
         .selectExpr("*", "inline(basket)")
         .selectExpr("*", "quantity * double(item_price) AS line_value")
         .withColumn(

@@ -30,7 +30,7 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = spark.read.text(folder).select(
         *named(
-            file_name="_metadata.file_name",
+            file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))",
             line_text="value",
             in_first_block="_metadata.file_block_start = 0",
             line_id="monotonically_increasing_id() + 2",

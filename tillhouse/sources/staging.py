@@ -29,7 +29,7 @@ class Staging:
     def write(
         self, save: Callable[[str], None], replaces: Sequence[str] | None, name: str | None = None
     ) -> None:
-        """Let `save` fill a new folder, then swap it in for the listed files, or for all if None."""
+        """Let `save` fill a new folder, then swap it in for the listed files, or all if None."""
         attempt = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         folder = f"{self._parent}/{self._writes}/{attempt}"
         save(f"{folder}/new")

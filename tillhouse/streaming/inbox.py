@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse import schemas
 from tillhouse.scratch import scratch_folder
@@ -13,38 +13,57 @@ from tillhouse.sources.filesystem import FileSystem
 
 # A replayed batch gets about this many files, so that several tasks can share it.
 REPLAY_FILES_PER_BATCH = 4
+REPLAY_ROWS_PER_PARTITION = 25_000
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
 class Inbox:
     """A folder of arriving Parquet files.
 
-    Without an `interval` such as "1 minute", a stream drains the waiting files and ends.
+    Without an `interval` such as "1 minute", a stream drains the waiting files and ends. Every
+    batch writes to every partition of a stream's state, and their number is fixed at the first
+    start. Give `partitions` if the session's number suits its batch jobs but not the stream.
     """
 
     folder: str
     files_per_batch: int = 1000
     interval: str | None = None
+    partitions: int | None = None
 
     @classmethod
     def replaying(cls, rows: DataFrame, batches: int) -> Self:
         """A scratch inbox that delivers stored rows again, unchanged, in so many batches."""
-        folder = f"{scratch_folder(rows.sparkSession)}/inbox"
-        rows_per_file = math.ceil(rows.count() / (REPLAY_FILES_PER_BATCH * batches))
+        spark, count = rows.sparkSession, rows.count()
+        folder = f"{scratch_folder(spark)}/inbox"
+        rows_per_file = math.ceil(count / (REPLAY_FILES_PER_BATCH * batches))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        files = list(FileSystem(rows.sparkSession, folder).data_files(folder))
-        return cls(folder, math.ceil(len(files) / batches))
+        files = len(list(FileSystem(spark, folder).data_files(folder)))
+        useful = 1 + count // REPLAY_ROWS_PER_PARTITION
+        partitions = min(useful, int(spark.conf.get(_PARTITIONS_SETTING)))
+        return cls(folder, math.ceil(files / batches), partitions=max(partitions, 2))
 
     def read(self, spark: SparkSession, export: str) -> DataFrame:
         """The arriving rows, with the declared schema of one of `schemas.EXPORTS`."""
         reader = spark.readStream.schema(schemas.EXPORTS[export])
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
-    def run(self, writer: DataStreamWriter, progress_folder: str) -> None:
+    def run(self, spark: SparkSession, writer: DataStreamWriter, progress_folder: str) -> None:
         """Run a stream from where `progress_folder` says that it stopped, until it ends."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        stream = writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", progress_folder).trigger(**trigger)
+        stream = self._start(spark, writer)
         try:
             stream.awaitTermination()
         finally:
             stream.stop()
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        # A stream copies the session's settings as it starts.
+        usual = spark.conf.get(_PARTITIONS_SETTING)
+        spark.conf.set(_PARTITIONS_SETTING, self.partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, usual)

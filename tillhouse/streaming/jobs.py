@@ -39,7 +39,8 @@ def _keep_current(
     table: Table, inbox: Inbox, changes: DataFrame, store: Callable[[DataFrame, int], None]
 ) -> DataFrame:
     """Pass each batch's new or changed rows to `store`, and return the table at the end."""
-    inbox.run(changes.writeStream.outputMode("update").foreachBatch(store), _progress_folder(table))
+    sink = changes.writeStream.outputMode("update").foreachBatch(store)
+    inbox.run(table.spark, sink, _progress_folder(table))
     if not table.exists():
         store(table.spark.createDataFrame([], changes.schema), -1)
     return table.read()
@@ -73,7 +74,7 @@ def append_lines(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
     lines = basket_lines(_arriving_orders(warehouse, inbox))
     table = Table(warehouse.spark, warehouse.folder("silver", "live_transactions"), lines.schema)
     sink = lines.writeStream.format("parquet").option("path", table.path)
-    inbox.run(sink, _progress_folder(table))
+    inbox.run(table.spark, sink, _progress_folder(table))
     return table.read()
 
 

@@ -3,10 +3,12 @@
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.parallel import side_by_side
 from tillhouse.scratch import scratch_folder
 from tillhouse.sources import catalog
 from tillhouse.sources.tables import Table
@@ -70,10 +72,13 @@ class Warehouse:
 
     def attach(self) -> None:
         """Name the stored silver tables and marts, for a catalog that does not remember them."""
-        for layer in ("silver", "gold"):
-            for entity in LAYERS[layer]:
-                if (table := self.table(layer, entity)).exists():
-                    self.register(layer, entity, table)
+
+        def register_if_stored(layer: str, entity: str) -> None:
+            if (table := self.table(layer, entity)).exists():
+                self.register(layer, entity, table)
+
+        published = [(layer, entity) for layer in ("silver", "gold") for entity in LAYERS[layer]]
+        side_by_side(self.spark, *(partial(register_if_stored, *table) for table in published))
 
     def sql(self, statement: str) -> DataFrame:
         """Run SQL over the published tables. In it, `${database}` stands for their database."""
