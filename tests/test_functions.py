@@ -22,7 +22,7 @@ READINGS = {
     "double": {" 1.5 ": 1.5, "-.5": -0.5, "5.": 5.0, "+1E3": 1000.0, "1" + "0" * 30: 1e30}
     | dict.fromkeys(["NaN", "inf", "1e999", "9" * 400, "1,200.00", "5d", "0x1p3", ".", ""]),
     "date": {" 2024-02-29 ": date(2024, 2, 29)}
-    | dict.fromkeys(["1990-02-30", "31/12/2024", "2024", "2024-01-01 junk"]),
+    | dict.fromkeys(["1990-02-30", "31/12/2024", "2024", "2024-01-01 junk", "0000-01-01"]),
     "timestamp": {
         "2024-03-05T10:00:00.123456Z": at("2024-03-05 10:00:00.123456"),
         " 2024-03-05 10:00:00 ": at("2024-03-05 10:00:00"),

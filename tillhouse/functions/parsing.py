@@ -10,7 +10,7 @@ from tillhouse.functions.sql import literal, quoted
 _INTEGER = r"[+-]?\d++"
 _SHORT_NUMBER = r"-?\d{1,18}+(?:\.\d++)?"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_DATE = r"\d{4}-\d\d-\d\d"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _LOCAL_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 

@@ -48,7 +48,9 @@ def _apply(
     set_aside = warehouse.table("quarantine", "transaction_updates")
     latest = latest_per_booking(records)
     if versions.exists():
-        known = versions.read().selectExpr("booking_id", f"{_VERSION} AS known")
+        # For a small batch, this filter spares shuffling all stored versions.
+        relevant = versions.read().join(records.select("booking_id").distinct(), "booking_id")
+        known = relevant.selectExpr("booking_id", f"{_VERSION} AS known")
         latest = latest.join(known, "booking_id", "left").where(f"(known > {_VERSION}) IS NOT TRUE")
     with brief_stash(latest.drop("known")) as deciding:
         bookings = deciding.select("booking_id")

@@ -15,7 +15,7 @@ PRIOR_ROWS = 1.0
 
 def _number(value: float) -> str:
     """A SQL double without the last digits, which depend on the order of Spark's additions."""
-    return f"{value:.8e}D"
+    return f"{value:.5e}D"
 
 
 def fit(

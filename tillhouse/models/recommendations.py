@@ -64,7 +64,7 @@ def recommend(products: DataFrame, lines: DataFrame, cutoff: date, count: int =
         .groupBy("customer_id", "shelf")
         .agg(*named(held="count(*)"))
         .selectExpr("*", f"explode(sequence(1, {depth}, {_STRETCH})) AS start")
-        .repartition("customer_id", "start")
+        .repartition("customer_id", "shelf", "start")
         .selectExpr("*", f"explode(sequence(start, {stretch_end})) AS place")
     )
     leaning = f"if(shelf = {_WHOLE_SHOP}, 0, held / shelf_buyers) + 1 / {owned.count() or 1}"

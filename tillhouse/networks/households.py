@@ -32,7 +32,7 @@ def identity_groups(
         .where("b < greatest")
     )
     links = lookup(claims, shared, ["kind", "value"], "inner").where("a != b").select("a", "b")
-    groups = connected_components(links).withColumnRenamed("node", "customer_id")
+    groups = connected_components(links.distinct()).withColumnRenamed("node", "customer_id")
     return (
         known_customers(accounts)
         .join(groups, "customer_id", "left")

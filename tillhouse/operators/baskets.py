@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.hashing import FINGERPRINT, fingerprint
 from tillhouse.functions.sql import named, quoted
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import union_all
@@ -15,13 +16,13 @@ SMALL_BASKET = 256
 def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
     """Each distinct `item` of each basket, with a compact `basket` number and its `size`."""
     members = stash(
-        rows.selectExpr(f"{quoted(basket)} AS name", f"{quoted(item)} AS item")
-        .dropna()
+        rows.where(f"{quoted(basket)} IS NOT NULL AND {quoted(item)} IS NOT NULL")
+        .select(*fingerprint(basket), *named(item=quoted(item)))
         .distinct()
         .withColumn("number", F.monotonically_increasing_id())
     )
-    baskets = members.groupBy("name").agg(*named(basket="min(number)", size="count(*)"))
-    return stash(lookup(members, baskets, "name", "inner").select("basket", "item", "size"))
+    baskets = members.groupBy(*FINGERPRINT).agg(*named(basket="min(number)", size="count(*)"))
+    return stash(lookup(members, baskets, FINGERPRINT, "inner").select("basket", "item", "size"))
 
 
 def _extensions(found: DataFrame, min_baskets: int, spare_above: int | None) -> DataFrame:
@@ -95,8 +96,8 @@ def partner_counts(members: DataFrame, small_basket: int = 32) -> DataFrame:
     """
     large = members.where(f"size > {small_basket}")
     small = members.where(f"size BETWEEN 2 AND {small_basket}")
-    fingerprint = "struct(bit_xor(xxhash64(1, basket)) AS a, bit_xor(xxhash64(2, basket)) AS b)"
-    circles = stash(large.groupBy("item").agg(*named(circle=fingerprint)))
+    set_hash = "struct(bit_xor(xxhash64(1, basket)) AS a, bit_xor(xxhash64(2, basket)) AS b)"
+    circles = stash(large.groupBy("item").agg(*named(circle=set_hash)))
 
     def with_partners(rows: DataFrame, baskets: DataFrame) -> DataFrame:
         partners = baskets.selectExpr("basket", "item AS partner")

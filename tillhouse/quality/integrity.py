@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse import schemas
 from tillhouse.cleaning import BASKET_VALUE, with_basket
+from tillhouse.functions.hashing import fingerprint
 from tillhouse.functions.parsing import parse
 from tillhouse.functions.sql import named
 from tillhouse.operators.rows import union_all
@@ -89,17 +90,11 @@ def total_mismatches(orders: DataFrame, tolerance: float = 0.5) -> DataFrame:
 
 
 def repeated_bookings(raw: DataFrame) -> DataFrame:
-    """Bookings with several raw rows: how many differ, and the revenue beyond one payment.
-
-    Rows are told apart by a 128-bit fingerprint, so the shuffle doesn't carry their text.
-    """
-    # The hash skips nulls, so it is also told which columns they are in.
-    content = ", ".join(f"{column}, {column} IS NULL" for column in schemas.TRANSACTIONS)
-    fingerprint = named(low=f"xxhash64(1, {content})", high=f"xxhash64(2, {content})")
+    """Bookings with several raw rows: how many differ, and the revenue beyond one payment."""
     versions = (
         raw.where("booking_id IS NOT NULL")
         .withColumn("amount", parse("total_amount", "double"))
-        .groupBy("booking_id", *fingerprint)
+        .groupBy("booking_id", *fingerprint(*schemas.TRANSACTIONS))
         .agg(
             *named(
                 copies="count(*)",
