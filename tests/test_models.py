@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, basket, duckdb_result, export, tuples
 from tillhouse import cleaning
-from tillhouse.crosscheck import over_cleaned_tables
+from tillhouse.crosscheck import over_cleaned_tables, statement_for
 from tillhouse.functions.dates import midnight
 from tillhouse.models import anomalies, demand, linear, loyalty, payments, recommendations, usage
 from tillhouse.models.queries import CUTOFF, FORECAST_START, HELD_OUT_PRODUCTS
@@ -51,8 +51,12 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * (~outcomes).sum())
 
 
-def test_segments_are_tight(spark, folder):
+@pytest.mark.parametrize("sample", ["awkward", "sf0.01", "sf0.1"])
+def test_segments_are_tight(spark, awkward_exports, data_root, sample):
+    folder = awkward_exports if sample == "awkward" else str(data_root / sample)
     buyers = result(spark, "customer_segments", folder, "customer_id")
+    figures = duckdb_result(statement_for(QUERIES["customer_rfm"]), folder).select(range(4))
+    assert_rows([row[:4] for row in buyers.itertuples(index=False)], tuples(figures))
     points = np.log1p(buyers[["recency_days", "paid_orders", "spend"]].clip(lower=0))
     points = (points - points.mean()) / points.std()
     means = points.groupby(buyers.segment).mean()
@@ -241,6 +245,12 @@ def test_planted_anomalies_score_highest_for_the_right_reasons(spark):
     assert_rows(highest, [(reason, reason) for reason in planted])
 
 
+def test_every_awkward_order_gets_one_finite_anomaly_score(awkward):
+    scores = anomalies.anomaly_scores(awkward.accounts, awkward.orders)
+    finite = scores.where("anomaly_score >= 0 AND anomaly_score < double('inf')")
+    assert_rows(finite.select(scores.columns[:4]), awkward.orders.select(scores.columns[:4]))
+
+
 def test_linear_models_cope_with_too_little_variety(spark):
     rows = spark.range(1000).selectExpr("id / 100 AS x", "3 * id / 100 - 2 AS y")
 

@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter
-from itertools import combinations, pairwise
+from collections.abc import Collection
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, duckdb_result, frame, tuples
+from tillhouse.crosscheck import over_cleaned_tables
 from tillhouse.operators import baskets, grouping
 from tillhouse.operators.pagerank import pagerank
 from tillhouse.queries import QUERIES
@@ -42,13 +44,26 @@ def test_frequent_sets_are_exact_with_and_without_spared_baskets(members, conten
     assert_rows(baskets.frequent_itemsets(members, 4, small_basket=small_basket), expected)
 
 
-def test_partner_counts(members, contents):
+def exact_partners(contents: Collection[set[int]]) -> dict[int, int]:
     partners = {}
     for items in contents:
         for item in items:
             partners.setdefault(item, set()).update(items - {item})
-    expected = [(item, len(others)) for item, others in partners.items() if others]
-    assert_rows(baskets.partner_counts(members, small_basket=3), expected)
+    return {item: len(others) for item, others in partners.items() if others}
+
+
+def exact_pagerank(contents: Collection[set[int]]) -> dict[int, float]:
+    nodes = list(exact_partners(contents))
+    weights = np.zeros((len(nodes), len(nodes)))
+    for items in contents:
+        for a, b in permutations(items, 2):
+            weights[nodes.index(a), nodes.index(b)] += 1
+    system = np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0)
+    return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))))
+
+
+def test_partner_counts(members, contents):
+    assert dict(tuples(baskets.partner_counts(members, small_basket=3))) == exact_partners(contents)
 
 
 def test_giant_baskets_are_not_expanded_into_their_billions_of_pairs(spark):
@@ -63,19 +78,21 @@ def test_giant_baskets_are_not_expanded_into_their_billions_of_pairs(spark):
 
 
 def test_pagerank_solves_its_equations(members, contents):
-    nodes = sorted({item for items in contents if len(items) > 1 for item in items})
-    weights = np.zeros((len(nodes), len(nodes)))
-    for items in contents:
-        for a, b in combinations(items, 2):
-            weights[nodes.index(a), nodes.index(b)] += 1
-    weights += weights.T
-    system = np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0)
-    exact = np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))
     scores = dict(tuples(pagerank(members)))
-    assert scores == pytest.approx(dict(zip(nodes, exact)), rel=0.001)
+    assert scores == pytest.approx(exact_pagerank(contents), rel=0.001)
     assert sum(scores.values()) == pytest.approx(1, abs=1e-9)
 
 
+def test_centrality_of_awkward_orders(spark, awkward_exports, cluster_like):
+    statement = over_cleaned_tables("""SELECT list(product_id) FROM paid_lines
+        WHERE booking_id IS NOT NULL AND product_id IS NOT NULL GROUP BY booking_id""")
+    contents = [set(items) for (items,) in tuples(duckdb_result(statement, awkward_exports))]
+    found = tuples(QUERIES["product_centrality"](spark, awkward_exports))
+    assert_rows([row[:2] for row in found], list(exact_partners(contents).items()))
+    scores = {product: score for product, _, score in found}
+    assert scores == pytest.approx(exact_pagerank(contents), rel=0.001)
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark, cluster_like):
     chain = random.Random(0).sample(range(-150, 150), 300)
     star, ring = list(range(1000, 1100)), [2000, 2001, 2**63 - 1]

@@ -16,6 +16,13 @@ def plan(spark, awkward_exports, cluster_like, capsys):
     return explain
 
 
+def test_a_salted_join_reads_only_the_columns_it_needs(spark, data_root, cluster_like, capsys):
+    QUERIES["shipping_distance_bands"](spark, str(data_root / "sf0.1")).explain("formatted")
+    text = capsys.readouterr().out
+    assert "_salt" in text and "EqualTo(payment_status,Success)" in text
+    assert "product_metadata" not in text
+
+
 def test_the_product_mart_reads_three_columns_of_paid_orders(plan):
     text = plan("top_products")
     assert "EqualTo(payment_status,Success)" in text

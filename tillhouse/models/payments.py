@@ -33,17 +33,14 @@ def _attempts(orders: DataFrame) -> DataFrame:
     )
 
 
-def _with_retries(attempts: DataFrame, sample: DataFrame) -> DataFrame:
-    """Add whether the session has tried before. Only times tell, never another attempt's status."""
-    retried = stash(
+def _retried_sessions(attempts: DataFrame) -> DataFrame:
+    """When each session that tried more than once first did. No attempt's status is looked at."""
+    return stash(
         attempts.groupBy("session_id")
         .agg(*named(opened_at="min(created_at)", closed_at="max(created_at)"))
         .where("opened_at < closed_at")
         .drop("closed_at")
     )
-    return lookup(attempts, retried, "session_id", sample=sample).selectExpr(
-        "*", "(created_at > opened_at) IS TRUE AS is_retry"
-    )
 
 
 def failure_risk(orders: DataFrame, cutoff: date) -> DataFrame:
@@ -53,15 +50,16 @@ def failure_risk(orders: DataFrame, cutoff: date) -> DataFrame:
     payment method and of the hour of the day. Alike attempts are counted first, so the fit goes
     over their combinations and not over every order.
     """
-    in_training = f"created_at < {midnight(cutoff)}"
-    sample = _attempts(key_sample(orders))
-    attempts = _with_retries(_attempts(orders), sample)
-    scored = attempts.where(f"NOT {in_training}")
-    training = counts = stash(
-        attempts.where(in_training)
-        .groupBy(*PRIOR_ATTEMPTS, "is_retry", "log_amount", "failed")
-        .agg(*named(times="count(*)", failures="count_if(failed)"))
+    attempts, sample = _attempts(orders), _attempts(key_sample(orders))
+    retried = _retried_sessions(attempts)
+    earlier, scored = (
+        lookup(attempts.where(period), retried, "session_id", sample=sample).selectExpr(
+            "*", "(created_at > opened_at) IS TRUE AS is_retry"
+        )
+        for period in (f"created_at < {midnight(cutoff)}", f"created_at >= {midnight(cutoff)}")
     )
+    alike = earlier.groupBy(*PRIOR_ATTEMPTS, "is_retry", "log_amount", "failed")
+    training = counts = stash(alike.agg(*named(times="count(*)", failures="count_if(failed)")))
     rate, usual_amount = counts.selectExpr(
         "coalesce((sum(failures) + 1) / (sum(times) + 2), 0.5)",
         "coalesce(percentile(log_amount, 0.5, times), 0)",

@@ -41,7 +41,8 @@ class Facts:
     an aggregate on the same key, as most are.
 
     Hot keys are looked for once, when first needed. If the facts are costly to compute, pass a
-    `key_sample` that was drawn before the costly step.
+    `key_sample` that was drawn before the costly step. Filter the facts beforehand, since Catalyst
+    cannot move a filter below the salt.
     """
 
     def __init__(self, rows: DataFrame, on: str | Sequence[str], sample: DataFrame | None = None):
