@@ -260,3 +260,14 @@ def test_linear_models_cope_with_too_little_variety(spark):
     assert at_one(linear.fit(rows, ["7", "x"], "y")) == pytest.approx(1, abs=0.01)
     assert at_one(linear.fit(rows, ["x"], "true", logistic=True)) == 1
     assert at_one(linear.fit(rows.where("false"), ["x"], "y")) == 0
+
+
+@pytest.mark.parametrize("newton_steps", [linear.NEWTON_STEPS, 1])
+def test_a_logistic_fit_holds_when_rows_stand_for_billions(spark, monkeypatch, newton_steps):
+    monkeypatch.setattr(linear, "NEWTON_STEPS", newton_steps)
+    rows = spark.range(40).selectExpr(
+        "id / 10 AS x", "1 / (1 + exp(4 - id / 10)) AS chance", "explode(array(true, false)) AS y"
+    )
+    weight = "1e10 * if(y, chance, 1 - chance)"
+    fitted = linear.fit(rows, ["x"], "y", weight, logistic=True)
+    assert rows.selectExpr(f"max(abs({fitted} - chance))").first()[0] < 0.001

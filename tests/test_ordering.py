@@ -56,6 +56,14 @@ def test_numbers_totals_and_neighbours_in_one_order(rows):
     assert_rows(result, expected)
 
 
+def test_numbers_of_tied_rows_outlive_the_loss_of_all_shuffle_files(spark, rows):
+    numbered = Ordered(rows, "team").row_number("number").previous("before", "id").rows()
+    before = tuples(numbered)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(numbered, before)
+
+
 def test_no_rows_give_no_rows(rows):
     nothing = Ordered(rows.where("id < 0"), "value")
     assert tuples(nothing.dense_rank("rank", "value").row_number("n").rows()) == []

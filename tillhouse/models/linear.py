@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Model
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from tillhouse.scratch import checkpoint
 
 # The penalty on the coefficients weighs as much as this many rows.
 PRIOR_ROWS = 1.0
+NEWTON_STEPS = 25
 
 
 def _number(value: float) -> str:
@@ -18,6 +21,16 @@ def _number(value: float) -> str:
     return f"{value:.5e}D"
 
 
+def _solve(points: DataFrame, penalty: float, logistic: bool) -> Model:
+    """Newton's method needs few passes and ends precisely; L-BFGS is slow but cannot diverge."""
+    shared = {"weightCol": "weight", "regParam": penalty}
+    family = "binomial" if logistic else "gaussian"
+    model = GeneralizedLinearRegression(family=family, maxIter=NEWTON_STEPS, **shared).fit(points)
+    if logistic and model.summary.numIterations >= NEWTON_STEPS:
+        return LogisticRegression(**shared).fit(points)
+    return model
+
+
 def fit(
     training: DataFrame,
     features: Sequence[str],
@@ -35,8 +48,9 @@ def fit(
             f"double({label}) AS label", f"double({weight}) AS weight", f"array({values}) AS x"
         )
     )
-    rows, mean, label_varies, *feature_varies = points.selectExpr(
+    rows, heaviest, mean, label_varies, *feature_varies = points.selectExpr(
         "sum(weight)",
+        "max(weight)",
         "coalesce(sum(label * weight) / sum(weight), 0)",
         "min(label) < max(label)",
         *(f"min(x[{place}]) < max(x[{place}])" for place in range(len(features))),
@@ -45,12 +59,9 @@ def fit(
     if not label_varies or not useful:
         return _number(mean)
     vector = array_to_vector(F.array(*(F.expr(f"x[{place}]") for place in useful)))
-    regression = GeneralizedLinearRegression(
-        family="binomial" if logistic else "gaussian",
-        weightCol="weight",
-        regParam=PRIOR_ROWS / rows,
-    )
-    model = regression.fit(points.withColumn("features", vector))
+    # Spark starts a logistic fit from how sure each row seems, and diverges if weights are large.
+    prepared = points.withColumns({"features": vector, "weight": F.col("weight") / heaviest})
+    model = _solve(prepared, PRIOR_ROWS / rows, logistic)
     terms = [
         f"{_number(coefficient)} * double({features[place]})"
         for place, coefficient in zip(useful, model.coefficients)

@@ -13,7 +13,7 @@ from tillhouse.operators.quantiles import exact_medians
 from tillhouse.operators.rows import where_known
 from tillhouse.reports.measures import LINE_REVENUE, UNITS
 from tillhouse.schemas import PAID
-from tillhouse.scratch import checkpoint
+from tillhouse.scratch import checkpoint, stash
 
 
 def sales_at_order_grain(products: DataFrame, orders: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def price_outliers(lines: DataFrame, factor: float = 3, min_lines: int = 10) ->
             "booking_id", "product_id", "item_price"
         )
     )
-    usual = (
+    usual = stash(
         exact_medians(priced, ["product_id"], "item_price")
         .where(f"value_count >= {min_lines}")
         .selectExpr("product_id", "median AS median_price")
