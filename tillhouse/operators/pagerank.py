@@ -1,9 +1,10 @@
 """Weighted PageRank of items that are linked by the baskets they share.
 
-The links are never listed. In each step the items pay their score into their baskets, and then
-collect what is in them, less their own payment. That costs as much as there are memberships, where
-the links of a basket are its size squared. Chebyshev's weights on the last two estimates cut the
-number of steps to about a third.
+In each step the items pay their scores into purses and then collect from them. Every item has a
+purse of its own, into which its partners from small baskets pay. A large basket, whose links would
+be its size squared, is instead one shared purse: its items pay into it and all collect the whole,
+less their own payment. Chebyshev's weights on the last two estimates cut the number of steps to
+about a third.
 """
 
 import math
@@ -17,9 +18,30 @@ from tillhouse.operators.joins import Facts
 from tillhouse.operators.rows import union_all
 from tillhouse.scratch import stash
 
+# Baskets with more items than this become shared purses.
+MAX_LINKED_BASKET = 6
 STEPS_BETWEEN_CHECKS = 6
 MAX_CHECKS = 50
 
+_PURSE = ["purse", "is_shared"]
+_IS_OWN = "purse = item AND NOT is_shared"
+
+
+def _payments(members: DataFrame) -> DataFrame:
+    """How many `shares` of its score each item pays into each purse."""
+    is_large = f"size > {MAX_LINKED_BASKET}"
+    small = members.where(f"NOT {is_large}")
+    partners = small.selectExpr("basket", "item AS purse", "false AS is_shared", "1 AS shares")
+    to_partners = small.join(partners, "basket").where("item != purse")
+    to_baskets = members.where(is_large).selectExpr(
+        "item", "basket AS purse", "true AS is_shared", "1 AS shares"
+    )
+    taken_back = members.selectExpr(
+        "item", "item AS purse", "false AS is_shared", f"-int({is_large}) AS shares"
+    )
+    payments = union_all(to_partners, to_baskets, taken_back)
+    return stash(payments.groupBy("item", *_PURSE).agg(*named(shares="sum(shares)")))
+
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
     yield 1.0
@@ -45,34 +67,25 @@ def _steps_left(estimate: DataFrame, damping: float, base: float, tolerance: flo
 
 def pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 0.0009) -> DataFrame:
     """The `score` of each item that shares a basket, within a relative `tolerance` of the truth."""
-    shared = members.where("size > 1")
-    items = stash(
-        shared.groupBy("item")
-        .agg(*named(weight="double(sum(size - 1))", baskets="count(*)"))
-        .selectExpr("*", "-1 - monotonically_increasing_id() AS own_basket")
-    )
+    linked = members.where("size > 1")
+    items = linked.groupBy("item").agg(*named(weight="double(sum(size - 1))"))
     count, total_weight = items.selectExpr("count(*)", "sum(weight)").first()
     if not count:
         return items.selectExpr("item", "weight AS score")
     base = (1 - damping) / count
-    # Each item also has a basket to itself. It takes back the item's own payments, and carries its
-    # estimates through the step, so that a step's plan uses the previous step only once.
-    links = stash(
-        union_all(
-            shared.selectExpr("item", "basket", "1D AS share"),
-            items.selectExpr("item", "own_basket AS basket", "double(-baskets) AS share"),
-        )
-    )
-    by_item, by_basket = Facts(links, "item"), Facts(links, "basket")
+    payments = _payments(linked)
+    payers = Facts(payments, "item")
+    collectors = Facts(stash(payments.where(f"is_shared OR {_IS_OWN}").drop("shares")), _PURSE)
+    # An item's own purse also carries its values through the step, so that the plan of a step uses
+    # the step before it only once and stays a chain.
+    carried = {name: f"sum(if({_IS_OWN}, {name}, 0))" for name in ("weight", "score", "before")}
 
     def step(estimate: DataFrame, boost: float) -> DataFrame:
-        own = {name: f"sum(if(basket < 0, {name}, 0))" for name in ("weight", "score", "before")}
-        payments = by_item.join(estimate)
-        funds = payments.groupBy("basket").agg(*named(fund="sum(score / weight)", **own))
+        paid = payers.join(estimate).groupBy(*_PURSE)
         return (
-            by_basket.join(funds)
+            collectors.join(paid.agg(*named(fund="sum(shares * score / weight)", **carried)))
             .groupBy("item")
-            .agg(*named(due=f"{base}D + {damping}D * sum(share * fund)", **own))
+            .agg(*named(due=f"{base}D + {damping}D * sum(fund)", **carried))
             .selectExpr(
                 "item",
                 "weight",
