@@ -77,6 +77,12 @@ def test_giant_baskets_are_not_expanded_into_their_billions_of_pairs(spark):
     )
 
 
+def test_a_giant_basket_is_not_listed_again_for_each_ordinary_one(spark):
+    names = "explode(array('giant', string(id DIV 40))) AS name"
+    members = baskets.memberships(spark.range(100_000).selectExpr(names, "id"), "name", "id")
+    assert_rows(baskets.partner_counts(members).groupBy("partners").count(), [(99_999, 100_000)])
+
+
 def test_pagerank_solves_its_equations(members, contents):
     scores = dict(tuples(pagerank(members)))
     assert scores == pytest.approx(exact_pagerank(contents), rel=0.001)

@@ -88,11 +88,12 @@ def frequent_itemsets(
     return union_all(*levels).selectExpr("prefix || array(item) AS items", "baskets")
 
 
-def partner_counts(members: DataFrame, small_basket: int = 32) -> DataFrame:
+def partner_counts(members: DataFrame, small_basket: int = SMALL_BASKET) -> DataFrame:
     """Per item that shares a basket, its exact number of distinct `partners`.
 
     Items that lie in the same large baskets form a circle and have the same partners there. Those
-    are listed once per circle instead of once per item.
+    are listed once per circle instead of once per item. This pays as long as large baskets are
+    the exception, so that circles are few.
     """
     large = members.where(f"size > {small_basket}")
     small = members.where(f"size BETWEEN 2 AND {small_basket}")
@@ -104,7 +105,7 @@ def partner_counts(members: DataFrame, small_basket: int = 32) -> DataFrame:
         return rows.join(partners, "basket").drop("basket").distinct()
 
     circle_baskets = lookup(large, circles, "item", "inner").select("circle", "basket").distinct()
-    reached = with_partners(circle_baskets, large)
+    reached = stash(with_partners(circle_baskets, large))
     in_large = lookup(circles, reached.groupBy("circle").count(), "circle", "inner")
     pairs = with_partners(small.select("item", "basket"), small).where("item != partner")
     only_in_small = lookup(pairs, circles, "item").join(reached, ["circle", "partner"], "left_anti")
