@@ -1,5 +1,7 @@
 """Each stream is stopped inside a batch and restarted, and must still equal its batch form."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -67,8 +69,8 @@ def test_a_late_failure_joins_two_bursts_and_counts_once(spark, warehouse, tmp_p
     def arrive(*attempts: tuple[int, str]) -> None:
         failed = {"payment_status": "Failed", "total_amount": "2"}
         rows = [
-            {"customer_id": str(customer), "created_at": f"2025-01-01T{time}Z", **failed}
-            for customer, time in attempts
+            {"customer_id": str(customer), "created_at": f"2025-01-01T{clock}Z", **failed}
+            for customer, clock in attempts
         ]
         export(spark, "raw_transactions", rows).coalesce(1).write.parquet(inbox.folder, "append")
 
@@ -84,6 +86,26 @@ def test_a_late_failure_joins_two_bursts_and_counts_once(spark, warehouse, tmp_p
     assert_rows(jobs.track_failure_bursts(warehouse, inbox), [steady, joined])
 
 
+def test_with_an_interval_a_stream_takes_files_that_come_later(spark, shop, warehouse, tmp_path):
+    inbox = Inbox(str(tmp_path), interval="1 second", partitions=2)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(jobs.track_hourly_revenue, warehouse, inbox)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            for number, half in enumerate(halves(shop, "raw_transactions")):
+                pq.write_table(half, tmp_path / "_arriving")
+                (tmp_path / "_arriving").rename(tmp_path / f"{number}.parquet")
+                while sum(batch["numInputRows"] > 0 for batch in stream.recentProgress) <= number:
+                    stream.processAllAvailable()
+            assert stream.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
+        finally:
+            stream.stop()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert_matches_sql(running.result(), statement_for(queries.stream_hourly_revenue), shop.folder)
+
+
 @pytest.mark.parametrize("job", [jobs.append_lines, jobs.track_hourly_revenue])
 def test_an_empty_inbox_gives_an_empty_table(warehouse, tmp_path, job):
     assert job(warehouse, Inbox(str(tmp_path))).isEmpty()

@@ -6,7 +6,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import cleaning, schemas
-from tillhouse.sources.filesystem import FileSystem
 from tillhouse.warehouse import Warehouse
 
 # The day to which the ready-made queries count tenure and recency, so that results can be compared.
@@ -23,12 +22,12 @@ class Shop:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._storage = FileSystem(spark, folder)
+        self._warehouse = Warehouse(spark, folder)
 
     def path(self, export: str) -> str:
         """Where one of `schemas.EXPORTS` is stored."""
-        bronze = Warehouse(self.spark, self.folder).folder("bronze", export.removeprefix("raw_"))
-        return bronze if self._storage.exists(bronze) else f"{self.folder}/{export}.parquet"
+        bronze = self._warehouse.table("bronze", export.removeprefix("raw_"))
+        return bronze.path if bronze.exists() else f"{self.folder}/{export}.parquet"
 
     def raw(self, export: str) -> DataFrame:
         """One of `schemas.EXPORTS`, as delivered."""
@@ -60,7 +59,6 @@ class Shop:
         return self._silver("transactions")
 
     def _silver(self, entity: str) -> DataFrame:
-        stored = Warehouse(self.spark, self.folder).folder("silver", entity)
-        if self._storage.exists(stored):
-            return self.spark.read.parquet(stored)
+        if (stored := self._warehouse.table("silver", entity)).exists():
+            return stored.read()
         return cleaning.CLEANERS[entity](self.raw(f"raw_{entity}"))
