@@ -14,8 +14,8 @@ from tillhouse.operators.rows import union_all
 # Hot keys are found in a sample. It decides only how rows are spread, never which rows match.
 SAMPLED_SHARE = 0.01
 MIN_SAMPLED_ROWS = 20
-# Any key after these holds under 1% of the rows, and is left to adaptive execution.
-MAX_HOT_KEYS = 100
+# So many hot keys are written into the plan. More of them are looked up in a broadcast table.
+INLINE_HOT_KEYS = 32
 # Salted pieces land in partitions at random, so it takes many small ones to fill them evenly.
 PIECES_PER_PARTITION = 64
 
@@ -54,7 +54,10 @@ class Facts:
 
     @cached_property
     def hot_keys(self) -> dict[int, int]:
-        """The hash and number of salts of each key that would fill over half a partition."""
+        """The hash and number of salts of each key that would fill over half a partition.
+
+        There are fewer such keys than twice the number of partitions.
+        """
         if self._are_few:
             return {}
         sample = key_sample(self._rows) if self._sample is None else self._sample
@@ -65,8 +68,8 @@ class Facts:
             .where(f"count >= {MIN_SAMPLED_ROWS}")
             .orderBy(F.desc("count"))
         )
-        frequent = dict(counts.take(MAX_HOT_KEYS + 1))
         partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        frequent = dict(counts.take(2 * partitions + 1))
         per_partition = frequent.pop(None, 0) / partitions
         return {
             key: math.ceil(PIECES_PER_PARTITION * count / per_partition)
@@ -74,26 +77,38 @@ class Facts:
             if count > per_partition / 2
         }
 
-    def join(self, dimension: DataFrame, how: str = "inner") -> DataFrame:
+    def join(
+        self, dimension: DataFrame, how: str = "inner", strategy: str | None = None
+    ) -> DataFrame:
         """The inner, left, semi or anti join of the facts to a dimension.
 
+        `strategy` is a join hint that rules out a broadcast, such as `merge`.
+
         The salt is the number of the task that read the fact. Unlike a hash of the row it parts
         identical rows, and unlike a random number it is the same when the task runs again. A piece
         is therefore never smaller than what one task read of the key.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join cannot be salted")
-        if self._are_few or _is_small(dimension) or not self.hot_keys:
-            return self._rows.join(dimension, self._keys, how)
-        cases = " ".join(f"WHEN {key}L THEN {count}" for key, count in self.hot_keys.items())
-        salts = f"CASE {self._key_hash} {cases} ELSE 1 END"
-        own_salt = f"pmod(spark_partition_id(), {salts}) AS _salt"
-        every_salt = f"explode(sequence(0, {salts} - 1)) AS _salt"
-        return (
-            self._rows.selectExpr("*", own_salt)
-            .join(dimension.selectExpr("*", every_salt), [*self._keys, "_salt"], how)
-            .drop("_salt")
-        )
+        facts, keys = self._rows, self._keys
+        if not (self._are_few or (strategy is None and _is_small(dimension))) and self.hot_keys:
+            facts = self._salted(facts, "pmod(spark_partition_id(), _salts)")
+            dimension = self._salted(dimension, "explode(sequence(0, _salts - 1))")
+            keys = [*keys, "_salt"]
+        joined = facts.join(dimension.hint(strategy) if strategy else dimension, keys, how)
+        return joined.drop(*keys[len(self._keys) :])
+
+    def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Add `_salt`, an expression over the number of `_salts` that the row's key has."""
+        if len(self.hot_keys) <= INLINE_HOT_KEYS:
+            cases = " ".join(f"WHEN {key}L THEN {count}" for key, count in self.hot_keys.items())
+            rows = rows.selectExpr("*", f"CASE {self._key_hash} {cases} ELSE 1 END AS _salts")
+        else:
+            values = ", ".join(f"({key}L, {count})" for key, count in self.hot_keys.items())
+            hot = rows.sparkSession.sql(f"SELECT * FROM VALUES {values} AS hot(_hot_key, _salts)")
+            rows = rows.join(F.broadcast(hot), F.expr(f"{self._key_hash} = _hot_key"), "left")
+            rows = rows.drop("_hot_key").fillna({"_salts": 1})
+        return rows.selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
 
 
 def lookup(

@@ -22,6 +22,13 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
 
+    def names(self, folder: str) -> list[str]:
+        """The sorted names of the files and folders in a folder; none if it does not exist."""
+        if not self.exists(folder):
+            return []
+        entries = self._files.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def data_files(self, folder: str) -> Iterator[str]:
         """The files that Spark would read below a folder, as paths relative to it."""
         for entry in self._files.listStatus(self._path(folder)):
