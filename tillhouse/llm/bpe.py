@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays
 from tillhouse.llm.texts import Texts, in_portions, text_portions
 
-# The pattern that cuts texts into words for the 50k byte-level vocabularies.
+# The pattern that cuts texts into words for the 50k byte-level vocabularies. Its letters and numbers
+# are those that the `regex` package knows, so a tokeniser with older Unicode tables may cut the very
+# newest characters differently.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Merges are replayed over so much text at once.
 REPLAY_BYTES = 8 * 2**20
