@@ -16,40 +16,37 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.hashing import FINGERPRINT, fingerprint
 from tillhouse.functions.sql import named
 from tillhouse.llm.documents import ROW_KEY, keyed, with_findings
 from tillhouse.operators.joins import key_sample, lookup
+from tillhouse.operators.rows import explode_items
 from tillhouse.scratch import stash
 
 # A sketch is so much longer than it must be, so that one common phrase does not make a candidate.
 SPARE_HASHES = 2
 
 _WORDS = r"array_remove(split(lower(coalesce(text, '')), '[^\\p{L}\\p{M}\\p{N}]+'), '')"
+_SPELLED = "concat_ws(' ', {})"
 _PARTITION = "int(ceil(log2({})))"
 
 
-def _shingles(rows: DataFrame, width: int, *columns: str) -> DataFrame:
-    """The columns with every `shingle` of the `text`, and the number of `windows` that it has."""
-    return (
-        rows.selectExpr(*columns, f"{_WORDS} AS words")
-        .selectExpr("*", f"greatest(size(words) - {width - 1}, 1) AS windows")
-        .selectExpr("*", "explode(if(size(words) = 0, NULL, sequence(1, windows))) AS place")
-        .selectExpr(*columns, "windows", f"concat_ws(' ', slice(words, place, {width})) AS shingle")
+def _with_shingles(rows: DataFrame, width: int, form: str = _SPELLED) -> DataFrame:
+    """Replace `text` by the array of its `shingles`, each in the given form."""
+    places = f"if(size(words) = 0, array(), sequence(1, greatest(size(words) - {width - 1}, 1)))"
+    shingle = form.format(f"slice(words, place, {width})")
+    return rows.selectExpr("* EXCEPT (text)", f"{_WORDS} AS words").selectExpr(
+        "* EXCEPT (words)", f"transform({places}, place -> {shingle}) AS shingles"
     )
 
 
 def _item_shingles(items: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each distinct item's shingles, their number, and how many of them a document must have."""
-    texts = items.select("item_id", "text", *fingerprint("text"))
     needed = f"div(size(shingles) * {threshold.numerator}L - 1, {threshold.denominator}) + 1"
     return (
-        _shingles(texts, width, "item_id", *FINGERPRINT)
-        .groupBy("item_id", *FINGERPRINT)
-        .agg(*named(shingles="collect_set(shingle)"))
+        _with_shingles(items.select("item_id", "text").distinct(), width)
+        .selectExpr("item_id", "array_distinct(shingles) AS shingles")
         .select(
-            "item_id",
-            "shingles",
+            "*",
             *named(item_no="monotonically_increasing_id()", size="size(shingles)", needed=needed),
         )
     )
@@ -90,17 +87,14 @@ def _leaks(docs: DataFrame, items: DataFrame, width: int, threshold: float) -> D
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
     ratio = Fraction(threshold).limit_denominator(10**6)
-    items = stash(_item_shingles(items, width, ratio))
+    items = stash(_item_shingles(items, width, ratio)).where("size > 0")
     sketches = stash(_item_sketches(items, ratio))
     ceiling = _document_ceiling(sketches)
 
     def sketched(rows: DataFrame) -> DataFrame:
-        # The hash passes through a generator, so that the filter does not compute it again.
-        return (
-            _shingles(keyed(rows, "text"), width, *ROW_KEY)
-            .selectExpr(*ROW_KEY, "windows", "explode(array(xxhash64(shingle))) AS hash")
-            .where(f"hash <= {ceiling}")
-        )
+        hashed = _with_shingles(keyed(rows, "text"), width, f"xxhash64({_SPELLED})")
+        sized = hashed.selectExpr("*", "size(shingles) AS windows")
+        return explode_items(sized, "shingles", "hash").where(f"hash <= {ceiling}").drop("shingles")
 
     candidates = stash(
         lookup(sketched(docs), sketches, "hash", "inner", sample=sketched(key_sample(docs)))
@@ -111,11 +105,15 @@ def _leaks(docs: DataFrame, items: DataFrame, width: int, threshold: float) -> D
         .select(*ROW_KEY, "item_no")
     )
     suspects = keyed(docs, "doc_id", "text").join(candidates, ROW_KEY, "left_semi")
+    present = _with_shingles(suspects, width).selectExpr(
+        *ROW_KEY, "doc_id", "explode(array_distinct(shingles)) AS shingle"
+    )
     wanted = lookup(candidates, items, "item_no", "inner").selectExpr(
         "* EXCEPT (shingles)", "explode(shingles) AS shingle"
     )
     return (
-        wanted.join(_shingles(suspects, width, *ROW_KEY, "doc_id").distinct(), [*ROW_KEY, "shingle"])
+        wanted.join(present, [*ROW_KEY, "shingle"])
+        .distinct()
         .groupBy(*ROW_KEY, "doc_id", "item_no", "item_id", "size", "needed")
         .count()
         .where("count >= needed")
