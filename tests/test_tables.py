@@ -1,13 +1,20 @@
 """Stored tables: changing columns, partial rewrites, and writes that stop at any point."""
 
 import itertools
+import re
 from unittest.mock import patch
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
-from tests.support import assert_rows, frame, stop_at_move
+from tests.support import assert_rows, export, frame, stop_at_move, tuples
+from tillhouse.cleaning import clean_products
+from tillhouse.plans.layers import build_product_sales
 from tillhouse.sources.catalog import create_database, overwrite_named, publish
 from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.retention import KEPT_VERSIONS, REMEMBERED_WRITES
+from tillhouse.sources.staging import BARRIER
 from tillhouse.sources.tables import SchemaConflict, Table
 
 
@@ -117,3 +124,51 @@ def test_a_reader_may_overtake_the_writer_during_the_renames(spark, tmp_path, ov
     assert spark.read.parquet(path).count() == 2
     (replaced,) = (tmp_path / "_replaced" / "things").iterdir()
     assert spark.read.parquet(str(replaced)).count() == 1
+
+
+@pytest.mark.parametrize("kind", ["overwrite", "merge"])
+def test_readers_that_repair_nothing_never_see_part_of_a_stopped_write(spark, warehouse, kind):
+    def lines(ids: range, quantity: int):
+        paid = ("'Success' AS payment_status", "1D AS total_amount", f"{quantity} AS quantity")
+        rows = spark.range(ids.start, ids.stop, numPartitions=len(ids))
+        return rows.selectExpr("id AS product_id", *paid)
+
+    def quantities(rows, column: str = "quantity") -> list[int]:
+        return [quantity for _, quantity in sorted(tuples(rows.select("product_id", column)))]
+
+    old, new = [1, 1, 1], [2, 2] if kind == "overwrite" else [1, 2, 2]
+    catalogue = export(spark, "raw_product", [("0",), ("1",), ("2",)])
+    warehouse.publish("silver", "product", clean_products(catalogue))
+    changed = lines(range(1, 3), 2)
+    for moves in itertools.count():
+        assert quantities(warehouse.publish("silver", "transactions", lines(range(3), 1))) == old
+        table = warehouse.table("silver", "transactions")
+        with stop_at_move(moves) as stop:
+            if kind == "overwrite":
+                table.overwrite(changed)
+            else:
+                table.upsert(changed, changed.select("product_id"))
+        assert quantities(spark.table(warehouse.name("silver", "transactions"))) in (old, new)
+        try:
+            assert quantities(spark.read.parquet(table.path)) in (old, new)
+        except (PySparkException, Py4JJavaError) as error:
+            assert stop.happened and re.search(f"PATH_NOT_FOUND|{BARRIER}", str(error))
+        mart = build_product_sales(warehouse)
+        assert quantities(mart, "total_quantity_sold") == (new if moves else old)
+        if not stop.happened:
+            break
+    assert moves >= 4
+
+
+def test_a_run_expires_its_own_replaced_files_and_no_others(spark, tmp_path):
+    one = spark.range(0, 1, numPartitions=1).selectExpr("id", "1L AS amount")
+    one.write.parquet(str(tmp_path / "things"))
+    (foreign,) = (file.name for file in tmp_path.rglob("*.parquet"))
+    table = Table(spark, str(tmp_path / "things"))
+    for batch in range(REMEMBERED_WRITES + 2):
+        table.merge(one, ["id"], summed, once_as=f"batch-{batch}")
+    replaced = list((tmp_path / "_replaced" / "things").iterdir())
+    assert len(replaced) == KEPT_VERSIONS + 1
+    assert any((folder / foreign).exists() for folder in replaced)
+    assert len(list((tmp_path / "_writes" / "things").iterdir())) == REMEMBERED_WRITES
+    assert_rows(table.read(), [(0, REMEMBERED_WRITES + 3)])

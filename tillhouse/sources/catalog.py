@@ -4,12 +4,11 @@ A name points at the table's folder instead of holding a second copy, so the row
 stored once and the two can never disagree.
 """
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import literal, quoted
 from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.names import describe
 from tillhouse.sources.tables import Table
 
 
@@ -35,11 +34,10 @@ def publish(table: Table, name: str) -> None:
 
 def named_table(spark: SparkSession, name: str) -> Table:
     """The stored table behind a name."""
-    (description,) = spark.sql(f"DESCRIBE EXTENDED IDENTIFIER({literal(name)}) AS JSON").first()
-    details = json.loads(description)
+    details = describe(spark, name)
     if details.get("provider") not in ("parquet", "orc") or details.get("partition_columns"):
         raise ValueError(f"{name} is not an unpartitioned Parquet or ORC table")
-    return Table(spark, details["location"], file_format=details["provider"])
+    return Table(spark, details["folder"], file_format=details["provider"], catalog_name=name)
 
 
 def overwrite_named(rows: DataFrame, name: str) -> None:

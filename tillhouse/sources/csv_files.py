@@ -9,5 +9,6 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", escape: str = "\\")
     Empty and missing fields are null and surplus fields are dropped. Records never span lines, so
     large files are split among tasks. A file with another header than the rest fails the read
     instead of filling the wrong columns; `tillhouse.sources.feed` reads such mixed deliveries.
+    `escape` precedes a quote inside a quoted value; give a quote itself where quotes are doubled.
     """
     return spark.read.csv(path, header=True, sep=sep, escape=escape, enforceSchema=False)

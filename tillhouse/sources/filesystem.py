@@ -40,6 +40,27 @@ class FileSystem:
             else:
                 yield name
 
+    def all_files(self, folder: str) -> list[str]:
+        """All files below a folder, hidden ones too, as relative paths; none if it is missing."""
+        found = []
+        for entry in self._files.listStatus(self._path(folder)) if self.exists(folder) else []:
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                found += [f"{name}/{inner}" for inner in self.all_files(f"{folder}/{name}")]
+            else:
+                found.append(name)
+        return found
+
+    def total_size(self, folder: str) -> int:
+        """The bytes of all files below a folder; 0 if it is missing."""
+        if not self.exists(folder):
+            return 0
+        return self._files.getContentSummary(self._path(folder)).getLength()
+
+    def remove(self, path: str) -> None:
+        """Delete a file or folder. Only for those that this run has made itself."""
+        self._files.delete(self._path(path), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is still free."""
         destination = self._path(target)
@@ -65,7 +86,7 @@ class FileSystem:
         self._files.deleteOnExit(path)
 
         def remove() -> None:
-            self._files.delete(path, True)
+            self.remove(folder)
             self._files.cancelDeleteOnExit(path)
 
         return folder, remove

@@ -1,25 +1,52 @@
 """Write new files beside a table, and rename them into place only once they are complete.
 
 Spark's own overwrite empties a folder before it computes the new rows, so a job that stops loses
-the table. Nothing is deleted here: replaced files go to `_replaced`, from where a bad load can be
-undone.
+the table. Here a job may stop between any two renames:
+
+- The table's catalog name shows all old rows or all new rows. While files move it points at a glob
+  that finds them in either place, and a single step switches it from the old set to the new.
+- A plain read of the folder gives a whole table or an error, never a part.
+- The next job that opens the table completes the write.
+
+Replaced files go to `_replaced`, from where a bad load can be undone.
 """
 
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
 
+from tillhouse.parallel import side_by_side
+from tillhouse.sources import names
 from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.retention import KEPT_VERSIONS, KEPT_VERSIONS_SETTING, THIS_RUN
+
+# No reader can parse this file, so none takes a half-changed folder for the table.
+BARRIER = "~write-in-progress"
+RENAMES_PER_THREAD = 64
+MAX_THREADS = 32
+
+
+class _Step(NamedTuple):
+    """Point the catalog name at `shown`, if that is given, and then do the renames in any order."""
+
+    shown: str | None
+    renames: Sequence[Sequence[str]]
 
 
 class Staging:
     """The folders `_writes/<table>` and `_replaced/<table>` beside a table's own."""
 
-    def __init__(self, storage: FileSystem, table_path: str):
-        self._storage = storage
+    def __init__(self, spark: SparkSession, table_path: str, catalog_name: str | None = None):
+        self._spark, self._path, self._catalog_name = spark, table_path, catalog_name
+        self._storage, self._own = FileSystem(spark, table_path), THIS_RUN[table_path]
         self._parent, self._table = table_path.rsplit("/", 1)
-        self._writes = f"_writes/{self._table}"
+        self._writes, self._replaced = f"_writes/{self._table}", f"_replaced/{self._table}"
         self._pending = f"{self._writes}/pending"
 
     def has_written(self, name: str) -> bool:
@@ -30,36 +57,133 @@ class Staging:
         self, save: Callable[[str], None], replaces: Sequence[str] | None, name: str | None = None
     ) -> None:
         """Let `save` fill a new folder, then swap it in for the listed files, or all if None."""
-        attempt = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self._parent}/{self._writes}/{attempt}"
-        save(f"{folder}/new")
-
-        live, new, old = self._table, f"{self._pending}/new", f"_replaced/{self._table}/{attempt}"
+        attempt, added = self._stage(save)
+        folder, old = self._full(f"{self._writes}/{attempt}"), f"{self._replaced}/{attempt}"
+        is_named = names.is_name_of(self._spark, self._catalog_name, self._path)
         if replaces is None:
-            renames = [(live, old), (new, live)] if self._exists(live) else [(new, live)]
+            steps = self._folder_swap(old)
         else:
-            added = self._storage.data_files(f"{folder}/new")
-            renames = [(f"{live}/{file}", f"{old}/{file}") for file in replaces]
-            renames += [(f"{new}/{file}", f"{live}/{file}") for file in added]
-        renames.append((self._pending, f"{self._writes}/{name or attempt}"))
-        self._storage.write_text(f"{folder}/renames.json", json.dumps(renames))
+            steps = self._file_swap(old, replaces, added, is_named)
+        mark = f"{self._writes}/{name or attempt}"
+        steps.append(_Step(self._table, [(self._pending, mark)]))
+        catalog_name = self._catalog_name if is_named else None
+        self._storage.write_text(f"{folder}/steps.json", json.dumps([catalog_name, steps]))
+        for number in range(len(_folders([*replaces, *added])) if replaces is not None else 0):
+            self._storage.write_text(f"{folder}/barrier{number}", "A write is under way.\n")
         # This rename decides the write. Before it nothing has changed; after it, the write is
         # completed either here or by the next job that opens the table.
-        self._storage.move(folder, f"{self._parent}/{self._pending}")
-        self.finish()
+        self._storage.move(folder, self._full(self._pending))
+        self._own.superseded.pop()
+        if replaces is None or replaces:
+            self._own.superseded.append(self._full(old))
+        self._take(steps, catalog_name)
+        if name:
+            self._own.marks.append(self._full(mark))
+        else:
+            self._storage.remove(self._full(mark))
+        self.expire()
 
     def finish(self) -> None:
-        """Do the renames that a decided write still lacks, if there is one."""
+        """Take the steps that a decided write still lacks, if there is one."""
         if not self._exists(self._pending):
             return
-        listed = self._storage.read_text(f"{self._parent}/{self._pending}/renames.json")
-        for source, target in json.loads(listed):
+        plan = self._storage.read_text(self._full(f"{self._pending}/steps.json"))
+        name, listed = json.loads(plan)
+        steps = [_Step(*step) for step in listed]
+        begun = (
+            number
+            for number, step in enumerate(steps)
+            if any(self._exists(new) and not self._exists(old) for old, new in step.renames)
+        )
+        is_named = names.is_name_of(self._spark, name, self._path)
+        self._take(steps[max(begun, default=0) :], name if is_named else None)
+
+    def put(self, save: Callable[[str], None], target: str) -> None:
+        """Let `save` fill a new folder, and give it the free path `target` by a single rename."""
+        attempt, _ = self._stage(save)
+        self._storage.move(self._full(f"{self._writes}/{attempt}/new"), target)
+        self._own.superseded.pop()
+        self._storage.remove(self._full(f"{self._writes}/{attempt}"))
+
+    def retire(self, folder: str) -> None:
+        """Move a folder of folders that were `put` there among the replaced files."""
+        old = self._full(f"{self._replaced}/{_new_attempt()}")
+        self._storage.move(folder, old)
+        self._own.superseded.append(old)
+        self.expire()
+
+    def expire(self, keep: int | None = None) -> None:
+        """Remove this run's own superseded files, but for the last `keep` versions."""
+        if keep is None:
+            keep = int(self._spark.conf.get(KEPT_VERSIONS_SETTING, str(KEPT_VERSIONS)))
+        self._own.expire(self._storage, keep)
+
+    def _stage(self, save: Callable[[str], None]) -> tuple[str, list[str]]:
+        """Fill `<attempt>/new`. It counts as superseded until a rename has put it to use."""
+        attempt = _new_attempt()
+        folder = self._full(f"{self._writes}/{attempt}/new")
+        self._own.superseded.append(folder)
+        try:
+            save(folder)
+        finally:
+            written = self._storage.all_files(folder)
+            self._own.claim(written)
+        return attempt, [file for file in written if not file.startswith("_")]
+
+    def _folder_swap(self, old: str) -> list[_Step]:
+        live, new = self._table, f"{self._pending}/new"
+        away = [_Step(f"{{{live},{old}}}", [(live, old)])] if self._exists(live) else []
+        return [*away, _Step(f"{{{live},{new}}}", [(new, live)])]
+
+    def _file_swap(
+        self, old: str, replaces: Sequence[str], added: Sequence[str], is_named: bool
+    ) -> list[_Step]:
+        live, new = self._table, f"{self._pending}/new"
+        # A tilde changes nothing for readers of the folder, but lets a glob leave the file out.
+        tilde = "~" if is_named else ""
+        barriers = [
+            (f"{self._pending}/barrier{number}", posixpath.join(live, folder, BARRIER))
+            for number, folder in enumerate(_folders([*replaces, *added]))
+        ]
+        swaps = [(f"{live}/{tilde}{file}", f"{old}/{file}") for file in replaces]
+        swaps += [(f"{new}/{file}", f"{live}/{file}") for file in added]
+        return [
+            _Step(live, [(f"{live}/{file}", f"{live}/~{file}") for file in replaces if is_named]),
+            _Step(f"{{{live},{new}}}/[^~]*", barriers),
+            _Step(None, swaps),
+            _Step(None, [(placed, f"{made}-lifted") for made, placed in barriers]),
+        ]
+
+    def _take(self, steps: Sequence[_Step], catalog_name: str | None) -> None:
+        for shown, renames in steps:
+            if shown and catalog_name:
+                names.point(self._spark, catalog_name, self._full(shown))
+            threads = min(len(renames) // RENAMES_PER_THREAD, MAX_THREADS)
+            if threads > 1:
+                shares = (renames[start::threads] for start in range(threads))
+                side_by_side(self._spark, *(partial(self._rename, share) for share in shares))
+            else:
+                self._rename(renames)
+
+    def _rename(self, renames: Sequence[Sequence[str]]) -> None:
+        for source, target in renames:
             try:
-                self._storage.move(f"{self._parent}/{source}", f"{self._parent}/{target}")
+                self._storage.move(self._full(source), self._full(target))
             except OSError:
-                # Each target appears through its own rename only, so this one is done already.
-                if not self._exists(target):
+                # A stopped job, or a reader that overtook this one, may have done it already.
+                if self._exists(source) and not self._exists(target):
                     raise
 
+    def _full(self, path: str) -> str:
+        return f"{self._parent}/{path}"
+
     def _exists(self, path: str) -> bool:
-        return self._storage.exists(f"{self._parent}/{path}")
+        return self._storage.exists(self._full(path))
+
+
+def _new_attempt() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def _folders(files: Sequence[str]) -> list[str]:
+    return sorted(set(map(posixpath.dirname, files)))

@@ -1,9 +1,11 @@
 """Stored tables: plain folders of columnar files that a stopped job leaves whole."""
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.sql import named, quoted
@@ -15,6 +17,9 @@ from tillhouse.sources.staging import Staging
 # A partial rewrite that meets more than a few files this small gathers them into larger ones.
 FEW_FILES = 4
 SMALL_FILE_BYTES = 2**20
+# Up to so many keys are pushed into the scan one by one; of more, only their range.
+LISTED_KEYS = 200
+FORMATS = ("parquet", "orc")
 
 
 class SchemaConflict(ValueError):
@@ -37,10 +42,23 @@ def keep_columns(rows: DataFrame, stored: StructType) -> DataFrame:
     return rows.selectExpr(*columns, *(quoted(field.name) for field in delivered.values()))
 
 
+def _may_hold(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows under a filter on the first key, by which a scan skips files and row groups."""
+    key = F.col(quoted(keys.columns[0]))
+    if keys.dtypes[0][1] not in ("int", "bigint", "string"):
+        return rows
+    if len(listed := keys.select(key).take(LISTED_KEYS + 1)) <= LISTED_KEYS:
+        return rows.where(key.isin([value for (value,) in listed if value is not None]))
+    return rows.where(key.between(*keys.select(F.min(key), F.max(key)).first()))
+
+
 class Table:
     """A folder of Parquet or ORC files with one writer at a time.
 
-    A partitioned table should be given its `schema`, since it has no files while it is empty.
+    A stored table keeps its format and partitions; a new one is Parquet unless told otherwise. A
+    partitioned table should be given its `schema`, since it has no files while it is empty. Rows
+    are sorted by `cluster_by`, so that a few keys lie in a few files. `catalog_name` shows a whole
+    table throughout every write.
     """
 
     def __init__(
@@ -49,15 +67,35 @@ class Table:
         path: str,
         schema: StructType | None = None,
         partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
+        file_format: str | None = None,
+        cluster_by: Sequence[str] = (),
+        catalog_name: str | None = None,
     ):
+        if file_format not in (None, *FORMATS):
+            raise ValueError(f"a table is stored as {' or '.join(FORMATS)}, not as {file_format}")
         self.spark = spark
-        self.file_format = file_format
-        self._schema = schema
-        self._partition_by = list(partition_by)
+        self._wanted_format, self._wanted_partitions = file_format, list(partition_by)
+        self._schema, self._cluster_by = schema, list(cluster_by)
         self._storage = FileSystem(spark, path)
         self.path = self._storage.qualified(path)
-        self._staging = Staging(self._storage, self.path)
+        self.staging = Staging(spark, self.path, catalog_name)
+
+    @cached_property
+    def _stored_file(self) -> str:
+        return next(self._storage.data_files(self.path), "") if self.exists() else ""
+
+    @property
+    def file_format(self) -> str:
+        """The format of the table's files."""
+        stored = next((kind for kind in FORMATS if self._stored_file.endswith(kind)), None)
+        if stored and self._wanted_format not in (None, stored):
+            raise ValueError(f"{self.path} is stored as {stored}, not as {self._wanted_format}")
+        return stored or self._wanted_format or FORMATS[0]
+
+    @property
+    def _partition_by(self) -> list[str]:
+        folders = self._stored_file.split("/")[:-1]
+        return self._wanted_partitions or [folder.partition("=")[0] for folder in folders]
 
     @property
     def schema(self) -> StructType:
@@ -66,16 +104,20 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been written."""
-        self._staging.finish()
+        self.staging.finish()
         return self._storage.exists(self.path)
 
     def read(self) -> DataFrame:
         """The rows as they are stored now. Read again after every write."""
-        self._staging.finish()
+        self.staging.finish()
         rows = self._load([self.path])
         self._schema = rows.schema
         return rows
 
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that match a row of `keys`, without reading files that cannot."""
+        return lookup(_may_hold(self.read(), keys), keys, keys.columns, "left_semi")
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. New columns are added, and earlier ones stay as nulls."""
         if self.exists() and any(self._storage.data_files(self.path)):
@@ -97,10 +139,7 @@ class Table:
 
     def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
         """Remove the stored rows that match a row of `keys`, and add `rows`."""
-        if self.exists():
-            self._rewrite(keys, lambda matched: rows)
-        else:
-            self._write(rows)
+        self.replace(keys, lambda matched: rows)
 
     def merge(
         self,
@@ -114,11 +153,21 @@ class Table:
         A merge that would count twice if it were repeated takes a name in `once_as`, and is
         skipped if a write of that name has been made.
         """
+        touched = rows.select(*keys).distinct()
+        self.replace(touched, lambda matched: combine(union_all(rows, matched)), once_as)
+
+    def replace(
+        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], once_as: str | None = None
+    ) -> None:
+        """Replace the rows that match the keys by `change` of them; `once_as` is as in `merge`."""
         if not self.exists():
-            self._write(combine(rows), name=once_as)
-        elif not (once_as and self._staging.has_written(once_as)):
-            touched = rows.select(*keys).distinct()
-            self._rewrite(touched, lambda matched: combine(union_all(matched, rows)), once_as)
+            self._write(change(keys.limit(0)), name=once_as)
+        elif not (once_as and self.has_written(once_as)):
+            self._rewrite(keys, change, once_as)
+
+    def has_written(self, name: str) -> bool:
+        """Whether one of the latest writes had this name."""
+        return self.exists() and self.staging.has_written(name)
 
     def _load(self, paths: list[str]) -> DataFrame:
         options = {"basePath": self.path} if self._partition_by else {}
@@ -126,7 +175,8 @@ class Table:
 
     def _files_holding(self, keys: DataFrame) -> dict[str, int]:
         """The name and size of each file with one of the keys: no more than any scan lists."""
-        stored = self.read().select(*keys.columns, "_metadata.file_path", "_metadata.file_size")
+        located = self.read().select(*keys.columns, "_metadata.file_path", "_metadata.file_size")
+        stored = _may_hold(located, keys)
         files = lookup(stored, keys, keys.columns, "left_semi").select("file_path", "file_size")
         depth = len(self._partition_by) + 1
         return {
@@ -137,10 +187,7 @@ class Table:
     def _rewrite(
         self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], name: str | None = None
     ) -> None:
-        """Replace the rows that match the keys by `change` of them.
-
-        Only the files that hold such a row are written anew; of the others only keys are read.
-        """
+        """Write anew only the files that hold one of the keys; of others, read keys at most."""
         files = self._files_holding(keys)
         paths = [f"{self.path}/{file}" for file in files]
         touched = Facts(self._load(paths) if paths else self.read().limit(0), keys.columns)
@@ -157,6 +204,8 @@ class Table:
             rows = keep_columns(rows, self.schema)
             if unknown := rows.columns[len(self.schema) :]:
                 raise SchemaConflict(f"{self.path} has no column {', '.join(unknown)}")
+        if self._cluster_by:
+            rows = rows.orderBy(*self._cluster_by)
         writer = rows.write.format(self.file_format).partitionBy(*self._partition_by)
-        self._staging.write(writer.save, replaces, name)
+        self.staging.write(writer.save, replaces, name)
         self._schema = rows.schema

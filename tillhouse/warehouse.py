@@ -1,7 +1,7 @@
 """Where the bronze, silver and gold tables are stored, and the names that they go by."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Self
@@ -25,13 +25,15 @@ LAYERS = {
 class Warehouse:
     """Folders `<root>/<layer>/<entity>`, known to the catalog as `<database>.<layer>_<entity>`.
 
-    `layer_folders` puts single layers somewhere else than under the root.
+    `layer_folders` puts single layers somewhere else than under the root. New tables are stored
+    in `file_format`, Parquet by default; stored ones are recognised by their files.
     """
 
     spark: SparkSession
     root: str
     database: str = "shop"
     layer_folders: Mapping[str, str] = field(default_factory=dict)
+    file_format: str | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -50,12 +52,20 @@ class Warehouse:
         """The qualified catalog name of a table."""
         return f"{self.database}.{layer}_{entity}"
 
-    def table(self, layer: str, entity: str) -> Table:
+    def table(self, layer: str, entity: str, cluster_by: Sequence[str] = ()) -> Table:
         """A table by its folder."""
-        return Table(self.spark, self.folder(layer, entity))
+        return Table(
+            self.spark,
+            self.folder(layer, entity),
+            file_format=self.file_format,
+            cluster_by=cluster_by,
+            catalog_name=self.name(layer, entity),
+        )
 
     def published(self, layer: str, entity: str) -> DataFrame:
-        """A table's rows by its catalog name."""
+        """A table's rows by its catalog name, after any stopped write has been completed."""
+        self.table(layer, entity).staging.finish()
+        self.spark.catalog.refreshTable(self.name(layer, entity))
         return self.spark.table(self.name(layer, entity))
 
     def publish(self, layer: str, entity: str, rows: DataFrame) -> DataFrame:
@@ -68,7 +78,7 @@ class Warehouse:
         """Make the catalog show a table as it is stored now, and return it."""
         catalog.create_database(self.spark, self.database, f"{self.root}/catalog")
         catalog.publish(table, self.name(layer, entity))
-        return self.published(layer, entity)
+        return self.spark.table(self.name(layer, entity))
 
     def attach(self) -> None:
         """Name the stored silver tables and marts, for a catalog that does not remember them."""
@@ -82,4 +92,9 @@ class Warehouse:
 
     def sql(self, statement: str) -> DataFrame:
         """Run SQL over the published tables. In it, `${database}` stands for their database."""
+        for layer, entities in LAYERS.items():
+            for entity in entities:
+                is_mentioned = f"{layer}_{entity}" in statement.lower()
+                if is_mentioned and self.spark.catalog.tableExists(self.name(layer, entity)):
+                    self.published(layer, entity)
         return self.spark.sql(statement.replace("${database}", self.database))
