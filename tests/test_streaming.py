@@ -11,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_matches_sql, assert_rows, at, export, stop_at_move
 from tillhouse.crosscheck import statement_for
 from tillhouse.shop import Shop
+from tillhouse.sources.tables import Table
 from tillhouse.streaming import jobs, queries
+from tillhouse.streaming.changes import BATCH, WaitingChanges
 from tillhouse.streaming.inbox import Inbox
 
 STREAMS = [
@@ -106,6 +108,48 @@ def test_with_an_interval_a_stream_takes_files_that_come_later(spark, shop, ware
     assert_matches_sql(running.result(), statement_for(queries.stream_hourly_revenue), shop.folder)
 
 
+def test_a_running_stream_publishes_its_ranking(spark, shop, warehouse, tmp_path):
+    pq.write_table(pq.read_table(shop.path("raw_transactions")), tmp_path / "orders.parquet")
+    inbox = Inbox(str(tmp_path), interval="1 second", partitions=2)
+    name = warehouse.name("gold", "live_customer_rank")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(jobs.track_customer_rank, warehouse, inbox, lambda: shop.accounts)
+        while not spark.catalog.tableExists(name) and not running.done():
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            expected = statement_for(queries.stream_customer_rank)
+            assert_matches_sql(spark.table(name), expected, shop.folder)
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert_matches_sql(running.result(), expected, shop.folder)
+
+
+def test_small_batches_cost_their_own_size_and_one_rename(spark, tmp_path):
+    def amounts(step: int):
+        return spark.range(0, 200_000, step, 8).selectExpr("xxhash64(id) AS key", "1L AS amount")
+
+    def added(changed, stored):
+        pool = changed.drop(BATCH).unionByName(stored)
+        return pool.groupBy("key").sum("amount").toDF("key", "amount")
+
+    def bytes_on_disk() -> int:
+        return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+    table = Table(spark, str(tmp_path / "totals"))
+    table.overwrite(amounts(1))
+    waiting, table_bytes = WaitingChanges(table, "key", added, max_delay=3600), bytes_on_disk()
+    with stop_at_move(1000) as counted:
+        for batch in (*range(20), 19):
+            waiting.add(amounts(2000), f"batch-{batch}")
+    assert counted.moves == 20 and bytes_on_disk() < 1.1 * table_bytes
+    WaitingChanges(table, "key", added, max_delay=0).merge_if_overdue()
+    waiting.add(amounts(2000), "batch-19")
+    waiting.merge()
+    assert_rows(table.read().groupBy("amount").count(), [(1, 199_900), (21, 100)])
+
+
 @pytest.mark.parametrize("job", [jobs.append_lines, jobs.track_hourly_revenue])
 def test_an_empty_inbox_gives_an_empty_table(warehouse, tmp_path, job):
     assert job(warehouse, Inbox(str(tmp_path))).isEmpty()

@@ -1,6 +1,7 @@
 """The folder in which files arrive, and the pace at which a stream takes them."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -25,12 +26,16 @@ class Inbox:
     Without an `interval` such as "1 minute", a stream drains the waiting files and ends. Every
     batch writes to every partition of a stream's state, and their number is fixed at the first
     start. Give `partitions` if the session's number suits its batch jobs but not the stream.
+
+    Batches that are small beside their table wait for others, and are merged into it after
+    `max_delay` seconds at the latest, or when the stream ends.
     """
 
     folder: str
     files_per_batch: int = 1000
     interval: str | None = None
     partitions: int | None = None
+    max_delay: float = 300
 
     @classmethod
     def replaying(cls, rows: DataFrame, batches: int) -> Self:
@@ -49,13 +54,20 @@ class Inbox:
         reader = spark.readStream.schema(schemas.EXPORTS[export])
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
-    def run(self, spark: SparkSession, writer: DataStreamWriter, progress_folder: str) -> None:
+    def run(
+        self,
+        spark: SparkSession,
+        writer: DataStreamWriter,
+        progress_folder: str,
+        every_second: Callable[[], None] = lambda: None,
+    ) -> None:
         """Run a stream from where `progress_folder` says that it stopped, until it ends."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", progress_folder).trigger(**trigger)
         stream = self._start(spark, writer)
         try:
-            stream.awaitTermination()
+            while not stream.awaitTermination(1):
+                every_second()
         finally:
             stream.stop()
 

@@ -17,11 +17,11 @@ from tillhouse.functions.dates import MICROS_PER_MINUTE, utc_hour
 from tillhouse.functions.sql import named
 from tillhouse.incremental.deliveries import append_unseen
 from tillhouse.operators.dedup import keep_latest
-from tillhouse.operators.rows import where_known
+from tillhouse.operators.rows import union_all, where_known
 from tillhouse.operators.spans import join_spans, slot_spans
 from tillhouse.schemas import FAILED, PAID
-from tillhouse.scratch import brief_stash
 from tillhouse.sources.tables import Table
+from tillhouse.streaming.changes import BATCH, WaitingChanges
 from tillhouse.streaming.inbox import Inbox
 from tillhouse.warehouse import Warehouse
 
@@ -36,13 +36,38 @@ def _progress_folder(table: Table) -> str:
 
 
 def _keep_current(
-    table: Table, inbox: Inbox, changes: DataFrame, store: Callable[[DataFrame, int], None]
-) -> DataFrame:
-    """Pass each batch's new or changed rows to `store`, and return the table at the end."""
+    table: Table,
+    inbox: Inbox,
+    changes: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    every_second: Callable[[], None] = lambda: None,
+) -> None:
+    """Pass each batch's new or changed rows to `store`; an empty one if there is no table yet."""
     sink = changes.writeStream.outputMode("update").foreachBatch(store)
-    inbox.run(table.spark, sink, _progress_folder(table))
+    inbox.run(table.spark, sink, _progress_folder(table), every_second)
     if not table.exists():
         store(table.spark.createDataFrame([], changes.schema), -1)
+
+
+def _keep_merged(
+    table: Table,
+    inbox: Inbox,
+    changes: DataFrame,
+    key: str,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    merged: Callable[[], object] = lambda: None,
+) -> DataFrame:
+    """Store each condensed batch as `WaitingChanges`, and return the table with all merged."""
+    waiting = WaitingChanges(table, key, combine, inbox.max_delay, merged)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # The id outlives restarts; a stream that starts afresh, from batch 0, gets another.
+        stream_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        waiting.add(condense(batch), f"{stream_id}-batch-{batch_id}")
+
+    _keep_current(table, inbox, changes, store, waiting.merge_if_overdue)
+    waiting.merge()
     return table.read()
 
 
@@ -52,21 +77,28 @@ def _keep_totals(
     totals: DataFrame,
     key: str,
     present: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+    merged: Callable[[], object] = lambda: None,
 ) -> DataFrame:
-    """Store a streaming aggregate. Batches bring whole totals, so a repeat changes nothing."""
+    """Store a streaming aggregate. Batches bring whole totals, so a key's latest one counts."""
 
-    def store(batch: DataFrame, _: int) -> None:
-        with brief_stash(batch) as changed:
-            table.upsert(present(changed), changed.select(key))
+    def latest(changed: DataFrame, _: DataFrame) -> DataFrame:
+        return present(keep_latest(changed, [key], [BATCH]).drop(BATCH))
 
-    return _keep_current(table, inbox, totals, store)
+    return _keep_merged(table, inbox, totals, key, latest, merged=merged)
+
+
+def _pooled(
+    combine: Callable[[DataFrame], DataFrame],
+) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    return lambda changed, stored: combine(union_all(changed.drop(BATCH), stored))
 
 
 def land_order_records(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
     """Append delivered order records to bronze unchanged, each `update_id` once."""
     table = warehouse.table("bronze", "transaction_updates")
     records = inbox.read(warehouse.spark, "transaction_updates")
-    return _keep_current(table, inbox, records, lambda batch, _: append_unseen(table, batch))
+    _keep_current(table, inbox, records, lambda batch, _: append_unseen(table, batch))
+    return table.read()
 
 
 def append_lines(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
@@ -87,11 +119,29 @@ def track_product_sales(warehouse: Warehouse, inbox: Inbox, products: DataFrame)
     )
 
 
-def track_customer_totals(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
-    """Keep every buyer's purchase totals as in the customer mart."""
+def track_customer_totals(
+    warehouse: Warehouse, inbox: Inbox, merged: Callable[[], object] = lambda: None
+) -> DataFrame:
+    """Keep every buyer's purchase totals as in the customer mart; call `merged` as they change."""
     orders = where_known(_arriving_orders(warehouse, inbox).where(PAID), "customer_id")
-    table = warehouse.table("gold", "live_customer_totals")
-    return _keep_totals(table, inbox, marts.purchase_totals(basket_lines(orders)), "customer_id")
+    table = warehouse.table("gold", "live_customer_totals", cluster_by=["customer_id"])
+    totals = marts.purchase_totals(basket_lines(orders))
+    return _keep_totals(table, inbox, totals, "customer_id", merged=merged)
+
+
+def track_customer_rank(
+    warehouse: Warehouse, inbox: Inbox, accounts: Callable[[], DataFrame]
+) -> DataFrame:
+    """Keep the totals and publish the ranking: at the end, and on an interval whenever they change.
+
+    `accounts` reads the customers anew each time.
+    """
+
+    def publish() -> DataFrame:
+        return publish_customer_rank(warehouse, accounts())
+
+    track_customer_totals(warehouse, inbox, publish if inbox.interval else lambda: None)
+    return publish()
 
 
 def publish_customer_rank(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
@@ -117,7 +167,8 @@ def track_hourly_revenue(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
             )
         )
     )
-    return _keep_totals(warehouse.table("gold", "hourly_revenue"), inbox, hours, "hour_start")
+    table = warehouse.table("gold", "hourly_revenue", cluster_by=["hour_start"])
+    return _keep_totals(table, inbox, hours, "hour_start")
 
 
 def track_booking_status(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
@@ -138,9 +189,7 @@ def track_booking_status(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
             ever_paid="bool_or(ever_paid)",
         )
 
-    return _keep_current(
-        table, inbox, statuses, lambda batch, _: table.merge(batch, ["booking_id"], summarise)
-    )
+    return _keep_merged(table, inbox, statuses, "booking_id", _pooled(summarise), summarise)
 
 
 def track_failure_bursts(
@@ -161,14 +210,11 @@ def track_failure_bursts(
     def join(pool: DataFrame) -> DataFrame:
         return join_spans(pool, "customer_id", gap, list(totals))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        # The id outlives restarts; a stream that starts afresh, from batch 0, gets another.
-        stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with brief_stash(slot_spans(batch, "customer_id", "created_at", gap, **totals)) as spans:
-            table.merge(spans, ["customer_id"], join, once_as=f"{stream_id}-batch-{batch_id}")
+    def spans(batch: DataFrame) -> DataFrame:
+        return slot_spans(batch, "customer_id", "created_at", gap, **totals)
 
     return (
-        _keep_current(table, inbox, failures, store)
+        _keep_merged(table, inbox, failures, "customer_id", _pooled(join), spans)
         .where(f"failures >= {min_failures}")
         .withColumnsRenamed({"first_at": "first_failed_at", "last_at": "last_failed_at"})
     )
