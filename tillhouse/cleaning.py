@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.labels import bucket_values, full_name, null_sentinel, recode
-from tillhouse.functions.parsing import parse_json_array
+from tillhouse.functions.parsing import parse, parse_json_array
 from tillhouse.functions.sql import named, quoted
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.ordering import Ordered
@@ -84,12 +84,20 @@ def latest_customers(raw: DataFrame, strict: bool = False) -> DataFrame:
     """One row of each typed id, so 7 and 007 are one customer, with its number of `source_rows`.
 
     The latest join date wins, then the least raw text. Every run therefore keeps the same row,
-    and so does a task that runs again after its executor was lost.
+    and so does a task that runs again after its executor was lost. Only that row is typed in full.
     """
-    texts = {f"_raw_{name}": name for name in schemas.CUSTOMER if name != "customer_id"}
-    order = ["-unix_date(first_join_date)", *texts]
-    typed = typed_accounts(raw.select("*", *named(**texts)), strict)
-    return keep_first(typed, ["customer_id"], order, drop=texts, source_rows="count(*)")
+    deciding = {
+        "_id": parse("customer_id", "bigint"),
+        "_age": -F.unix_date(parse("first_join_date", "date")),
+    }
+    if strict:
+        # Unreadable text must fail the job in a row that loses, too.
+        typed = {name: kind for name, kind in schemas.CUSTOMER.items() if kind != "string"}
+        deciding["_checked"] = F.hash(*(parse(name, kind, True) for name, kind in typed.items()))
+    order = ["_age", *(name for name in schemas.CUSTOMER if name != "customer_id")]
+    chosen = keep_first(raw.withColumns(deciding), ["_id"], order, source_rows="count(*)")
+    customers = typed_accounts(chosen.drop(*deciding))
+    return customers.selectExpr("* EXCEPT (source_rows)", "source_rows")
 
 
 def clean_customers(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -134,8 +142,8 @@ def number_orders(orders: DataFrame) -> DataFrame:
     return numbered.selectExpr("transaction_id", "* EXCEPT (transaction_id)")
 
 
-def _parsed_basket() -> Column:
-    return parse_json_array("product_metadata", schemas.BASKET_LINE)
+def _parsed_basket(strict: bool = False) -> Column:
+    return parse_json_array("product_metadata", schemas.BASKET_LINE, strict)
 
 
 def with_basket(orders: DataFrame) -> DataFrame:
@@ -146,27 +154,27 @@ def with_basket(orders: DataFrame) -> DataFrame:
     return orders.withColumn("basket", F.explode(F.array(F.array_compact(_parsed_basket()))))
 
 
-def basket_lines(orders: DataFrame, parsed: bool = False) -> DataFrame:
+def basket_lines(orders: DataFrame, parsed: bool = False, strict: bool = False) -> DataFrame:
     """One row per line of each typed order. Columns unknown to the export come last.
 
     Set `parsed` for orders that have been through `with_basket`, to spare parsing them again.
     """
-    items = explode_items(orders, "basket" if parsed else _parsed_basket(), "_line")
+    items = explode_items(orders, "basket" if parsed else _parsed_basket(strict), "_line")
     known = {*schemas.TRANSACTIONS, "basket"} if parsed else schemas.TRANSACTIONS
     further = [quoted(name) for name in orders.columns if name not in known]
     lines = flatten_struct(items, "_line").withColumn("item_price", F.expr("double(item_price)"))
     return lines.selectExpr(*LINE_COLUMNS, *further)
 
 
-def numbered_lines(orders: DataFrame, parsed: bool = False) -> DataFrame:
+def numbered_lines(orders: DataFrame, parsed: bool = False, strict: bool = False) -> DataFrame:
     """`basket_lines` led by a `transaction_id` that the lines of one order share."""
-    lines = basket_lines(with_surrogate_id(orders, "transaction_id"), parsed)
+    lines = basket_lines(with_surrogate_id(orders, "transaction_id"), parsed, strict)
     return lines.selectExpr("transaction_id", "* EXCEPT (transaction_id)")
 
 
 def order_lines(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The silver transactions: the numbered, typed lines of raw orders."""
-    return numbered_lines(typed_orders(raw, strict))
+    return numbered_lines(typed_orders(raw, strict), strict=strict)
 
 
 # What turns each bronze table into its silver one.

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillhouse.functions.sql import literal, quoted
 
@@ -54,12 +55,14 @@ def parse(column: str, data_type: str, strict: bool = False) -> Column:
     return F.expr(value)
 
 
-def parse_json_array(column: str, element: str) -> Column:
+def parse_json_array(column: str, element: str, strict: bool = False) -> Column:
     """Read a JSON array of objects, in single or double quotes, as an array of `element`.
 
     A bare object is an array of one. A field of the wrong type is null and its object stays.
-    Malformed text gives null.
+    Malformed text gives null. With `strict`, either fault fails the job.
     """
+    if strict:
+        return _strict_json_array(column, element)
     text = quoted(column)
     # from_json ignores whatever follows the first complete value. Nothing can follow an array
     # whose only closing bracket comes last; rarer texts must let a parser reach a mark after them.
@@ -71,3 +74,17 @@ def parse_json_array(column: str, element: str) -> Column:
         'array<{element}>',
         map('allowNonNumericNumbers', 'false')
     )""")
+
+
+def _strict_json_array(column: str, element: str) -> Column:
+    """Read the array as typed and as text, and fail unless both have the same fields filled."""
+    fields = DataType.fromDDL(element).names
+
+    def filled(items: Column) -> Column:
+        return F.transform(items, lambda item: F.array(*(item[f].isNotNull() for f in fields)))
+
+    typed = parse_json_array(column, element)
+    texts = parse_json_array(column, f"struct<{', '.join(f'{name}: string' for name in fields)}>")
+    text = F.col(quoted(column))
+    complaint = F.raise_error(F.concat(F.lit(f"unreadable array in {column}: "), text))
+    return F.when(text.isNull() | (filled(typed) == filled(texts)), typed).otherwise(complaint)

@@ -4,42 +4,34 @@ These are aggregates, not windows: every task reduces its own rows to one per ke
 shuffle, so a key with very many rows costs no more than any other.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.sql import named, quoted
 
 
-def _choose(
-    rows: DataFrame,
-    keys: Sequence[str],
-    chooser: str,
-    rank: Sequence[str],
-    drop: Collection[str],
-    totals: dict[str, str],
-) -> DataFrame:
-    kept = [name for name in rows.columns if name not in drop and name not in totals]
-    values = ", ".join(quoted(name) for name in kept if name not in keys)
-    chosen = f"{chooser}(struct({values}), struct({', '.join(rank)}))"
+def _values(rows: DataFrame, keys: Sequence[str], totals: dict[str, str]) -> list[str]:
+    return [name for name in rows.columns if name not in keys and name not in totals]
+
+
+def _choose(rows: DataFrame, keys: Sequence[str], row: str, totals: dict[str, str]) -> DataFrame:
+    kept = [name for name in rows.columns if name not in totals]
     columns = [quoted(name) if name in keys else f"_row.{quoted(name)}" for name in kept]
-    return rows.groupBy(*keys).agg(*named(_row=chosen, **totals)).selectExpr(*columns, *totals)
+    return rows.groupBy(*keys).agg(*named(_row=row, **totals)).selectExpr(*columns, *totals)
 
 
 def keep_first(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    drop: Collection[str] = (),
-    **totals: str,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: str
 ) -> DataFrame:
-    """Each key's row with the least values of the `order` expressions, nulls last.
+    """Each key's least row by the `order` columns and then by the others, nulls last.
 
-    `drop` names columns that serve only the order. `totals` adds aggregates over the key's rows,
-    in place of any columns of the same names.
+    The row is its own sort key, so no value is shuffled twice. `totals` adds aggregates over the
+    key's rows, in place of any columns of the same names.
     """
-    rank = [f"({value}) IS NULL, {value}" for value in order]
-    return _choose(rows, keys, "min_by", rank, drop, totals)
+    ranked = map(quoted, dict.fromkeys([*order, *_values(rows, keys, totals)]))
+    fields = ", ".join(f"{name} IS NULL, {name}" for name in ranked)
+    return _choose(rows, keys, f"min(struct({fields}))", totals)
 
 
 def keep_latest(
@@ -49,4 +41,5 @@ def keep_latest(
     **totals: str,
 ) -> DataFrame:
     """Each key's record with the greatest `order`, null least; `totals` as in `keep_first`."""
-    return _choose(records, keys, "max_by", order, (), totals)
+    values = ", ".join(map(quoted, _values(records, keys, totals)))
+    return _choose(records, keys, f"max_by(struct({values}), struct({', '.join(order)}))", totals)
