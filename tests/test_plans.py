@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tillhouse.incremental.bookings import affected_totals
 from tillhouse.queries import QUERIES
+from tillhouse.shop import Shop
 
 
 @pytest.fixture
@@ -56,3 +58,21 @@ def test_a_filter_on_order_time_does_not_parse_it_again(plan, name):
 @pytest.mark.parametrize("name", ["top_products_per_category", "top_customers_per_region"])
 def test_rankings_per_group_are_cut_before_their_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit\n.*\n.*, 10, Partial", plan(name))
+
+
+def test_hot_keys_of_lines_are_sampled_before_baskets_are_parsed(spark, awkward_exports, capsys):
+    Shop(spark, awkward_exports).sampled_lines.select("product_id").explain()
+    top_down = capsys.readouterr().out
+    assert top_down.index("Generate") < top_down.index("Sample")
+
+
+def test_a_mart_update_drops_unaffected_products_first(spark, cluster_like, capsys):
+    paid = ("string(id) AS booking_id", "id AS product_id", "'Success' AS payment_status")
+    stored = spark.range(9).selectExpr(*paid, "1 AS quantity", "2D AS total_amount")
+    corrected = stored.where("id = 1")
+    affected = spark.range(2).toDF("product_id")
+    totals = affected_totals(stored, corrected.select("booking_id"), corrected, affected)
+    totals.explain()
+    top_down = capsys.readouterr().out
+    assert top_down.index("partial_sum") < top_down.index("LeftAnti") < top_down.index("LeftSemi")
+    assert sorted(row.product_id for row in totals.collect()) == [0, 1]

@@ -9,7 +9,9 @@ import pytest
 
 from tests.support import assert_rows, at, basket, export, tuples
 from tillhouse import cli, schemas
-from tillhouse.plans.refresh import TASKS, refresh, stored_sizes
+from tillhouse.cleaning import order_lines
+from tillhouse.plans.refresh import TASKS, refresh, stored_contents, stored_sizes
+from tillhouse.shop import Shop
 from tillhouse.warehouse import Warehouse
 
 AS_OF = date(2026, 2, 26)
@@ -26,7 +28,7 @@ def order(booking: str, customer: int, total: int, *products: int) -> dict:
     }
 
 
-def deliver(folder: Path, customers: int, orders: list[dict], year: str = "2020") -> str:
+def deliver(folder: Path, customers: int, orders: list[dict], year: str = "2020", **dialect) -> str:
     person = {"first_name": "Ava", "last_name": "Bo", "first_join_date": "2026-02-16"}
     files = {
         "customer": (schemas.CUSTOMER, [{"customer_id": n, **person} for n in range(customers)]),
@@ -36,7 +38,7 @@ def deliver(folder: Path, customers: int, orders: list[dict], year: str = "2020"
     folder.mkdir()
     for entity, (columns, rows) in files.items():
         with open(folder / f"{entity}.csv", "w", newline="") as file:
-            writer = csv.DictWriter(file, list(columns))
+            writer = csv.DictWriter(file, list(columns), **dialect)
             writer.writeheader()
             writer.writerows(rows)
     return str(folder)
@@ -83,6 +85,38 @@ def test_a_failed_run_keeps_later_layers_and_resumes(spark, warehouse, first_del
     assert refresh(after_restart, second, AS_OF, run="tuesday") == []
 
 
+def test_a_run_is_not_resumed_with_other_inputs(warehouse, first_delivery):
+    refresh(warehouse, first_delivery, AS_OF, run="monday", only=["bronze_product"])
+    for other in ({"raw_folder": "/elsewhere"}, {"as_of": date(2026, 3, 1)}, {"sep": ";"}):
+        with pytest.raises(ValueError, match=f"began with {next(iter(other))}"):
+            refresh(warehouse, **{"raw_folder": first_delivery, **other}, run="monday")
+    assert len(refresh(warehouse, first_delivery, run="monday")) == len(TASKS) - 1
+    assert warehouse.published("gold", "customer_rank").first().customer_lifetime_days == 10
+
+
+def test_a_chosen_dialect_and_table_format(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    booking = '15" bag; red\\'
+    files = deliver(tmp_path / "files", 3, [order(booking, 1, 10, 1)], delimiter=";")
+    located = ["--root", warehouse.root, "--database", warehouse.database]
+    cli.main(["refresh", "--raw", files, "--sep=;", '--escape="', "--format=orc", *located])
+    lines = warehouse.published("silver", "transactions")
+    assert_rows(lines.select("booking_id", "total_amount"), [(booking, 10.0)])
+    assert all(file.endswith(".orc") for file in lines.inputFiles())
+    assert tuples(stored_contents(warehouse).select("stored_format").distinct()) == [("orc",)]
+    assert Shop(spark, warehouse.root).orders.first().booking_id == booking
+    with pytest.raises(ValueError, match="is stored as orc"):
+        cli.main(["gold", "product_sales", "--format", "parquet", *located])
+
+
+@pytest.mark.parametrize("text", ["[{'product_id': 1", "[{'product_id': 'x'}]", "None"])
+def test_strict_mode_refuses_bad_baskets(spark, text):
+    sound = [{"product_metadata": own} for own in (None, "[]", "[{'quantity': null}]")]
+    assert order_lines(export(spark, "raw_transactions", sound), strict=True).count() == 1
+    with pytest.raises(Exception, match="unreadable array in product_metadata"):
+        order_lines(export(spark, "raw_transactions", [{"product_metadata": text}]), True).collect()
+
+
 def test_no_layer_starts_before_the_previous_one_is_complete(warehouse, first_delivery):
     chosen = ["bronze_product", "silver_product"]
     assert refresh(warehouse, first_delivery, only=chosen) == ["bronze_product"]

@@ -8,14 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillhouse import schemas
-from tillhouse.incremental import bookings, customers, months
+from tillhouse.incremental import bookings, customers, loads, months
 from tillhouse.plans import layers
+from tillhouse.plans.erasure import erase_inactive
 from tillhouse.plans.refresh import TASKS, refresh, stored_sizes
 from tillhouse.quality.quarantine import load_with_quarantine
 from tillhouse.queries import QUERIES
 from tillhouse.session import build_session
 from tillhouse.sources.feed import read_feed
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import FORMATS, Table
 from tillhouse.streaming import jobs as streams
 from tillhouse.streaming.inbox import Inbox
 from tillhouse.warehouse import LAYERS, Warehouse
@@ -44,8 +45,7 @@ def _stream_product_sales(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
 
 
 def _stream_customer_rank(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
-    streams.track_customer_totals(warehouse, inbox)
-    return streams.publish_customer_rank(warehouse, warehouse.table("silver", "customer").read())
+    return streams.track_customer_rank(warehouse, inbox, warehouse.table("silver", "customer").read)
 
 
 STREAMS = {
@@ -61,7 +61,11 @@ STREAMS = {
 
 def _warehouse(options: Namespace) -> Warehouse:
     layer_folders = {layer: getattr(options, layer) for layer in LAYERS}
-    return Warehouse(build_session(), options.root, options.database, layer_folders)
+    return Warehouse(build_session(), options.root, options.database, layer_folders, options.format)
+
+
+def _records(warehouse: Warehouse, export: str, path: str) -> DataFrame:
+    return warehouse.spark.read.schema(schemas.EXPORTS[export]).parquet(path)
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -74,14 +78,16 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 def _refresh(options: Namespace) -> None:
     """Rebuild all eight tables from the CSV files, or resume a named run."""
     warehouse = _warehouse(options)
-    refresh(warehouse, options.raw, options.as_of, options.run, options.strict, options.only)
+    settings = ("as_of", "run", "strict", "only", "sep", "escape")
+    refresh(warehouse, options.raw, **{name: getattr(options, name) for name in settings})
     if options.only == TASKS:
         stored_sizes(warehouse).show()
 
 
 def _bronze(options: Namespace) -> None:
     """Land one CSV file as an all-text table."""
-    layers.build_bronze(build_session(), options.entity, options.raw, options.bronze, options.sep)
+    formats = options.sep, options.escape, options.format
+    layers.build_bronze(build_session(), options.entity, options.raw, options.bronze, *formats)
 
 
 def _feed(options: Namespace) -> None:
@@ -116,13 +122,27 @@ def _merge(options: Namespace) -> None:
     """Merge a batch of delivered records into the stored tables."""
     warehouse = _warehouse(options)
     export, job = MERGES[options.kind]
-    job(warehouse, warehouse.spark.read.schema(schemas.EXPORTS[export]).parquet(options.records))
+    job(warehouse, _records(warehouse, export, options.records))
+
+
+def _load(options: Namespace) -> None:
+    """Carry a delivery of account and order records through bronze, silver and both marts."""
+    warehouse = _warehouse(options)
+    accounts = _records(warehouse, "customer_updates", options.accounts)
+    orders = _records(warehouse, "transaction_updates", options.orders)
+    loads.apply_delivery(warehouse, accounts, orders, options.as_of)
+
+
+def _erase(options: Namespace) -> None:
+    """Erase the personal data of accounts without activity since a day."""
+    if leftovers := erase_inactive(_warehouse(options), options.inactive_since):
+        raise SystemExit("\n".join(["To complete the erasure, delete these folders:", *leftovers]))
 
 
 def _stream(options: Namespace) -> None:
     """Take in the files waiting in a folder and end, or go on at an interval."""
-    inbox = Inbox(options.inbox, options.files_per_batch, options.interval, options.partitions)
-    STREAMS[options.name](_warehouse(options), inbox)
+    pace = options.files_per_batch, options.interval, options.partitions, options.max_delay
+    STREAMS[options.name](_warehouse(options), Inbox(options.inbox, *pace))
 
 
 def _sql(options: Namespace) -> None:
@@ -144,7 +164,11 @@ def _list(options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    located, raw, dated, strict, output = (ArgumentParser(add_help=False) for _ in range(5))
+    stored, dialect, raw, dated, strict, output = (ArgumentParser(add_help=False) for _ in range(6))
+    stored.add_argument("--format", choices=FORMATS, help="the format of new tables (parquet)")
+    dialect.add_argument("--sep", default=",", help="the field separator")
+    dialect.add_argument("--escape", default="\\", help='what precedes an inner quote; may be "')
+    located = ArgumentParser(add_help=False, parents=[stored])
     located.add_argument("--root", required=True, help="the warehouse's folder")
     located.add_argument("--database", default=Warehouse.database, help="its name in the catalog")
     for layer in LAYERS:
@@ -165,14 +189,13 @@ def _parser() -> ArgumentParser:
         command.set_defaults(command=run)
         return command
 
-    command = add(_refresh, raw, located, dated, strict)
+    command = add(_refresh, raw, dialect, located, dated, strict)
     command.add_argument("--run", help="a name for the run; give it again to resume")
     command.add_argument("--only", nargs="+", choices=TASKS, default=TASKS, help="tasks to do now")
 
-    command = add(_bronze, raw)
+    command = add(_bronze, raw, dialect, stored)
     command.add_argument("entity", choices=LAYERS["bronze"])
     command.add_argument("--bronze", required=True, help="the folder of the bronze tables")
-    command.add_argument("--sep", default=",", help="the field separator")
 
     command = add(_feed, raw)
     command.add_argument("--table", required=True, help="the folder of the new table")
@@ -186,12 +209,22 @@ def _parser() -> ArgumentParser:
     command.add_argument("kind", choices=MERGES)
     command.add_argument("--records", required=True, help="a Parquet file or folder of records")
 
+    command = add(_load, located, dated)
+    command.add_argument("--accounts", required=True, help="Parquet account records")
+    command.add_argument("--orders", required=True, help="Parquet order records")
+
+    command = add(_erase, located)
+    command.add_argument("--inactive-since", required=True, type=date.fromisoformat, help="a day")
+
     command = add(_stream, located)
     command.add_argument("name", choices=STREAMS)
     command.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
     command.add_argument("--files-per-batch", type=int, default=Inbox.files_per_batch)
     command.add_argument("--partitions", type=int, help="of the state; fixed at the first start")
     command.add_argument("--interval", help='keep running, with a batch every "1 minute" or so')
+    command.add_argument(
+        "--max-delay", type=float, default=Inbox.max_delay, help="seconds that a table may lag"
+    )
 
     add(_sql, located, output).add_argument("statement")
 

@@ -1,9 +1,9 @@
 """New and corrected orders: a booking's latest record replaces all that was known of it.
 
-A booking that was emptied has no line left to say which record emptied it, so the newest version
-of each delivered booking is kept in `silver/booking_versions`. A record is outdated only by a
-strictly newer one. If a job stops with just some of its tables written, repeating it therefore
-finds the same corrections and completes the others.
+A booking that was emptied has no line left to say which record emptied it, so the newest record
+of each delivered booking is kept in `silver/booking_versions`, where reports on whole orders find
+it too. A record is outdated only by a strictly newer one. If a job stops with just some of its
+tables written, repeating it therefore finds the same corrections and completes the others.
 """
 
 from collections.abc import Callable
@@ -15,7 +15,7 @@ from tillhouse import marts
 from tillhouse.cleaning import basket_lines, order_lines, typed_orders
 from tillhouse.incremental.deliveries import append_unseen
 from tillhouse.operators.dedup import keep_latest
-from tillhouse.operators.joins import Facts
+from tillhouse.operators.joins import key_sample, lookup
 from tillhouse.operators.rows import union_all
 from tillhouse.parallel import side_by_side
 from tillhouse.schemas import PAID
@@ -48,18 +48,16 @@ def _apply(
     set_aside = warehouse.table("quarantine", "transaction_updates")
     latest = latest_per_booking(records)
     if versions.exists():
-        # For a small batch, this filter spares shuffling all stored versions.
-        relevant = versions.read().join(records.select("booking_id").distinct(), "booking_id")
+        relevant = versions.rows_of(records.select("booking_id").distinct())
         known = relevant.selectExpr("booking_id", f"{_VERSION} AS known")
         latest = latest.join(known, "booking_id", "left").where(f"(known > {_VERSION}) IS NOT TRUE")
     with brief_stash(latest.drop("known")) as deciding:
         bookings = deciding.select("booking_id")
-        entries = deciding.select("booking_id", "delivered_at", "update_id")
         orders = typed_orders(deciding).selectExpr("* EXCEPT (delivered_at)", _DELIVERED_ID)
         stored, *_ = side_by_side(
             warehouse.spark,
             lambda: store(_Corrections(bookings, basket_lines(orders))),
-            lambda: versions.upsert(entries, bookings),
+            lambda: versions.upsert(deciding, bookings),
             lambda: append_unseen(set_aside, records.where("booking_id IS NULL")),
         )
     return stored
@@ -72,17 +70,30 @@ def _store_lines(warehouse: Warehouse, corrections: _Corrections) -> DataFrame:
     return warehouse.register("silver", "transactions", table)
 
 
+def affected_totals(
+    stored: DataFrame, bookings: DataFrame, new_lines: DataFrame, affected: DataFrame
+) -> DataFrame:
+    """The `sales_totals` of the affected products once the bookings have their new lines.
+
+    Lines of other products are dropped first, and reach neither the anti-join nor the aggregate.
+    """
+    relevant = lookup(stored, affected, "product_id", "left_semi")
+    kept = lookup(relevant, bookings, "booking_id", "left_anti", sample=key_sample(stored))
+    return marts.sales_totals(union_all(kept, new_lines))
+
+
 def _store_mart(warehouse: Warehouse, corrections: _Corrections, records: DataFrame) -> DataFrame:
-    stored = Facts(warehouse.table("silver", "transactions").read().where(PAID), "booking_id")
-    replaced, kept = (stored.join(corrections.bookings, how) for how in ("left_semi", "left_anti"))
-    totals = marts.sales_totals(union_all(kept, corrections.lines))
+    silver = warehouse.table("silver", "transactions")
+    replaced = silver.rows_of(corrections.bookings).where(PAID)
     products = warehouse.table("silver", "product").read()
     mart = warehouse.table("gold", "product_sales")
     # Outdated records count here too: an earlier, stopped run may have put them into the mart.
     delivered = basket_lines(records.where(f"booking_id IS NOT NULL AND {PAID}"))
     changing = replaced.select("product_id").union(delivered.select("product_id")).distinct()
     with brief_stash(changing) as affected:
-        mart.upsert(marts.label_sales(products, totals.join(affected, "product_id")), affected)
+        paid = silver.read().where(PAID)
+        totals = affected_totals(paid, corrections.bookings, corrections.lines, affected)
+        mart.upsert(marts.label_sales(products, totals), affected)
     return warehouse.register("gold", "product_sales", mart)
 
 

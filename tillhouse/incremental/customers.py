@@ -28,7 +28,7 @@ def start_customers(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Publish the exported customers that have an id, ready for `merge_customers`."""
     no_version = {name: f"CAST(NULL AS {kind})" for name, kind in _VERSION_TYPES.items()}
     customers = clean_customers(raw).where(_HAS_ID).select("*", *named(**no_version))
-    return warehouse.publish("silver", "customer", customers)
+    return warehouse.publish("silver", "customer", customers.orderBy("customer_id"))
 
 
 def merge_customers(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def merge_customers(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
     Records without a readable id go to `quarantine/customer_updates`.
     """
-    table = warehouse.table("silver", "customer")
+    table = warehouse.table("silver", "customer", cluster_by=["customer_id"])
     table.add_columns(**_VERSION_TYPES)
     accounts = typed_accounts(records).where(_HAS_ID).withColumnsRenamed(_VERSION_NAMES)
     nameless = records.where(parse("customer_id", "bigint").isNull())

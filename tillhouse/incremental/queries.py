@@ -1,15 +1,22 @@
 """The incremental jobs as ready-made queries: load the exports, then apply the deliveries."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.incremental import bookings, customers, effects, months
+from tillhouse.functions.dates import midnight
+from tillhouse.incremental import bookings, customers, effects, loads, months
 from tillhouse.incremental.deliveries import delivery_batches
+from tillhouse.operators.rows import union_all
 from tillhouse.parallel import side_by_side
 from tillhouse.plans import layers
-from tillhouse.shop import Shop
+from tillhouse.plans.refresh import load_exports
+from tillhouse.scratch import stash
+from tillhouse.shop import REPORTING_DATE, Shop
 from tillhouse.warehouse import Warehouse
 
 BATCHES = 2
+SECOND_LOAD_FROM = date(2026, 2, 1)
 
 
 def customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +64,19 @@ def product_sales_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return bookings.update_product_sales(warehouse, shop.raw("transaction_updates"))
 
 
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """A warehouse's control totals after its first load and after each of two deliveries."""
+    shop, warehouse = Shop(spark, folder), Warehouse.scratch(spark)
+    load_exports(warehouse, shop, REPORTING_DATE)
+    totals = [stash(loads.control_totals(warehouse))]
+    backlog = shop.raw("customer_updates"), shop.raw("transaction_updates")
+    for comparison in ("<", ">="):
+        period = f"delivered_at {comparison} {midnight(SECOND_LOAD_FROM)}"
+        loads.apply_delivery(warehouse, *(rows.where(period) for rows in backlog), REPORTING_DATE)
+        totals.append(stash(loads.control_totals(warehouse)))
+    return union_all(*(row.selectExpr(f"{n} AS load_no", "*") for n, row in enumerate(totals)))
+
+
 def customer_rank_movement(spark: SparkSession, folder: str) -> DataFrame:
     """How each customer's spend and rank change once the order records are applied."""
     shop = Shop(spark, folder)

@@ -16,11 +16,17 @@ PRODUCT_FEED_COLUMNS = (*schemas.PRODUCT, "brand", "material")
 
 
 def build_bronze(
-    spark: SparkSession, entity: str, raw_folder: str, bronze_folder: str, sep: str = ","
+    spark: SparkSession,
+    entity: str,
+    raw_folder: str,
+    bronze_folder: str,
+    sep: str = ",",
+    escape: str = "\\",
+    file_format: str | None = None,
 ) -> DataFrame:
     """Land `<raw_folder>/<entity>.csv`, a file or a folder of them, unchanged and all as text."""
-    table = Table(spark, f"{bronze_folder}/{entity}")
-    table.overwrite(read_csv(spark, f"{raw_folder}/{entity}.csv", sep))
+    table = Table(spark, f"{bronze_folder}/{entity}", file_format=file_format)
+    table.overwrite(read_csv(spark, f"{raw_folder}/{entity}.csv", sep, escape))
     return table.read()
 
 
@@ -38,7 +44,18 @@ def build_silver(
 ) -> DataFrame:
     """Clean and publish an entity, from the warehouse's own bronze folder or from another."""
     bronze = Table(warehouse.spark, bronze_table or warehouse.folder("bronze", entity))
-    return warehouse.publish("silver", entity, CLEANERS[entity](bronze.read(), strict))
+    rows = CLEANERS[entity](bronze.read(), strict)
+    if entity == "transactions":
+        return publish_lines(warehouse, rows)
+    return warehouse.publish("silver", entity, rows)
+
+
+def publish_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Replace the silver lines, and forget the records that were merged into the old ones."""
+    stored = warehouse.publish("silver", "transactions", lines)
+    if (versions := warehouse.table("silver", "booking_versions")).exists():
+        versions.overwrite(versions.read().limit(0))
+    return stored
 
 
 def build_customer_rank(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import cleaning, marts
 from tillhouse.parallel import side_by_side
-from tillhouse.plans import layers
+from tillhouse.plans import erasure, layers
+from tillhouse.plans.refresh import load_exports
 from tillhouse.shop import REPORTING_DATE, Shop
 from tillhouse.warehouse import Warehouse
 
@@ -103,3 +104,12 @@ def stable_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive order numbers in time order that don't depend on how the files are split."""
     orders = Shop(spark, folder).orders.select(*cleaning.ORDER_SEQUENCE)
     return cleaning.number_orders(orders)
+
+
+def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each account after those inactive for two years have been erased."""
+    warehouse = Warehouse.scratch(spark)
+    load_exports(warehouse, Shop(spark, folder), REPORTING_DATE)
+    cutoff = REPORTING_DATE.replace(year=REPORTING_DATE.year - 2)
+    erasure.erase_inactive(warehouse, cutoff)
+    return erasure.erasure_report(warehouse, cutoff)

@@ -1,5 +1,6 @@
 """Rebuild the whole warehouse from the three CSV files, and pick a stopped rebuild up again."""
 
+import json
 import logging
 import re
 import time
@@ -11,11 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import today
-from tillhouse.functions.sql import literal, named
+from tillhouse.functions.sql import literal, named, quoted
 from tillhouse.operators.rows import union_all
 from tillhouse.parallel import side_by_side
 from tillhouse.plans import layers
+from tillhouse.shop import Shop
 from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.tables import Table
 from tillhouse.warehouse import LAYERS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,6 +35,18 @@ class RunLog:
         self._folder = f"{warehouse.root}/_runs/{run}"
         self._storage = FileSystem(warehouse.spark, warehouse.root)
 
+    def begin(self, inputs: dict[str, str | None], as_of: date | None) -> date:
+        """Record a new run's inputs, or refuse to resume it with others. Returns its as-of date."""
+        path = f"{self._folder}/inputs.json"
+        if not self.is_finished("inputs"):
+            self._storage.write_text(path, json.dumps({**inputs, "as_of": str(as_of or today())}))
+            self.record("inputs")
+        recorded = json.loads(self._storage.read_text(path))
+        for name, value in {**inputs, "as_of": str(as_of or recorded["as_of"])}.items():
+            if value != recorded[name]:
+                raise ValueError(f"the run began with {name} {recorded[name]!r}, not {value!r}")
+        return date.fromisoformat(recorded["as_of"])
+
     def is_finished(self, task: str) -> bool:
         """Whether the task has stored and published its table in this run."""
         return self._storage.exists(f"{self._folder}/{task}.done")
@@ -42,7 +57,7 @@ class RunLog:
 
 
 def _jobs(
-    warehouse: Warehouse, raw_folder: str, as_of: date, strict: bool
+    warehouse: Warehouse, inputs: dict[str, str | None], as_of: date, strict: bool
 ) -> dict[str, Callable[[], DataFrame]]:
     bronze_folder = warehouse.layer_folder("bronze")
     jobs = {
@@ -51,7 +66,7 @@ def _jobs(
     }
     for entity in LAYERS["bronze"]:
         jobs[f"bronze_{entity}"] = partial(
-            layers.build_bronze, warehouse.spark, entity, raw_folder, bronze_folder
+            layers.build_bronze, warehouse.spark, entity, bronze_folder=bronze_folder, **inputs
         )
         jobs[f"silver_{entity}"] = partial(layers.build_silver, warehouse, entity, strict=strict)
     return jobs
@@ -64,19 +79,28 @@ def refresh(
     run: str | None = None,
     strict: bool = False,
     only: Collection[str] = TASKS,
+    sep: str = ",",
+    escape: str = "\\",
 ) -> list[str]:
     """Build bronze, then silver, then gold, and return the names of the tasks that ran.
 
     The tasks of a layer run side by side and share nothing but storage. If one fails, the others
     end first and the failure is raised; no later layer starts. Calling again with the same `run`
-    skips the tasks that it has finished. With `only`, the run stops at the first layer that it
-    leaves incomplete.
+    skips the tasks that it has finished, provided that its files, their dialect (`sep` and
+    `escape`), the table format and the date are the same. With `only`, the run stops at the first
+    layer that it leaves incomplete.
     """
     if unknown := set(only) - set(TASKS):
         raise ValueError(f"unknown tasks: {', '.join(sorted(unknown))}")
     run = run or uuid.uuid4().hex
     run_log = RunLog(warehouse, run)
-    jobs = _jobs(warehouse, raw_folder, as_of or today(), strict)
+    inputs = {
+        "raw_folder": FileSystem(warehouse.spark, raw_folder).qualified(raw_folder),
+        "sep": sep,
+        "escape": escape,
+        "file_format": warehouse.file_format,
+    }
+    jobs = _jobs(warehouse, inputs, run_log.begin(inputs, as_of), strict)
     waiting = [task for task in TASKS if not run_log.is_finished(task)]
     log.info("run %s has %d of %d tasks to do", run, len(waiting), len(TASKS))
     if len(waiting) < len(TASKS):
@@ -114,3 +138,45 @@ def stored_sizes(warehouse: Warehouse) -> DataFrame:
 
     sizes = [partial(size, layer, entity) for layer in LAYERS for entity in LAYERS[layer]]
     return union_all(*side_by_side(warehouse.spark, *sizes))
+
+
+def stored_contents(warehouse: Warehouse) -> DataFrame:
+    """Each table's file format, rows, nulls and characters of text, to compare two warehouses by.
+
+    The last two are null for the tables that keep just one of a customer's rows.
+    """
+
+    def contents(layer: str, entity: str) -> DataFrame:
+        table = Table(warehouse.spark, warehouse.folder(layer, entity))
+        rows = table.read()
+        nulls = [f"int({quoted(name)} IS NULL)" for name in rows.columns]
+        texts = [quoted(name) for name, kind in rows.dtypes if kind == "string"]
+        chooses_rows = layer != "bronze" and entity.startswith("customer")
+        total = "bigint(NULL)" if chooses_rows else "coalesce(sum({}), 0)"
+        return rows.agg(
+            *named(
+                table_name=literal(f"{layer}_{entity}"),
+                stored_format=literal(table.file_format),
+                row_count="count(*)",
+                null_values=total.format(" + ".join(nulls)),
+                text_length=total.format(" + ".join(f"nvl(length({name}), 0L)" for name in texts)),
+            )
+        )
+
+    jobs = [partial(contents, layer, entity) for layer in LAYERS for entity in LAYERS[layer]]
+    return union_all(*side_by_side(warehouse.spark, *jobs))
+
+
+def load_exports(warehouse: Warehouse, shop: Shop, as_of: date | None = None) -> None:
+    """Build all eight tables from a shop's raw tables instead of from CSV files."""
+
+    def land(entity: str) -> None:
+        warehouse.table("bronze", entity).overwrite(shop.raw(f"raw_{entity}"))
+        layers.build_silver(warehouse, entity)
+
+    side_by_side(warehouse.spark, *(partial(land, entity) for entity in LAYERS["bronze"]))
+    side_by_side(
+        warehouse.spark,
+        partial(layers.build_customer_rank, warehouse, as_of),
+        partial(layers.build_product_sales, warehouse),
+    )

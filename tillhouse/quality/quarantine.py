@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.cleaning import numbered_lines, typed_orders, with_basket
 from tillhouse.operators.rows import computed_once
 from tillhouse.parallel import side_by_side
+from tillhouse.plans.layers import publish_lines
 from tillhouse.warehouse import Warehouse
 
 _MUST_BE_READABLE = ("customer_id", "created_at", "total_amount")
@@ -40,6 +41,6 @@ def load_with_quarantine(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     quarantine, _ = side_by_side(
         warehouse.spark,
         lambda: warehouse.publish("quarantine", "transactions", rejected),
-        lambda: warehouse.publish("silver", "transactions", lines),
+        lambda: publish_lines(warehouse, lines),
     )
     return quarantine

@@ -168,7 +168,7 @@ def table_stats(spark: SparkSession, folder: str) -> DataFrame:
     return _by_table(
         customer=profiling.column_stats(shop.accounts),
         product=profiling.column_stats(shop.products),
-        transactions=profiling.column_stats(shop.lines.drop("transaction_id")),
+        transactions=profiling.column_stats(shop.lines.select(*cleaning.LINE_COLUMNS)),
     )
 
 

@@ -2,21 +2,32 @@
 
 from datetime import date
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import cleaning, schemas
+from tillhouse.operators.joins import key_sample, lookup
 from tillhouse.warehouse import Warehouse
 
 # The day to which the ready-made queries count tenure and recency, so that results can be compared.
 REPORTING_DATE = date(2026, 2, 26)
 
 
+def _corrected(rows: DataFrame, corrections: list[DataFrame], key: str) -> DataFrame:
+    """The rows, with all those of a corrected key replaced by the correction."""
+    for correction in corrections:
+        untouched = lookup(rows, correction.select(key), key, "left_anti")
+        rows = correction.select(*rows.columns).unionByName(untouched)
+    return rows
+
+
 class Shop:
     """Raw and cleaned tables, read from a folder of `<export>.parquet` files or from a warehouse.
 
     From exports, cleaning becomes part of each query's plan, pruned to the columns that it needs.
-    From a warehouse, whatever silver already holds is read from there and not parsed again.
+    From a warehouse, whatever silver already holds is read from there and not parsed again, and
+    accounts, orders and lines alike show the records that have been merged.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -24,24 +35,50 @@ class Shop:
         self.folder = folder
         self._warehouse = Warehouse(spark, folder)
 
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> Self:
+        """The shop in a warehouse, wherever that keeps its layers."""
+        shop = cls(warehouse.spark, warehouse.root)
+        shop._warehouse = warehouse
+        return shop
+
+    def _source(self, export: str) -> tuple[str, str]:
+        bronze = self._warehouse.table("bronze", export.removeprefix("raw_"))
+        if bronze.exists():
+            return bronze.path, bronze.file_format
+        return f"{self.folder}/{export}.parquet", "parquet"
+
     def path(self, export: str) -> str:
         """Where one of `schemas.EXPORTS` is stored."""
-        bronze = self._warehouse.table("bronze", export.removeprefix("raw_"))
-        return bronze.path if bronze.exists() else f"{self.folder}/{export}.parquet"
+        return self._source(export)[0]
 
     def raw(self, export: str) -> DataFrame:
         """One of `schemas.EXPORTS`, as delivered."""
-        return self.spark.read.schema(schemas.EXPORTS[export]).parquet(self.path(export))
+        return self.spark.read.load(*self._source(export), schemas.EXPORTS[export])
+
+    def merged_accounts(self) -> list[DataFrame]:
+        """The typed accounts that merged records have added or replaced, if there was a merge."""
+        silver = self._warehouse.table("silver", "customer")
+        if not (silver.exists() and "last_update_id" in silver.schema.names):
+            return []
+        return [silver.read().where("last_update_id IS NOT NULL")]
+
+    def merged_orders(self) -> list[DataFrame]:
+        """The raw record that decides each merged booking, if there was a merge."""
+        versions = self._warehouse.table("silver", "booking_versions")
+        return [versions.read()] if versions.exists() else []
 
     @cached_property
     def accounts(self) -> DataFrame:
         """Every customer row, typed; ids may repeat."""
-        return cleaning.typed_accounts(self.raw("raw_customer"))
+        exported = cleaning.typed_accounts(self.raw("raw_customer"))
+        return _corrected(exported, self.merged_accounts(), "customer_id")
 
     @cached_property
     def orders(self) -> DataFrame:
         """Every order row, typed."""
-        return cleaning.typed_orders(self.raw("raw_transactions"))
+        current = _corrected(self.raw("raw_transactions"), self.merged_orders(), "booking_id")
+        return cleaning.typed_orders(current)
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -58,6 +95,14 @@ class Shop:
         """Every basket line with its order's values."""
         return self._silver("transactions")
 
+    @cached_property
+    def sampled_lines(self) -> DataFrame:
+        """A `key_sample` of the lines that is drawn before any basket is parsed."""
+        if self._warehouse.table("silver", "transactions").exists():
+            return key_sample(self.lines)
+        orders = key_sample(self.raw("raw_transactions"))
+        return cleaning.basket_lines(cleaning.typed_orders(orders))
+
     def _silver(self, entity: str) -> DataFrame:
         if (stored := self._warehouse.table("silver", entity)).exists():
             return stored.read()
