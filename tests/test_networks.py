@@ -10,6 +10,7 @@ import pytest
 
 from tests.support import assert_rows, duckdb_result, frame, tuples
 from tillhouse.crosscheck import over_cleaned_tables
+from tillhouse.networks import affinity
 from tillhouse.operators import baskets, grouping
 from tillhouse.operators.pagerank import pagerank
 from tillhouse.queries import QUERIES
@@ -83,6 +84,16 @@ def test_a_giant_basket_is_not_listed_again_for_each_ordinary_one(spark):
     assert_rows(baskets.partner_counts(members).groupBy("partners").count(), [(99_999, 100_000)])
 
 
+def test_overlapping_giant_baskets_need_no_row_per_pair(spark):
+    holds = np.random.default_rng(0).random((40_000, 14)) < 0.5
+    rows = [(str(basket), item) for item, basket in np.argwhere(holds).tolist()]
+    members = baskets.memberships(frame(spark, "name string, id bigint", rows), "name", "id")
+    found, masks = dict(tuples(baskets.partner_counts(members))), holds @ 2 ** np.arange(14)
+    assert len(found) == np.count_nonzero(masks)
+    for item in np.flatnonzero(masks)[::50]:
+        assert found[item] == np.count_nonzero(masks & masks[item]) - 1
+
+
 def test_pagerank_solves_its_equations(members, contents):
     scores = dict(tuples(pagerank(members)))
     assert scores == pytest.approx(exact_pagerank(contents), rel=0.001)
@@ -116,6 +127,17 @@ def test_a_hub_does_not_glue_communities_together(spark):
     assert_rows(found, [(0, 0, 1), *expected])
 
 
+def test_single_links_and_giant_baskets_make_communities(spark):
+    triangles = [range(start, start + 3) for start in (-30, -20)]
+    pairs = [pair for triangle in triangles for pair in combinations(triangle, 2)]
+    rows = [(str(pair), item) for pair in pairs for item in pair] + [("alone", -1)]
+    giants = spark.range(50_000).selectExpr("explode(array('a', 'b'))", "id")
+    lines = frame(spark, "booking_id string, product_id bigint", rows).union(giants)
+    found = affinity.communities(lines.selectExpr("*", "'Success' AS payment_status"))
+    sizes = found.groupBy("community_id", "community_size").count()
+    assert_rows(sizes, [(-30, 3, 3), (-20, 3, 3), (-1, 1, 1), (0, 50_000, 50_000)])
+
+
 def test_communities_of_the_sample_shop_rediscover_its_brands(spark, data_root):
     folder = str(data_root / "sf0.01")
     names = tuples(Shop(spark, folder).products.select("product_id", "product_display_name"))

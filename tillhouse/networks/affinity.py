@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.sql import named
 from tillhouse.operators import grouping
-from tillhouse.operators.baskets import frequent_itemsets, memberships, partner_counts
+from tillhouse.operators.baskets import (
+    basket_graph,
+    frequent_itemsets,
+    memberships,
+    partner_counts,
+)
 from tillhouse.operators.joins import key_sample, lookup
 from tillhouse.operators.pagerank import pagerank
 from tillhouse.parallel import side_by_side
@@ -67,23 +72,26 @@ def centrality(lines: DataFrame, damping: float = 0.85) -> DataFrame:
     )
 
 
-def communities(lines: DataFrame, min_baskets: int = 2, min_affinity: float = 0.06) -> DataFrame:
+def communities(lines: DataFrame, min_affinity: float = 0.06) -> DataFrame:
     """Put every product sold into a community of products that sell together.
 
-    Only pairs in at least `min_baskets` baskets count, since a single one is mostly chance. A
-    community is named after its least product id; a product without ties is one of its own.
+    Every paid basket counts. A product whose ties are all weak joins its closest neighbour, so only
+    one that never shares a basket is a community of its own. A community is named after its least
+    product id.
     """
     members = _paid_baskets(lines)
-    groups = grouping.communities(_pairs(members, min_baskets), min_affinity)
+    groups = grouping.communities(basket_graph(members), min_affinity, attach_loners=True)
+    products = stash(groups.where("NOT node.is_basket").selectExpr("node.id AS item", "group.id"))
+    sized = lookup(products, products.groupBy("id").count(), "id", "inner")
     return (
-        members.selectExpr("item AS node")
+        members.select("item")
         .distinct()
-        .join(groups, "node", "left")
+        .join(sized, "item", "left")
         .select(
             *named(
-                product_id="node",
-                community_id="coalesce(group, node)",
-                community_size="coalesce(size, 1)",
+                product_id="item",
+                community_id="coalesce(id, item)",
+                community_size="coalesce(count, 1)",
             )
         )
     )

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.hashing import FINGERPRINT, fingerprint
 from tillhouse.functions.sql import named, quoted
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import key_sample, lookup
 from tillhouse.operators.rows import union_all
 from tillhouse.scratch import stash
 
 # Only baskets up to this size are freely expanded into pairs, so an item costs a bounded amount.
 SMALL_BASKET = 256
+# In `basket_graph`, the items of baskets up to this size are linked directly.
+LINKED_BASKET = 8
+# A direct link that only one basket shows may be chance, and counts for so much.
+SINGLE_LINK_WEIGHT = 0.5
 
 
 def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
@@ -88,32 +92,80 @@ def frequent_itemsets(
     return union_all(*levels).selectExpr("prefix || array(item) AS items", "baskets")
 
 
+def basket_graph(members: DataFrame) -> DataFrame:
+    """Weighted edges by which every basket ties its items together, with few edges per item.
+
+    Each item spreads a weight of 1 over the others of its basket: directly in a small basket, and
+    through a node for the basket itself in a larger one. Nodes are structs of `is_basket` and `id`.
+    """
+
+    def node(column: str, is_basket: bool = False) -> str:
+        return f"named_struct('is_basket', {is_basket}, 'id', bigint({column}))"
+
+    direct = (
+        members.where(f"size BETWEEN 2 AND {LINKED_BASKET}")
+        .groupBy("basket", "size")
+        .agg(*named(items="sort_array(collect_list(item))"))
+        .selectExpr("*", "posexplode(items) AS (place, item)")
+        .selectExpr("size", "item", "explode(slice(items, place + 2, int(size))) AS partner")
+        .groupBy("item", "partner")
+        .agg(*named(weight=f"sum(1 / (size - 1)) * if(count(*) = 1, {SINGLE_LINK_WEIGHT}D, 1)"))
+        .select(*named(a=node("item"), b=node("partner")), "weight")
+    )
+    stars = members.where(f"size > {LINKED_BASKET}")
+    return direct.union(stars.select(*named(a=node("item"), b=node("basket", True), weight="1D")))
+
+
 def partner_counts(members: DataFrame, small_basket: int = SMALL_BASKET) -> DataFrame:
     """Per item that shares a basket, its exact number of distinct `partners`.
 
-    Items that lie in the same large baskets form a circle and have the same partners there. Those
-    are listed once per circle instead of once per item. This pays as long as large baskets are
-    the exception, so that circles are few.
+    Large baskets are never expanded into pairs. Each is a bitmap of item numbers, cut into buckets.
+    Items that lie in the same large baskets form a circle, whose partners there are the union of
+    those bitmaps.
     """
-    large = members.where(f"size > {small_basket}")
-    small = members.where(f"size BETWEEN 2 AND {small_basket}")
+    large = members.where(f"size > {small_basket}").drop("size")
+    small = members.where(f"size BETWEEN 2 AND {small_basket}").drop("size")
     set_hash = "struct(bit_xor(xxhash64(1, basket)) AS a, bit_xor(xxhash64(2, basket)) AS b)"
-    circles = stash(large.groupBy("item").agg(*named(circle=set_hash)))
-
-    def with_partners(rows: DataFrame, baskets: DataFrame) -> DataFrame:
-        partners = baskets.selectExpr("basket", "item AS partner")
-        return rows.join(partners, "basket").drop("basket").distinct()
-
-    circle_baskets = lookup(large, circles, "item", "inner").select("circle", "basket").distinct()
-    reached = stash(with_partners(circle_baskets, large))
-    in_large = lookup(circles, reached.groupBy("circle").count(), "circle", "inner")
-    pairs = with_partners(small.select("item", "basket"), small).where("item != partner")
-    only_in_small = lookup(pairs, circles, "item").join(reached, ["circle", "partner"], "left_anti")
+    # Items of one basket get numbers close together, so that they fill few buckets.
+    circles = stash(
+        large.groupBy("item")
+        .agg(*named(circle=set_hash, baskets="count(*)", home="min(basket)"))
+        .orderBy("home", "item")
+        .withColumn("number", F.monotonically_increasing_id() + 1)
+    )
+    numbered = lookup(large, circles, "item", "inner")
+    bitmaps = numbered.groupBy("basket", *named(bucket="bitmap_bucket_number(number)")).agg(
+        *named(bits="bitmap_construct_agg(bitmap_bit_position(number))")
+    )
+    reach = (
+        lookup(stash(numbered.select("circle", "basket").distinct()), stash(bitmaps), "basket")
+        .groupBy("circle", "bucket")
+        .agg(*named(reached="bitmap_count(bitmap_or_agg(bits))"))
+        .groupBy("circle")
+        .agg(*named(partners="sum(reached) - 1"))
+    )
+    pairs = small.join(small.withColumnRenamed("item", "partner"), "basket").where("item < partner")
+    further = _not_in_large(stash(pairs.drop("basket").distinct()), large, circles)
     return (
         union_all(
-            in_large.selectExpr("item", "count - 1 AS partners"),
-            only_in_small.selectExpr("item", "1L AS partners"),
+            lookup(circles, reach, "circle", "inner").select("item", "partners"),
+            further.selectExpr("explode(array(item, partner)) AS item", "1L AS partners"),
         )
         .groupBy("item")
         .agg(*named(partners="sum(partners)"))
     )
+
+
+def _not_in_large(pairs: DataFrame, large: DataFrame, circles: DataFrame) -> DataFrame:
+    """The pairs that share no large basket. Each is looked for in the baskets of its rarer item."""
+    counted, sample = pairs, key_sample(pairs)
+    for end in ("item", "partner"):
+        counts = circles.selectExpr(f"item AS {end}", f"baskets AS {end}_baskets")
+        counted = lookup(counted, counts, end, "inner", sample)
+    is_rarer = "item_baskets <= partner_baskets"
+    ends = named(rarer=f"if({is_rarer}, item, partner)", other=f"if({is_rarer}, partner, item)")
+    asked = stash(counted.select("item", "partner", *ends))
+    together = lookup(asked, large.withColumnRenamed("item", "rarer"), "rarer", "inner").join(
+        large.withColumnRenamed("item", "other"), ["basket", "other"], "left_semi"
+    )
+    return pairs.join(together, ["item", "partner"], "left_anti")

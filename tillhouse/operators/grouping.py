@@ -70,35 +70,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _groups(passes)
 
 
-def communities(edges: DataFrame, min_affinity: float) -> DataFrame:
+def _choices(options: DataFrame, tie_break: str) -> DataFrame:
+    best = f"max_by(b, struct(affinity, {tie_break}))"
+    return _both_ways(options).groupBy(*named(node="a")).agg(*named(choice=best))
+
+
+def _with_loners(groups: DataFrame, options: DataFrame) -> DataFrame:
+    """Chains of loners' choices end in one group at most, so no two groups are joined by them."""
+    groups = stash(groups)
+    wishes = _choices(options, "b").join(groups.where("size = 1"), "node", "left_semi")
+    joined = connected_components(wishes.toDF("a", "b"))
+    return _groups([rows.selectExpr("node", "group AS target") for rows in (groups, joined)])
+
+
+def communities(edges: DataFrame, min_affinity: float, attach_loners: bool = False) -> DataFrame:
     """Groups of nodes that are tied much more closely to each other than to the rest.
 
     The affinity of two groups is the weight between them over the geometric mean of all the weight
     that each has. A hub therefore attracts little, and the measure means the same in a graph of any
     size. In each pass, two groups that are each other's best choice merge, together with the groups
-    that chose either. This ends when no affinity reaches `min_affinity`.
+    that chose either. This ends when no affinity reaches `min_affinity`. With `attach_loners`, each
+    node that is still alone then joins its best choice, however weak that is.
     """
     passes = []
     while True:
         edges = stash(edges)
         strengths = _both_ways(edges).groupBy(*named(node="a")).agg(*named(strength="sum(weight)"))
-        options = (
-            _at_both_ends(edges.where("a != b"), strengths, "strength", "inner")
-            .selectExpr(
-                "a",
-                "b",
-                "weight / sqrt(double(a_strength) * b_strength) AS affinity",
-                "xxhash64(a, b) AS lot",
-            )
-            .where(f"affinity >= {min_affinity}")
-        )
-        choices = stash(
-            _both_ways(options)
-            .groupBy(*named(node="a"))
-            .agg(*named(choice="max_by(b, struct(affinity, lot))"))
+        options = _at_both_ends(edges.where("a != b"), strengths, "strength", "inner").selectExpr(
+            "a",
+            "b",
+            "round(weight / sqrt(double(a_strength) * b_strength), 12) AS affinity",
+            "xxhash64(a, b) AS lot",
         )
+        choices = stash(_choices(options.where(f"affinity >= {min_affinity}"), "lot"))
         if passes and choices.isEmpty():
-            return _groups(passes)
+            return _with_loners(_groups(passes), options) if attach_loners else _groups(passes)
         couples = (
             choices.groupBy(*named(target="least(node, choice)", other="greatest(node, choice)"))
             .count()
