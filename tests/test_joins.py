@@ -43,6 +43,16 @@ def test_a_hot_key_read_by_many_tasks_is_spread_evenly(spark, dimension):
     assert heaviest_task(lookup(facts, dimension, "key")) < 1.2 * 24_000 / 8
 
 
+def test_every_hot_key_is_salted_however_many_there_are(spark, dimension):
+    facts = spark.range(0, 750_000, numPartitions=8).selectExpr("id % 150 AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "150"}):
+        salted = Facts(facts, "key")
+        assert len(salted.hot_keys) == 150
+        placed = salted.join(dimension).select("label", F.spark_partition_id().alias("task"))
+        spread = tuples(placed.groupBy("label").agg(F.count("*"), F.count_distinct("task") > 1))
+    assert_rows(spread, [(key, 5000, True) for key in range(150)])
+
+
 def test_a_hot_key_read_by_few_tasks_is_still_split(facts, dimension):
     plain, salted = facts.join(dimension, "key", "left"), lookup(facts, dimension, "key")
     assert heaviest_task(salted) < 24_000 / 3 <= heaviest_task(plain)

@@ -183,6 +183,25 @@ def test_demand_forecast_ignores_the_days_that_it_predicts(awkward):
     assert whole.where("(forecast_units >= 0) IS NOT TRUE").isEmpty()
 
 
+def test_the_oldest_history_reaches_the_rhythm_and_the_training_rows(spark):
+    def order(days_ago: int, quantity: int) -> dict:
+        return {
+            "customer_id": "1",
+            "created_at": f"{CUTOFF - timedelta(days_ago)}T12:00:00Z",
+            "payment_status": "Success",
+            "product_metadata": basket((1, quantity, 5)),
+        }
+
+    raw = export(spark, "raw_transactions", [order(1001, 500), order(901, 1), order(3, 1)])
+    catalogue = export(spark, "raw_product", [{"id": "1", "masterCategory": "Hats"}])
+    lines, products = cleaning.order_lines(raw), cleaning.clean_products(catalogue)
+    week = demand.forecast_demand(products, lines, CUTOFF, days=7)
+    assert week.orderBy(F.desc("forecast_units")).first().sales_date == CUTOFF
+    histories = loyalty.buyer_histories(cleaning.typed_orders(raw), CUTOFF, 90)
+    labels = [(origin, origin in (-11, -1)) for origin in range(-11, 1)]
+    assert_rows(histories.select("origin", "bought_again"), labels)
+
+
 def test_usage_ignores_the_labels_of_held_out_products(awkward):
     hidden = F.expr(f"if({HELD_OUT_PRODUCTS}, '?', usage)")
     relabelled = awkward.products.withColumn("usage", hidden)

@@ -8,6 +8,7 @@ from tillhouse.functions.sql import named
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import union_all
 from tillhouse.schemas import PAID
+from tillhouse.scratch import stash
 from tillhouse.shop import REPORTING_DATE, Shop
 
 _LINE_DETAILS = ("booking_id", "payment_status", "quantity", "total_amount")
@@ -33,17 +34,19 @@ def lines_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Every product row with each of its lines; unsold products and unknown ids are absent."""
     shop = Shop(spark, folder)
     names = shop.products.select("product_id", "product_display_name")
-    return lookup(shop.lines.select("product_id", *_LINE_DETAILS), names, "product_id", "inner")
+    lines = shop.lines.select("product_id", *_LINE_DETAILS)
+    return lookup(lines, names, "product_id", "inner", shop.sampled_lines)
 
 
 def lines_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer with each of their lines, or once with nulls if they have none.
 
-    A left join could not spread one customer's lines over tasks, so it is done in two parts.
+    A left join could not spread one customer's lines over tasks, so it is done in two parts. The
+    lines are stored first, so that their baskets are parsed once for both.
     """
     shop = Shop(spark, folder)
     names = shop.customers.select("customer_id", "name")
-    lines = shop.lines.select("customer_id", *_LINE_DETAILS)
+    lines = stash(shop.lines.select("customer_id", *_LINE_DETAILS))
     without_lines = names.join(lines.select("customer_id").distinct(), "customer_id", "left_anti")
     return union_all(without_lines, lookup(lines, names, "customer_id", "inner"))
 

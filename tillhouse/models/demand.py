@@ -12,33 +12,39 @@ from tillhouse.operators.rows import where_known
 from tillhouse.schemas import PAID
 from tillhouse.scratch import checkpoint
 
-# Each week counts this much of the week after it.
+# Each week counts this much of the week after it: for the level, and for the slower rhythm.
 WEEKLY_DECAY = 0.85
-RHYTHM_WEEKS = 52
+RHYTHM_DECAY = 0.99
 
 
-def _daily_units(products: DataFrame, lines: DataFrame) -> DataFrame:
+def _daily_units(products: DataFrame, lines: DataFrame, sample: DataFrame | None) -> DataFrame:
     sold = where_known(lines.where(f"{PAID} AND quantity > 0"), "created_at")
     return (
-        lookup(sold, categorised(products), "product_id", "inner")
+        lookup(sold, categorised(products), "product_id", "inner", sample)
         .groupBy("category", utc_date("created_at").alias("sales_date"))
         .agg(*named(units="sum(quantity)"))
     )
 
 
 def forecast_demand(
-    products: DataFrame, lines: DataFrame, start: date, days: int = 28
+    products: DataFrame,
+    lines: DataFrame,
+    start: date,
+    days: int = 28,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Forecast each category that sold before `start`, beside the units that it then sold.
 
     The rhythm is shared by all categories, because small ones sell too little to show their own.
+    `sample` is a `key_sample` of the lines that is cheaper to draw than from the lines themselves.
     """
-    daily = checkpoint(_daily_units(products, lines))
+    daily = checkpoint(_daily_units(products, lines, sample))
     history = daily.where(f"sales_date < DATE'{start}'").selectExpr(
         "*", f"(datediff(DATE'{start}', sales_date) - 1) DIV 7 AS weeks_ago"
     )
-    by_weekday = [f"1 + coalesce(sum(units * int(weekday(sales_date) = {n})), 0)" for n in range(7)]
-    rhythm = history.where(f"weeks_ago < {RHYTHM_WEEKS}").selectExpr(*by_weekday).first()
+    faded = f"sum(units * pow({RHYTHM_DECAY}, weeks_ago))"
+    by_weekday = [f"1 + nvl({faded} FILTER (WHERE weekday(sales_date) = {n}), 0)" for n in range(7)]
+    rhythm = history.selectExpr(*by_weekday).first()
     shares = ", ".join(f"{units / sum(rhythm)}D" for units in rhythm)
     # Weeks without sales count as zeros, back to the category's first sale.
     all_weights = f"(1 - pow({WEEKLY_DECAY}, max(weeks_ago) + 1)) / (1 - {WEEKLY_DECAY})"

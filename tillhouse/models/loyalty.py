@@ -1,7 +1,7 @@
 """Who will buy in the period after a cutoff, and for how much.
 
-Both models learn from rehearsals: the same question, asked at earlier cutoffs whose outcome was
-known by the time of the real one.
+Both models learn from rehearsals: the same question, asked one period before the cutoff, two
+periods before it, and so on back to the first order. Their outcome was known by the real cutoff.
 """
 
 from datetime import date
@@ -15,7 +15,6 @@ from tillhouse.parallel import side_by_side
 from tillhouse.reports.measures import ORDER_REVENUE, attributable
 from tillhouse.scratch import checkpoint
 
-REHEARSALS = 4
 PERIODS_OF_LONG_MEMORY = 4
 
 _DAILY_RATE = "(orders / (active_days + 60))"
@@ -31,22 +30,21 @@ BUYING_SIGNS = (
 SPENDING_SIGNS = (*BUYING_SIGNS, "log1p(spend / orders)")
 
 
-def _histories(orders: DataFrame, cutoff: date, days: int) -> DataFrame:
+def buyer_histories(orders: DataFrame, cutoff: date, days: int) -> DataFrame:
     """Each buyer's past and outcome as seen from the cutoff (`origin` 0) and from each rehearsal.
 
     Orders are first summed by period, so the rehearsals multiply a few rows per buyer.
     """
     day = f"(unix_micros(created_at) - unix_micros({midnight(cutoff)})) / {MICROS_PER_DAY}"
-    period = f"greatest(floor(day / {days}), -{REHEARSALS + PERIODS_OF_LONG_MEMORY + 1})"
     past = "FILTER (WHERE period < origin)"
     recently = f"period BETWEEN origin - {PERIODS_OF_LONG_MEMORY} AND origin - 1"
     return checkpoint(
         attributable(orders)
         .selectExpr("customer_id", "total_amount", f"{day} AS day")
         .where(f"day < {days}")
-        .groupBy("customer_id", *named(period=period))
+        .groupBy("customer_id", *named(period=f"floor(day / {days})"))
         .agg(*named(orders="count(*)", spend=ORDER_REVENUE, first="min(day)", last="max(day)"))
-        .selectExpr("*", f"explode(sequence(greatest(period, -{REHEARSALS}), 0)) AS origin")
+        .selectExpr("*", "explode(sequence(period, 0)) AS origin")
         .groupBy("customer_id", "origin")
         .agg(
             *named(
@@ -71,7 +69,7 @@ def _chance_of_buying(histories: DataFrame) -> str:
 
 def repeat_purchase(orders: DataFrame, cutoff: date, days: int = 90) -> DataFrame:
     """Each past buyer's `probability` of a paid order in the days from the cutoff on."""
-    histories = _histories(orders, cutoff, days)
+    histories = buyer_histories(orders, cutoff, days)
     return histories.where("origin = 0").selectExpr(
         "customer_id",
         "orders AS prior_orders",
@@ -86,7 +84,7 @@ def value_forecast(orders: DataFrame, cutoff: date, days: int = 90) -> DataFrame
     The forecast is the expected logarithm of spend, turned back into money: the chance of buying
     times the logarithm expected of a buyer. It ranks customers well, but its sum is not a budget.
     """
-    histories = _histories(orders, cutoff, days)
+    histories = buyer_histories(orders, cutoff, days)
     buyers = histories.where("origin < 0 AND bought_again")
     chance, log_spend = side_by_side(
         orders.sparkSession,

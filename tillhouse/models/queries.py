@@ -46,7 +46,8 @@ def product_usage_fill(spark: SparkSession, folder: str) -> DataFrame:
 def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Daily units per category, forecast for four weeks."""
     shop = Shop(spark, folder)
-    return demand.forecast_demand(shop.products, shop.lines, FORECAST_START)
+    sample = shop.sampled_lines
+    return demand.forecast_demand(shop.products, shop.lines, FORECAST_START, sample=sample)
 
 
 def order_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:

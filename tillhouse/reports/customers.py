@@ -101,13 +101,18 @@ def cohort_retention(accounts: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def demographic_spend(accounts: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
-    """Buyers and revenue by decade of age at the time of the order, gender and category."""
+def demographic_spend(
+    accounts: DataFrame, products: DataFrame, lines: DataFrame, sample: DataFrame | None = None
+) -> DataFrame:
+    """Buyers and revenue by decade of age at the time of the order, gender and category.
+
+    `sample` is a `key_sample` of the lines that is cheaper to draw than from the lines themselves.
+    """
     categories = known_products(products, category="master_category")
     people = known_customers(accounts, customer_gender="gender", birthdate="birthdate")
     decade = "CASE WHEN age BETWEEN 0 AND 109 THEN int(age / 10) * 10 END"
     return (
-        lookup(lines.where(PAID), categories, "product_id", "inner")
+        lookup(lines.where(PAID), categories, "product_id", "inner", sample)
         .groupBy("customer_id", "category", utc_year("created_at").alias("order_year"))
         .agg(*named(line_count="count(*)", revenue=LINE_REVENUE))
         .join(people, "customer_id")

@@ -23,10 +23,15 @@ PERCENTILE_ACCURACY = 2000
 TRACKED_IDS = 10_000
 
 
-def category_buyers(products: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines and distinct buyers per category and month; null stands for all of either."""
+def category_buyers(
+    products: DataFrame, lines: DataFrame, sample: DataFrame | None = None
+) -> DataFrame:
+    """Lines and distinct buyers per category and month; null stands for all of either.
+
+    `sample` is a `key_sample` of the lines that is cheaper to draw than from the lines themselves.
+    """
     return (
-        lookup(attributable(lines), categorised(products), "product_id", "inner")
+        lookup(attributable(lines), categorised(products), "product_id", "inner", sample)
         .groupBy("category", utc_month("created_at").alias("order_month"))
         .agg(*named(line_count="count(*)", sketch=_BUYER_SKETCH))
         .cube("category", "order_month")

@@ -68,7 +68,7 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 def demographic_category_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Which age groups and genders buy which categories."""
     shop = Shop(spark, folder)
-    return customers.demographic_spend(shop.accounts, shop.products, shop.lines)
+    return customers.demographic_spend(shop.accounts, shop.products, shop.lines, shop.sampled_lines)
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +107,7 @@ def shipping_distance_bands(spark: SparkSession, folder: str) -> DataFrame:
 def approx_category_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct buyers per category and month, with totals over either."""
     shop = Shop(spark, folder)
-    return estimates.category_buyers(shop.products, shop.lines)
+    return estimates.category_buyers(shop.products, shop.lines, shop.sampled_lines)
 
 
 def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
