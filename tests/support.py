@@ -143,8 +143,8 @@ def assert_rows(result: DataFrame | list[tuple], expected: DataFrame | list[tupl
 
 def duckdb_result(statement: str, folder: Path | str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in schemas.EXPORTS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 
