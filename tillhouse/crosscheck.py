@@ -17,5 +17,6 @@ def over_cleaned_tables(statement: str) -> str:
 
 def statement_for(query: Callable) -> str | None:
     """The complete statement of a query, or None if SQL cannot state its result."""
-    path = files(sys.modules[query.__module__].__package__) / "sql" / f"{query.__name__}.sql"
+    package = sys.modules[query.__module__].__package__ or __package__
+    path = files(package) / "sql" / f"{query.__name__}.sql"
     return over_cleaned_tables(path.read_text()) if path.is_file() else None

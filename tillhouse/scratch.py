@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,6 +57,20 @@ def stash(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession))
 
 
+@contextmanager
+def released_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each action in the block free its shuffle files as it ends.
+
+    Otherwise they fill the executors' disks until the JVM happens to collect their plan.
+    """
+    usual = spark.conf.get(_RELEASE_SETTING)
+    spark.conf.set(_RELEASE_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SETTING, usual)
+
+
 @contextmanager
 def brief_stash(rows: DataFrame) -> Iterator[DataFrame]:
     """A `stash` that ends with the block, for streams, whose application may never end."""
