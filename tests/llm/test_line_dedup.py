@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import ascii_lower, documents, odd_rows, sentence
 from tests.support import assert_rows, stop_at_move, tuples
 from tillhouse.llm.line_dedup import LineRuns, Run, drop_frequent_lines, hashed_lines
 
+ALPHABET = "\n".join("abcdefghijklmnopqrstuvwxyz")
 RESULT = ("doc_id", "text", "n_lines", "n_dropped")
 
 
@@ -64,6 +66,15 @@ def test_batches_meet_all_earlier_ones_and_runs_are_compacted(spark, tmp_path):
         runs.add(hashed_lines(documents(spark, new)), 7)
 
 
+def test_a_compacted_run_has_each_hash_once_in_sorted_files(spark, tmp_path):
+    runs, lines = LineRuns(spark, str(tmp_path), 2), hashed_lines(documents(spark, [(1, ALPHABET)]))
+    runs.add(lines, 0)
+    runs.add(lines, 1)
+    files = [tuples(pq.read_table(file)) for file in (tmp_path / "level1-0-1").glob("*.parquet")]
+    assert [count for file in files for *_, count in file] == [2] * 26
+    assert all(file == sorted(file) for file in files)
+
+
 @pytest.mark.parametrize("moves", [0, 1, 2])
 def test_a_stopped_or_replayed_batch_counts_once(spark, tmp_path, moves):
     runs = LineRuns(spark, str(tmp_path), fan_in=2)

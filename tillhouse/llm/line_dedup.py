@@ -160,7 +160,9 @@ class LineRuns:
             CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {self._buckets} BUCKETS
             LOCATION {literal(self._path(run))}""")
         try:
-            return self._spark.table(name)
+            # A union of bare columnar scans claims their buckets without pairing them up, so that
+            # Spark 4.1 would add no counts across runs. Any filter makes it a union of rows.
+            return self._spark.table(name).where("documents > 0")
         finally:
             self._spark.sql(f"DROP TABLE {name}")
 
