@@ -83,10 +83,13 @@ def _social_security_number(value: str, cipher: Feistel) -> str | None:
 
 
 def _north_american_phone(value: str, cipher: Feistel) -> str | None:
+    """No area code or exchange starts with 0 or 1, but after `+1` such a number is a phone too."""
     prefix, number = _digits(value)[:-10], _digits(value)[-10:]
-    if number[0] < "2" or number[3] < "2":
+    alphabets = [digits] * 10
+    for place in (0, 3):
+        alphabets[place] = digits[:2] if number[place] < "2" else digits[2:]
+    if digits[:2] in alphabets and not value.startswith("+"):
         return None
-    alphabets = [digits[2:] if place in (0, 3) else digits for place in range(10)]
     return _refill(value, prefix + cipher.permute_text(number, alphabets, "phone 1"))
 
 
