@@ -13,7 +13,8 @@ SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zu é ñ".split()
 FUNCTION_WORDS = "the of and to in a is it".split()
 # Columns that operators use for their own purposes, and that an input may have as well.
 CLASHING = """doc shard bucket hash hashes words lines shingle place windows kept row rank label
-    score count counts group n_lines n_words item_id contaminated others _hash_a _salt a.b""".split()
+    score count counts group n_lines n_words item_id contaminated others _hash_a _salt
+    a.b""".split()
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

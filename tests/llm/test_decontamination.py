@@ -46,9 +46,10 @@ def test_every_row_is_marked_and_the_threshold_itself_counts(spark):
     item = "a b c d e f g h i"
     rows = [(1, "x A, b\nc d e f g h y"), (2, "a b c d e f g"), (3, None), (4, item), (4, item)]
     marked = mark_contaminated(documents(spark, rows), frame(spark, ITEMS, [(7, item)]))
+    whole = (4, True, (7,), 1.0)
     assert_rows(
         marked.select("doc_id", "contaminated", "item_ids", "containment"),
-        [(1, True, (7,), 0.8), (2, False, (), 0.0), (3, False, (), 0.0), *[(4, True, (7,), 1.0)] * 2],
+        [(1, True, (7,), 0.8), (2, False, (), 0.0), (3, False, (), 0.0), whole, whole],
     )
 
 

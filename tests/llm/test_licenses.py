@@ -16,7 +16,7 @@ def test_entire_texts(spark):
         f"MIT Licence\r\n\r\nCopyright (c) 2021 Ana Ejemplo\r\n\r\n{MIT.upper()}",
         textwrap.indent(f"© Example Ltd\n{textwrap.fill(MIT, 20)}", " * "),
         MIT.replace("sublicense", "sub-licence").replace('"', "“").replace(" and ", " & "),
-        f"Copyright 1999-2004, Example Org.\nAll rights reserved.\n{BSD.replace('HOLDER', 'OWNER')}",
+        f"Copyright 1999-2004, Example\nAll rights reserved.\n{BSD.replace('HOLDER', 'OWNER')}",
         MIT.replace("without\nrestriction", "with restriction"),
         f"{MIT}\nExcept for commercial use.",
     ]

@@ -53,6 +53,12 @@ def test_a_line_counts_once_per_document(spark):
     assert_rows(result.select(*RESULT), [(1, "a\na\na", 4, 1), (2, "a", 2, 1), (3, "", 1, 1)])
 
 
+def test_a_document_of_very_many_lines(spark):
+    rows = [(1, "\n".join(map(str, range(200_000)))), (2, "7\n\n70")]
+    result = drop_frequent_lines(documents(spark, rows), min_documents=2, batches=1)
+    assert_rows(result.select(*RESULT), brute_force(rows, rows, 2))
+
+
 def test_batches_meet_all_earlier_ones_and_runs_are_compacted(spark, tmp_path):
     rows = boilerplate_corpus(100)
     for batch in range(5):

@@ -72,6 +72,11 @@ def test_odd_rows_get_scores(spark, model):
     assert null == pytest.approx(empty)
 
 
+def test_a_text_of_half_a_million_lines(spark, model):
+    ((_, score, line_scores),) = judged(spark, model, [(1, "BUY!!\n" * 500_000)])
+    assert score < 0.3 and len(line_scores) == 500_001
+
+
 def test_no_rows_and_no_labels(spark):
     untaught = LineQualityModel.fit(documents(spark, []), frame(spark, LABELS, []))
     assert judged(spark, untaught, []) == []

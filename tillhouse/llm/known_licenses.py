@@ -109,8 +109,8 @@ def _wordings() -> Iterator[tuple[str, str]]:
             yield license_id, f"{name}\n{TEXTS[license_id]}"
         yield license_id, f"SPDX-License-Identifier: {license_id}"
         for opening in NOTICE_OPENINGS:
-            for reference in (license_id, f"a {name}", f"the {name}"):
-                yield license_id, f"{opening} {reference}"
+            for mention in (license_id, f"a {name}", f"the {name}"):
+                yield license_id, f"{opening} {mention}"
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:

@@ -88,7 +88,10 @@ class LineRuns:
         if batch > expected:
             raise ValueError(f"batch {expected} must come before batch {batch}")
         if batch == expected:
-            hashes = lines.selectExpr("inline(array_distinct(array_compact(hashes)))")
+            # `array_distinct` would compare every two lines of a document, as they are structs.
+            hashes = lines.selectExpr("sort_array(hashes) AS sorted").selectExpr(
+                "inline(filter(sorted, (hash, place) -> NOT hash <=> get(sorted, place - 1)))"
+            )
             self._write(hashes.selectExpr("*", "1L AS documents"), Run(0, batch, batch))
         self.compact()
 

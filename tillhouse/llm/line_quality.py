@@ -2,15 +2,15 @@
 
 Each line is good or bad. Its evidence comes from its own features and those of the lines before and
 after it, and neighbouring labels tend to agree. Forward-backward gives every line's probability of
-being good, and a document's score is their mean weighted by length: the expected share of good text.
+being good, and a document's score is their mean weighted by length: its expected good share.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from tillhouse.llm import arrays
@@ -69,12 +69,43 @@ def line_features(column: pa.Array) -> tuple[np.ndarray, Lines]:
     return np.column_stack(features), lines
 
 
-def _with_neighbours(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each line's features, those of its neighbours, whether it lacks one, and a constant."""
-    first = arrays.changes(arrays.owners(bounds))[:, None]
-    last = np.roll(first, -1)
-    before, after = np.roll(features, 1, axis=0) * ~first, np.roll(features, -1, axis=0) * ~last
-    return np.hstack([features, before, after, first, last, np.ones_like(first)])
+class _Neighbourhoods:
+    """Each line's features, those of the lines beside it, whether it lacks one, and a constant.
+
+    This is a matrix of `3 * FEATURES + 3` columns that is never built, only multiplied with.
+    """
+
+    def __init__(self, features: np.ndarray, bounds: np.ndarray):
+        self._features = features
+        self._first = arrays.changes(arrays.owners(bounds))
+        self._last = np.roll(self._first, -1)
+
+    def evidence(self, weights: np.ndarray) -> np.ndarray:
+        own, before, after = weights[:-3].reshape(3, -1) @ self._features.T
+        before = np.where(self._first, weights[-3], np.roll(before, 1))
+        return own + before + np.where(self._last, weights[-2], np.roll(after, -1)) + weights[-1]
+
+    def gradient(self, errors: np.ndarray) -> np.ndarray:
+        shifted = [errors, np.roll(errors * ~self._first, -1), np.roll(errors * ~self._last, 1)]
+        constants = errors @ self._first, errors @ self._last, errors.sum()
+        return np.append(shifted @ self._features, constants)
+
+
+def _messages(evidence: np.ndarray, places: np.ndarray, agreement: float) -> np.ndarray:
+    """The log odds that the earlier lines of its chain pass on to each line.
+
+    Every line is a 2x2 transfer matrix. Their running products double in reach with each step, so a
+    document of a million lines takes twenty steps.
+    """
+    transition = sigmoid(agreement * np.array([[1, -1], [-1, 1]]))
+    transfers = sigmoid(np.stack([-evidence, evidence]))[:, None] * transition[..., None]
+    reach = 1
+    while len(later := np.flatnonzero(places >= reach)):
+        products = np.einsum("ijn,jkn->ikn", transfers[..., later - reach], transfers[..., later])
+        transfers[..., later] = products / products.sum(axis=(0, 1))
+        reach *= 2
+    bad, good = transfers.sum(axis=0)
+    return np.where(places > 0, np.roll(np.log(good / bad), 1), 0)
 
 
 def forward_backward(
@@ -83,21 +114,13 @@ def forward_backward(
     """Marginals of chains that score `evidence` per good line and `agreement` per equal neighbours.
 
     Returns each line's probability of being good and, summed over the chains, the expected number
-    of equal neighbours and the log partition function. Messages are log odds, and all chains take
-    each step together.
+    of equal neighbours and the log partition function.
     """
-
-    def passed_on(log_odds: np.ndarray) -> np.ndarray:
-        return np.logaddexp(0, log_odds + agreement) - np.logaddexp(agreement, log_odds)
-
-    places = arrays.ranges(np.zeros(len(bounds) - 1, int), np.diff(bounds))
-    order = np.argsort(places, kind="stable")
-    steps = [order[start:end] for start, end in pairwise(arrays.run_bounds(places[order])[1:])]
-    forward, backward = evidence.copy(), evidence.copy()
-    for lines in steps:
-        forward[lines] += passed_on(forward[lines - 1])
-    for lines in reversed(steps):
-        backward[lines - 1] += passed_on(backward[lines])
+    lengths = np.diff(bounds)
+    places = arrays.ranges(np.zeros_like(lengths), lengths)
+    remaining = np.repeat(lengths - 1, lengths) - places
+    forward = evidence + _messages(evidence, places, agreement)
+    backward = evidence + _messages(evidence[::-1], remaining[::-1], agreement)[::-1]
 
     later = np.flatnonzero(places)
     left, right = forward[later - 1], backward[later]
@@ -135,7 +158,7 @@ class LineQualityModel:
         def features_of(column: pa.Array) -> pa.Array:
             features, lines = line_features(column)
             rows = arrays.lists(features.ravel(), FEATURES * np.arange(len(features) + 1))
-            return arrays.lists(rows, lines.bounds)
+            return pc.list_slice(arrays.lists(rows, lines.bounds), 0, max_lines)
 
         sample = (
             labelled_sample(docs, labels, label, max_documents)
@@ -157,23 +180,25 @@ class LineQualityModel:
     def fit_chains(cls, features: np.ndarray, good: np.ndarray, bounds: np.ndarray) -> Self:
         """Maximise the penalised conditional likelihood of labelled chains of lines."""
         centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 0.05)
-        inputs = _with_neighbours((features - centre) / spread, bounds)
+        inputs = _Neighbourhoods((features - centre) / spread, bounds)
         equal = np.count_nonzero(~arrays.changes(good) & ~arrays.changes(arrays.owners(bounds)))
 
         def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-            evidence, agreement = inputs @ parameters[:-1], parameters[-1]
+            evidence, agreement = inputs.evidence(parameters[:-1]), parameters[-1]
             marginals, expected_equal, log_partition = forward_backward(evidence, bounds, agreement)
             value = log_partition - evidence[good].sum() - agreement * equal
-            gradient = np.append((marginals - good) @ inputs, expected_equal - equal)
+            gradient = np.append(inputs.gradient(marginals - good), expected_equal - equal)
             return value + PENALTY * (parameters @ parameters) / 2, gradient + PENALTY * parameters
 
-        parameters = minimise(loss, inputs.shape[1] + 1, tolerance=1e-4)
+        parameters = minimise(loss, 3 * FEATURES + 4, tolerance=1e-4)
         return cls(centre, spread, parameters[:-1], parameters[-1])
 
     def _judge(self, column: pa.Array) -> pa.Array:
         features, lines = line_features(column)
-        inputs = _with_neighbours((features - self.centre) / self.spread, lines.bounds)
-        good, _, _ = forward_backward(inputs @ self.weights, lines.bounds, self.agreement)
+        features -= self.centre
+        features /= self.spread
+        evidence = _Neighbourhoods(features, lines.bounds).evidence(self.weights)
+        good, _, _ = forward_backward(evidence, lines.bounds, self.agreement)
         lengths = np.diff(lines.byte_bounds)
         scores = arrays.sums(good * lengths, lines.bounds) / arrays.sums(lengths, lines.bounds)
         fields = [np.clip(scores, 0, 1), arrays.lists(good, lines.bounds)]

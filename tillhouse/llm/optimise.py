@@ -10,7 +10,7 @@ REMEMBERED_STEPS = 10
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """Probabilities from log odds, without overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def minimise(
@@ -25,7 +25,7 @@ def minimise(
     history = deque(maxlen=REMEMBERED_STEPS)
     for _ in range(max_steps):
         step = -_curved(gradient, history)
-        while (trial := objective(weights + step))[0] > loss + 1e-4 * (gradient @ step):
+        while not (trial := objective(weights + step))[0] <= loss + 1e-4 * (gradient @ step):
             step /= 2
             if np.abs(step).max() < 1e-12:
                 return weights

@@ -47,7 +47,7 @@ def _counts(column: pa.Array) -> pa.Array:
 
 
 def perplexity_bands(scored: DataFrame, fence: float, min_documents: int) -> DataFrame:
-    """Per `lang`, the median log perplexity, how far it may deviate each way, and the median length.
+    """Per `lang`, the median log perplexity, its leeway each way, and the median length.
 
     The band ends `fence` interquartile ranges beyond the quartiles. Copies of a text count once, so
     that they cannot pull the band to themselves. Values are rounded, which bounds the memory of

@@ -43,7 +43,7 @@ class Voters:
     """The fixed voters, and those on terms learned from labelled texts in any language."""
 
     def __init__(self, learned: TermSet):
-        lexicons = {name: TermSet.of_words(words.split()).hashes for name, words in LEXICONS.items()}
+        lexicons = {name: TermSet.of_words(text.split()).hashes for name, text in LEXICONS.items()}
         is_stem = learned.hashes % 2 == 1
         groups = [*lexicons.values(), learned.hashes[~is_stem], learned.hashes[is_stem]]
         self._terms = TermSet(np.concatenate(groups))
