@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose, sentence, words_of
 from tests.support import assert_rows, frame, tuples
-from tillhouse.llm import kneser_ney
+from tillhouse.llm import kneser_ney, ngram_arrays
 from tillhouse.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel
 from tillhouse.llm.quality_rules import COUNTS, apply_quality_rules
 
@@ -78,7 +78,7 @@ def counted(text: str | None) -> tuple:
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_perplexities_of_seen_and_unseen_texts(spark, cluster_like, monkeypatch, order):
     monkeypatch.setattr(kneser_ney, "BLOCK_BYTES", 9000)
-    monkeypatch.setattr(kneser_ney, "MERGED_ENTRIES", 200)
+    monkeypatch.setattr(ngram_arrays, "MERGED_ENTRIES", 200)
     rng = random.Random(8)
     languages = ["aa"] * 120 + ["bb"] * 30 + [None] * 2
     rows = [(key, prose(rng), lang) for key, lang in enumerate(languages)] + [(500, "", "aa")]
@@ -92,7 +92,7 @@ def test_perplexities_of_seen_and_unseen_texts(spark, cluster_like, monkeypatch,
         for lang in set(languages)
     }
     expected = {key: textbook[lang].log_perplexity(text) for key, text, lang in asked}
-    assert found == pytest.approx(expected, abs=1e-3)
+    assert found == pytest.approx(expected, rel=1e-9)
 
 
 def test_counts_and_base_rules_on_odd_rows(spark):

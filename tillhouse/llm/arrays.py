@@ -99,6 +99,12 @@ def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def binaries(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
+    """An Arrow column of the bytes between the bounds."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
 def flattened(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers in an Arrow column of lists, and their bounds. A null list is empty."""
     lengths = pc.list_value_length(column).fill_null(0).to_numpy()

@@ -1,178 +1,44 @@
 """An interpolated, modified Kneser-Ney word model per language (Chen and Goodman, 1998).
 
 Spark counts every n-gram of the corpus, and none is pruned. The model grows with the corpus, so it
-is never broadcast: it is a table of sorted arrays of n-gram hashes with their counts, one per order
-and hash range. To be scored, blocks of documents send their distinct n-grams to those arrays and
-get back what they need to interpolate.
-
-An n-gram's hash is a one-to-one scramble of its language and context, followed by its last word. So
-hashes never collide, and a context's n-grams lie side by side, at most one for each word.
+is never broadcast: it is a table of sorted hash arrays. To be scored, blocks of documents send
+their distinct n-grams to those arrays, where binary search finds the counts to interpolate.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.functions.sql import named, quoted
 from tillhouse.llm import arrays
-from tillhouse.llm.shards import bucket_of
-from tillhouse.llm.texts import in_portions
-from tillhouse.llm.word_ids import BOUNDARY, UNKNOWN, WordIds
+from tillhouse.llm import ngram_arrays as ngrams
+from tillhouse.llm.ngram_arrays import ARRAY_COLUMNS, MAX_ORDER, NgramArray
+from tillhouse.llm.texts import in_blocks
+from tillhouse.llm.word_ids import UNKNOWN, WordIds
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import union_all
-from tillhouse.scratch import stash
+from tillhouse.scratch import released_shuffles, stash
 
-# The language and up to three words, of 16 bits each, fit one hash.
-MAX_ORDER = 3
 # Each array holds the n-grams of about so many words of the corpus.
 WORDS_PER_ARRAY = 2**22
 # Documents are counted and scored in blocks of so much text.
-BLOCK_BYTES = 12 * 2**20
-# One task answers requests of about so many bytes.
-REQUEST_BYTES = 16 * 2**20
-# Partial counts are merged when they have so many entries; each piece counts for some more.
-MERGED_ENTRIES = 2**20
-PIECE_ENTRIES = 32
-# Probabilities travel as 16-bit logarithms of this resolution.
-STEPS_PER_NAT = 2000
+BLOCK_BYTES = 16 * 2**20
+# One task answers requests for about so many n-grams.
+REQUESTS_PER_TASK = 2**23
 # The discounts of counts 1, 2 and more where a language has too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_WORD = np.uint64(0xFFFF)
-_UNSCRAMBLE = np.uint64(pow(int(arrays.GOLDEN_RATIO), -1, 2**64))
-_ARRAYS = "n int, part int, hashes binary, counts binary"
-_BLOCKS = """words binary, languages array<bigint>, lengths array<bigint>,
-    requests array<struct<n: int, part: int, hashes: binary>>"""
-_REQUESTS = pa.list_(pa.struct({"n": pa.int32(), "part": pa.int32(), "hashes": pa.binary()}))
-_REPLIES = "block bigint, n int, part int, values binary"
-
-
-class _Array(NamedTuple):
-    n: int
-    part: int
-    hashes: np.ndarray
-    counts: np.ndarray
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Numbers as compressed bytes, with the bytes of equal significance together."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes, dtype: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    return planes.reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).ravel()
-
-
-def _pack_hashes(hashes: np.ndarray) -> bytes:
-    """Sorted hashes as 16-bit numbers: each context once, how many words it has, and the words."""
-    bounds = arrays.run_bounds(hashes >> 16)
-    gaps = np.diff(hashes[bounds[:-1]] >> 16, prepend=np.uint64(0))
-    fields = [divmod(len(gaps), 2**16), gaps >> 32, gaps >> 16, gaps, np.diff(bounds), hashes]
-    return _pack(np.concatenate([np.asarray(field).astype(np.uint16) for field in fields]))
-
-
-def _unpack_hashes(packed: bytes) -> np.ndarray:
-    fields = _unpack(packed, np.uint16).astype(np.uint64)
-    end = 2 + 4 * int(fields[0] << 16 | fields[1])
-    high, middle, low, sizes = fields[2:end].reshape(4, -1)
-    contexts = np.cumsum(high << 32 | middle << 16 | low)
-    return np.repeat(contexts << 16, sizes.view(np.int64)) | fields[end:]
-
-
-def _contexts(hashes: np.ndarray) -> np.ndarray:
-    """The language in the top 16 bits, then the context's words; the lowest 16 bits are 0."""
-    return (hashes & ~_WORD) * _UNSCRAMBLE
-
-
-def _hashes(words: np.ndarray, bounds: np.ndarray, languages: np.ndarray, n: int) -> np.ndarray:
-    """The hash of the n-gram that ends at each word. Before a text's start lie boundaries."""
-    contexts = np.repeat(languages.astype(np.uint64) << 48, np.diff(bounds))
-    earlier = words
-    for back in range(1, n):
-        earlier = np.roll(earlier, 1)
-        earlier[bounds[:-1]] = BOUNDARY
-        contexts |= earlier.astype(np.uint64) << 16 * back
-    return contexts * arrays.GOLDEN_RATIO | words
-
-
-def _by_part(hashes: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
-    """Where in some sorted hashes those of each part lie."""
-    part = bucket_of(hashes, parts)
-    for start, end in pairwise(arrays.run_bounds(part).tolist()):
-        yield int(part[start]), slice(start, end)
-
-
-def _count(hashes: np.ndarray, n: int, parts: int) -> Iterator[pa.RecordBatch]:
-    distinct, counts = np.unique(hashes, return_counts=True)
-    for part, where in _by_part(distinct, parts):
-        yield _array_row(n, part, distinct[where], counts[where])
-
-
-def _array_row(n: int, part: int, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    numbers = {"n": pa.array([n], pa.int32()), "part": pa.array([part], pa.int32())}
-    return pa.record_batch({**numbers, "hashes": [_pack_hashes(hashes)], "counts": [_pack(counts)]})
-
-
-def _stored(batches: Iterable[pa.RecordBatch]) -> Iterator[_Array]:
-    for batch in batches:
-        for n, part, hashes, counts in zip(*(batch[name].to_pylist() for name in _Array._fields)):
-            yield _Array(n, part, _unpack_hashes(hashes), _unpack(counts, np.int64))
-
-
-def _merged(pieces: list[_Array]) -> tuple[np.ndarray, np.ndarray]:
-    hashes = np.concatenate([np.empty(0, np.uint64), *(piece.hashes for piece in pieces)])
-    counts = np.concatenate([np.empty(0, np.int64), *(piece.counts for piece in pieces)])
-    order = np.argsort(hashes, kind="stable")
-    runs = arrays.run_bounds(hashes[order])
-    return hashes[order[runs[:-1]]], arrays.sums(counts[order], runs)
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the partial counts of one array as they come, so memory follows distinct n-grams."""
-    held, waiting = [], 0
-    for piece in _stored(batches):
-        held.append(piece)
-        waiting += len(piece.hashes) + PIECE_ENTRIES
-        if waiting > MERGED_ENTRIES:
-            held, waiting = [_Array(piece.n, piece.part, *_merged(held))], 0
-    yield _array_row(held[0].n, held[0].part, *_merged(held))
-
-
-def _counts_of_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for n, _, hashes, counts in _stored(batches):
-        languages = (_contexts(hashes) >> 48).view(np.int64)
-        cells, ngrams = np.unique((languages * 5 + counts)[counts <= 4], return_counts=True)
-        columns = {"language": cells // 5, "times": cells % 5, "ngrams": ngrams}
-        yield pa.record_batch({"n": np.full(len(cells), n), **columns})
-
-
-def _discounts(tables: DataFrame, order: int, languages: int) -> np.ndarray:
-    """`discounts[n, language, count]` for counts from 0 to "3 or more"."""
-    seen = np.zeros((order + 1, languages, 5))
-    tally = (
-        tables.mapInArrow(_counts_of_counts, "n long, language long, times long, ngrams long")
-        .groupBy("n", "language", "times")
-        .sum("ngrams")
-    )
-    for n, language, times, ngrams in tally.collect():
-        seen[n, language, times] = ngrams
-    times = np.arange(1, 4)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        scale = seen[..., 1:2] / (seen[..., 1:2] + 2 * seen[..., 2:3])
-        estimates = times - (times + 1) * scale * seen[..., 2:] / seen[..., 1:4]
-    sound = ((estimates > 0) & (estimates < times)).all(axis=-1, keepdims=True)
-    return np.insert(np.where(sound, estimates, FALLBACK_DISCOUNTS), 0, 0, axis=-1)
+_BLOCKS = "words binary, languages array<bigint>, lengths array<bigint>"
+_REQUESTS = "block bigint, n bigint, part bigint, size bigint, hashes binary"
+_REPLIES = "block bigint, n bigint, part bigint, counts binary"
 
 
 @dataclass(frozen=True)
@@ -192,136 +58,181 @@ class KneserNeyModel:
         """Count the `text` of all documents, for each `lang` apart; null is a language too."""
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"the order must lie between 1 and {MAX_ORDER}")
-        texts = docs.select("lang", "text")
-        word_ids = WordIds.fit(texts)
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        parts = max(math.ceil(word_ids.total_words / words_per_array), cores)
 
         def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in in_portions(batches, BLOCK_BYTES):
-                yield from _count(_hashes(*word_ids.of(block), order), order, parts)
+            for block in in_blocks(batches, BLOCK_BYTES):
+                hashes = ngrams.ngram_hashes(*word_ids.of(block), order)
+                yield from ngrams.count(hashes, order, parts)
 
         def continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """A lower order counts in how many different n-grams each of its own is the end."""
-            for n, _, hashes, _ in _stored(batches):
-                shorter = _contexts(hashes) & ~(_WORD << 16 * (n - 1))
-                yield from _count(shorter * arrays.GOLDEN_RATIO | hashes & _WORD, n - 1, parts)
-
-        tables, partial = [], texts.mapInArrow(occurrences, _ARRAYS)
-        for _ in range(order):
-            tables.append(stash(partial.groupBy("part").applyInArrow(_add_up, _ARRAYS)))
-            partial = tables[-1].mapInArrow(continuations, _ARRAYS)
+            """A lower order counts how many different n-grams end in each of its own."""
+            for n, _, hashes, _ in NgramArray.read(batches):
+                yield from ngrams.count(hashes & ~(0xFFFF << 16 * (n - 1)), n - 1, parts)
+
+        spark, texts = docs.sparkSession, docs.select("lang", "text")
+        with released_shuffles(spark):
+            word_ids = WordIds.fit(texts)
+            needed = math.ceil(word_ids.total_words / words_per_array)
+            parts = max(needed, spark.sparkContext.defaultParallelism)
+            tables, partial = [], texts.mapInArrow(occurrences, ARRAY_COLUMNS)
+            for _ in range(order):
+                totals = partial.groupBy("part").applyInArrow(ngrams.add_up, ARRAY_COLUMNS)
+                tables.append(stash(totals))
+                partial = tables[-1].mapInArrow(continuations, ARRAY_COLUMNS)
         stored = union_all(*tables)
         return cls(word_ids, stored, order, parts, _discounts(stored, order, len(word_ids.sizes)))
 
-    def score(self, docs: DataFrame, request_bytes: int = REQUEST_BYTES) -> DataFrame:
+    def score(self, docs: DataFrame, requests_per_task: int = REQUESTS_PER_TASK) -> DataFrame:
         """The rows without their `text`, but with its `log_perplexity` per word, the end included.
 
         A word outside the vocabulary shares the probability of all such words evenly with the
         others. A language that the model does not know gives NaN.
         """
-        word_ids, order, parts, discounts = self.word_ids, self.order, self.parts, self.discounts
+        scorer = _BlockScorer(self.word_ids, self.order, self.parts, self.discounts)
         carried = docs.drop("text", "log_perplexity")
         rows = docs.select("lang", "text", F.struct(*map(quoted, carried.columns)).alias("row"))
-        block_schema = StructType.fromDDL(_BLOCKS).add("rows", ArrayType(carried.schema))
-
-        def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in in_portions(batches, BLOCK_BYTES):
-                yield _block(batch, word_ids, order, parts)
-
-        blocks = stash(
-            rows.mapInArrow(cut_blocks, block_schema).withColumn(
-                "block", F.monotonically_increasing_id()
-            )
-        )
-        requests = blocks.selectExpr("block", "inline(requests)")
-        # An array with very common contexts is copied, so that its requests part among tasks.
-        copies = stash(
-            requests.groupBy("n", "part")
-            .agg(*named(copies=f"least(count(*), ceil(sum(length(hashes)) / {request_bytes}))"))
-            .where("copies > 1")
-        )
+        block_columns = StructType.fromDDL(_BLOCKS).add("rows", ArrayType(carried.schema))
+        blocks = rows.mapInArrow(scorer.blocks, block_columns)
+        blocks = stash(blocks.withColumn("block", F.monotonically_increasing_id()))
+        with released_shuffles(docs.sparkSession):
+            requests = blocks.drop("rows").mapInArrow(scorer.requests, _REQUESTS)
+            replies = stash(self._replies(requests, requests_per_task))
+        result = StructType().add("row", carried.schema).add("log_perplexity", "double")
+        answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
+        scored = answered.applyInArrow(lambda block, told: scorer.interpolate(block, told), result)
+        return scored.select("row.*", "log_perplexity")
+
+    def _replies(self, requests: DataFrame, requests_per_task: int) -> DataFrame:
+        """An array with very common contexts is copied, so that its requests part among tasks."""
+        needed = f"least(count(*), ceil(sum(size) / {requests_per_task}))"
+        copies = stash(requests.groupBy("n", "part").agg(*named(copies=needed)).where("copies > 1"))
 
         def by_copy(side: DataFrame, copy: str) -> GroupedData:
-            spread = lookup(side, copies, ["n", "part"]).fillna({"copies": 1})
-            return spread.selectExpr("*", f"{copy} AS copy").groupBy("n", "part", "copy")
+            keys = {name: F.col(name).cast("bigint") for name in ("n", "part")}
+            spread = lookup(side.withColumns(keys), copies, list(keys)).fillna({"copies": 1})
+            return spread.selectExpr("*", f"{copy} AS copy").groupBy(*keys, "copy")
 
-        replies = (
+        return (
             by_copy(requests, "pmod(xxhash64(block), copies)")
             .cogroup(by_copy(self.tables, "explode(sequence(0, copies - 1))"))
-            .applyInArrow(lambda asked, stored: _answer(asked, stored, discounts), _REPLIES)
-        )
-        scored = StructType().add("row", carried.schema).add("log_perplexity", "double")
-        return (
-            blocks.drop("requests")
-            .groupBy("block")
-            .cogroup(replies.groupBy("block"))
-            .applyInArrow(lambda block, told: _interpolate(block, told, word_ids, order), scored)
-            .select("row.*", "log_perplexity")
+            .applyInArrow(_answer, _REPLIES)
         )
 
 
-def _block(batch: pa.RecordBatch, word_ids: WordIds, order: int, parts: int) -> pa.RecordBatch:
-    """Documents as one row, with their words and their requests to the model's arrays."""
-    words, bounds, languages = word_ids.of(batch)
-    requests = []
-    for n in range(1, order + 1):
-        hashes = np.sort(_hashes(words, bounds, languages, n))
-        hashes = hashes[arrays.changes(hashes)]
-        requests += [(n, part, _pack_hashes(hashes[own])) for part, own in _by_part(hashes, parts)]
-    whole = np.array([0, len(batch)])
-    return pa.record_batch(
-        {
-            "words": [_pack(words)],
-            "languages": arrays.lists(languages, whole),
-            "lengths": arrays.lists(np.diff(bounds), whole),
-            "requests": pa.array([requests], _REQUESTS),
-            "rows": arrays.lists(batch["row"], whole),
-        }
+def _counts_of_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for n, _, hashes, counts in NgramArray.read(batches):
+        cells, seen = np.unique(((hashes >> 48) * 5 + counts)[counts <= 4], return_counts=True)
+        columns = {"language": cells // 5, "times": cells % 5, "ngrams": seen}
+        yield pa.record_batch({"n": np.full(len(cells), n), **columns})
+
+
+def _discounts(tables: DataFrame, order: int, languages: int) -> np.ndarray:
+    """`discounts[n, language, count]` for counts from 0 to "3 or more"."""
+    seen = np.zeros((order + 1, languages, 5))
+    tally = (
+        tables.mapInArrow(_counts_of_counts, "n long, language long, times long, ngrams long")
+        .groupBy("n", "language", "times")
+        .sum("ngrams")
     )
+    for n, language, times, total in tally.collect():
+        seen[n, language, times] = total
+    times = np.arange(1, 4)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        scale = seen[..., 1:2] / (seen[..., 1:2] + 2 * seen[..., 2:3])
+        estimates = times - (times + 1) * scale * seen[..., 2:] / seen[..., 1:4]
+    sound = ((estimates > 0) & (estimates < times)).all(axis=-1, keepdims=True)
+    return np.insert(np.where(sound, estimates, FALLBACK_DISCOUNTS), 0, 0, axis=-1)
+
 
+def _answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
+    """The count of each requested n-gram and, for each of their contexts, four numbers.
 
-def _answer(requests: pa.Table, stored: pa.Table, discounts: np.ndarray) -> pa.Table:
-    """For each requested n-gram, its discounted probability and its context's back-off weight."""
-    hashes, counts = _merged(list(_stored(stored.to_batches())))
+    Those are how many of its n-grams have the count 1, 2, and more, and the total of the last.
+    """
+    nothing = np.empty(0, np.int64)
+    *_, hashes, counts = next(NgramArray.read(stored.to_batches()), (nothing, nothing))
     bounds = arrays.run_bounds(hashes >> 16)
-    contexts, totals = hashes[bounds[:-1]] >> 16, arrays.sums(counts, bounds)
-    taken = discounts[stored["n"].to_numpy(), _contexts(hashes) >> 48, np.minimum(counts, 3)]
-    # The appended values answer for what was never seen: all the weight goes to the lower order.
-    shares = _quantised(np.append((counts - taken) / np.repeat(totals, np.diff(bounds)), 0))
-    weights = _quantised(np.append(arrays.sums(taken, bounds) / totals, 1))
+    contexts = hashes[bounds[:-1]] >> 16
+    # The appended zeros answer for what was never seen.
+    tallied = (counts == 1, counts == 2, counts > 2, counts * (counts > 2))
+    tallies = np.array([np.append(arrays.sums(values, bounds), 0) for values in tallied])
+    counts = np.append(counts, 0)
 
     def reply(packed: bytes) -> bytes:
-        wanted = _unpack_hashes(packed)
-        found = shares[arrays.find(hashes, wanted)], weights[arrays.find(contexts, wanted >> 16)]
-        return zstandard.compress(np.concatenate(found).tobytes(), 1)
+        wanted = ngrams.unpack_hashes(packed)
+        own = arrays.find(contexts, wanted[arrays.changes(wanted >> 16)] >> 16)
+        return ngrams.pack(counts[arrays.find(hashes, wanted)], *tallies[:, own])
 
     replies = pa.array(map(reply, requests["hashes"].to_pylist()), pa.binary())
-    return requests.select(["block", "n", "part"]).append_column("values", replies)
+    return requests.select(["block", "n", "part"]).append_column("counts", replies)
 
 
-def _quantised(probabilities: np.ndarray) -> np.ndarray:
-    steps = -np.log(np.maximum(probabilities, 1e-300)) * STEPS_PER_NAT
-    return np.minimum(np.rint(steps), 2**16 - 1).astype(np.uint16)
+@dataclass(frozen=True)
+class _BlockScorer:
+    """The steps of scoring that run beside the documents."""
 
+    word_ids: WordIds
+    order: int
+    parts: int
+    discounts: np.ndarray
 
-def _interpolate(block: pa.Table, replies: pa.Table, word_ids: WordIds, order: int) -> pa.Table:
-    """Build each word's probability up from the uniform one, order by order."""
-    words = _unpack(block["words"][0].as_py(), np.uint16)
+    def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Many documents as one row, with their words as ids."""
+        for batch in in_blocks(batches, BLOCK_BYTES):
+            words, bounds, languages = self.word_ids.of(batch)
+            columns = {"languages": languages, "lengths": np.diff(bounds), "rows": batch["row"]}
+            whole = {name: arrays.lists(own, [0, len(batch)]) for name, own in columns.items()}
+            yield pa.record_batch({"words": [ngrams.pack(words)], **whole})
+
+    def requests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block's distinct n-grams, as one row per order and part."""
+        for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            contents, number = _contents(block), block["block"][0].as_py()
+            for n in range(1, self.order + 1):
+                hashes = np.sort(ngrams.ngram_hashes(*contents, n))
+                hashes = hashes[arrays.changes(hashes)]
+                rows = [
+                    (number, n, part, len(places), ngrams.pack_hashes(hashes[places]))
+                    for part, places in ngrams.by_part(hashes, self.parts)
+                ]
+                names = ["block", "n", "part", "size", "hashes"]
+                yield pa.record_batch(list(map(pa.array, zip(*rows))), names)
+
+    def interpolate(self, block: pa.Table, replies: pa.Table) -> pa.Table:
+        """Build each word's probability up from the uniform one, order by order."""
+        words, bounds, languages = _contents(block)
+        chances = np.repeat(1 / self.word_ids.sizes[languages], np.diff(bounds))
+        for n in range(1, self.order + 1):
+            coded = pa.array(ngrams.ngram_hashes(words, bounds, languages, n)).dictionary_encode()
+            own = replies.filter(pc.equal(replies["n"], n)).sort_by("part")["counts"].to_pylist()
+            shares, weights = self._smoothed(coded.dictionary.to_numpy(), own, self.discounts[n])
+            places = coded.indices.to_numpy()
+            chances = shares[places] + weights[places] * chances
+        unknown = arrays.sums(words == UNKNOWN, bounds)
+        spelling = unknown * np.log(self.word_ids.unknown_words[languages])
+        surprise = (spelling - arrays.sums(np.log(chances), bounds)) / np.diff(bounds)
+        return pa.table({"row": pc.list_flatten(block["rows"]), "log_perplexity": surprise})
+
+    def _smoothed(
+        self, hashes: np.ndarray, replies: list[bytes], discounts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each distinct n-gram's discounted probability, and the weight of the lower order."""
+        order, (shares, weights) = np.argsort(hashes), np.empty((2, len(hashes)))
+        for (_, places), reply in zip(ngrams.by_part(hashes[order], self.parts), replies):
+            places = order[places]
+            counts, ones, twos, others, others_total = ngrams.unpack(reply)
+            context = np.cumsum(arrays.changes(hashes[places] >> 16)) - 1
+            own = discounts[hashes[places] >> 48]
+            total = (ones + 2 * twos + others_total)[context]
+            freed = (own[:, 1:] * np.column_stack([ones, twos, others])[context]).sum(axis=1)
+            kept = counts - own[np.arange(len(own)), np.minimum(counts, 3)]
+            shares[places] = kept / np.maximum(total, 1)
+            weights[places] = np.where(total > 0, freed / np.maximum(total, 1), 1)
+        return shares, weights
+
+
+def _contents(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's word ids, their bounds and each document's language."""
     languages, lengths = (arrays.flattened(block[name])[0] for name in ("languages", "lengths"))
-    bounds = arrays.bounds_of(lengths)
-    levels = np.append(np.exp(-np.arange(2**16 - 1) / STEPS_PER_NAT), 0)
-    probabilities = np.repeat(1 / word_ids.sizes[languages], lengths)
-    for n in range(1, order + 1):
-        own = replies.filter(pc.equal(replies["n"], n)).sort_by("part")["values"].to_pylist()
-        shares, weights = np.hstack(
-            [np.frombuffer(zstandard.decompress(values), np.uint16).reshape(2, -1) for values in own]
-        )
-        hashes = _hashes(words, bounds, languages, n)
-        places = np.argsort(hashes)
-        repeats = np.diff(arrays.run_bounds(hashes[places]))
-        lower = probabilities[places] * np.repeat(levels[weights], repeats)
-        probabilities[places] = lower + np.repeat(levels[shares], repeats)
-    spelling = arrays.sums(words == UNKNOWN, bounds) * np.log(word_ids.unknown_words[languages])
-    surprise = (spelling - arrays.sums(np.log(probabilities), bounds)) / lengths
-    return pa.table({"row": pc.list_flatten(block["rows"]), "log_perplexity": surprise})
+    (words,) = ngrams.unpack(block["words"][0].as_py())
+    return words.astype(np.uint16), arrays.bounds_of(lengths), languages

@@ -35,11 +35,24 @@ def text_portions(column: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slic
 def in_portions(
     batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about `limit` bytes of `text` each."""
+    """The same rows in batches with at most about `limit` bytes of `text` each."""
     for batch in batches:
         yield from (batch[portion] for portion in text_portions(batch["text"], limit))
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows cut or gathered into blocks of about `size` bytes, however they arrive."""
+    held, filled = [], 0
+    for portion in in_portions(batches, min(size, PORTION_BYTES)):
+        held.append(portion)
+        filled += portion.nbytes + ROW_BYTES * len(portion)
+        if filled >= size:
+            block, held, filled = pa.concat_batches(held), [], 0
+            yield block
+    if held:
+        yield pa.concat_batches(held)
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], result: str) -> Callable[..., Column]:
     """A column function that hands texts to `compute` in portions of bounded size."""
 
@@ -127,8 +140,7 @@ class Lines:
 
     def repeated(self) -> np.ndarray:
         """Whether each line has a word and equals an earlier line of its text."""
-        buffers = [None, pa.py_buffer(self.byte_bounds), pa.py_buffer(self._data)]
-        lines = pa.Array.from_buffers(pa.large_binary(), len(self.byte_bounds) - 1, buffers)
+        lines = arrays.binaries(self._data, self.byte_bounds)
         codes = lines.dictionary_encode().indices.to_numpy().astype(np.uint64)
         earlier, _ = repeats_within(codes, self.bounds)
         return earlier & (np.diff(self.word_bounds) > 0)

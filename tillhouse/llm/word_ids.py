@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import named
 from tillhouse.llm import arrays
-from tillhouse.llm.texts import Texts, Words, in_portions
-from tillhouse.scratch import stash
+from tillhouse.llm.texts import Texts, Words, in_blocks, in_portions
+from tillhouse.scratch import brief_stash
 
 BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
 # A word has an id if it occurs twice and is one in so many of its language, or more. That bounds
@@ -38,10 +38,11 @@ def _word_keys(batch: pa.RecordBatch, languages: pa.Array) -> tuple[np.ndarray,
 
 @dataclass(frozen=True)
 class WordIds:
-    """Sorted word keys and, per language, the number of ids and of distinct words without one."""
+    """Sorted word keys, their ids and, per language, the number of ids and of words without one."""
 
     languages: pa.Array
     keys: np.ndarray
+    ids: np.ndarray
     sizes: np.ndarray
     unknown_words: np.ndarray
     total_words: int
@@ -55,35 +56,35 @@ class WordIds:
         languages = arrays.contiguous(found[0]).sort()
 
         def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in in_portions(batches, COUNTED_BYTES):
+            for batch in in_blocks(batches, COUNTED_BYTES):
                 keys = [_word_keys(portion, languages)[0] for portion in in_portions([batch])]
                 keys, uses = np.unique(np.concatenate(keys), return_counts=True)
                 yield pa.record_batch({"key": keys.view(np.int64), "uses": uses})
 
-        counts = stash(
-            texts.mapInArrow(count_words, "key bigint, uses bigint")
-            .groupBy("key")
-            .agg(*named(uses="sum(uses)"))
-        ).selectExpr("*", "shiftright(key, 55) AS language")
-        totals = stash(counts.groupBy("language").agg(*named(words="sum(uses)", kinds="count(*)")))
-        common = counts.join(F.broadcast(totals), "language").where(
-            f"uses >= greatest(2, words / {RAREST_WORD})"
-        )
-        keys = np.sort(common.select("key").toArrow()["key"].to_numpy()).view(np.uint64)
-        known = np.bincount((keys >> 55).view(np.int64), minlength=len(languages) + 1)
-        kinds, total = np.append(np.zeros(len(languages)), np.nan), 0
-        for row in totals.collect():
-            kinds[row.language], total = row.kinds, total + row.words
-        return cls(languages, keys, known + FIRST_WORD, np.maximum(kinds - known, 1), total)
+        partial = texts.mapInArrow(count_words, "key bigint, uses bigint")
+        with brief_stash(partial.groupBy("key").agg(*named(uses="sum(uses)"))) as stored:
+            counts = stored.selectExpr("*", "shiftrightunsigned(key, 55) AS language")
+            totals = counts.groupBy("language").agg(*named(words="sum(uses)", kinds="count(*)"))
+            words = np.zeros(len(languages), int)
+            kinds = np.append(words, np.nan)
+            for row in totals.collect():
+                words[row.language], kinds[row.language] = row.words, row.kinds
+            least = F.lit([*np.maximum(2, words / RAREST_WORD).tolist(), 2.0])[F.col("language")]
+            common = counts.where(F.col("uses") >= least).toArrow().sort_by("key")
+        keys, uses, language = (column.to_numpy() for column in common.columns)
+        known = np.bincount(language, minlength=len(languages) + 1)
+        # Frequent words get small ids, which compress well.
+        ids = np.full(len(keys) + 1, UNKNOWN, np.uint16)
+        ids[np.lexsort((-uses, language))] = arrays.ranges(np.full(len(known), FIRST_WORD), known)
+        sizes, unknown = known + FIRST_WORD, np.maximum(kinds - known, 1)
+        return cls(languages, keys.view(np.uint64), ids, sizes, unknown, int(words.sum()))
 
     def of(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of each text's words followed by a boundary, their bounds, and its language."""
-        firsts = arrays.bounds_of(self.sizes - FIRST_WORD)
-        ids = np.append(np.arange(len(self.keys)) - firsts[self.keys >> 55] + FIRST_WORD, UNKNOWN)
         known, parts, lengths = pa.array(self.keys), [], []
         for portion in in_portions([batch]):
             keys, words = _word_keys(portion, self.languages)
-            found = ids[pc.index_in(keys, known).fill_null(-1).to_numpy()].astype(np.uint16)
+            found = self.ids[pc.index_in(keys, known).fill_null(-1).to_numpy()]
             parts.append(np.insert(found, words.bounds[1:], BOUNDARY))
             lengths.append(words.counts + 1)
         bounds = arrays.bounds_of(np.concatenate(lengths))
