@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame, tuples
 from tillhouse.operators.ordering import Ordered
 from tillhouse.operators.quantiles import exact_medians, quantile_scores
+from tillhouse.operators.ranking import dense_rank
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -24,7 +25,7 @@ def rows(spark):
 
 
 def test_dense_rank_survives_a_tie_that_spans_ranges(rows):
-    ranked = Ordered(rows, F.desc("value")).dense_rank("rank", "value").rows()
+    ranked = dense_rank(rows, "value", "rank")
     assert_rows(ranked, rows.selectExpr("*", "dense_rank() OVER (ORDER BY value DESC)"))
     ranks = [row[-1] for row in tuples(ranked)]
     assert ranks == sorted(ranks)
@@ -66,7 +67,7 @@ def test_numbers_of_tied_rows_outlive_the_loss_of_all_shuffle_files(spark, rows)
 
 def test_no_rows_give_no_rows(rows):
     nothing = Ordered(rows.where("id < 0"), "value")
-    assert tuples(nothing.dense_rank("rank", "value").row_number("n").rows()) == []
+    assert tuples(dense_rank(nothing.row_number("n").rows(), "value", "rank")) == []
 
 
 def test_medians_of_odd_and_even_groups(rows):

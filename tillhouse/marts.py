@@ -17,7 +17,7 @@ from tillhouse.dimensions import known_customers
 from tillhouse.functions.dates import days_since
 from tillhouse.functions.sql import named
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import Ordered
+from tillhouse.operators.ranking import dense_rank
 from tillhouse.schemas import PAID
 
 CUSTOMER_ATTRIBUTES = (
@@ -70,7 +70,7 @@ def customer_value(customers: DataFrame, lines: DataFrame, as_of: date | None =
 
 def rank_by_spend(customers: DataFrame, spend: str = "total_spent", name: str = RANK) -> DataFrame:
     """Add a dense rank and arrange the rows by it: highest spend first, null last."""
-    return Ordered(customers, F.desc(spend)).dense_rank(name, spend).rows()
+    return dense_rank(customers, spend, name)
 
 
 def customer_rank(customers: DataFrame, lines: DataFrame, as_of: date | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ranks, running totals and neighbours in a total order, without a task that sees every row.
+"""Numbers, running totals and neighbours in a total order, without a task that sees every row.
 
 A window without partitions moves a whole table into one task, and a window per key does the same
 for a dominant key. Here rows are cut into consecutive ranges of about equal size, which may split
@@ -10,7 +10,7 @@ the table, so it is safe to window in one task and to broadcast.
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import named, quoted
@@ -31,7 +31,6 @@ class Ordered:
 
     def __init__(self, rows: DataFrame, *order: Column | str):
         self._columns = [quoted(name) for name in rows.columns]
-        self._leading = order[0]
         # Rows that tie in the whole order can still be parted by the task that they came from.
         self._ranges = checkpoint(
             rows.withColumn("_origin", F.spark_partition_id())
@@ -56,21 +55,6 @@ class Ordered:
         self._added[name] = F.expr(f"_place + {offset}")
         return self
 
-    def dense_rank(self, name: str, column: str) -> Self:
-        """Rank by the column that leads the order; ties share a rank and leave no gap."""
-        value = quoted(column)
-        closing_before = "lag(struct(closing)) OVER (ORDER BY _range)"
-        ranges = self._per_range(
-            size=f"count(DISTINCT {value}) + max(int({value} IS NULL))",
-            opening=f"min_by({value}, _place)",
-            closing=f"max_by({value}, _place)",
-        ).selectExpr("*", f"int(struct(opening) <=> {closing_before}) AS continues_tie")
-        offset = self._carry(
-            ranges, f"int(sum(size - continues_tie) OVER (ORDER BY _range {_SO_FAR}) - size)"
-        )
-        in_range = F.dense_rank().over(Window.partitionBy("_range").orderBy(self._leading))
-        return self._add_window(name, in_range + F.expr(offset))
-
     def running_total(
         self, name: str, amount: str, within: Sequence[str] = (), total: str | None = None
     ) -> Self:
