@@ -59,10 +59,11 @@ def test_documents_are_encoded_and_come_back(spark, vocabulary):
     texts = [prose(rng) for _ in range(60)]
     texts += ["it's  they'll 'S\n\n  x \n", "<|endoftext|>", "日本語のテキスト 12345", "=" * 999]
     rows, library = [*enumerate(texts), *odd_rows()], library_encoding(vocabulary)
-    result = bpe.encode(documents(spark, rows), vocabulary, replay_bytes=4000)
+    result = bpe.encode(documents(spark, rows), vocabulary, round_trip=True, replay_bytes=4000)
+    texts = [(key, text or "", library.encode_ordinary(text or "")) for key, text in rows]
     assert_rows(
-        result.withColumn("bytes", bpe.decode("ids", vocabulary)),
-        [(key, tuple(library.encode_ordinary(t or "")), (t or "").encode()) for key, t in rows],
+        result.withColumn("decoded_later", bpe.decode("ids", vocabulary)),
+        [(key, len(ids), tuple(ids), text.encode(), text.encode()) for key, text, ids in texts],
     )
 
 

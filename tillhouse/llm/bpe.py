@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.texts import Texts, in_portions, text_portions
+from tillhouse.llm.texts import Texts, in_blocks, text_portions
 
 # The pattern that cuts texts into words for the 50k byte-level vocabularies. Its letters and numbers
 # are those that the `regex` package knows, so a tokeniser with older Unicode tables may cut the very
@@ -180,8 +180,18 @@ def encoded(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[slice, pa
         yield rows, pa.ListArray.from_arrays(ids.offsets.take(portion.offsets), ids.values)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int = REPLAY_BYTES) -> DataFrame:
-    """The `doc_id` and token `ids` of each row. Special tokens are ordinary text.
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    packed: bool = False,
+    round_trip: bool = False,
+    replay_bytes: int = REPLAY_BYTES,
+) -> DataFrame:
+    """The `doc_id`, `n_tokens` and token `ids` of each row. Special tokens are ordinary text.
+
+    With `packed` the ids are bytes, little-endian 32-bit numbers as training files hold them. With
+    `round_trip` the same task also decodes them into the bytes `decoded`, which takes far less
+    memory than a `decode` afterwards.
 
     Of equal pairs in a word the leftmost merges first. A null or empty text has no ids, and a long
     one is encoded whole. Null ids and repeated rows pass through. Other columns are ignored, and
@@ -189,12 +199,25 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int = REPLAY_B
     """
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches, replay_bytes):
-            for rows, ids in encoded(batch["text"], vocabulary):
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids})
-
+        for block in in_blocks(batches, replay_bytes):
+            for rows, ids in encoded(block["text"], vocabulary):
+                yield pa.record_batch(
+                    {
+                        "doc_id": block["doc_id"][rows],
+                        "n_tokens": ids.value_lengths().cast(pa.int64()),
+                        "ids": _packed(ids) if packed else ids,
+                        **({"decoded": decoded(ids, vocabulary)} if round_trip else {}),
+                    }
+                )
+
+    columns = f"doc_id bigint, n_tokens bigint, ids {'binary' if packed else 'array<int>'}"
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    return texts.mapInArrow(encode_partition, "doc_id bigint, ids array<int>")
+    return texts.mapInArrow(encode_partition, columns + (", decoded binary" if round_trip else ""))
+
+
+def _packed(ids: pa.ListArray) -> pa.Array:
+    flat, bounds = arrays.flattened(ids)
+    return arrays.binaries(flat.astype("<u4").tobytes(), 4 * bounds)
 
 
 def decoded(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:

@@ -4,15 +4,11 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (do
 toxic) for some of them, and `benchmark` (item_id, text).
 """
 
-import hashlib
 import logging
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.llm import arrays, bpe
+from tillhouse.llm import bpe
 from tillhouse.llm.decontamination import mark_contaminated
 from tillhouse.llm.jaccard_join import near_duplicate_groups
 from tillhouse.llm.licenses import scan_licenses
@@ -116,16 +112,23 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what they decode to."""
     vocabulary = bpe.Vocabulary.load(RANK_FILE)
+    return bpe.encode(_texts(spark, folder), vocabulary, packed=True, round_trip=True).selectExpr(
+        "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
-    @F.arrow_udf("string")
-    def ids_digest(column: pa.Array) -> pa.Array:
-        ids, bounds = arrays.flattened(column)
-        each = (ids[start:end].astype("<u4") for start, end in pairwise(bounds.tolist()))
-        return pa.array([hashlib.sha256(own).hexdigest() for own in each], pa.string())
 
-    return bpe.encode(_texts(spark, folder), vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+QUERIES = {
+    query.__name__: query
+    for query in (
+        license_matches,
+        pseudonymised_texts,
+        boilerplate_removal,
+        repeated_passage_removal,
+        toxicity_scores,
+        benchmark_leaks,
+        quality_scores,
+        quality_verdicts,
+        near_duplicates,
+        token_round_trip,
     )
+}
