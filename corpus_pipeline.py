@@ -65,13 +65,8 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens and decodes to the empty one.
     """
-    vocabulary = bpe.Vocabulary.load(RANK_FILE)
-    return bpe.encode(docs, vocabulary).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        bpe.decode("ids", vocabulary).cast("string").alias("text"),
-    )
+    encoded = bpe.encode(docs, bpe.Vocabulary.load(RANK_FILE), round_trip=True)
+    return encoded.selectExpr("doc_id", "ids", "n_tokens", "string(decoded) AS text")
 
 
 STAGES = [
