@@ -16,7 +16,7 @@ from tillhouse.llm.texts import (
     LETTERS_AND_DIGITS,
     Texts,
     Words,
-    in_portions,
+    in_blocks,
     repeats_within,
 )
 from tillhouse.scratch import stash
@@ -72,7 +72,7 @@ class TermSet:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_portions(batches, COUNTED_BYTES):
+    for batch in in_blocks(batches, COUNTED_BYTES):
         words = plain_words(batch["text"])
         distinct = np.flatnonzero(~repeats_within(words.hashes, words.bounds)[0])
         numbers, terms = map(np.concatenate, zip(*_terms(words, distinct)))

@@ -65,7 +65,8 @@ class ToxicityModel:
             lambda column: pa.array(label_model.posterior(voters.votes(column))), "double"
         )
         belief = F.when(F.col("label") < 0, posterior("text")).otherwise(F.col("label"))
-        examples = examples.withColumn("belief", belief)
+        beliefs = stash(examples.select("rank", belief.alias("belief"))).distinct()
+        examples = examples.join(F.broadcast(beliefs), "rank")
         terms = TermSet(np.append(voters.abusive_terms, telling_terms(examples).hashes))
         return cls(terms, _fit_weights(examples, terms), label_model)
 
