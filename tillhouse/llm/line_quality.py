@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from tillhouse.llm import arrays
 from tillhouse.llm.documents import labelled_sample
 from tillhouse.llm.optimise import minimise, sigmoid
-from tillhouse.llm.texts import Lines, Texts, Words, repeats_within, text_function
+from tillhouse.llm.texts import Lines, TextFunction, Texts, Words, repeats_within
 
 # The bytes whose share of a line is a feature.
 BYTE_CLASSES = (
@@ -162,7 +162,7 @@ class LineQualityModel:
 
         sample = (
             labelled_sample(docs, labels, label, max_documents)
-            .withColumn("lines", text_function(features_of, "array<array<double>>")("text"))
+            .withColumn("lines", TextFunction(features_of, "array<array<double>>")("text"))
             .selectExpr("xxhash64(doc_id, text) AS doc", "label", "posexplode_outer(lines)")
             .orderBy("doc", "pos")
             .limit(max_lines)
@@ -210,4 +210,4 @@ class LineQualityModel:
         A line weighs its bytes and its line feed, so a null or empty text is one empty line and
         has a score too. The result depends on the text alone, whatever its length.
         """
-        return text_function(self._judge, "score double, line_scores array<double>")(text)
+        return TextFunction(self._judge, "score double, line_scores array<double>")(text)

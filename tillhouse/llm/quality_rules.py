@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.sql import named
 from tillhouse.llm import arrays
 from tillhouse.llm.kneser_ney import KneserNeyModel
-from tillhouse.llm.texts import Lines, Texts, Words, repeats_within, text_function
+from tillhouse.llm.texts import Lines, TextFunction, Texts, Words, repeats_within
 from tillhouse.scratch import stash
 
 SYMBOLS = b"#*$%&|<>"
@@ -98,7 +98,7 @@ def apply_quality_rules(
     ids and repeated rows pass through. Other columns are ignored, and no rows give no rows.
     """
     model = model or KneserNeyModel.fit(docs)
-    counts = text_function(_counts, ", ".join(f"{name} bigint" for name in COUNTS))
+    counts = TextFunction(_counts, ", ".join(f"{name} bigint" for name in COUNTS))
     base_failed = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
     scored = stash(
         model.score(docs.select("doc_id", "lang", "text", counts("text").alias("counts")))

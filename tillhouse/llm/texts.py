@@ -1,6 +1,7 @@
 """Bytes, words and word n-grams of a batch of texts, without a Python object per word."""
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -53,14 +54,22 @@ def in_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Recor
         yield pa.concat_batches(held)
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], result: str) -> Callable[..., Column]:
-    """A column function that hands texts to `compute` in portions of bounded size."""
+class TextFunction(NamedTuple):
+    """A function from texts to values of the SQL type `result`, given bounded portions of them."""
 
-    @F.arrow_udf(result)
-    def over_texts(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(column[portion]) for portion in text_portions(column)])
+    compute: Callable[[pa.Array], pa.Array]
+    result: str
 
-    return over_texts
+    def of(self, texts: pa.Array) -> pa.Array:
+        """The values for some texts inside a task."""
+        return pa.concat_arrays([self.compute(texts[portion]) for portion in text_portions(texts)])
+
+    def __call__(self, text: Column | str) -> Column:
+        @F.arrow_udf(self.result)
+        def over_texts(texts: pa.Array) -> pa.Array:
+            return self.of(texts)
+
+        return over_texts(text)
 
 
 class Texts:

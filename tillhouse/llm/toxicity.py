@@ -22,7 +22,7 @@ from tillhouse.llm.documents import labelled_sample
 from tillhouse.llm.label_model import LabelModel
 from tillhouse.llm.optimise import minimise, sigmoid
 from tillhouse.llm.terms import TermSet, plain_words, telling_terms
-from tillhouse.llm.texts import text_function
+from tillhouse.llm.texts import TextFunction
 from tillhouse.llm.voters import TRUST, VOTERS, Voters
 from tillhouse.scratch import stash
 
@@ -61,7 +61,7 @@ class ToxicityModel:
         voters = Voters(telling_terms(labelled.selectExpr("text", "label AS belief")))
         label_model = _fit_label_model(docs, labelled, voters)
 
-        posterior = text_function(
+        posterior = TextFunction(
             lambda column: pa.array(label_model.posterior(voters.votes(column))), "double"
         )
         belief = F.when(F.col("label") < 0, posterior("text")).otherwise(F.col("label"))
@@ -80,7 +80,7 @@ class ToxicityModel:
             rows, places, values = _features(column, self.terms)
             return pa.array(sigmoid(np.bincount(rows, values * self.weights[places])))
 
-        return text_function(scores, "double")(text)
+        return TextFunction(scores, "double")(text)
 
     def voter_accuracies(self) -> dict[str, float]:
         """How often each voter is right when it fires, as the label model estimates it."""
@@ -100,7 +100,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
     # Ranks put labelled examples first, so that a label is not lost to an unlabelled copy.
     rank = "shiftrightunsigned(xxhash64(doc_id, text), 2) - if(label < 0, 0, shiftleft(1L, 62))"
-    hashes = text_function(min_hashes, "array<bigint>")("text").alias("hashes")
+    hashes = TextFunction(min_hashes, "array<bigint>")("text").alias("hashes")
     sample = stash(sample.select("*", hashes, *named(rank=rank)))
     originals = (
         sample.selectExpr("rank", "posexplode(hashes)")
@@ -117,7 +117,7 @@ def _fit_label_model(docs: DataFrame, labelled: DataFrame, voters: Voters) -> La
     """Tally the ballots of all documents; few voters can cast only so many different ones."""
     known = labelled.groupBy("doc_id").agg(*named(label="double(max(label))"))
     tally = (
-        docs.select("doc_id", text_function(voters.ballots, "array<boolean>")("text").alias("votes"))
+        docs.select("doc_id", TextFunction(voters.ballots, "array<boolean>")("text").alias("votes"))
         .join(F.broadcast(known), "doc_id", "left")
         .groupBy("votes", "label")
         .count()
@@ -168,7 +168,7 @@ def _fit_weights(examples: DataFrame, terms: TermSet) -> np.ndarray:
         cells = pa.table(dict(zip(("row", "places", "values"), _features(column, terms))))
         return arrays.contiguous(arrays.nested(cells, "row").drop_columns("row").to_struct_array())
 
-    vector = text_function(vectors, "places array<bigint>, values array<double>")("text")
+    vector = TextFunction(vectors, "places array<bigint>, values array<double>")("text")
     sample = examples.select("rank", "belief", vector.alias("vector"))
     sample = sample.select("rank", "belief", "vector.*").toArrow().sort_by("rank")
     places, bounds = arrays.flattened(sample["places"])
