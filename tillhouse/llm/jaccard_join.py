@@ -28,10 +28,12 @@ from tillhouse.llm.shards import SHARD_BYTES, Shards, grades_of
 from tillhouse.llm.texts import LOWER_CASE, Texts, Words
 from tillhouse.operators.grouping import connected_components
 from tillhouse.operators.joins import lookup
-from tillhouse.scratch import stash
+from tillhouse.scratch import released_shuffles, stash
 
-# Each side of a tile holds about so many shingles.
+# Each side of a tile holds about so many shingles at most.
 TILE_SHINGLES = 2**19
+# While there is too little work to fill all partitions with such tiles, they shrink up to so much.
+MAX_SHRINKAGE = 8
 # Every set counts for so many more, which also bounds the number of sets in a tile.
 SET_SHINGLES = 384
 
@@ -98,9 +100,12 @@ def _join(
     ratio = Fraction(threshold).limit_denominator(10**6)
     shards = Shards(docs, shard_bytes)
     grades = shards.key_grades(lambda rows: _shingle_sets(rows, shingle_words)[0])
-    signed = stash(
-        shards.visit(grades, lambda rows, told: _sign(rows, told, shingle_words, ratio), _SIGNED)
-    )
+
+    def sign(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        return _sign(rows, replies, shingle_words, ratio)
+
+    with released_shuffles(docs.sparkSession):
+        signed = stash(shards.visit(grades, sign, _SIGNED))
     loners, candidates = signed.where("digest_a IS NULL"), signed.where("digest_a IS NOT NULL")
     sets = stash(
         candidates.groupBy(*_DIGEST)
@@ -164,7 +169,11 @@ def _tiles(sets: DataFrame, tile_shingles: int) -> DataFrame:
         .groupBy("leader", "set_id", "n_shingles")
         .agg(*named(owned="collect_list(entry)"))
     )
-    parts = f"least(count(*), ceil(sum(n_shingles + {SET_SHINGLES}) / {tile_shingles}))"
+    weight = f"sum(n_shingles + {SET_SHINGLES})"
+    (total,) = members.selectExpr(f"coalesce({weight}, 0)").first()
+    even_share = total / int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = min(tile_shingles, max(even_share, tile_shingles / MAX_SHRINKAGE))
+    parts = f"least(count(*), ceil({weight} / {side}D))"
     split_groups = members.groupBy("leader").agg(*named(parts=parts)).where("parts > 1")
     return (
         lookup(members.drop("n_shingles"), split_groups, "leader")
@@ -201,7 +210,7 @@ def _join_tile(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
 
 
 def _components(sets: DataFrame, linked: DataFrame) -> DataFrame:
-    """Each set's digest with its `group`, its `component_id` and the `n_links` of each of its copies."""
+    """Each set's digest with its `group`, `component_id` and the `n_links` of each copy."""
     forest = linked.where("set_id != root_id").selectExpr("set_id AS a", "root_id AS b").distinct()
     groups = connected_components(forest).selectExpr("node AS set_id", "group")
     link_counts = linked.groupBy("set_id").agg(*named(n_links="sum(n_links)"))
