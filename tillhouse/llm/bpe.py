@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays
 from tillhouse.llm.texts import Texts, in_blocks, text_portions
 
-# The pattern that cuts texts into words for the 50k byte-level vocabularies. Its letters and numbers
-# are those that the `regex` package knows, so a tokeniser with older Unicode tables may cut the very
-# newest characters differently.
+# The pattern that cuts texts into words for the 50k byte-level vocabularies. Its letters and
+# numbers are those that the `regex` package knows, so a tokeniser with older Unicode tables may cut
+# the very newest characters differently.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Merges are replayed over so much text at once.
 REPLAY_BYTES = 8 * 2**20
-# So many ids are decoded at once.
+# So many pairs enter the index at once, and so many ids are decoded at once.
+INDEXED_PAIRS = 2**18
 DECODED_IDS = 2**19
 
 _NONE = -1
@@ -91,7 +92,9 @@ class _MergeReplay:
         self._pair_ranks = np.full(len(texts.data), _NONE, np.int32)
         self._positions: dict[int, list[np.ndarray]] = {}
         self._due: list[int] = []
-        self._index(np.flatnonzero(self._next >= 0).astype(np.int32))
+        for start in range(0, len(texts.data), INDEXED_PAIRS):
+            paired = self._next[start : start + INDEXED_PAIRS] >= 0
+            self._index(np.flatnonzero(paired).astype(np.int32) + start)
 
     def run(self) -> pa.ListArray:
         """Apply every merge, and return the ids of each word."""
@@ -105,8 +108,8 @@ class _MergeReplay:
         return arrays.lists(self._tokens[alive], arrays.bounds_of(arrays.sums(alive, self._bounds)))
 
     def _index(self, positions: np.ndarray) -> None:
-        ranks = self._vocabulary.merged(self._tokens[positions], self._tokens[self._next[positions]])
-        self._pair_ranks[positions] = ranks
+        left, right = self._tokens[positions], self._tokens[self._next[positions]]
+        self._pair_ranks[positions] = ranks = self._vocabulary.merged(left, right)
         order = np.argsort(ranks)
         positions, ranks = positions[order], ranks[order]
         bounds = arrays.run_bounds(ranks)
@@ -144,7 +147,8 @@ class _MergeReplay:
         before, after = self._previous[positions], self._next[self._next[positions]]
         made = np.full(len(positions), rank)
         follows_merge = np.append(False, after[:-1] == positions[1:])
-        leftward = self._vocabulary.merged(np.where(follows_merge, rank, self._tokens[before]), made)
+        left = np.where(follows_merge, rank, self._tokens[before])
+        leftward = self._vocabulary.merged(left, made)
         rightward = self._vocabulary.merged(made, self._tokens[after])
         return ((before >= 0) & (leftward >= 0) & (leftward < rank)) | (
             (after >= 0) & (rightward >= 0) & (rightward < rank)
@@ -171,7 +175,8 @@ def encoded(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[slice, pa
         pa.array([split(text or "") for text in texts[rows].to_pylist()], _WORD_LISTS)
         for rows in portions
     ]
-    coded = pa.concat_arrays([portion.values for portion in words]).dictionary_encode()
+    coded = pa.chunked_array([portion.values for portion in words]).dictionary_encode()
+    coded = coded.combine_chunks()
     word_ids = _MergeReplay(vocabulary, coded.dictionary).run()
     offset = 0
     for rows, portion in zip(portions, words):

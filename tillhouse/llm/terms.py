@@ -17,6 +17,7 @@ from tillhouse.llm.texts import (
     Texts,
     Words,
     in_blocks,
+    in_portions,
     repeats_within,
 )
 from tillhouse.scratch import stash
@@ -71,16 +72,23 @@ class TermSet:
         return tuple(map(np.concatenate, zip(*found)))
 
 
+def _tally(terms: np.ndarray, positive: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, ...]:
+    terms, places = np.unique(terms, return_inverse=True)
+    return terms, np.bincount(places, positive).astype(float), np.bincount(places, uses).astype(int)
+
+
+def _portion_tally(portion: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    words = plain_words(portion["text"])
+    distinct = np.flatnonzero(~repeats_within(words.hashes, words.bounds)[0])
+    numbers, terms = map(np.concatenate, zip(*_terms(words, distinct)))
+    beliefs = np.repeat(portion["belief"].to_numpy(), words.counts)[numbers]
+    return _tally(terms.view(np.int64), beliefs, np.ones(len(terms)))
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_blocks(batches, COUNTED_BYTES):
-        words = plain_words(batch["text"])
-        distinct = np.flatnonzero(~repeats_within(words.hashes, words.bounds)[0])
-        numbers, terms = map(np.concatenate, zip(*_terms(words, distinct)))
-        beliefs = np.repeat(batch["belief"].to_numpy(), words.counts)[numbers]
-        terms, places = np.unique(terms, return_inverse=True)
-        positive = np.bincount(places, beliefs).astype(float)
-        columns = {"term": terms.view(np.int64), "positive": positive, "uses": np.bincount(places)}
-        yield pa.record_batch(columns)
+    for block in in_blocks(batches, COUNTED_BYTES):
+        partial = map(np.concatenate, zip(*map(_portion_tally, in_portions([block]))))
+        yield pa.record_batch(list(_tally(*partial)), ["term", "positive", "uses"])
 
 
 def telling_terms(examples: DataFrame) -> TermSet:

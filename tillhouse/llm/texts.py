@@ -50,6 +50,7 @@ def in_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Recor
         if filled >= size:
             block, held, filled = pa.concat_batches(held), [], 0
             yield block
+            pa.default_memory_pool().release_unused()
     if held:
         yield pa.concat_batches(held)
 

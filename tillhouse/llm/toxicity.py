@@ -96,7 +96,8 @@ def _without_copies(sample: DataFrame) -> DataFrame:
         for row in least:
             shingles = arrays.mix(shingles)
             np.minimum.at(row, arrays.owners(bounds), shingles)
-        return arrays.lists(least.T.ravel().view(np.int64), COPY_HASHES * np.arange(len(column) + 1))
+        per_text = COPY_HASHES * np.arange(len(column) + 1)
+        return arrays.lists(least.T.ravel().view(np.int64), per_text)
 
     # Ranks put labelled examples first, so that a label is not lost to an unlabelled copy.
     rank = "shiftrightunsigned(xxhash64(doc_id, text), 2) - if(label < 0, 0, shiftleft(1L, 62))"
