@@ -15,13 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tillhouse.functions.sql import named, quoted
 from tillhouse.llm import arrays
 from tillhouse.llm import ngram_arrays as ngrams
 from tillhouse.llm.ngram_arrays import ARRAY_COLUMNS, MAX_ORDER, NgramArray
-from tillhouse.llm.texts import in_blocks
+from tillhouse.llm.texts import TextFunction, in_blocks
 from tillhouse.llm.word_ids import UNKNOWN, WordIds
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import union_all
@@ -82,22 +82,31 @@ class KneserNeyModel:
         stored = union_all(*tables)
         return cls(word_ids, stored, order, parts, _discounts(stored, order, len(word_ids.sizes)))
 
-    def score(self, docs: DataFrame, requests_per_task: int = REQUESTS_PER_TASK) -> DataFrame:
+    def score(
+        self,
+        docs: DataFrame,
+        requests_per_task: int = REQUESTS_PER_TASK,
+        measure: TextFunction | None = None,
+    ) -> DataFrame:
         """The rows without their `text`, but with its `log_perplexity` per word, the end included.
 
         A word outside the vocabulary shares the probability of all such words evenly with the
-        others. A language that the model does not know gives NaN.
+        others. A language that the model does not know gives NaN. `measure` is applied to the texts
+        in the same pass, and its result is returned as `measured`.
         """
         scorer = _BlockScorer(self.word_ids, self.order, self.parts, self.discounts)
-        carried = docs.drop("text", "log_perplexity")
+        carried = docs.drop("text", "log_perplexity", "measured")
         rows = docs.select("lang", "text", F.struct(*map(quoted, carried.columns)).alias("row"))
-        block_columns = StructType.fromDDL(_BLOCKS).add("rows", ArrayType(carried.schema))
-        blocks = rows.mapInArrow(scorer.blocks, block_columns)
+        row = StructType(list(carried.schema))
+        if measure:
+            row.add("measured", DataType.fromDDL(measure.result))
+        block_columns = StructType.fromDDL(_BLOCKS).add("rows", ArrayType(row))
+        blocks = rows.mapInArrow(lambda batches: scorer.blocks(batches, measure), block_columns)
         blocks = stash(blocks.withColumn("block", F.monotonically_increasing_id()))
         with released_shuffles(docs.sparkSession):
             requests = blocks.drop("rows").mapInArrow(scorer.requests, _REQUESTS)
             replies = stash(self._replies(requests, requests_per_task))
-        result = StructType().add("row", carried.schema).add("log_perplexity", "double")
+        result = StructType().add("row", row).add("log_perplexity", "double")
         answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
         scored = answered.applyInArrow(lambda block, told: scorer.interpolate(block, told), result)
         return scored.select("row.*", "log_perplexity")
@@ -176,11 +185,17 @@ class _BlockScorer:
     parts: int
     discounts: np.ndarray
 
-    def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(
+        self, batches: Iterator[pa.RecordBatch], measure: TextFunction | None
+    ) -> Iterator[pa.RecordBatch]:
         """Many documents as one row, with their words as ids."""
         for batch in in_blocks(batches, BLOCK_BYTES):
             words, bounds, languages = self.word_ids.of(batch)
-            columns = {"languages": languages, "lengths": np.diff(bounds), "rows": batch["row"]}
+            rows = batch["row"]
+            if measure:
+                fields = [*rows.flatten(), measure.of(batch["text"])]
+                rows = pa.StructArray.from_arrays(fields, [*rows.type.names, "measured"])
+            columns = {"languages": languages, "lengths": np.diff(bounds), "rows": rows}
             whole = {name: arrays.lists(own, [0, len(batch)]) for name, own in columns.items()}
             yield pa.record_batch({"words": [ngrams.pack(words)], **whole})
 
@@ -203,11 +218,12 @@ class _BlockScorer:
         words, bounds, languages = _contents(block)
         chances = np.repeat(1 / self.word_ids.sizes[languages], np.diff(bounds))
         for n in range(1, self.order + 1):
-            coded = pa.array(ngrams.ngram_hashes(words, bounds, languages, n)).dictionary_encode()
+            hashes = ngrams.ngram_hashes(words, bounds, languages, n)
+            hashes, places = np.unique(hashes, return_inverse=True)
             own = replies.filter(pc.equal(replies["n"], n)).sort_by("part")["counts"].to_pylist()
-            shares, weights = self._smoothed(coded.dictionary.to_numpy(), own, self.discounts[n])
-            places = coded.indices.to_numpy()
-            chances = shares[places] + weights[places] * chances
+            shares, weights = self._smoothed(hashes, own, self.discounts[n])
+            chances *= weights[places]
+            chances += shares[places]
         unknown = arrays.sums(words == UNKNOWN, bounds)
         spelling = unknown * np.log(self.word_ids.unknown_words[languages])
         surprise = (spelling - arrays.sums(np.log(chances), bounds)) / np.diff(bounds)

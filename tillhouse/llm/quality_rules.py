@@ -101,8 +101,8 @@ def apply_quality_rules(
     counts = TextFunction(_counts, ", ".join(f"{name} bigint" for name in COUNTS))
     base_failed = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
     scored = stash(
-        model.score(docs.select("doc_id", "lang", "text", counts("text").alias("counts")))
-        .select("doc_id", "lang", "counts.*", "log_perplexity")
+        model.score(docs.select("doc_id", "lang", "text"), measure=counts)
+        .select("doc_id", "lang", "measured.*", "log_perplexity")
         .selectExpr("*", f"{base_failed} AS base_failed")
     )
     sound = scored.where("NOT base_failed AND NOT isnan(log_perplexity)")
