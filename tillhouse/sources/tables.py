@@ -47,9 +47,10 @@ def _may_hold(rows: DataFrame, keys: DataFrame) -> DataFrame:
     key = F.col(quoted(keys.columns[0]))
     if keys.dtypes[0][1] not in ("int", "bigint", "string"):
         return rows
-    if len(listed := keys.select(key).take(LISTED_KEYS + 1)) <= LISTED_KEYS:
-        return rows.where(key.isin([value for (value,) in listed if value is not None]))
-    return rows.where(key.between(*keys.select(F.min(key), F.max(key)).first()))
+    count, low, high = keys.select(F.count(key), F.min(key), F.max(key)).first()
+    if count > LISTED_KEYS:
+        return rows.where(key.between(low, high))
+    return rows.where(key.isin(keys.select(F.collect_set(key)).first()[0]))
 
 
 class Table:
