@@ -67,7 +67,7 @@ def test_after_a_stopped_and_repeated_load_all_figures_agree(spark, warehouse, e
     assert_rows(control_totals(warehouse), exported)
     accounts = records(spark, "customer", account("9", "New"), account("#", "Nameless"))
     orders = records(spark, "transaction", order("a", 1, 10, "2024-02-26T00:00:00Z", "Refunded"))
-    with stop_at_move(2, inside="silver/transactions") as stop:
+    with stop_at_move(1, inside="silver/transactions") as stop:
         apply_delivery(warehouse, accounts, orders, AS_OF)
     assert stop.happened
     for _ in range(2):

@@ -75,6 +75,27 @@ def test_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     assert len(before & set(table.read().inputFiles())) == 3
 
 
+def test_the_cost_of_merges_follows_their_batches(spark, tmp_path):
+    def ones(start: int, end: int):
+        return spark.range(start, end, numPartitions=1).selectExpr("id", "1L AS amount")
+
+    def sizes() -> dict:
+        return {file: file.stat().st_size for file in (tmp_path / "things").glob("*.parquet")}
+
+    ones(0, 100_000).write.option("maxRecordsPerFile", 5000).parquet(f"{tmp_path}/things")
+    table = Table(spark, f"{tmp_path}/things", cluster_by=["id"])
+    for start in range(0, 100_000, 5000):
+        before = sizes()
+        with stop_at_move(6) as stop:
+            table.merge(ones(start, start + 3), ["id"], summed)
+        written = sum(size for file, size in sizes().items() if file not in before)
+        assert not stop.happened and written < sum(before.values()) / 15
+    with stop_at_move(4) as stop:
+        table.merge(ones(0, 100_000), ["id"], summed)
+    assert not stop.happened
+    assert_rows(table.read().groupBy("amount").count(), [(2, 99_940), (3, 60)])
+
+
 def test_partial_writes_refuse_new_columns(spark, tmp_path):
     table = Table(spark, str(tmp_path / "things"))
     table.overwrite(spark.range(1))

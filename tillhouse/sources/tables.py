@@ -17,6 +17,8 @@ from tillhouse.sources.staging import Staging
 # A partial rewrite that meets more than a few files this small gathers them into larger ones.
 FEW_FILES = 4
 SMALL_FILE_BYTES = 2**20
+# A rewrite of this share of a table takes the rest along, and swaps the folder instead of files.
+WHOLE_SHARE = 0.9
 # Up to so many keys are pushed into the scan one by one; of more, only their range.
 LISTED_KEYS = 200
 FORMATS = ("parquet", "orc")
@@ -190,12 +192,13 @@ class Table:
     ) -> None:
         """Write anew only the files that hold one of the keys; of others, read keys at most."""
         files = self._files_holding(keys)
-        paths = [f"{self.path}/{file}" for file in files]
+        whole = sum(files.values()) >= WHOLE_SHARE * self._storage.total_size(self.path)
+        paths = [self.path] if whole else [f"{self.path}/{file}" for file in files]
         touched = Facts(self._load(paths) if paths else self.read().limit(0), keys.columns)
         rows = union_all(touched.join(keys, "left_anti"), change(touched.join(keys, "left_semi")))
         if len(files) > FEW_FILES and sum(files.values()) < SMALL_FILE_BYTES * len(files):
             rows = rows.hint("rebalance")
-        self._write(rows, replaces=list(files), name=name)
+        self._write(rows, replaces=None if whole else list(files), name=name)
 
     def _write(
         self, rows: DataFrame, replaces: list[str] | None = None, name: str | None = None
