@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 
 from tillhouse.llm import arrays
@@ -34,10 +35,10 @@ BUCKETS_PER_SHARD = 2
 # A bucket weeds out equal pieces whenever it has received so many more.
 PIECES_AT_ONCE = 2**18
 
-# A piece holds `windows` windows from byte `start` of its shard. Once it is known to be a repeat
-# as a whole, it travels on without its bytes.
+# A piece holds `windows` windows from byte `start` of its shard. One that is `settled`, as a repeat
+# within its own shard, travels without its bytes. Those of the others are compressed together.
 _PIECES = """bucket int, shard array<int>, doc_id array<bigint>, start array<int>,
-    windows array<int>, bytes array<binary>"""
+    windows array<int>, settled array<boolean>, bytes binary"""
 _REPEATS = "shard int, start array<int>, windows array<int>"
 _RESULT = """doc_id bigint, n_bytes bigint, n_removed bigint,
     spans array<struct<start: bigint, end: bigint>>, kept binary"""
@@ -68,7 +69,7 @@ def remove_repeated_substrings(
     def pieces(rows: pa.Table, replies: pa.Table) -> pa.Table:
         found = _Shard(rows, min_bytes).shared_pieces(replies, hot_documents)
         bucket = bucket_of(found["key"].to_numpy(), buckets)
-        return arrays.nested(found.drop_columns("key").append_column("bucket", [bucket]), "bucket")
+        return _parcels(found.drop_columns("key").append_column("bucket", [bucket]))
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _bucket_repeats(batches, min_bytes):
@@ -101,9 +102,21 @@ def _window_anchors(data: np.ndarray, window: int) -> np.ndarray:
     return least
 
 
-def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+def _parcels(pieces: pa.Table) -> pa.Table:
+    """The pieces as one row per bucket."""
+    needed = pc.if_else(pieces["settled"], b"", pieces["bytes"])
+    rows = arrays.nested(pieces.drop_columns("bytes").append_column("bytes", needed), "bucket")
+    compress = zstandard.ZstdCompressor().compress
+    packed = pa.array(map(compress, pc.binary_join(rows["bytes"], b"").to_pylist()), pa.binary())
+    return rows.drop_columns("bytes").append_column("bytes", packed)
+
+
+def _opened(parcels: pa.RecordBatch, window: int) -> pa.Table:
+    """The pieces in some `_parcels`."""
+    pieces = arrays.unnested(parcels.drop_columns("bytes"), "bucket")
+    sizes = np.where(pieces["settled"].to_numpy(), 0, pieces["windows"].to_numpy() + window - 1)
+    data = b"".join(map(zstandard.ZstdDecompressor().decompress, parcels["bytes"].to_pylist()))
+    return pieces.append_column("bytes", arrays.binaries(data, arrays.bounds_of(sizes)))
 
 
 def _later_copies(pieces: pa.Table) -> np.ndarray:
@@ -128,7 +141,8 @@ class _Shard:
         data, bounds = self._texts.data, self._texts.bounds
         reach = self._window - 1
         # From each even border to the next, windows lie within one text.
-        borders = np.column_stack([bounds[:-1], np.maximum(bounds[:-1], bounds[1:] - reach)]).ravel()
+        last_windows = np.maximum(bounds[:-1], bounds[1:] - reach)
+        borders = np.column_stack([bounds[:-1], last_windows]).ravel()
         runs = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
         for offset in range(0, len(data) - reach, WINDOWS_AT_ONCE):
             anchors = _window_anchors(data[offset : offset + WINDOWS_AT_ONCE + reach], self._window)
@@ -161,8 +175,7 @@ class _Shard:
             np.concatenate([starts[shared], singles]),
             np.concatenate([windows[shared], np.ones_like(singles)]),
         ).append_column("key", [np.concatenate([anchors[shared], own_hashes])])
-        remaining = pc.if_else(_later_copies(pieces), None, pieces["bytes"])
-        return pieces.drop_columns("bytes").append_column("bytes", remaining)
+        return pieces.append_column("settled", [_later_copies(pieces)])
 
     def _pieces(self, starts: np.ndarray, windows: np.ndarray) -> pa.Table:
         sizes = windows + self._window - 1
@@ -177,7 +190,7 @@ class _Shard:
                 "doc_id": doc_ids[np.searchsorted(self._texts.bounds, starts, "right") - 1],
                 "start": starts.astype(np.int32),
                 "windows": windows.astype(np.int32),
-                "bytes": _binary(np.concatenate(data), arrays.bounds_of(sizes)),
+                "bytes": arrays.binaries(np.concatenate(data), arrays.bounds_of(sizes)),
             }
         )
 
@@ -205,7 +218,7 @@ class _Shard:
                 "n_bytes": np.diff(bounds),
                 "n_removed": removed,
                 "spans": arrays.lists(spans, span_bounds),
-                "kept": _binary(kept, arrays.bounds_of(np.diff(bounds) - removed)),
+                "kept": arrays.binaries(kept, arrays.bounds_of(np.diff(bounds) - removed)),
             }
         )
 
@@ -218,9 +231,9 @@ def _bucket_repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
     """
     held, weeded = [], 0
     for batch in batches:
-        pieces = arrays.unnested(batch, "bucket")
-        yield pieces.filter(pieces["bytes"].is_null())
-        held.append(pieces.filter(pieces["bytes"].is_valid()))
+        pieces = _opened(batch, window)
+        yield pieces.filter(pieces["settled"])
+        held.append(pieces.filter(pc.invert(pieces["settled"])))
         if sum(map(len, held)) > weeded + PIECES_AT_ONCE:
             pieces = pa.concat_tables(held)
             copies = _later_copies(pieces)
