@@ -1,7 +1,7 @@
 """Reject documents by simple counts, and by a perplexity that is unusual for their language.
 
 Text above its language's band is gibberish or in another language. Text below it is boilerplate or
-repetition. The bands come from the corpus itself, so no labels or reference texts are needed.
+repetition. The bands come from the corpus itself, so no labels or curated texts are needed.
 """
 
 import numpy as np
