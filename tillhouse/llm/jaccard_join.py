@@ -211,8 +211,15 @@ def _join_tile(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
 
 def _components(sets: DataFrame, linked: DataFrame) -> DataFrame:
     """Each set's digest with its `group`, `component_id` and the `n_links` of each copy."""
-    forest = linked.where("set_id != root_id").selectExpr("set_id AS a", "root_id AS b").distinct()
-    groups = connected_components(forest).selectExpr("node AS set_id", "group")
+    # A set has a root in each of its tiles. Tying those to the least of them leaves about one edge
+    # per set, since sets of one family have the same roots.
+    forest = (
+        linked.groupBy("set_id")
+        .agg(*named(roots="collect_set(root_id)"))
+        .selectExpr("explode(array_append(roots, set_id)) AS a", "array_min(roots) AS b")
+        .where("a != b")
+    )
+    groups = connected_components(forest.distinct()).selectExpr("node AS set_id", "group")
     link_counts = linked.groupBy("set_id").agg(*named(n_links="sum(n_links)"))
     placed = stash(
         sets.select("set_id", *_DIGEST, "least_id", "copies")
