@@ -3,6 +3,11 @@
 Operators that look at every shingle or substring cannot afford a row for each. They exchange
 arrays instead, addressed from shard to hash bucket and back. Spark shuffles the texts once and
 reuses that shuffle for every visit to the shards in the same plan.
+
+There are as many buckets as shards, so in a very large corpus each array would hold a single key,
+and a frequent key would bring its bucket a row from every shard. Counts then travel through
+*relays*, each of which adds up one range of keys for a team of shards. No shard, relay or bucket
+deals with more partners than the square root of the number of shards.
 """
 
 import math
@@ -10,7 +15,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
@@ -24,6 +29,13 @@ SHARD_BYTES = 4 * 2**20
 SHARDS_PER_CORE = 4
 # Counts travel back as one byte each: their logarithm in so many steps per doubling.
 GRADES_PER_DOUBLING = 3
+# So many shards report straight to the buckets. More of them go through relays.
+DIRECT_SHARDS = 2**14
+
+_GRADES = "shard int, bucket int, grades array<tinyint>"
+_KEY_TYPES = {"int": np.int32, "bigint": np.int64}
+# Distinct keys in rising order, and their counts.
+_Counts = tuple[np.ndarray, np.ndarray]
 
 
 def grade(count: np.ndarray | int) -> np.ndarray:
@@ -42,12 +54,57 @@ def grades_of(keys: np.ndarray, replies: pa.Table) -> np.ndarray:
     return grades[np.unique(keys, return_inverse=True)[1]]
 
 
+def _reports(
+    senders: GroupedData,
+    sender: str,
+    count: Callable[[pa.Table], _Counts],
+    buckets: int,
+    key_type: str,
+) -> DataFrame:
+    """Each sender's counts as one row per bucket, with the sender's number as its `shard`."""
+
+    def report(rows: pa.Table) -> pa.Table:
+        keys, counts = count(rows)
+        bucket = bucket_of(keys, buckets)
+        bounds = arrays.run_bounds(bucket)
+        return pa.table(
+            {
+                "shard": pa.repeat(rows[sender][0], len(bounds) - 1),
+                "bucket": bucket[bounds[:-1]],
+                "keys": arrays.lists(keys.astype(_KEY_TYPES[key_type]), bounds),
+                "counts": arrays.lists(counts.astype(np.int32), bounds),
+            }
+        )
+
+    columns = f"shard int, bucket int, keys array<{key_type}>, counts array<int>"
+    return senders.applyInArrow(report, columns)
+
+
+def _replies(reports: pa.Table, grades: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    return reports.select(["shard", "bucket"]).append_column("grades", arrays.lists(grades, bounds))
+
+
 def _grade_bucket(reports: pa.Table) -> pa.Table:
     keys, bounds = arrays.flattened(reports["keys"])
     counts, _ = arrays.flattened(reports["counts"])
     places = np.unique(keys, return_inverse=True)[1]
-    grades = grade(np.bincount(places, counts))[places]
-    return reports.select(["shard", "bucket"]).append_column("grades", arrays.lists(grades, bounds))
+    return _replies(reports, grade(np.bincount(places, counts))[places], bounds)
+
+
+def _graded(reports: DataFrame) -> DataFrame:
+    return reports.groupBy("bucket").applyInArrow(_grade_bucket, _GRADES)
+
+
+def _team_counts(reports: pa.Table) -> _Counts:
+    keys, _ = arrays.flattened(reports["keys"])
+    counts, _ = arrays.flattened(reports["counts"])
+    distinct, places = np.unique(keys.view(np.uint64), return_inverse=True)
+    return distinct, np.minimum(np.bincount(places, counts), np.iinfo(np.int32).max)
+
+
+def _pass_back(reports: pa.Table, replies: pa.Table) -> pa.Table:
+    keys, bounds = arrays.flattened(reports["keys"])
+    return _replies(reports, grades_of(keys.view(np.uint64), replies), bounds)
 
 
 class Shards:
@@ -78,25 +135,17 @@ class Shards:
         32 bits tell keys apart. A count can therefore be too high, though alike for all shards,
         but never too low.
         """
-        buckets = self.count
-
-        def report(shard: pa.Table) -> pa.Table:
-            keys, counts = np.unique(keys_of(shard), return_counts=True)
-            bucket = bucket_of(keys, buckets)
-            bounds = arrays.run_bounds(bucket)
-            return pa.table(
-                {
-                    "shard": pa.repeat(shard["shard"][0], len(bounds) - 1),
-                    "bucket": bucket[bounds[:-1]],
-                    "keys": arrays.lists(keys.astype(np.int32), bounds),
-                    "counts": arrays.lists(counts.astype(np.int32), bounds),
-                }
-            )
-
-        return (
-            self._shards.applyInArrow(
-                report, "shard int, bucket int, keys array<int>, counts array<int>"
-            )
-            .groupBy("bucket")
-            .applyInArrow(_grade_bucket, "shard int, bucket int, grades array<tinyint>")
+
+        def count(shard: pa.Table) -> _Counts:
+            return np.unique(keys_of(shard), return_counts=True)
+
+        if self.count <= DIRECT_SHARDS:
+            return _graded(_reports(self._shards, "shard", count, self.count, "int"))
+        team = math.isqrt(self.count - 1) + 1
+        relays = (
+            _reports(self._shards, "shard", count, team, "bigint")
+            .selectExpr("*", f"shard - shard % {team} + bucket AS relay")
+            .groupBy("relay")
         )
+        replies = _graded(_reports(relays, "relay", _team_counts, team**2, "int"))
+        return relays.cogroup(replies.groupBy("shard")).applyInArrow(_pass_back, _GRADES)
