@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import ascii_lower, documents, edited, odd_rows, prose, sentence, words_of
 from tests.support import assert_rows, tuples
-from tillhouse.llm import arrays
+from tillhouse.llm import arrays, jaccard_join
 from tillhouse.llm.jaccard_join import near_duplicate_groups, one_per_group
 from tillhouse.llm.set_skipping import Answers
 
@@ -54,6 +54,30 @@ def test_matches_brute_force(spark, cluster_like, width, percent, tile):
     assert_rows(result, brute_force(rows, width, percent))
 
 
+def test_components_are_the_same_without_counting_links(spark, monkeypatch):
+    # With a part for each set, neighbouring parts miss most links.
+    monkeypatch.setattr(jaccard_join, "CROWDED_PARTS", 2)
+    rows = family_corpus()
+    result = near_duplicate_groups(documents(spark, rows), tile_shingles=400, count_links=False)
+    assert_rows(result, [row[:3] for row in brute_force(rows, 5, 80)])
+
+
+def test_a_large_family_travels_a_few_times_unless_links_are_counted(spark, monkeypatch):
+    rng = random.Random(3)
+    ancestor, sent, tiles_of = prose(rng, 8), [], jaccard_join._tiles
+
+    def counted(*arguments):
+        tiles = tiles_of(*arguments)
+        sent.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    docs = documents(spark, [(key, f"{ancestor} copy{key}") for key in range(1000)])
+    result = near_duplicate_groups(docs, tile_shingles=10_000, count_links=False)
+    assert_rows(result.groupBy("component_id").count(), [(0, 1000)])
+    assert sum(sent) <= 3 * 1000
+
+
 def test_similarity_equal_to_the_threshold_links(spark):
     def text(stem: str, length: int) -> str:
         return " ".join(f"{stem}{number}" for number in range(length + 3))

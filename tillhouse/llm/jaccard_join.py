@@ -8,6 +8,11 @@
 4. Join each leader's sets by `set_skipping`, in tiles of bounded size. A pair belongs to the
    leader of the first shingle that it shares, so it is found exactly once.
 5. Tiles return link counts and a spanning forest, never the pairs. The forests give the components.
+
+Counting every link takes all tiles of a leader, whose number grows with the square of its sets.
+Components alone need fewer. A *crowded* leader first joins only neighbouring parts, which ties a
+family of near copies together. Further links within its largest component could change nothing, so
+only the sets outside of that are then joined with all others.
 """
 
 from fractions import Fraction
@@ -36,6 +41,8 @@ TILE_SHINGLES = 2**19
 MAX_SHRINKAGE = 8
 # Every set counts for so many more, which also bounds the number of sets in a tile.
 SET_SHINGLES = 384
+# A leader whose sets fill more parts than this is crowded.
+CROWDED_PARTS = 8
 
 _SIGNED = f"""doc_id bigint, {ROW_KEY[0]} bigint, {ROW_KEY[1]} bigint, n_shingles bigint,
     digest_a bigint, digest_b bigint, prefix array<bigint>, text string"""
@@ -49,11 +56,14 @@ def near_duplicate_groups(
     threshold: float = 0.8,
     shard_bytes: int = SHARD_BYTES,
     tile_shingles: int = TILE_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link all documents whose shingle sets reach the Jaccard threshold, and group them.
 
     Returns for each row its `doc_id`, `n_shingles`, `component_id` (the least id that its links
     lead to, its own included) and `n_links` (the number of other rows that it is linked with).
+    Without `count_links` that last column is left out. The components are the same, and the work
+    on a closely linked family grows with its size instead of the square of it.
 
     Words are parted by ASCII white space and compared with A-Z in lower case. A text with fewer
     than `shingle_words` words is one shingle. A null or blank text has none and no links. A
@@ -61,10 +71,11 @@ def near_duplicate_groups(
     links like any other but names no component. Other columns are ignored, and no rows give no
     rows. `shard_bytes` and `tile_shingles` change how the work is spread, never the result.
     """
-    loners, grouped = _join(docs, shingle_words, threshold, shard_bytes, tile_shingles)
-    return grouped.select("doc_id", "n_shingles", "component_id", "n_links").unionByName(
+    loners, grouped = _join(docs, shingle_words, threshold, shard_bytes, tile_shingles, count_links)
+    rows = grouped.select("doc_id", "n_shingles", "component_id", "n_links").unionByName(
         loners.selectExpr("doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links")
     )
+    return rows if count_links else rows.drop("n_links")
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -73,7 +84,7 @@ def one_per_group(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
     The row with the least id stays, and one with a null id only if the group has no other. Among
     rows with that id, a hash of the text decides.
     """
-    _, grouped = _join(docs, shingle_words, threshold, SHARD_BYTES, TILE_SHINGLES)
+    _, grouped = _join(docs, shingle_words, threshold, count_links=False)
     key = f"struct({', '.join(ROW_KEY)})"
     linked = grouped.where("n_links > 0").groupBy("group", "doc_id", *ROW_KEY).count()
     chosen = linked.groupBy("group").agg(
@@ -92,9 +103,17 @@ def one_per_group(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
 
 
 def _join(
-    docs: DataFrame, shingle_words: int, threshold: float, shard_bytes: int, tile_shingles: int
+    docs: DataFrame,
+    shingle_words: int,
+    threshold: float,
+    shard_bytes: int = SHARD_BYTES,
+    tile_shingles: int = TILE_SHINGLES,
+    count_links: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows that their prefix rules out, and all others with their groups."""
+    """The rows that their prefix rules out, and all others with their groups.
+
+    Without `count_links`, `n_links` tells only whether a row has any.
+    """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
     ratio = Fraction(threshold).limit_denominator(10**6)
@@ -115,12 +134,23 @@ def _join(
         )
         .selectExpr("monotonically_increasing_id() AS set_id", "*")
     )
-    linked = stash(
-        _tiles(sets, tile_shingles)
-        .groupBy("leader", "row", "column")
-        .applyInArrow(lambda tile: _join_tile(tile, shingle_words, ratio), _LINKED)
-    )
-    return loners, lookup(candidates.drop("prefix", "text"), _components(sets, linked), _DIGEST)
+
+    def links(seats: DataFrame) -> DataFrame:
+        tiles = _tiles(seats, sets).groupBy("leader", "row", "column")
+        found = tiles.applyInArrow(lambda tile: _join_tile(tile, shingle_words, ratio), _LINKED)
+        with released_shuffles(docs.sparkSession):
+            return stash(found)
+
+    leaders = _Leaders(sets, tile_shingles)
+    linked = links(leaders.all_seats() if count_links else leaders.neighbouring_seats())
+    groups = _groups(linked)
+    if not count_links and leaders.any_crowded():
+        groups = stash(groups)
+        if not (further := links(leaders.remaining_seats(groups))).isEmpty():
+            linked = linked.union(further)
+            groups = _groups(linked)
+    components = _components(sets, linked, groups)
+    return loners, lookup(candidates.drop("prefix", "text"), components, _DIGEST)
 
 
 def _shingle_sets(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -152,37 +182,105 @@ def _sign(rows: pa.Table, replies: pa.Table, width: int, threshold: Fraction) ->
     )
 
 
-def _tiles(sets: DataFrame, tile_shingles: int) -> DataFrame:
-    """Each set once for every tile that needs it, with the prefix entries that its leader owns.
+class _Leaders:
+    """The sets of each leader, dealt into as many parts as they need.
 
-    A leader's sets are dealt into as many parts as they need. Tile (`row`, `column`) joins two.
+    A *seat* is a set under one leader: the prefix entries that the leader has `owned`, the set's
+    `part`, and the `others`, which are the parts that it is to be joined with.
     """
-    entries = sets.selectExpr("set_id", "n_shingles", "posexplode(prefix) AS (entry, shingle)")
-    leaders = (
-        entries.groupBy("shingle")
-        .agg(*named(leader="min(set_id)", holders="count(*)"))
-        .where("holders > 1")
-        .drop("holders")
-    )
-    members = stash(
-        lookup(entries, leaders, "shingle", "inner")
-        .groupBy("leader", "set_id", "n_shingles")
-        .agg(*named(owned="collect_list(entry)"))
-    )
-    weight = f"sum(n_shingles + {SET_SHINGLES})"
-    (total,) = members.selectExpr(f"coalesce({weight}, 0)").first()
-    even_share = total / int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    side = min(tile_shingles, max(even_share, tile_shingles / MAX_SHRINKAGE))
-    parts = f"least(count(*), ceil({weight} / {side}D))"
-    split_groups = members.groupBy("leader").agg(*named(parts=parts)).where("parts > 1")
+
+    def __init__(self, sets: DataFrame, tile_shingles: int):
+        weight = f"n_shingles + {SET_SHINGLES} AS weight"
+        entries = sets.selectExpr("set_id", weight, "posexplode(prefix) AS (entry, shingle)")
+        leaders = (
+            entries.groupBy("shingle")
+            .agg(*named(leader="min(set_id)", holders="count(*)"))
+            .where("holders > 1")
+            .drop("holders")
+        )
+        self._members = stash(
+            lookup(entries, leaders, "shingle", "inner")
+            .groupBy("leader", "set_id", "weight")
+            .agg(*named(owned="collect_list(entry)"))
+        )
+        (total,) = self._members.selectExpr("coalesce(sum(weight), 0)").first()
+        even_share = total / int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._side = min(tile_shingles, max(even_share, tile_shingles / MAX_SHRINKAGE))
+        parts = self._members.groupBy("leader").agg(*named(parts=self._parts_for("true")))
+        self._split = parts.where("parts > 1")
+        self._crowded = parts.where(f"parts > {CROWDED_PARTS}").select("leader")
+
+    def _parts_for(self, condition: str) -> str:
+        """SQL for the number of parts that a leader's sets need which meet the condition."""
+        filled = f"ceil(sum(if({condition}, weight, 0)) / {self._side}D)"
+        return f"least(count_if({condition}), {filled})"
+
+    def _seats(self, others: str) -> DataFrame:
+        return (
+            lookup(self._members, self._split, "leader")
+            .fillna({"parts": 1})
+            .selectExpr("*", "pmod(xxhash64(set_id), parts) AS part")
+            .selectExpr("leader", "set_id", "owned", "part", f"{others} AS others")
+        )
+
+    def any_crowded(self) -> bool:
+        """Whether `neighbouring_seats` leaves any pair of parts out."""
+        return not self._crowded.isEmpty()
+
+    def all_seats(self) -> DataFrame:
+        """Seats that join every part of a leader with every other."""
+        return self._seats(_parts_between("0L", "parts - 1"))
+
+    def neighbouring_seats(self) -> DataFrame:
+        """Like `all_seats`, but the parts of a crowded leader meet only those next to them."""
+        reach = f"if(parts > {CROWDED_PARTS}, 1, parts)"
+        first, last = f"greatest(part - {reach}, 0)", f"least(part + {reach}, parts - 1)"
+        return self._seats(_parts_between(first, last))
+
+    def remaining_seats(self, groups: DataFrame) -> DataFrame:
+        """Seats for all pairs of a crowded leader but those within its heaviest group.
+
+        The *outsiders*, which are not in that group, take the first parts.
+        """
+        members = stash(
+            lookup(self._members, self._crowded, "leader", "left_semi")
+            .join(groups, "set_id", "left")
+            .withColumn("group", F.coalesce("group", "set_id"))
+        )
+        heaviest = (
+            members.groupBy("leader", "group")
+            .agg(*named(weight="sum(weight)"))
+            .groupBy("leader")
+            .agg(*named(heaviest="max_by(group, struct(weight, group))"))
+        )
+        sided = stash(
+            lookup(members, heaviest, "leader", "inner").selectExpr(
+                "leader", "set_id", "owned", "weight", "group != heaviest AS outsider"
+            )
+        )
+        counts = named(outside=self._parts_for("outsider"), inside=self._parts_for("NOT outsider"))
+        parts = sided.groupBy("leader").agg(*counts).where("outside > 0")
+        lot = "xxhash64(set_id)"
+        return lookup(sided, parts, "leader", "inner").selectExpr(
+            "leader",
+            "set_id",
+            "owned",
+            f"if(outsider, pmod({lot}, outside), outside + pmod({lot}, inside)) AS part",
+            f"{_parts_between('0L', 'outside + if(outsider, inside, 0) - 1')} AS others",
+        )
+
+
+def _parts_between(first: str, last: str) -> str:
+    return f"named_struct('first', {first}, 'last', {last})"
+
+
+def _tiles(seats: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each seated set once for every tile that needs it. Tile (`row`, `column`) joins two parts."""
     return (
-        lookup(members.drop("n_shingles"), split_groups, "leader")
-        .fillna({"parts": 1})
-        .join(sets.select("set_id", "copies", "prefix", "text"), "set_id")
-        .selectExpr("*", "pmod(xxhash64(set_id), parts) AS part")
-        .selectExpr("*", "explode(sequence(0, parts - 1)) AS other")
+        seats.join(sets.select("set_id", "copies", "prefix", "text"), "set_id")
+        .selectExpr("*", "explode(sequence(others.first, others.last)) AS other")
         .selectExpr("*", "least(part, other) AS row", "greatest(part, other) AS column")
-        .drop("parts", "other")
+        .drop("others", "other")
     )
 
 
@@ -209,8 +307,8 @@ def _join_tile(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     return linked.filter(n_links > 0)
 
 
-def _components(sets: DataFrame, linked: DataFrame) -> DataFrame:
-    """Each set's digest with its `group`, `component_id` and the `n_links` of each copy."""
+def _groups(linked: DataFrame) -> DataFrame:
+    """The `group` of each `set_id` that has a link."""
     # A set has a root in each of its tiles. Tying those to the least of them leaves about one edge
     # per set, since sets of one family have the same roots.
     forest = (
@@ -219,7 +317,11 @@ def _components(sets: DataFrame, linked: DataFrame) -> DataFrame:
         .selectExpr("explode(array_append(roots, set_id)) AS a", "array_min(roots) AS b")
         .where("a != b")
     )
-    groups = connected_components(forest.distinct()).selectExpr("node AS set_id", "group")
+    return connected_components(forest.distinct()).selectExpr("node AS set_id", "group")
+
+
+def _components(sets: DataFrame, linked: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each set's digest with its `group`, `component_id` and the `n_links` of each copy."""
     link_counts = linked.groupBy("set_id").agg(*named(n_links="sum(n_links)"))
     placed = stash(
         sets.select("set_id", *_DIGEST, "least_id", "copies")
