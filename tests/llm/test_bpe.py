@@ -2,10 +2,10 @@
 
 import random
 import sys
-import unicodedata
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -46,8 +46,8 @@ def test_any_order_of_ranks_gives_the_library_s_ids(tokens, texts):
 
 
 def test_every_assigned_character_is_split_like_the_library_does(vocabulary):
-    characters = map(chr, range(sys.maxunicode + 1))
-    assigned = [c for c in characters if unicodedata.category(c) not in ("Cn", "Cs")]
+    characters = "".join(map(chr, range(sys.maxunicode + 1)))
+    assigned = regex.findall(r"[^\p{Cn}\p{Cs}]", characters)
     texts = [f"{character}'s 1{character}" for character in assigned]
     expected = map(library_encoding(vocabulary).encode_ordinary, texts)
     found = zip(texts, replayed(texts, vocabulary), expected)

@@ -24,10 +24,18 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays
 from tillhouse.llm.texts import Texts, in_blocks, text_portions
 
-# The pattern that cuts texts into words for the 50k byte-level vocabularies. Its letters and
-# numbers are those that the `regex` package knows, so a tokeniser with older Unicode tables may cut
-# the very newest characters differently.
+# The pattern that cuts texts into words for the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The code points of the letters and numbers that came after Unicode 16. The `regex` package knows
+# them, but tiktoken 0.14 does not, and cuts them like symbols.
+NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
 # Merges are replayed over so much text at once.
 REPLAY_BYTES = 8 * 2**20
 # So many pairs enter the index at once, and so many ids are decoded at once.
@@ -36,6 +44,7 @@ DECODED_IDS = 2**19
 
 _NONE = -1
 _WORD_LISTS = pa.list_(pa.binary())
+_NEWER = "[{}]".format(regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", NEWER_CODE_POINTS))
 
 
 class Vocabulary:
@@ -167,14 +176,23 @@ class _MergeReplay:
         self._index(np.concatenate([before[before >= 0], inner]))
 
 
+def _words(texts: pa.Array, pattern: str) -> pa.ListArray:
+    """The matches of the pattern in each text, to which newer characters look like symbols."""
+    texts, splitter, words = texts.fill_null(""), regex.compile(pattern), []
+    for text, is_newer in zip(texts, pc.match_substring_regex(texts, _NEWER).to_pylist()):
+        own = text.as_py()
+        if is_newer:
+            masked = pc.replace_substring_regex(text, _NEWER, "\N{REPLACEMENT CHARACTER}").as_py()
+            words.append([own[word.start() : word.end()] for word in splitter.finditer(masked)])
+        else:
+            words.append(splitter.findall(own))
+    return pa.array(words, _WORD_LISTS)
+
+
 def encoded(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[slice, pa.ListArray]]:
     """Replay the merges once over all the texts, and give their ids a slice of rows at a time."""
-    split = regex.compile(vocabulary.pattern).findall
     portions = list(text_portions(texts))
-    words = [
-        pa.array([split(text or "") for text in texts[rows].to_pylist()], _WORD_LISTS)
-        for rows in portions
-    ]
+    words = [_words(texts[rows], vocabulary.pattern) for rows in portions]
     coded = pa.chunked_array([portion.values for portion in words]).dictionary_encode()
     coded = coded.combine_chunks()
     word_ids = _MergeReplay(vocabulary, coded.dictionary).run()
