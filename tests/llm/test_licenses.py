@@ -1,6 +1,9 @@
 """Licences are found however they are dressed, and not when their terms differ."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from tests.llm.corpus import documents, odd_rows
 from tests.support import assert_rows, frame, tuples
@@ -8,6 +11,7 @@ from tillhouse.llm.known_licenses import TEXTS, read_licenses
 from tillhouse.llm.licenses import scan_licenses
 
 MIT, BSD = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def test_entire_texts(spark):
@@ -24,6 +28,22 @@ def test_entire_texts(spark):
     assert_rows(found, list(enumerate(["MIT", "MIT", "MIT", "BSD-3-Clause", None, None])))
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system has no licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    names = ("Apache-2.0", "GPL-3", "MPL-2.0")
+    apache, gpl, mpl = ((SYSTEM_LICENSES / name).read_text() for name in names)
+    # The copyright holder is made up for the test.
+    texts = [
+        apache.replace("[yyyy] [name of copyright owner]", "2020 Example Ltd"),
+        apache[: apache.index("APPENDIX")],
+        gpl.replace("https:", "http:").replace("\n", "\r\n"),
+        textwrap.indent(mpl.upper(), "# "),
+        apache.replace("royalty-free", "royalty-bearing"),
+    ]
+    found = scan_licenses(documents(spark, list(enumerate(texts)))).select("doc_id", "license_id")
+    assert_rows(found, list(enumerate(["Apache-2.0", "Apache-2.0", "GPL-3.0", "MPL-2.0", None])))
+
+
 def test_notices_on_lines_of_their_own(spark, cluster_like):
     texts = [
         "A story.\nReleased under the MIT licence!\n// SPDX-License-Identifier: Apache-2.0",

@@ -71,6 +71,30 @@ TEXTS = {
     "MIT": _MIT,
 }
 
+# The `license_digests` of the published texts of long licences, by SPDX identifier. One with an
+# appendix after "END OF TERMS AND CONDITIONS" has two, since many copies leave the appendix out.
+DIGESTS = (
+    ("Apache-2.0", "0872d5f29249d3e6a555149f4cc2f8040b9bad1f1862746cf930bf8c9637b589"),
+    ("Apache-2.0", "dba2767b2e5a764d116e7d98d941ad962204cf737e77796bcb6113a606158fde"),
+    ("Artistic-1.0-Perl", "0b2d9a8f02e70510bb78040ef79d0182a1ce0aeaffaab13a274e46e7ec26faa2"),
+    ("CC0-1.0", "06e7a72726f77ea1bb6cde2266878eb83b45a3cff7fe529cb8d9b9f4a9e52188"),
+    ("GFDL-1.2", "e74fc7b564a6a060b01406d178bf8047d1948e418c0afecc4a4f628b5e4110de"),
+    ("GFDL-1.3", "af030cf9d06dc0fc02ed9b70a4be6da4b274e2fe946a622cc398a964015b5723"),
+    ("GPL-1.0", "7322acc694eca8d3f7afe8d8217075356a4a367594faa308e0173f8548438a49"),
+    ("GPL-1.0", "84ce413d19d34006463204be3fa00ed908ee82c70b815f9739e1e016462807d1"),
+    ("GPL-2.0", "d7d70a5bb547336d490619ac3c6e599c9833a73adf9df81d04b5aeb2e780a43f"),
+    ("GPL-2.0", "f9fc899c93bd744c70a0e48c2bc663cb904023ebd364b4db06be4be809ef7119"),
+    ("GPL-3.0", "45edc86f292eec71dbadca392f1f18bdfd5bb6a6282344d9638992b552d27a42"),
+    ("GPL-3.0", "875df70df17167d49eb375b5d7eeec9a3f83e3c2b160e2349a2edf6879c38a64"),
+    ("LGPL-2.0", "4644167a2d957416bb15900d695d3797b4df4f8f93d2849e937cfd165c201f93"),
+    ("LGPL-2.0", "f62dd3f57d2677b01d5d16a02285206a89d25a40d1f8b41f48f3a27ff355ba62"),
+    ("LGPL-2.1", "2e855bfe5e2bed583db38779f30970fccea0c62ee2775519c3e95de135207c40"),
+    ("LGPL-2.1", "ceb95aaf1adefb337fe6c3450256bdb78f977c63191e58fd106b5090a34528fb"),
+    ("LGPL-3.0", "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d"),
+    ("MPL-1.1", "6a2e5fe9aa888137ba68880094f7658663599c6ecb33780114819b143a4e6829"),
+    ("MPL-2.0", "5766bd7420add5715dfdc82f0be976cf7d75a468a2ed566cd62c1dd7c4990200"),
+)
+
 # The full names by which notices and titles refer to licences, by SPDX identifier.
 NAMES = {
     "0BSD": "BSD Zero Clause License",
@@ -119,6 +143,12 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.sql(f"SELECT * FROM VALUES {rows} AS known(license_id, text)")
 
 
+def known_digests(spark: SparkSession) -> DataFrame:
+    """The `license_id` and `digest` of common licences that are too long to spell out here."""
+    rows = ", ".join(f"({literal(name)}, {literal(digest)})" for name, digest in DIGESTS)
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS known(license_id, digest)")
+
+
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The `license_id` and `text` of a folder of `<license_id>.txt` files, such as SPDX's list."""
     return spark.read.text(folder, wholetext=True).selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import named
-from tillhouse.llm.known_licenses import known_licenses
+from tillhouse.llm.known_licenses import known_digests, known_licenses
 from tillhouse.operators.joins import lookup
 
 # Spellings that mean the same in a licence, each with the one that stands for both.
@@ -82,12 +82,17 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame | None = None) -> DataFra
 
     Returns `doc_id`, the `text_digest` of the canonical text, the `license_id` that the text as a
     whole is a copy of (or null), the sorted `licenses` found in either way, and `has_license`.
-    `licenses` is a table of `license_id` and `text`, by default `known_licenses`.
+    `licenses` is a table of `license_id` and `text`; without it, the `known_licenses` and
+    `known_digests` are looked for.
 
     A null text is empty and matches nothing. Rows with the same id, null included, and the same
     canonical text give one row. Other columns are ignored, and no rows give no rows.
     """
-    known = license_digests(known_licenses(docs.sparkSession) if licenses is None else licenses)
+    if licenses is None:
+        spark = docs.sparkSession
+        known = license_digests(known_licenses(spark)).unionByName(known_digests(spark))
+    else:
+        known = license_digests(licenses)
     candidates = (
         docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
         .selectExpr("*", "sha2(array_join(lines, ''), 256) AS text_digest")
