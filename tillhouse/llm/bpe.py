@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
+from tillhouse.llm.memory import release_memory
 from tillhouse.llm.texts import Texts, in_blocks, text_portions
 
 # The pattern that cuts texts into words for the 50k byte-level vocabularies.
@@ -191,16 +192,18 @@ def _words(texts: pa.Array, pattern: str) -> pa.ListArray:
 
 def encoded(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[slice, pa.ListArray]]:
     """Replay the merges once over all the texts, and give their ids a slice of rows at a time."""
-    portions = list(text_portions(texts))
-    words = [_words(texts[rows], vocabulary.pattern) for rows in portions]
-    coded = pa.chunked_array([portion.values for portion in words]).dictionary_encode()
-    coded = coded.combine_chunks()
-    word_ids = _MergeReplay(vocabulary, coded.dictionary).run()
-    offset = 0
-    for rows, portion in zip(portions, words):
-        ids = word_ids.take(coded.indices[offset : offset + len(portion.values)])
-        offset += len(portion.values)
-        yield rows, pa.ListArray.from_arrays(ids.offsets.take(portion.offsets), ids.values)
+    portions, word_bounds, coded = list(text_portions(texts)), [], []
+    for rows in portions:
+        words = _words(texts[rows], vocabulary.pattern)
+        word_bounds.append(words.offsets)
+        coded.append(words.values.dictionary_encode())
+    coded = pa.chunked_array(coded).unify_dictionaries().chunks
+    release_memory()
+    word_ids = _MergeReplay(vocabulary, coded[0].dictionary).run()
+    release_memory()
+    for rows, bounds, words in zip(portions, word_bounds, coded, strict=True):
+        ids = word_ids.take(words.indices)
+        yield rows, pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 
 
 def encode(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.documents import ROW_KEY, keyed
+from tillhouse.llm.memory import release_memory
 from tillhouse.llm.texts import ROW_BYTES
 
 # A task needs about 40 times this in memory. Larger shards exchange fewer and longer arrays, so
@@ -65,6 +66,7 @@ def _reports(
 
     def report(rows: pa.Table) -> pa.Table:
         keys, counts = count(rows)
+        release_memory()
         bucket = bucket_of(keys, buckets)
         bounds = arrays.run_bounds(bucket)
         return pa.table(
@@ -125,7 +127,13 @@ class Shards:
         self, findings: DataFrame, apply: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Apply a function to each shard's documents and the findings with its `shard` number."""
-        return self._shards.cogroup(findings.groupBy("shard")).applyInArrow(apply, schema)
+
+        def visited(rows: pa.Table, found: pa.Table) -> pa.Table:
+            result = apply(rows, found)
+            release_memory()
+            return result
+
+        return self._shards.cogroup(findings.groupBy("shard")).applyInArrow(visited, schema)
 
     def key_grades(self, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Findings that tell each shard, by `grades_of`, in how many documents its keys occur.

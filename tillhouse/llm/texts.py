@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
+from tillhouse.llm.memory import release_memory
 
 # So much text is worked on at once that the arrays derived from it stay in the processor's cache.
 PORTION_BYTES = 2**20
@@ -39,6 +40,7 @@ def in_portions(
     """The same rows in batches with at most about `limit` bytes of `text` each."""
     for batch in batches:
         yield from (batch[portion] for portion in text_portions(batch["text"], limit))
+    release_memory()
 
 
 def in_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -50,9 +52,11 @@ def in_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Recor
         if filled >= size:
             block, held, filled = pa.concat_batches(held), [], 0
             yield block
-            pa.default_memory_pool().release_unused()
+            release_memory()
     if held:
-        yield pa.concat_batches(held)
+        block, held = pa.concat_batches(held), []
+        yield block
+        release_memory()
 
 
 class TextFunction(NamedTuple):
@@ -68,7 +72,9 @@ class TextFunction(NamedTuple):
     def __call__(self, text: Column | str) -> Column:
         @F.arrow_udf(self.result)
         def over_texts(texts: pa.Array) -> pa.Array:
-            return self.of(texts)
+            values = self.of(texts)
+            release_memory()
+            return values
 
         return over_texts(text)
 
