@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,30 @@ def test_perplexities_of_seen_and_unseen_texts(spark, cluster_like, monkeypatch,
     assert found == pytest.approx(expected, rel=1e-9)
 
 
+def test_words_seen_twice_keep_their_identity_in_a_large_vocabulary(spark, cluster_like):
+    # These 70,000 words are made up for the test, and each occurs twice.
+    texts = [" ".join(f"w{100 * text + place}" for place in range(100)) for text in range(700)] * 2
+    texts += ["a few words that occur once"]
+    model = KneserNeyModel.fit(frame(spark, SCHEMA, [(0, text, "aa") for text in texts]))
+    backwards = " ".join(reversed(texts[699].split()))
+    asked = [texts[699], backwards, texts[0], "qq zz xx", "w69903 w5 once w69901"]
+    scored = model.score(frame(spark, SCHEMA, [(*row, "aa") for row in enumerate(asked)]))
+    found = [value for _, value in sorted(tuples(scored.select("doc_id", "log_perplexity")))]
+    assert found[0] < found[1]
+    assert found == pytest.approx([*map(TextbookModel(texts, 3).log_perplexity, asked)], rel=1e-9)
+
+
+def test_ngrams_of_very_large_ids_stay_apart():
+    ids = np.array([0, 1, 2**16, 2**31, 2**32 + 1, 2**40])
+    grams = np.random.default_rng(1).choice(ids, (4, 2000))
+    (array,) = ngram_arrays.NgramArray.read(ngram_arrays.count(grams, 3, 1))
+    expected, counts = np.unique(grams, axis=1, return_counts=True)
+    assert np.array_equal(array.grams, expected) and np.array_equal(array.counts, counts)
+    trie = ngram_arrays.Trie(array.grams)
+    assert np.array_equal(array.grams[:, trie.find(grams)[1]], grams)
+    assert (trie.find(grams + [[0], [0], [0], [2**40 + 2]])[1] == -1).all()
+
+
 def test_counts_and_base_rules_on_odd_rows(spark):
     rng = random.Random(2)
     nine, filler = "a b c d e f g h i", [f"w{number}" for number in range(42)]

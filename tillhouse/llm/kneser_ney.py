@@ -1,7 +1,7 @@
 """An interpolated, modified Kneser-Ney word model per language (Chen and Goodman, 1998).
 
 Spark counts every n-gram of the corpus, and none is pruned. The model grows with the corpus, so it
-is never broadcast: it is a table of sorted hash arrays. To be scored, blocks of documents send
+is never broadcast: it is a table of sorted arrays. To be scored, blocks of documents send
 their distinct n-grams to those arrays, where binary search finds the counts to interpolate.
 """
 
@@ -20,12 +20,13 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from tillhouse.functions.sql import named, quoted
 from tillhouse.llm import arrays
 from tillhouse.llm import ngram_arrays as ngrams
-from tillhouse.llm.ngram_arrays import ARRAY_COLUMNS, MAX_ORDER, NgramArray
+from tillhouse.llm.memory import release_memory
+from tillhouse.llm.ngram_arrays import ARRAY_COLUMNS, MAX_ORDER, NgramArray, Trie
 from tillhouse.llm.texts import TextFunction, in_blocks
-from tillhouse.llm.word_ids import UNKNOWN, WordIds
+from tillhouse.llm.word_ids import BLOCK_COLUMNS, UNKNOWN, WordIds, as_block, contents, languages_of
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import union_all
-from tillhouse.scratch import released_shuffles, stash
+from tillhouse.scratch import brief_stash, released_shuffles, stash
 
 # Each array holds the n-grams of about so many words of the corpus.
 WORDS_PER_ARRAY = 2**22
@@ -36,8 +37,7 @@ REQUESTS_PER_TASK = 2**23
 # The discounts of counts 1, 2 and more where a language has too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_BLOCKS = "words binary, languages array<bigint>, lengths array<bigint>"
-_REQUESTS = "block bigint, n bigint, part bigint, size bigint, hashes binary"
+_REQUESTS = "block bigint, n bigint, part bigint, size bigint, grams binary"
 _REPLIES = "block bigint, n bigint, part bigint, counts binary"
 
 
@@ -59,26 +59,31 @@ class KneserNeyModel:
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"the order must lie between 1 and {MAX_ORDER}")
 
+        def as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (as_block(batch, languages) for batch in in_blocks(batches, BLOCK_BYTES))
+
         def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in in_blocks(batches, BLOCK_BYTES):
-                hashes = ngrams.ngram_hashes(*word_ids.of(block), order)
-                yield from ngrams.count(hashes, order, parts)
+            for block in _one_by_one(batches):
+                yield from ngrams.count(ngrams.of_words(*contents(block), order), order, parts)
 
         def continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """A lower order counts how many different n-grams end in each of its own."""
-            for n, _, hashes, _ in NgramArray.read(batches):
-                yield from ngrams.count(hashes & ~(0xFFFF << 16 * (n - 1)), n - 1, parts)
+            for n, _, grams, _ in NgramArray.read(batches):
+                yield from ngrams.count(np.delete(grams, 1, axis=0), n - 1, parts)
+
+        def totals(partial: DataFrame) -> DataFrame:
+            return stash(partial.groupBy("part").applyInArrow(ngrams.add_up, ARRAY_COLUMNS))
 
         spark, texts = docs.sparkSession, docs.select("lang", "text")
         with released_shuffles(spark):
-            word_ids = WordIds.fit(texts)
-            needed = math.ceil(word_ids.total_words / words_per_array)
-            parts = max(needed, spark.sparkContext.defaultParallelism)
-            tables, partial = [], texts.mapInArrow(occurrences, ARRAY_COLUMNS)
-            for _ in range(order):
-                totals = partial.groupBy("part").applyInArrow(ngrams.add_up, ARRAY_COLUMNS)
-                tables.append(stash(totals))
-                partial = tables[-1].mapInArrow(continuations, ARRAY_COLUMNS)
+            languages = languages_of(texts)
+            with brief_stash(_numbered(texts.mapInArrow(as_blocks, BLOCK_COLUMNS))) as blocks:
+                word_ids = WordIds.fit(blocks, languages)
+                needed = math.ceil(word_ids.total_words / words_per_array)
+                parts = max(needed, spark.sparkContext.defaultParallelism)
+                tables = [totals(word_ids.translate(blocks).mapInArrow(occurrences, ARRAY_COLUMNS))]
+            for _ in range(order - 1):
+                tables.append(totals(tables[-1].mapInArrow(continuations, ARRAY_COLUMNS)))
         stored = union_all(*tables)
         return cls(word_ids, stored, order, parts, _discounts(stored, order, len(word_ids.sizes)))
 
@@ -94,16 +99,20 @@ class KneserNeyModel:
         others. A language that the model does not know gives NaN. `measure` is applied to the texts
         in the same pass, and its result is returned as `measured`.
         """
-        scorer = _BlockScorer(self.word_ids, self.order, self.parts, self.discounts)
+        ids = self.word_ids
+        scorer = _BlockScorer(
+            ids.languages, ids.sizes, ids.unknown_words, self.order, self.parts, self.discounts
+        )
         carried = docs.drop("text", "log_perplexity", "measured")
         rows = docs.select("lang", "text", F.struct(*map(quoted, carried.columns)).alias("row"))
         row = StructType(list(carried.schema))
         if measure:
             row.add("measured", DataType.fromDDL(measure.result))
-        block_columns = StructType.fromDDL(_BLOCKS).add("rows", ArrayType(row))
+        block_columns = StructType.fromDDL(BLOCK_COLUMNS).add("rows", ArrayType(row))
         blocks = rows.mapInArrow(lambda batches: scorer.blocks(batches, measure), block_columns)
-        blocks = stash(blocks.withColumn("block", F.monotonically_increasing_id()))
         with released_shuffles(docs.sparkSession):
+            with brief_stash(_numbered(blocks)) as hashed:
+                blocks = stash(ids.translate(hashed))
             requests = blocks.drop("rows").mapInArrow(scorer.requests, _REQUESTS)
             replies = stash(self._replies(requests, requests_per_task))
         result = StructType().add("row", row).add("log_perplexity", "double")
@@ -128,9 +137,20 @@ class KneserNeyModel:
         )
 
 
+def _numbered(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumn("block", F.monotonically_increasing_id())
+
+
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(len(batch)):
+            yield batch[row : row + 1]
+            release_memory()
+
+
 def _counts_of_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for n, _, hashes, counts in NgramArray.read(batches):
-        cells, seen = np.unique(((hashes >> 48) * 5 + counts)[counts <= 4], return_counts=True)
+    for n, _, grams, counts in NgramArray.read(batches):
+        cells, seen = np.unique((grams[0] * 5 + counts)[counts <= 4], return_counts=True)
         columns = {"language": cells // 5, "times": cells % 5, "ngrams": seen}
         yield pa.record_batch({"n": np.full(len(cells), n), **columns})
 
@@ -158,21 +178,21 @@ def _answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
 
     Those are how many of its n-grams have the count 1, 2, and more, and the total of the last.
     """
-    nothing = np.empty(0, np.int64)
-    *_, hashes, counts = next(NgramArray.read(stored.to_batches()), (nothing, nothing))
-    bounds = arrays.run_bounds(hashes >> 16)
-    contexts = hashes[bounds[:-1]] >> 16
+    nothing = np.empty((MAX_ORDER + 1, 0), np.int64)
+    *_, grams, counts = next(NgramArray.read(stored.to_batches()), (nothing, nothing[0]))
+    bounds = np.append(np.flatnonzero(ngrams.new_contexts(grams)), len(counts))
+    trie = Trie(grams)
     # The appended zeros answer for what was never seen.
     tallied = (counts == 1, counts == 2, counts > 2, counts * (counts > 2))
     tallies = np.array([np.append(arrays.sums(values, bounds), 0) for values in tallied])
     counts = np.append(counts, 0)
 
     def reply(packed: bytes) -> bytes:
-        wanted = ngrams.unpack_hashes(packed)
-        own = arrays.find(contexts, wanted[arrays.changes(wanted >> 16)] >> 16)
-        return ngrams.pack(counts[arrays.find(hashes, wanted)], *tallies[:, own])
+        wanted = ngrams.unpack_grams(packed)
+        contexts, places = trie.find(wanted)
+        return ngrams.pack(counts[places], *tallies[:, contexts[ngrams.new_contexts(wanted)]])
 
-    replies = pa.array(map(reply, requests["hashes"].to_pylist()), pa.binary())
+    replies = pa.array(map(reply, requests["grams"].to_pylist()), pa.binary())
     return requests.select(["block", "n", "part"]).append_column("counts", replies)
 
 
@@ -180,7 +200,9 @@ def _answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
 class _BlockScorer:
     """The steps of scoring that run beside the documents."""
 
-    word_ids: WordIds
+    languages: pa.Array
+    sizes: np.ndarray
+    unknown_words: np.ndarray
     order: int
     parts: int
     discounts: np.ndarray
@@ -188,67 +210,58 @@ class _BlockScorer:
     def blocks(
         self, batches: Iterator[pa.RecordBatch], measure: TextFunction | None
     ) -> Iterator[pa.RecordBatch]:
-        """Many documents as one row, with their words as ids."""
+        """Many documents as one row, with their words as places in its lexicon."""
         for batch in in_blocks(batches, BLOCK_BYTES):
-            words, bounds, languages = self.word_ids.of(batch)
             rows = batch["row"]
             if measure:
                 fields = [*rows.flatten(), measure.of(batch["text"])]
                 rows = pa.StructArray.from_arrays(fields, [*rows.type.names, "measured"])
-            columns = {"languages": languages, "lengths": np.diff(bounds), "rows": rows}
-            whole = {name: arrays.lists(own, [0, len(batch)]) for name, own in columns.items()}
-            yield pa.record_batch({"words": [ngrams.pack(words)], **whole})
+            whole = arrays.lists(rows, [0, len(batch)])
+            yield as_block(batch, self.languages).append_column("rows", whole)
 
     def requests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each block's distinct n-grams, as one row per order and part."""
-        for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            contents, number = _contents(block), block["block"][0].as_py()
+        for block in _one_by_one(batches):
+            texts, number = contents(block), block["block"][0].as_py()
             for n in range(1, self.order + 1):
-                hashes = np.sort(ngrams.ngram_hashes(*contents, n))
-                hashes = hashes[arrays.changes(hashes)]
+                grams = ngrams.distinct(ngrams.of_words(*texts, n))[0]
                 rows = [
-                    (number, n, part, len(places), ngrams.pack_hashes(hashes[places]))
-                    for part, places in ngrams.by_part(hashes, self.parts)
+                    (number, n, part, len(places), ngrams.pack_grams(grams.take(places, axis=1)))
+                    for part, places in ngrams.by_part(grams, self.parts)
                 ]
-                names = ["block", "n", "part", "size", "hashes"]
+                names = ["block", "n", "part", "size", "grams"]
                 yield pa.record_batch(list(map(pa.array, zip(*rows))), names)
 
     def interpolate(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         """Build each word's probability up from the uniform one, order by order."""
-        words, bounds, languages = _contents(block)
-        chances = np.repeat(1 / self.word_ids.sizes[languages], np.diff(bounds))
+        words, bounds, languages = contents(block)
+        chances = np.repeat(1 / self.sizes[languages], np.diff(bounds))
         for n in range(1, self.order + 1):
-            hashes = ngrams.ngram_hashes(words, bounds, languages, n)
-            hashes, places = np.unique(hashes, return_inverse=True)
+            grams, order, runs = ngrams.distinct(ngrams.of_words(words, bounds, languages, n))
             own = replies.filter(pc.equal(replies["n"], n)).sort_by("part")["counts"].to_pylist()
-            shares, weights = self._smoothed(hashes, own, self.discounts[n])
+            shares, weights = self._smoothed(grams, own, self.discounts[n])
+            places = np.empty_like(order)
+            places[order] = arrays.owners(runs)
             chances *= weights[places]
             chances += shares[places]
         unknown = arrays.sums(words == UNKNOWN, bounds)
-        spelling = unknown * np.log(self.word_ids.unknown_words[languages])
+        spelling = unknown * np.log(self.unknown_words[languages])
         surprise = (spelling - arrays.sums(np.log(chances), bounds)) / np.diff(bounds)
         return pa.table({"row": pc.list_flatten(block["rows"]), "log_perplexity": surprise})
 
     def _smoothed(
-        self, hashes: np.ndarray, replies: list[bytes], discounts: np.ndarray
+        self, grams: np.ndarray, replies: list[bytes], discounts: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each distinct n-gram's discounted probability, and the weight of the lower order."""
-        order, (shares, weights) = np.argsort(hashes), np.empty((2, len(hashes)))
-        for (_, places), reply in zip(ngrams.by_part(hashes[order], self.parts), replies):
-            places = order[places]
+        shares, weights = np.empty((2, grams.shape[1]))
+        for (_, places), reply in zip(ngrams.by_part(grams, self.parts), replies):
+            asked = grams.take(places, axis=1)
             counts, ones, twos, others, others_total = ngrams.unpack(reply)
-            context = np.cumsum(arrays.changes(hashes[places] >> 16)) - 1
-            own = discounts[hashes[places] >> 48]
+            context = np.cumsum(ngrams.new_contexts(asked)) - 1
+            own = discounts[asked[0]]
             total = (ones + 2 * twos + others_total)[context]
             freed = (own[:, 1:] * np.column_stack([ones, twos, others])[context]).sum(axis=1)
             kept = counts - own[np.arange(len(own)), np.minimum(counts, 3)]
             shares[places] = kept / np.maximum(total, 1)
             weights[places] = np.where(total > 0, freed / np.maximum(total, 1), 1)
         return shares, weights
-
-
-def _contents(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's word ids, their bounds and each document's language."""
-    languages, lengths = (arrays.flattened(block[name])[0] for name in ("languages", "lengths"))
-    (words,) = ngrams.unpack(block["words"][0].as_py())
-    return words.astype(np.uint16), arrays.bounds_of(lengths), languages

@@ -1,9 +1,9 @@
-"""Sorted arrays of n-gram hashes with their counts, and the compact form in which they travel.
+"""Sorted arrays of n-grams with their counts, and the compact form in which they travel.
 
-An n-gram's hash is its language and word ids read as a number in base 2^16. So hashes never
-collide, and once sorted, the n-grams of a context lie side by side, at most one for each word.
-Arrays are parted by a scramble of the context, which keeps those together and spreads a dominant
-language.
+N-grams are the columns of a matrix, with the language in its first row and word ids in the others.
+So ids may be of any size, n-grams never collide, and once sorted, those of a context lie side by
+side, at most one for each word. Arrays are parted by a hash of the context, which keeps those
+together and spreads a dominant language.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,31 +16,67 @@ import zstandard
 
 from tillhouse.llm import arrays
 from tillhouse.llm.shards import bucket_of
-from tillhouse.llm.word_ids import BOUNDARY
 
-# The language and so many words fit one hash.
+BOUNDARY = 0
 MAX_ORDER = 3
-ARRAY_COLUMNS = "n int, part int, hashes binary, counts binary"
+ARRAY_COLUMNS = "n int, part int, grams binary, counts binary"
 # Partial counts are merged when they have so many entries; each piece counts for some more.
 MERGED_ENTRIES = 2**20
 PIECE_ENTRIES = 32
 
 
-def ngram_hashes(
-    words: np.ndarray, bounds: np.ndarray, languages: np.ndarray, n: int
-) -> np.ndarray:
-    """The hash of the n-gram that ends at each word. Before a text's start lie boundaries."""
-    hashes = np.repeat(languages << 48, np.diff(bounds)) | words
-    for back in range(1, n):
-        words = np.roll(words, 1)
-        words[bounds[:-1]] = BOUNDARY
-        hashes |= words.astype(np.int64) << 16 * back
-    return hashes
+def _bits(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()
 
 
-def by_part(hashes: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each part, in order, with the places of its hashes."""
-    part = bucket_of(arrays.mix((hashes >> 16).view(np.uint64)), parts)
+def narrow(ids: np.ndarray) -> np.ndarray:
+    """The same ids in half the memory, if they fit."""
+    return ids.astype(np.int32) if _bits(ids) < 32 else ids
+
+
+def of_words(words: np.ndarray, bounds: np.ndarray, languages: np.ndarray, n: int) -> np.ndarray:
+    """The n-gram that ends at each word. Before a text's start lie boundaries."""
+    grams = np.empty((n + 1, len(words)), words.dtype)
+    grams[0], grams[n] = np.repeat(languages, np.diff(bounds)), words
+    for row in range(n - 1, 0, -1):
+        grams[row, 1:] = grams[row + 1, :-1]
+        grams[row, bounds[:-1]] = BOUNDARY
+    return grams
+
+
+def _sort_keys(grams: np.ndarray) -> np.ndarray:
+    """Numbers that compare as the n-grams do. Ranks stand in for what would exceed 63 bits."""
+    keys = grams[0].astype(np.int64)
+    for ids in grams[1:]:
+        if _bits(keys) + _bits(ids) > 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        if _bits(keys) + _bits(ids) > 63:
+            ids = np.unique(ids, return_inverse=True)[1]
+        keys <<= _bits(ids)
+        keys |= ids
+    return keys
+
+
+def distinct(grams: np.ndarray, kind: str | None = None) -> tuple[np.ndarray, ...]:
+    """The distinct n-grams, sorted; the order that sorts all; and the runs of equal ones in it."""
+    keys = _sort_keys(grams)
+    order = np.argsort(keys, kind=kind)
+    runs = arrays.run_bounds(keys[order])
+    return grams.take(order[runs[:-1]], axis=1), order, runs
+
+
+def new_contexts(grams: np.ndarray) -> np.ndarray:
+    """Whether each n-gram's context differs from the one before it."""
+    return np.logical_or.reduce([arrays.changes(ids) for ids in grams[:-1]])
+
+
+def by_part(grams: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part, in order, with the places of its n-grams."""
+    contexts = arrays.mix(grams[0].astype(np.uint64))
+    for ids in grams[1:-1]:
+        contexts *= arrays.GOLDEN_RATIO
+        contexts += ids.astype(np.uint64)
+    part = bucket_of(arrays.mix(contexts), parts)
     order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
     for start, end in pairwise(arrays.run_bounds(part[order]).tolist()):
         yield int(part[order[start]]), order[start:end]
@@ -71,64 +107,85 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     return columns
 
 
-def pack_hashes(hashes: np.ndarray) -> bytes:
-    """Distinct sorted hashes as a trie: per level, the sizes of its groups and the gaps in each."""
+def pack_grams(grams: np.ndarray) -> bytes:
+    """Distinct sorted n-grams as a trie: per level, the sizes of its groups and their gaps."""
     columns = []
-    for _ in range(MAX_ORDER):
-        bounds = arrays.run_bounds(hashes >> 16)
-        gaps = np.diff(hashes, prepend=0)
-        gaps[bounds[:-1]] = hashes[bounds[:-1]] & 0xFFFF
-        columns += [gaps, np.diff(bounds)]
-        hashes = hashes[bounds[:-1]] >> 16
-    return pack(*columns, hashes)
-
-
-def unpack_hashes(packed: bytes) -> np.ndarray:
-    """The hashes that were given to `pack_hashes`."""
-    *columns, hashes = unpack(packed)
+    while len(grams) > 1:
+        starts = np.flatnonzero(new_contexts(grams))
+        gaps = np.diff(grams[-1], prepend=0)
+        gaps[starts] = grams[-1, starts]
+        columns += [gaps, np.diff(starts, append=len(gaps))]
+        grams = grams[:-1].take(starts, axis=1)
+    return pack(*columns, grams[0])
+
+
+def unpack_grams(packed: bytes) -> np.ndarray:
+    """The n-grams that were given to `pack_grams`."""
+    *columns, languages = unpack(packed)
+    grams = narrow(languages)[np.newaxis]
     while columns:
         sizes, reached = columns.pop(), arrays.bounds_of(columns.pop())
-        before_group = reached[arrays.bounds_of(sizes)[:-1]]
-        hashes = np.repeat((hashes << 16) - before_group, sizes) + reached[1:]
-    return hashes
+        ids = reached[1:] - np.repeat(reached[arrays.bounds_of(sizes)[:-1]], sizes)
+        grams = np.vstack([*(np.repeat(row, sizes) for row in grams), narrow(ids)])
+    return grams
+
+
+class Trie:
+    """Distinct sorted n-grams for binary search. A node's key is its parent's place and its id."""
+
+    def __init__(self, grams: np.ndarray):
+        self._base, self._levels, nodes = int(grams.max(initial=0)) + 2, [], np.int64(0)
+        for ids in grams:
+            keys = nodes * self._base + ids
+            new = arrays.changes(keys)
+            self._levels.append(keys[new])
+            nodes = np.cumsum(new) - 1
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each n-gram's context among all contexts, and its own place, or -1."""
+        contexts = nodes = np.int64(0)
+        for keys, ids in zip(self._levels, grams):
+            # No node has the last id, so it stands for all greater ones.
+            wanted = nodes * self._base + np.minimum(ids, np.int64(self._base - 1))
+            contexts, nodes = nodes, arrays.find(keys, wanted)
+        return contexts, nodes
 
 
 class NgramArray(NamedTuple):
-    """The sorted hashes of one order `n` and one `part`, and their counts."""
+    """The sorted n-grams of one order `n` and one `part`, and their counts."""
 
     n: int
     part: int
-    hashes: np.ndarray
+    grams: np.ndarray
     counts: np.ndarray
 
     @classmethod
     def read(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[Self]:
         """The arrays in rows of `ARRAY_COLUMNS`."""
         for batch in batches:
-            for n, part, hashes, counts in zip(*(batch[name].to_pylist() for name in cls._fields)):
-                yield cls(n, part, unpack_hashes(hashes), *unpack(counts))
+            for n, part, grams, counts in zip(*(batch[name].to_pylist() for name in cls._fields)):
+                yield cls(n, part, unpack_grams(grams), *unpack(counts))
 
     @classmethod
     def merged(cls, pieces: Sequence[Self]) -> Self:
         """The sum of several arrays of one order and part."""
-        hashes = np.concatenate([piece.hashes for piece in pieces])
-        order = np.argsort(hashes, kind="stable")
-        runs = arrays.run_bounds(hashes[order])
+        grams, order, runs = distinct(np.hstack([piece.grams for piece in pieces]), "stable")
         counts = arrays.sums(np.concatenate([piece.counts for piece in pieces])[order], runs)
-        return cls(pieces[0].n, pieces[0].part, hashes[order[runs[:-1]]], counts)
+        return cls(pieces[0].n, pieces[0].part, grams, counts)
 
     def row(self) -> pa.RecordBatch:
         """The array as a row of `ARRAY_COLUMNS`."""
         numbers = (pa.array([number], pa.int32()) for number in (self.n, self.part))
-        packed = (pa.array([blob]) for blob in (pack_hashes(self.hashes), pack(self.counts)))
+        packed = (pa.array([blob]) for blob in (pack_grams(self.grams), pack(self.counts)))
         return pa.record_batch([*numbers, *packed], list(self._fields))
 
 
-def count(hashes: np.ndarray, n: int, parts: int) -> Iterator[pa.RecordBatch]:
+def count(grams: np.ndarray, n: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Partial counts of some n-grams, as one row per part."""
-    distinct, counts = np.unique(hashes, return_counts=True)
-    for part, places in by_part(distinct, parts):
-        yield NgramArray(n, part, distinct[places], counts[places]).row()
+    grams, _, runs = distinct(grams)
+    counts = np.diff(runs)
+    for part, places in by_part(grams, parts):
+        yield NgramArray(n, part, grams.take(places, axis=1), counts[places]).row()
 
 
 def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +193,7 @@ def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, waiting = [], 0
     for piece in NgramArray.read(batches):
         held.append(piece)
-        waiting += len(piece.hashes) + PIECE_ENTRIES
+        waiting += len(piece.counts) + PIECE_ENTRIES
         if waiting > MERGED_ENTRIES:
             held, waiting = [NgramArray.merged(held)], 0
     yield NgramArray.merged(held).row()

@@ -1,4 +1,8 @@
-"""The vocabulary of a language model: a 16-bit id for each word that is common in its language."""
+"""The vocabulary of a language model: an id for every word that recurs in its language.
+
+The vocabulary grows with the corpus, so it is a table that is never collected or broadcast. Each
+block of documents lists the 64-bit hashes of its distinct words, and gets their ids by a join.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -8,19 +12,32 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import named
 from tillhouse.llm import arrays
-from tillhouse.llm.texts import Texts, Words, in_blocks, in_portions
-from tillhouse.scratch import brief_stash
+from tillhouse.llm.ngram_arrays import BOUNDARY, narrow, pack, unpack
+from tillhouse.llm.texts import Texts, Words, in_portions
+from tillhouse.scratch import brief_stash, stash
 
-BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
-# A word has an id if it occurs twice and is one in so many of its language, or more. That bounds
-# each vocabulary, and the number of languages then bounds all that tasks must know about words.
-RAREST_WORD = 60_000
+UNKNOWN, FIRST_WORD = BOUNDARY + 1, BOUNDARY + 2
+# A word has an id if it occurs so often, however large the corpus. Words that occur once teach the
+# model how likely an unseen word is.
+MIN_USES = 2
 MAX_LANGUAGES = 256
-COUNTED_BYTES = 16 * 2**20
+
+# `words` are places in the block's `lexicon`, which holds the hash of each distinct word. `tally`
+# has the language and the uses of each of those, `languages` and `lengths` describe each text.
+BLOCK_COLUMNS = """words binary, lexicon binary, tally binary, languages array<bigint>,
+    lengths array<bigint>"""
+_ENTRIES = "block bigint, place int, key bigint, language bigint, uses bigint"
+
+
+def languages_of(texts: DataFrame) -> pa.Array:
+    """The distinct values of `lang`, sorted."""
+    found = texts.selectExpr("string(lang)").distinct().limit(MAX_LANGUAGES + 1).toArrow()
+    if len(found) > MAX_LANGUAGES:
+        raise ValueError(f"one model takes {MAX_LANGUAGES} languages at most")
+    return arrays.contiguous(found[0]).sort()
 
 
 def _numbered(languages: pa.Array, column: pa.Array) -> np.ndarray:
@@ -29,63 +46,108 @@ def _numbered(languages: pa.Array, column: pa.Array) -> np.ndarray:
     return places.to_numpy().astype(np.int64)
 
 
-def _word_keys(batch: pa.RecordBatch, languages: pa.Array) -> tuple[np.ndarray, Words]:
-    """For each word, its language in 9 bits and the rest from its hash."""
+def _word_keys(batch: pa.RecordBatch, languages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word together with its language, and each text's number of words."""
     words = Words(Texts(batch["text"]))
-    language = np.repeat(_numbered(languages, batch["lang"]), words.counts)
-    return language.view(np.uint64) << 55 | words.hashes >> 9, words
+    salts = arrays.mix(_numbered(languages, batch["lang"]).view(np.uint64))
+    return words.hashes + np.repeat(salts, words.counts), words.counts
+
+
+def as_block(batch: pa.RecordBatch, languages: pa.Array) -> pa.RecordBatch:
+    """Many texts as one row of `BLOCK_COLUMNS`."""
+    parts = (_word_keys(portion, languages) for portion in in_portions([batch]))
+    keys, lengths = map(np.concatenate, zip(*parts))
+    coded, numbers = pa.array(keys).dictionary_encode(), _numbered(languages, batch["lang"])
+    places, lexicon = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+    uses, language = np.bincount(places), np.empty(len(lexicon), np.int64)
+    language[places] = np.repeat(numbers, lengths)
+    # Frequent words get small places, which compress well.
+    order = np.argsort(-uses, kind="stable")
+    return pa.record_batch(
+        {
+            "words": [pack(np.argsort(order)[places])],
+            "lexicon": [lexicon[order].tobytes()],
+            "tally": [pack(language[order], uses[order])],
+            "languages": arrays.lists(numbers, [0, len(batch)]),
+            "lengths": arrays.lists(lengths, [0, len(batch)]),
+        }
+    )
+
+
+def contents(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of each text's words followed by a boundary, their bounds, and its language."""
+    languages, lengths = (arrays.flattened(block[name])[0] for name in ("languages", "lengths"))
+    (places,), (ids,) = (unpack(block[name][0].as_py()) for name in ("words", "ids"))
+    words = np.insert(narrow(ids).take(places, mode="clip"), np.cumsum(lengths), BOUNDARY)
+    return words, arrays.bounds_of(lengths + 1), languages
+
+
+def _entries(blocks: DataFrame) -> DataFrame:
+    """One row for each distinct word of each block."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, lexicon, tally in zip(*batch.columns):
+                keys = np.frombuffer(lexicon.as_py(), np.int64)
+                language, uses = unpack(tally.as_py())
+                places = np.arange(len(keys), dtype=np.int32)
+                columns = {"place": places, "key": keys, "language": language, "uses": uses}
+                yield pa.record_batch({"block": pa.repeat(block, len(keys)), **columns})
+
+    return blocks.select("block", "lexicon", "tally").mapInArrow(listed, _ENTRIES)
+
+
+def _with_ids(counts: DataFrame) -> DataFrame:
+    """Number each language's words, the frequent ones first, without sorting them in one task."""
+    buckets = counts.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    words = counts.selectExpr("*", "int(log2(uses)) AS grade", f"pmod(key, {buckets}) AS bucket")
+    group = ["language", "grade", "bucket"]
+    before = "sum(count) OVER (PARTITION BY language ORDER BY grade DESC, bucket) - count"
+    place = "row_number() OVER (PARTITION BY language, grade, bucket ORDER BY key) - 1"
+    groups = words.groupBy(*group).count().selectExpr(*group, f"{before} AS before")
+    return words.join(groups, group).selectExpr("key", f"{FIRST_WORD} + before + {place} AS id")
+
+
+def _lexicon_ids(found: pa.Table) -> pa.Table:
+    """A block's id for each place. The last one is `UNKNOWN`, and holds for all later places."""
+    places = found["place"].to_numpy()
+    ids = np.full(places.max() + 2, UNKNOWN)
+    ids[places] = found["id"].to_numpy()
+    return pa.table({"block": found["block"][:1], "ids": [pack(ids)]})
 
 
 @dataclass(frozen=True)
 class WordIds:
-    """Sorted word keys, their ids and, per language, the number of ids and of words without one."""
+    """The stored `id` of each word `key` and, per language, the number of ids and other words."""
 
     languages: pa.Array
-    keys: np.ndarray
-    ids: np.ndarray
+    ids: DataFrame
     sizes: np.ndarray
     unknown_words: np.ndarray
     total_words: int
 
     @classmethod
-    def fit(cls, texts: DataFrame) -> Self:
-        """Count the words of every `text`, for each `lang` apart."""
-        found = texts.selectExpr("string(lang)").distinct().limit(MAX_LANGUAGES + 1).toArrow()
-        if len(found) > MAX_LANGUAGES:
-            raise ValueError(f"one model takes {MAX_LANGUAGES} languages at most")
-        languages = arrays.contiguous(found[0]).sort()
-
-        def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in in_blocks(batches, COUNTED_BYTES):
-                keys = [_word_keys(portion, languages)[0] for portion in in_portions([batch])]
-                keys, uses = np.unique(np.concatenate(keys), return_counts=True)
-                yield pa.record_batch({"key": keys.view(np.int64), "uses": uses})
-
-        partial = texts.mapInArrow(count_words, "key bigint, uses bigint")
-        with brief_stash(partial.groupBy("key").agg(*named(uses="sum(uses)"))) as stored:
-            counts = stored.selectExpr("*", "shiftrightunsigned(key, 55) AS language")
-            totals = counts.groupBy("language").agg(*named(words="sum(uses)", kinds="count(*)"))
-            words = np.zeros(len(languages), int)
-            kinds = np.append(words, np.nan)
-            for row in totals.collect():
-                words[row.language], kinds[row.language] = row.words, row.kinds
-            least = F.lit([*np.maximum(2, words / RAREST_WORD).tolist(), 2.0])[F.col("language")]
-            common = counts.where(F.col("uses") >= least).toArrow().sort_by("key")
-        keys, uses, language = (column.to_numpy() for column in common.columns)
-        known = np.bincount(language, minlength=len(languages) + 1)
-        # Frequent words get small ids, which compress well.
-        ids = np.full(len(keys) + 1, UNKNOWN, np.uint16)
-        ids[np.lexsort((-uses, language))] = arrays.ranges(np.full(len(known), FIRST_WORD), known)
+    def fit(cls, blocks: DataFrame, languages: pa.Array) -> Self:
+        """Count the words of stored and numbered blocks, for each language apart."""
+        summed = _entries(blocks).groupBy("language", "key").agg(*named(uses="sum(uses)"))
+        recurs = f"uses >= {MIN_USES}"
+        with brief_stash(summed) as counts:
+            ids = stash(_with_ids(counts.where(recurs)))
+            figures = named(words="sum(uses)", kinds="count(*)", known=f"count_if({recurs})")
+            totals = counts.groupBy("language").agg(*figures).collect()
+        known, kinds = np.zeros(len(languages) + 1, int), np.append([0] * len(languages), np.nan)
+        for row in totals:
+            known[row.language], kinds[row.language] = row.known, row.kinds
         sizes, unknown = known + FIRST_WORD, np.maximum(kinds - known, 1)
-        return cls(languages, keys.view(np.uint64), ids, sizes, unknown, int(words.sum()))
-
-    def of(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of each text's words followed by a boundary, their bounds, and its language."""
-        known, parts, lengths = pa.array(self.keys), [], []
-        for portion in in_portions([batch]):
-            keys, words = _word_keys(portion, self.languages)
-            found = self.ids[pc.index_in(keys, known).fill_null(-1).to_numpy()]
-            parts.append(np.insert(found, words.bounds[1:], BOUNDARY))
-            lengths.append(words.counts + 1)
-        bounds = arrays.bounds_of(np.concatenate(lengths))
-        return np.concatenate(parts), bounds, _numbered(self.languages, batch["lang"])
+        return cls(languages, ids, sizes, unknown, sum(row.words for row in totals))
+
+    def translate(self, blocks: DataFrame) -> DataFrame:
+        """Stored and numbered blocks with the `ids` of their words in place of the lexicon."""
+        found = _entries(blocks).join(self.ids, "key").select("block", "place", "id")
+        ids = stash(found.groupBy("block").applyInArrow(_lexicon_ids, "block bigint, ids binary"))
+        none_known = pack(np.array([UNKNOWN])).hex()
+        return (
+            blocks.drop("lexicon", "tally")
+            .join(ids.hint("merge"), "block", "left")
+            .selectExpr("* EXCEPT (ids)", f"coalesce(ids, X'{none_known}') AS ids")
+        )
