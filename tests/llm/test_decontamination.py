@@ -18,11 +18,15 @@ def shingles_of(text: str | None, width: int) -> set[tuple]:
     return {tuple(words[start : start + width]) for start in starts}
 
 
+def windows_of(text: str | None, width: int) -> set[tuple]:
+    return set().union(*(shingles_of(text, length) for length in range(1, width + 1)))
+
+
 def brute_force(rows: list[tuple], items: list[tuple], width: int, percent: int) -> list[tuple]:
     item_sets = [(item_id, shingles_of(text, width)) for item_id, text in set(items)]
     return [
         (doc_id, item_id, len(item & doc) / len(item))
-        for doc_id, doc in ((doc_id, shingles_of(text, width)) for doc_id, text in set(rows))
+        for doc_id, doc in ((doc_id, windows_of(text, width)) for doc_id, text in set(rows))
         for item_id, item in item_sets
         if item and 100 * len(item & doc) >= percent * len(item)
     ]
@@ -53,6 +57,13 @@ def test_every_row_is_marked_and_the_threshold_itself_counts(spark):
     )
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    items = [(1, "q"), (2, "B, c"), (3, "e f g"), (4, "a b c d")]
+    rows = [(1, "a b c d e f g"), (2, "x q"), (3, "a b x c d e f qq g"), (4, "a b c")]
+    found = find_leaks(documents(spark, rows), frame(spark, ITEMS, items))
+    assert_rows(found, [(1, 2, 1.0), (1, 3, 1.0), (1, 4, 1.0), (2, 1, 1.0), (4, 2, 1.0)])
+
+
 def test_no_documents_or_no_items(spark):
     one_item, no_items = frame(spark, ITEMS, [(1, "a b")]), frame(spark, ITEMS, [])
     assert tuples(mark_contaminated(documents(spark, []), one_item)) == []

@@ -12,6 +12,7 @@ containment: the share of the item's word shingles that the document has.
 4. Candidates are verified on the shingles themselves.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -30,12 +31,17 @@ _SPELLED = "concat_ws(' ', {})"
 _PARTITION = "int(ceil(log2({})))"
 
 
-def _with_shingles(rows: DataFrame, width: int, form: str = _SPELLED) -> DataFrame:
-    """Replace `text` by the array of its `shingles`, each in the given form."""
+def _shingles(width: int, form: str) -> str:
     places = f"if(size(words) = 0, array(), sequence(1, greatest(size(words) - {width - 1}, 1)))"
     shingle = form.format(f"slice(words, place, {width})")
+    return f"transform({places}, place -> {shingle})"
+
+
+def _with_shingles(rows: DataFrame, widths: Sequence[int], form: str = _SPELLED) -> DataFrame:
+    """Replace `text` by the array of its `shingles` of all the widths, each in the given form."""
+    shingles = " || ".join(_shingles(width, form) for width in widths)
     return rows.selectExpr("* EXCEPT (text)", f"{_WORDS} AS words").selectExpr(
-        "* EXCEPT (words)", f"transform({places}, place -> {shingle}) AS shingles"
+        "* EXCEPT (words)", f"{shingles} AS shingles"
     )
 
 
@@ -43,7 +49,7 @@ def _item_shingles(items: DataFrame, width: int, threshold: Fraction) -> DataFra
     """Each distinct item's shingles, their number, and how many of them a document must have."""
     needed = f"div(size(shingles) * {threshold.numerator}L - 1, {threshold.denominator}) + 1"
     return (
-        _with_shingles(items.select("item_id", "text").distinct(), width)
+        _with_shingles(items.select("item_id", "text").distinct(), [width])
         .selectExpr("item_id", "array_distinct(shingles) AS shingles")
         .select(
             "*",
@@ -52,6 +58,12 @@ def _item_shingles(items: DataFrame, width: int, threshold: Fraction) -> DataFra
     )
 
 
+def _document_widths(items: DataFrame, width: int) -> list[int]:
+    """The widths to cut documents into: the usual one, and the length of any shorter item."""
+    lengths = items.selectExpr("size(split(shingles[0], ' ')) AS words").distinct()
+    return sorted({width, *(row.words for row in lengths.collect())})
+
+
 def _item_sketches(items: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per `hash` of an item's sketch, with the `min_hits` that containment guarantees."""
     slack = 1 - threshold
@@ -89,10 +101,10 @@ def _leaks(docs: DataFrame, items: DataFrame, width: int, threshold: float) -> D
     ratio = Fraction(threshold).limit_denominator(10**6)
     items = stash(_item_shingles(items, width, ratio)).where("size > 0")
     sketches = stash(_item_sketches(items, ratio))
-    ceiling = _document_ceiling(sketches)
+    ceiling, widths = _document_ceiling(sketches), _document_widths(items, width)
 
     def sketched(rows: DataFrame) -> DataFrame:
-        hashed = _with_shingles(keyed(rows, "text"), width, f"xxhash64({_SPELLED})")
+        hashed = _with_shingles(keyed(rows, "text"), widths, f"xxhash64({_SPELLED})")
         sized = hashed.selectExpr("*", "size(shingles) AS windows")
         return explode_items(sized, "shingles", "hash").where(f"hash <= {ceiling}").drop("shingles")
 
@@ -105,7 +117,7 @@ def _leaks(docs: DataFrame, items: DataFrame, width: int, threshold: float) -> D
         .select(*ROW_KEY, "item_no")
     )
     suspects = keyed(docs, "doc_id", "text").join(candidates, ROW_KEY, "left_semi")
-    present = _with_shingles(suspects, width).selectExpr(
+    present = _with_shingles(suspects, widths).selectExpr(
         *ROW_KEY, "doc_id", "explode(array_distinct(shingles)) AS shingle"
     )
     wanted = lookup(candidates, items, "item_no", "inner").selectExpr(
@@ -128,7 +140,7 @@ def find_leaks(
 
     `items` has an `item_id` and a `text`. Words are runs of letters and digits in lower case, so
     punctuation and layout hide nothing. A text with fewer than `shingle_words` words is one
-    shingle, so an item that short is found only in documents that consist of it. A null or
+    shingle, and an item that short is found wherever a document has its words in a row. A null or
     wordless text matches nothing. Null ids pass through, and repeated rows on either side count
     once. Other columns are ignored, and no rows on either side give no pairs.
     """
