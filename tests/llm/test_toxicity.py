@@ -12,7 +12,7 @@ import pytest
 from tests.llm.corpus import SYLLABLES, documents, edited, odd_rows, prose
 from tests.support import frame, tuples
 from tillhouse.llm.label_model import LabelModel
-from tillhouse.llm.terms import TermSet
+from tillhouse.llm.terms import TermSet, telling_terms
 from tillhouse.llm.toxicity import ToxicityModel
 from tillhouse.llm.voters import VOTERS, Voters
 
@@ -78,6 +78,15 @@ def test_fixed_voters(text, fired):
     assert {name for name, vote in zip(VOTERS, votes) if vote} == fired
 
 
+def test_every_term_of_a_large_abusive_vocabulary_is_learned(spark):
+    abusive = [f"{number}grumb" for number in range(5000)]
+    clean = " ".join(f"ba{number}" for number in range(5000))
+    rows = [(" ".join(abusive), 1)] * 6 + [(clean, 0)] * 30
+    learned = telling_terms(frame(spark, "text string, belief int", rows))
+    votes = Voters(learned).votes(pa.array([*abusive, clean]))[:, VOTERS.index("learned_word")]
+    assert votes[:-1].all() and not votes[-1]
+
+
 def test_held_out_accuracy_although_a_third_of_the_corpus_are_copies(spark, model):
     assert mistakes(spark, model, corpus(10_000, 400, [ENGLISH, FOREIGN])) <= 2
     assert model.voter_accuracies()["insults"] > 0.9

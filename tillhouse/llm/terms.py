@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import named
 from tillhouse.llm import arrays
@@ -24,7 +23,6 @@ from tillhouse.scratch import stash
 
 # A stem is the first so many bytes of a word, and stands for all its inflections.
 STEM_BYTES = (4, 5, 6, 7, 8)
-MAX_TERMS = 4096
 MIN_PRECISION = 0.5
 # The log likelihood ratio against chance that a term needs.
 MIN_EVIDENCE = 8.0
@@ -92,7 +90,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def telling_terms(examples: DataFrame) -> TermSet:
-    """The at most `MAX_TERMS` terms that best mark the `text` of examples with a high `belief`.
+    """All terms that mark the `text` of examples with a high `belief`.
 
     A word counts once per text, however often it is repeated there.
     """
@@ -107,11 +105,10 @@ def telling_terms(examples: DataFrame) -> TermSet:
         return TermSet(np.empty(0, np.uint64))
     evidence = f"""positive * ln(precision / {chance}D)
         + coalesce((uses - positive) * ln((1 - precision) / {1 - chance}D), 0)"""
-    best = (
+    telling = (
         counts.selectExpr("*", "positive / uses AS precision")
         .selectExpr("*", f"{evidence} AS evidence")
         .where(f"precision >= {max(MIN_PRECISION, chance)} AND evidence >= {MIN_EVIDENCE}")
-        .orderBy(F.desc("evidence"), "term")
-        .limit(MAX_TERMS)
+        .select("term")
     )
-    return TermSet(np.array([row.term for row in best.collect()], np.int64).view(np.uint64))
+    return TermSet(telling.toArrow()["term"].to_numpy().view(np.uint64))
