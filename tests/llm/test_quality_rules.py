@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose, sentence, words_of
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, frame, shuffled_bytes, tuples
 from tillhouse.llm import kneser_ney, ngram_arrays
+from tillhouse.llm.corpus_perplexity import fit_and_score
 from tillhouse.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel
 from tillhouse.llm.quality_rules import COUNTS, apply_quality_rules
 
@@ -96,6 +97,37 @@ def test_perplexities_of_seen_and_unseen_texts(spark, cluster_like, monkeypatch,
     assert found == pytest.approx(expected, rel=1e-9)
 
 
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_perplexities_of_a_corpus_under_its_own_model(spark, cluster_like, order):
+    rng = random.Random(8)
+    languages = ["aa"] * 120 + ["bb"] * 30 + [None] * 2
+    texts = [(prose(rng), lang) for lang in languages] + [("", "aa"), (None, "cc")]
+    rows = [(key, *text) for key, text in enumerate(texts + texts[::9] + texts[:3] * 4)]
+    scored = fit_and_score(frame(spark, SCHEMA, rows).repartition(3), order, block_bytes=9000)
+    textbook = {
+        lang: TextbookModel([text for _, text, own in rows if own == lang], order)
+        for lang in {*languages, "cc"}
+    }
+    expected = {key: textbook[lang].log_perplexity(text) for key, text, lang in rows}
+    found = dict(tuples(scored.select("doc_id", "log_perplexity")))
+    assert found == pytest.approx(expected, rel=1e-9)
+    assert not spark.catalog.listTables(pattern="blocks_*")
+
+
+def test_a_corpus_without_words_is_scored(spark):
+    scored = fit_and_score(frame(spark, SCHEMA, [(1, None, "aa"), (2, " ", "aa")]))
+    expected = TextbookModel([None, " "], 3).log_perplexity("")
+    assert_rows(scored.select("doc_id", "log_perplexity"), [(1, expected), (2, expected)])
+
+
+def test_the_rules_shuffle_a_small_multiple_of_the_text(spark, cluster_like):
+    rng = random.Random(3)
+    rows = [(key, prose(rng, 20), "aa") for key in range(600)]
+    docs = frame(spark, SCHEMA, rows)
+    shuffled = shuffled_bytes(spark, lambda: tuples(apply_quality_rules(docs)))
+    assert 0 < shuffled < 3 * sum(len(text) for _, text, _ in rows)
+
+
 def test_words_seen_twice_keep_their_identity_in_a_large_vocabulary(spark, cluster_like):
     # These 70,000 words are made up for the test, and each occurs twice.
     texts = [" ".join(f"w{100 * text + place}" for place in range(100)) for text in range(700)] * 2
@@ -115,6 +147,8 @@ def test_ngrams_of_very_large_ids_stay_apart():
     (array,) = ngram_arrays.NgramArray.read(ngram_arrays.count(grams, 3, 1))
     expected, counts = np.unique(grams, axis=1, return_counts=True)
     assert np.array_equal(array.grams, expected) and np.array_equal(array.counts, counts)
+    places, found = ngram_arrays.numbered(grams)
+    assert np.array_equal(grams[:, found], expected) and np.array_equal(expected[:, places], grams)
     trie = ngram_arrays.Trie(array.grams)
     assert np.array_equal(array.grams[:, trie.find(grams)[1]], grams)
     assert (trie.find(grams + [[0], [0], [0], [2**40 + 2]])[1] == -1).all()

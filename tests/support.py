@@ -1,8 +1,9 @@
 """Helpers that build small inputs and compare results."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -52,6 +53,26 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job and add up the shuffle files that it writes, however soon it frees them."""
+    folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def sizes() -> Iterator[tuple[Path, int]]:
+        for folder in folders:
+            for file in Path(folder).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    yield file, file.stat().st_size
+
+    earlier, seen = dict(sizes()), {}
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job)
+        while wait([running], timeout=0.05).not_done:
+            seen.update(sizes())
+        running.result()
+    seen.update(sizes())
+    return sum(size for file, size in seen.items() if file not in earlier)
+
+
 @contextmanager
 def stop_at_move(allowed: int, inside: str = "") -> Iterator[SimpleNamespace]:
     """Stop the enclosed job, as a crash would, after so many renames of paths with `inside`."""

@@ -165,6 +165,11 @@ def _discounts(tables: DataFrame, order: int, languages: int) -> np.ndarray:
     )
     for n, language, times, total in tally.collect():
         seen[n, language, times] = total
+    return estimate_discounts(seen)
+
+
+def estimate_discounts(seen: np.ndarray) -> np.ndarray:
+    """The discounts of counts 0 to "3 or more", from how many n-grams have the counts 0 to 4."""
     times = np.arange(1, 4)
     with np.errstate(divide="ignore", invalid="ignore"):
         scale = seen[..., 1:2] / (seen[..., 1:2] + 2 * seen[..., 2:3])

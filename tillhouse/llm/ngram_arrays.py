@@ -65,6 +65,24 @@ def distinct(grams: np.ndarray, kind: str | None = None) -> tuple[np.ndarray, ..
     return grams.take(order[runs[:-1]], axis=1), order, runs
 
 
+def numbered(grams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram's place among the sorted distinct ones, and where one of each of those is."""
+    keys, width = _sort_keys(grams), len(grams[0]).bit_length()
+    if _bits(keys) + width > 63:
+        order = np.argsort(keys)
+        keys = keys[order]
+    else:
+        # Sorting keys that carry their own places is faster than an indirect sort.
+        keys <<= width
+        keys |= np.arange(len(keys))
+        keys.sort()
+        order = keys & (1 << width) - 1
+        keys >>= width
+    new, places = arrays.changes(keys), np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(new, dtype=np.int32) - 1
+    return places, order[new]
+
+
 def new_contexts(grams: np.ndarray) -> np.ndarray:
     """Whether each n-gram's context differs from the one before it."""
     return np.logical_or.reduce([arrays.changes(ids) for ids in grams[:-1]])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import named
 from tillhouse.llm import arrays
+from tillhouse.llm.corpus_perplexity import fit_and_score
 from tillhouse.llm.kneser_ney import KneserNeyModel
 from tillhouse.llm.texts import Lines, TextFunction, Texts, Words, repeats_within
 from tillhouse.scratch import stash
@@ -97,14 +98,15 @@ def apply_quality_rules(
     `min_documents` different texts that pass the base rules, has no band and loses no more. Null
     ids and repeated rows pass through. Other columns are ignored, and no rows give no rows.
     """
-    model = model or KneserNeyModel.fit(docs)
     counts = TextFunction(_counts, ", ".join(f"{name} bigint" for name in COUNTS))
     base_failed = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
-    scored = stash(
-        model.score(docs.select("doc_id", "lang", "text"), measure=counts)
-        .select("doc_id", "lang", "measured.*", "log_perplexity")
-        .selectExpr("*", f"{base_failed} AS base_failed")
-    )
+    texts = docs.select("doc_id", "lang", "text")
+    if model:
+        scored = stash(model.score(texts, measure=counts))
+    else:
+        scored = fit_and_score(texts, measure=counts)
+    scored = scored.select("doc_id", "lang", "measured.*", "log_perplexity")
+    scored = scored.selectExpr("*", f"{base_failed} AS base_failed")
     sound = scored.where("NOT base_failed AND NOT isnan(log_perplexity)")
     # There is at most one band for each of the model's languages.
     bands = F.broadcast(perplexity_bands(sound, fence, min_documents))

@@ -72,10 +72,17 @@ def released_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def brief_stash(rows: DataFrame) -> Iterator[DataFrame]:
-    """A `stash` that ends with the block, for streams, whose application may never end."""
-    folder, remove = _temporary_folder(rows.sparkSession)
+def brief_folder(spark: SparkSession) -> Iterator[str]:
+    """A `scratch_folder` that ends with the block."""
+    folder, remove = _temporary_folder(spark)
     try:
-        yield _written(rows, folder)
+        yield folder
     finally:
         remove()
+
+
+@contextmanager
+def brief_stash(rows: DataFrame) -> Iterator[DataFrame]:
+    """A `stash` that ends with the block, for streams, whose application may never end."""
+    with brief_folder(rows.sparkSession) as folder:
+        yield _written(rows, folder)
