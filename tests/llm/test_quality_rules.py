@@ -188,5 +188,14 @@ def test_bands_reject_both_ends_and_follow_the_language(spark):
     assert sides == {2000: True, **{3000 + key: False for key in range(150)}}
 
 
+def test_a_text_is_not_rejected_for_having_a_few_copies(spark):
+    rng = random.Random(6)
+    texts = [sentence(rng, 80) for _ in range(200)]
+    texts += [texts[0]] + [texts[1]] * 3 + [texts[2]] * 60
+    rows = [(key, text, None) for key, text in enumerate(texts)]
+    rejected = apply_quality_rules(frame(spark, SCHEMA, rows)).where("NOT kept")
+    assert_rows(rejected.select("doc_id"), [(key,) for key, text, _ in rows if text == texts[2]])
+
+
 def test_no_rows(spark):
     assert tuples(apply_quality_rules(frame(spark, SCHEMA, []))) == []

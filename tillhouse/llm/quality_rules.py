@@ -15,6 +15,7 @@ from tillhouse.llm import arrays
 from tillhouse.llm.corpus_perplexity import fit_and_score
 from tillhouse.llm.kneser_ney import KneserNeyModel
 from tillhouse.llm.texts import Lines, TextFunction, Texts, Words, repeats_within
+from tillhouse.operators.joins import lookup
 from tillhouse.scratch import stash
 
 SYMBOLS = b"#*$%&|<>"
@@ -93,6 +94,10 @@ def apply_quality_rules(
     ones, and is kept if it passes them and lies within its band, the limits included. The band of a
     text shorter than usual is wider, as a mean over fewer words varies more.
 
+    A second copy is enough for the model to learn a text by heart, and its low perplexity then says
+    nothing about the text. So a text that occurs more than once has the lower limit 0, unless it
+    occurs `min_documents` times or more, which makes it boilerplate.
+
     The model is fitted on the documents themselves unless one is given. A null text has no words,
     and a null `lang` is a language of its own. A language that the model lacks, or with fewer than
     `min_documents` different texts that pass the base rules, has no band and loses no more. Null
@@ -106,18 +111,21 @@ def apply_quality_rules(
     else:
         scored = fit_and_score(texts, measure=counts)
     scored = scored.select("doc_id", "lang", "measured.*", "log_perplexity")
-    scored = scored.selectExpr("*", f"{base_failed} AS base_failed")
+    likeness = "xxhash64(lang, n_words, log_perplexity) AS likeness"
+    scored = scored.selectExpr("*", f"{base_failed} AS base_failed", likeness)
     sound = scored.where("NOT base_failed AND NOT isnan(log_perplexity)")
     # There is at most one band for each of the model's languages.
     bands = F.broadcast(perplexity_bands(sound, fence, min_documents))
     widening = "sqrt(greatest(1, usual_words / greatest(n_words, 1)))"
+    copies = sound.groupBy("likeness").agg(*named(copies="count(*)"))
     return (
-        scored.join(bands.withColumnRenamed("lang", "band"), F.expr("lang <=> band"), "left")
+        lookup(scored, copies.where(f"copies > 1 AND copies < {min_documents}"), "likeness")
+        .join(bands.withColumnRenamed("lang", "band"), F.expr("lang <=> band"), "left")
         .select(
             "*",
             *named(
                 perplexity="exp(nanvl(log_perplexity, NULL))",
-                min_perplexity=f"exp(median - below * {widening})",
+                min_perplexity=f"exp(median - below * {widening}) * int(copies IS NULL)",
                 max_perplexity=f"exp(median + above * {widening})",
             ),
         )
