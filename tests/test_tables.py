@@ -2,13 +2,15 @@
 
 import itertools
 import re
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tests.support import assert_rows, export, frame, stop_at_move, tuples
+from tests.support import assert_rows, export, frame, settings, stop_at_move, tuples
 from tillhouse.cleaning import clean_products
 from tillhouse.plans.layers import build_product_sales
 from tillhouse.sources.catalog import create_database, overwrite_named, publish
@@ -193,3 +195,15 @@ def test_a_run_expires_its_own_replaced_files_and_no_others(spark, tmp_path):
     assert any((folder / foreign).exists() for folder in replaced)
     assert len(list((tmp_path / "_writes" / "things").iterdir())) == REMEMBERED_WRITES
     assert_rows(table.read(), [(0, REMEMBERED_WRITES + 3)])
+
+
+def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(spark, tmp_path):
+    def codecs(session, folder: Path) -> set[str]:
+        Table(session, str(folder)).overwrite(session.range(100, numPartitions=2))
+        files = map(pq.read_metadata, folder.glob("*.parquet"))
+        return {file.row_group(0).column(0).compression for file in files}
+
+    session = spark.newSession()
+    assert codecs(session, tmp_path / "usual") == {"ZSTD"}
+    with settings(session, {"spark.sql.parquet.compression.codec": "snappy"}):
+        assert codecs(session, tmp_path / "chosen") == {"SNAPPY"}

@@ -22,6 +22,8 @@ WHOLE_SHARE = 0.9
 # Up to so many keys are pushed into the scan one by one; of more, only their range.
 LISTED_KEYS = 200
 FORMATS = ("parquet", "orc")
+# Used unless the session names a codec. Snappy hardly shrinks the random ids in orders.
+COMPRESSION = "zstd"
 
 
 class SchemaConflict(ValueError):
@@ -211,5 +213,6 @@ class Table:
         if self._cluster_by:
             rows = rows.orderBy(*self._cluster_by)
         writer = rows.write.format(self.file_format).partitionBy(*self._partition_by)
-        self.staging.write(writer.save, replaces, name)
+        codec = self.spark.conf.get(f"spark.sql.{self.file_format}.compression.codec", COMPRESSION)
+        self.staging.write(writer.option("compression", codec).save, replaces, name)
         self._schema = rows.schema
