@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, settings, tuples
-from tillhouse.operators.joins import Facts, earliest_after, latest_at_or_before, lookup
+from tillhouse.operators import joins
+from tillhouse.operators.joins import Facts, KeySet, earliest_after, latest_at_or_before, lookup
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -89,3 +90,16 @@ def test_as_of_joins_against_a_search_of_all_events(spark, later):
         "happened",
     )
     assert_rows(result, [(*probe, *match(*probe)) for probe in probes])
+
+
+@pytest.mark.parametrize("words, kind", [(2**20, "bigint"), (3, "bigint"), (2**20, "int")])
+def test_a_key_set_parts_rows_exactly_however_full_its_filter(spark, monkeypatch, words, kind):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
+    rows = [(n % 700 or None, "ab"[n % 2], n) for n in range(2100)] + [(7, "b", 7)] * 50
+    keys = [(n, "b") for n in range(0, 900, 7)] * 2 + [(None, "a"), (8, None)]
+    table = frame(spark, "id bigint, shop string, amount int", rows)
+    chosen = KeySet(frame(spark, f"id {kind}, shop string", keys))
+    matching = [row for row in rows if row[0] and row[:2] in keys]
+    assert_rows(chosen.matching(table), matching)
+    assert_rows(chosen.others(table), [row for row in rows if row not in matching])
+    assert set(matching) <= set(tuples(chosen.candidates(table)))

@@ -15,7 +15,7 @@ from tillhouse import marts
 from tillhouse.cleaning import basket_lines, order_lines, typed_orders
 from tillhouse.incremental.deliveries import append_unseen
 from tillhouse.operators.dedup import keep_latest
-from tillhouse.operators.joins import key_sample, lookup
+from tillhouse.operators.joins import KeySet, key_sample
 from tillhouse.operators.rows import union_all
 from tillhouse.parallel import side_by_side
 from tillhouse.schemas import PAID
@@ -75,11 +75,14 @@ def affected_totals(
 ) -> DataFrame:
     """The `sales_totals` of the affected products once the bookings have their new lines.
 
-    Lines of other products are dropped first, and reach neither the anti-join nor the aggregate.
+    Lines of other products are dropped first, without a shuffle; the few that slip through are
+    dropped as totals. Only lines that may belong to one of the bookings are shuffled one by one.
     """
-    relevant = lookup(stored, affected, "product_id", "left_semi")
-    kept = lookup(relevant, bookings, "booking_id", "left_anti", sample=key_sample(stored))
-    return marts.sales_totals(union_all(kept, new_lines))
+    relevant = KeySet(affected).candidates(stored)
+    kept = KeySet(bookings).others(relevant, sample=key_sample(stored))
+    totals = marts.sales_totals(union_all(kept, new_lines))
+    # Catalyst could move a semi join below the aggregate, and shuffle the lines for it.
+    return totals.join(affected.distinct(), "product_id")
 
 
 def _store_mart(warehouse: Warehouse, corrections: _Corrections, records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import quoted
+from tillhouse.functions.sql import named, quoted
 from tillhouse.operators.ordering import Ordered
 from tillhouse.operators.rows import union_all
 
@@ -18,6 +18,13 @@ MIN_SAMPLED_ROWS = 20
 INLINE_HOT_KEYS = 32
 # Salted pieces land in partitions at random, so it takes many small ones to fill them evenly.
 PIECES_PER_PARTITION = 64
+# A Bloom filter has a 64-bit word for so many keys, and each key sets so many bits of one word.
+KEYS_PER_WORD = 3
+BITS_PER_KEY = 5
+# This bounds its broadcast. With more keys it lets more rows through to the exact join.
+MAX_FILTER_WORDS = 2**20
+# Equal values of one of these types have equal hashes.
+_HASHED_TYPES = ("tinyint", "smallint", "int", "bigint", "string", "date", "timestamp")
 
 
 def _is_small(rows: DataFrame) -> bool:
@@ -122,6 +129,58 @@ def lookup(
     return Facts(facts, on, sample).join(dimension, how)
 
 
+class KeySet:
+    """Keys, perhaps too many to broadcast, by which to part the rows of a far larger table.
+
+    A plain semi or anti join would shuffle and sort the whole table. Here a Bloom filter tells most
+    rows where they are that they have none of the keys, and only the rest meet the exact join. The
+    keys are read more than once, so they must be the same each time.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self.keys = keys
+        self._key_hash = f"xxhash64({', '.join(map(quoted, keys.columns))})"
+        bits = (f"shiftright({self._key_hash}, {58 - 6 * n}) & 63" for n in range(BITS_PER_KEY))
+        self._mask = " | ".join(f"shiftleft(1L, int({bit}))" for bit in bits)
+
+    @cached_property
+    def _word(self) -> str:
+        words = min(self.keys.count() // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+        return f"pmod({self._key_hash}, {words})"
+
+    def _needs_filter(self, rows: DataFrame) -> bool:
+        kinds = dict(rows.dtypes)
+        alike = (kind in _HASHED_TYPES and kinds.get(key) == kind for key, kind in self.keys.dtypes)
+        return all(alike) and not (_is_small(self.keys) or _is_small(rows))
+
+    def _filtered(self, rows: DataFrame, how: str) -> DataFrame:
+        words = self.keys.groupBy(*named(_word=self._word))
+        bitmap = F.broadcast(words.agg(*named(_bits=f"bit_or({self._mask})")))
+        passes = f"{self._word} = _word AND (({self._mask}) & ~_bits) = 0"
+        return rows.join(bitmap, F.expr(passes), how)
+
+    def _exact(self, rows: DataFrame, how: str, sample: DataFrame | None) -> DataFrame:
+        sample = key_sample(rows) if sample is None else sample
+        if self._needs_filter(rows):
+            rows, sample = self._filtered(rows, "left_semi"), self._filtered(sample, "left_semi")
+        return lookup(rows, self.keys, self.keys.columns, how, sample)
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """All rows that have one of the keys and perhaps a few more, as cheaply as can be."""
+        if self._needs_filter(rows):
+            return self._filtered(rows, "left_semi")
+        return self.matching(rows)
+
+    def matching(self, rows: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+        """The rows that have one of the keys; `sample` is as in `Facts`."""
+        return self._exact(rows, "left_semi", sample)
+
+    def others(self, rows: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+        """The rows that have none of the keys, null keys included; `sample` is as in `Facts`."""
+        cleared = [self._filtered(rows, "left_anti")] if self._needs_filter(rows) else []
+        return union_all(self._exact(rows, "left_anti", sample), *cleared)
+
+
 def _match_in_time(
     probes: DataFrame, events: DataFrame, key: str, probe_time: str, event_time: str, later: bool
 ) -> DataFrame:

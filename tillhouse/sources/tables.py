@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.sql import named, quoted
-from tillhouse.operators.joins import Facts, lookup
+from tillhouse.operators.joins import KeySet
 from tillhouse.operators.rows import union_all
 from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.staging import Staging
@@ -121,7 +121,7 @@ class Table:
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The stored rows that match a row of `keys`, without reading files that cannot."""
-        return lookup(_may_hold(self.read(), keys), keys, keys.columns, "left_semi")
+        return KeySet(keys).matching(_may_hold(self.read(), keys))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. New columns are added, and earlier ones stay as nulls."""
@@ -178,11 +178,11 @@ class Table:
         options = {"basePath": self.path} if self._partition_by else {}
         return self.spark.read.load(paths, self.file_format, self._schema, **options)
 
-    def _files_holding(self, keys: DataFrame) -> dict[str, int]:
+    def _files_holding(self, changing: KeySet) -> dict[str, int]:
         """The name and size of each file with one of the keys: no more than any scan lists."""
+        keys = changing.keys
         located = self.read().select(*keys.columns, "_metadata.file_path", "_metadata.file_size")
-        stored = _may_hold(located, keys)
-        files = lookup(stored, keys, keys.columns, "left_semi").select("file_path", "file_size")
+        files = changing.matching(_may_hold(located, keys)).select("file_path", "file_size")
         depth = len(self._partition_by) + 1
         return {
             "/".join(unquote(uri).split("/")[-depth:]): size
@@ -193,11 +193,12 @@ class Table:
         self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], name: str | None = None
     ) -> None:
         """Write anew only the files that hold one of the keys; of others, read keys at most."""
-        files = self._files_holding(keys)
+        changing = KeySet(keys)
+        files = self._files_holding(changing)
         whole = sum(files.values()) >= WHOLE_SHARE * self._storage.total_size(self.path)
         paths = [self.path] if whole else [f"{self.path}/{file}" for file in files]
-        touched = Facts(self._load(paths) if paths else self.read().limit(0), keys.columns)
-        rows = union_all(touched.join(keys, "left_anti"), change(touched.join(keys, "left_semi")))
+        touched = self._load(paths) if paths else self.read().limit(0)
+        rows = union_all(changing.others(touched), change(changing.matching(touched)))
         if len(files) > FEW_FILES and sum(files.values()) < SMALL_FILE_BYTES * len(files):
             rows = rows.hint("rebalance")
         self._write(rows, replaces=None if whole else list(files), name=name)
