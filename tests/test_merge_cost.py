@@ -2,11 +2,12 @@
 
 import pytest
 
-from tests.support import assert_rows, at, basket, export, shuffled_bytes
+from tests.support import assert_rows, at, basket, export, shuffled_bytes, tuples
 from tillhouse.cleaning import clean_products
-from tillhouse.incremental.bookings import start_lines, update_product_sales
+from tillhouse.incremental.bookings import merge_orders, start_lines, update_product_sales
 from tillhouse.plans.layers import build_product_sales
 from tillhouse.scratch import stash
+from tillhouse.shop import Shop
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -44,3 +45,12 @@ def test_updating_the_mart_and_the_lines(spark, warehouse, orders, refunds):
     assert_rows(mart.select("product_id", "total_orders"), [(1, ORDERS - 300)])
     assert warehouse.published("silver", "transactions").count() == ORDERS - 300
     assert 0 < shuffled < BYTES_PER_ORDER * ORDERS
+
+
+def test_reporting_on_corrected_orders(spark, warehouse, orders, refunds):
+    warehouse.table("bronze", "transactions").overwrite(orders)
+    start_lines(warehouse, orders)
+    merge_orders(warehouse, refunds)
+    statuses = Shop.of(warehouse).orders.groupBy("payment_status").count()
+    assert 0 < shuffled_bytes(spark, lambda: tuples(statuses)) < BYTES_PER_ORDER * ORDERS
+    assert_rows(statuses, [("Success", ORDERS - 300), ("Refunded", 300)])

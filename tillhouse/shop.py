@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import cleaning, schemas
-from tillhouse.operators.joins import key_sample, lookup
+from tillhouse.operators.joins import KeySet, key_sample
 from tillhouse.warehouse import Warehouse
 
 # The day to which the ready-made queries count tenure and recency, so that results can be compared.
@@ -17,7 +17,7 @@ REPORTING_DATE = date(2026, 2, 26)
 def _corrected(rows: DataFrame, corrections: list[DataFrame], key: str) -> DataFrame:
     """The rows, with all those of a corrected key replaced by the correction."""
     for correction in corrections:
-        untouched = lookup(rows, correction.select(key), key, "left_anti")
+        untouched = KeySet(correction.select(key)).others(rows)
         rows = correction.select(*rows.columns).unionByName(untouched)
     return rows
 
