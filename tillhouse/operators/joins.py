@@ -159,11 +159,15 @@ class KeySet:
         passes = f"{self._word} = _word AND (({self._mask}) & ~_bits) = 0"
         return rows.join(bitmap, F.expr(passes), how)
 
-    def _exact(self, rows: DataFrame, how: str, sample: DataFrame | None) -> DataFrame:
+    def _doubtful(self, rows: DataFrame, sample: DataFrame | None = None) -> Facts:
         sample = key_sample(rows) if sample is None else sample
         if self._needs_filter(rows):
             rows, sample = self._filtered(rows, "left_semi"), self._filtered(sample, "left_semi")
-        return lookup(rows, self.keys, self.keys.columns, how, sample)
+        return Facts(rows, self.keys.columns, sample)
+
+    def _without(self, rows: DataFrame, doubtful: Facts) -> DataFrame:
+        cleared = [self._filtered(rows, "left_anti")] if self._needs_filter(rows) else []
+        return union_all(doubtful.join(self.keys, "left_anti"), *cleared)
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """All rows that have one of the keys and perhaps a few more, as cheaply as can be."""
@@ -173,12 +177,16 @@ class KeySet:
 
     def matching(self, rows: DataFrame, sample: DataFrame | None = None) -> DataFrame:
         """The rows that have one of the keys; `sample` is as in `Facts`."""
-        return self._exact(rows, "left_semi", sample)
+        return self._doubtful(rows, sample).join(self.keys, "left_semi")
 
     def others(self, rows: DataFrame, sample: DataFrame | None = None) -> DataFrame:
         """The rows that have none of the keys, null keys included; `sample` is as in `Facts`."""
-        cleared = [self._filtered(rows, "left_anti")] if self._needs_filter(rows) else []
-        return union_all(self._exact(rows, "left_anti", sample), *cleared)
+        return self._without(rows, self._doubtful(rows, sample))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Both `matching` and `others`, with one search for hot keys."""
+        doubtful = self._doubtful(rows)
+        return doubtful.join(self.keys, "left_semi"), self._without(rows, doubtful)
 
 
 def _match_in_time(

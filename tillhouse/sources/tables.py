@@ -198,7 +198,8 @@ class Table:
         whole = sum(files.values()) >= WHOLE_SHARE * self._storage.total_size(self.path)
         paths = [self.path] if whole else [f"{self.path}/{file}" for file in files]
         touched = self._load(paths) if paths else self.read().limit(0)
-        rows = union_all(changing.others(touched), change(changing.matching(touched)))
+        matched, others = changing.split(touched)
+        rows = union_all(others, change(matched))
         if len(files) > FEW_FILES and sum(files.values()) < SMALL_FILE_BYTES * len(files):
             rows = rows.hint("rebalance")
         self._write(rows, replaces=None if whole else list(files), name=name)
